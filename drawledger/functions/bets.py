@@ -32,47 +32,50 @@ def zones(numbers: ColumnOrName) -> Column:
 
 
 def zone_size(zone: Column) -> Column:
-    """How many numbers a well-formed zone holds; an absent zone leaves one way to choose."""
-    spaces = F.octet_length(zone) - F.octet_length(F.replace(zone, F.lit(" ")))
-    return F.coalesce(spaces + 1, F.lit(1))
-
-
-def line_count(zone_texts: Column, pick: Column) -> Column:
-    """The lines of a well-formed bet; null if its first zone has too few numbers."""
-    first, second, third = (zone_size(F.get(zone_texts, place)) for place in range(3))
-    return combinations(first, pick) * second * third
+    """How many numbers a well-formed zone holds."""
+    return F.octet_length(zone) - F.octet_length(F.replace(zone, F.lit(" "))) + 1
+
+
+def further_choices(numbers: Column) -> Column:
+    """The ways to choose one number from each zone after the first of well-formed numbers."""
+    rest = F.substr(numbers, F.instr(numbers, ZONE_SEPARATOR) + 1)
+    second, third = (zone_size(F.substring_index(rest, ZONE_SEPARATOR, end)) for end in (1, -1))
+    return (
+        F.when(~numbers.contains(ZONE_SEPARATOR), 1)
+        .when(~rest.contains(ZONE_SEPARATOR), zone_size(rest))
+        .otherwise(second * third)
+    )
 
 
-def read_bet(plays: Column, bettype: Column, multiple: Column, numbers: Column) -> Column:
-    """The fields of a written bet, each null if unreadable, as input for :func:`price_bet`.
+def read_bet(play: Column, multiple: Column, numbers: Column) -> Column:
+    """All that has to be read from the text of a bet, with null for each unreadable field.
 
-    ``plays`` maps the bet types of the ticket's game to their ``cp_pk`` and ``pick``.
+    ``play`` holds the ``cp_pk`` and ``pick`` of its bet type.
     """
+    first_zone = F.substring_index(numbers, ZONE_SEPARATOR, 1)
     return F.struct(
-        F.try_element_at(plays, bettype).alias("play"),
+        play.alias("play"),
         whole_number(multiple).alias("times"),
         numbers.alias("numbers"),
-        F.when(is_well_formed(numbers), zones(numbers)).alias("zones"),
+        F.when(is_well_formed(numbers), zone_size(first_zone)).alias("offered"),
     )
 
 
+def decodes(bet: Column) -> Column:
+    """Whether a bet from :func:`read_bet` has a play, a valid multiple and enough numbers."""
+    times, pick = bet["times"], bet["play"]["pick"]
+    return (times >= 1) & (times <= MAX_MULTIPLE) & (pick >= 0) & (pick <= bet["offered"])
+
+
 def price_bet(bet: Column) -> Column:
-    """The decoded bet: play key, numbers, multiple, lines and cost; null if it doesn't decode."""
-    lines = line_count(bet["zones"], bet["play"]["pick"])
-    decodes = (
-        bet["zones"].isNotNull()
-        & bet["times"].between(1, MAX_MULTIPLE)
-        & bet["play"]["pick"].between(0, zone_size(F.get(bet["zones"], 0)))
-    )
-    return F.when(
-        decodes,
-        F.struct(
-            bet["play"]["cp_pk"].alias("play_type"),
-            bet["numbers"].alias("bet_number"),
-            bet["times"].cast("int").alias("times"),
-            lines.alias("total_num"),
-            (lines * bet["times"] * STAKE_YUAN).alias("bet_cost"),
-        ),
+    """The play key, numbers, multiple, lines and cost of a bet that decodes."""
+    lines = combinations(bet["offered"], bet["play"]["pick"]) * further_choices(bet["numbers"])
+    return F.struct(
+        bet["play"]["cp_pk"].alias("play_type"),
+        bet["numbers"].alias("bet_number"),
+        bet["times"].cast("int").alias("times"),
+        lines.alias("total_num"),
+        (lines * bet["times"] * STAKE_YUAN).alias("bet_cost"),
     )
 
 
@@ -81,12 +84,10 @@ def bet_pieces(text: ColumnOrName) -> Column:
     return F.split(F.trim(text), r"\^")
 
 
-def read_piece(plays: Column, parts: Column) -> Column:
-    """:func:`read_bet` for a piece of a bet text that has been split at its colons."""
-    bettype = F.when(F.size(parts) == 3, F.get(parts, 0))
-    return read_bet(plays, bettype, F.get(parts, 1), F.get(parts, 2))
-
-
-def all_decode(bets: ColumnOrName) -> Column:
-    """Whether no bet of a ticket failed to decode."""
-    return F.forall(bets, lambda bet: bet.isNotNull())
+def piece_fields(parts: Column) -> dict[str, Column]:
+    """The fields of a piece that has been split at its colons; only three parts make a bet."""
+    return {
+        "bettype": F.when(F.size(parts) == 3, F.get(parts, 0)),
+        "multiple": F.get(parts, 1),
+        "numbers": F.get(parts, 2),
+    }

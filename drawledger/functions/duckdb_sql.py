@@ -83,7 +83,7 @@ STATION_SALES = f"""(
 def decoded(bets: str) -> str:
     """Bets with a game_code, bettype, multiple and numbers, with their decoded values added."""
     return f"""(
-    WITH judged AS (
+    WITH checked AS (
         SELECT b.*, p.cp_pk AS play, p.pick,
             [len(string_split(z, ' ')) FOR z IN string_split(numbers, '$')] AS sizes,
             coalesce({whole("multiple")} BETWEEN 1 AND 999 AND {well_formed("numbers")}
@@ -97,7 +97,7 @@ def decoded(bets: str) -> str:
             factorial(sizes[1]::INT) // factorial(pick) // factorial(sizes[1]::INT - pick)
             * coalesce(sizes[2], 1) * coalesce(sizes[3], 1))::BIGINT END AS total_num,
         2 * total_num * times AS cost
-    FROM judged
+    FROM checked
 )"""
 
 
@@ -147,7 +147,7 @@ draw_rows AS (
 
 
 def with_pieces(tickets: str) -> str:
-    """For rows with a bet_text: ``pieces`` (decoded) and ``tickets`` (with their bets summed up)."""
+    """For rows with a bet_text: ``pieces`` (decoded) and ``tickets`` (with summed bets)."""
     return f"""
 numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {tickets}),
 written AS (
@@ -189,7 +189,7 @@ _VALUES_OK = " AND ".join(
     [f"list_count(map_values({name})) = n_bets" for name in _TEXT_MAPS]
     + [f"list_bool_and([{is_whole('v')} FOR v IN map_values({name})])" for name in _NUMBER_MAPS]
 )
-JUDGED_MAPS = f"""(
+CHECKED_MAPS = f"""(
     SELECT *, coalesce({_KEYS_OK}, false) AS keys_ok,
         coalesce(n_bets > 0 AND keys_ok AND {_VALUES_OK}, false) AS sound
     FROM (SELECT *, coalesce(cardinality(play_type_map), 0)::BIGINT AS n_bets FROM d2_sell)
@@ -198,11 +198,13 @@ STORED_BETS = f"""(
     SELECT *, key::INT AS bet_index, play_type_map[key] AS play_type,
         bet_number_map[key] AS bet_number, times_map[key]::INT AS times,
         total_num_map[key]::INT AS total_num, total_cost_map[key]::INT AS bet_cost
-    FROM (SELECT *, unnest(map_keys(play_type_map)) AS key FROM {JUDGED_MAPS} WHERE sound)
+    FROM (SELECT *, unnest(map_keys(play_type_map)) AS key FROM {CHECKED_MAPS} WHERE sound)
 )"""
 
 _FIELD_TYPES = {"int": "-?[0-9]{1,9}", "decimal(18,2)": "-?[0-9]{1,9}([.][0-9]{1,2})?"}
-_FIELDS = [(at, field.name, field.dataType.simpleString()) for at, field in enumerate(TICKET_FILE, 1)]
+_FIELDS = [
+    (at, field.name, field.dataType.simpleString()) for at, field in enumerate(TICKET_FILE, 1)
+]
 _NUMBERS_OK = " AND ".join(
     f"regexp_full_match(fields[{at}], '({_FIELD_TYPES[kind]})?')"
     for at, _, kind in _FIELDS

@@ -51,7 +51,7 @@ def network_week(history: list[int]) -> list[float]:
 
 
 def forecast_week(tickets: DataFrame, first_day: date) -> DataFrame:
-    """Per station and day of the week from ``first_day``: ``actual``, ``forecast``, ``last_week``."""
+    """The ``actual``, ``forecast`` and ``last_week`` of each station and day of one week."""
     day = F.col("day")
     counts = checkpointed(
         station_days(tickets)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawledger.functions import bet_maps
-from drawledger.functions.bets import bet_pieces, price_bet, read_bet, read_piece
+from drawledger.functions.bets import bet_pieces, decodes, piece_fields, price_bet, read_bet
 from drawledger.functions.boards import filled_boards, product_game
 from drawledger.games import BEIJING, BEIJING_LIVE_STATUSES, PROVINCIAL_LIVE_STATUSES
-from drawledger.operators.dimensions import with_plays
+from drawledger.operators.dimensions import join_dimension, plays_by_type, with_plays
 from drawledger.operators.projection import with_computed
 from drawledger.operators.screening import first_failure
 from drawledger.schemas import DECODED_TICKETS, SLOT_COLUMNS
@@ -30,55 +30,87 @@ DECODED_DEFAULTS = {
 }
 
 
-def _read_board(board: Column) -> Column:
-    return read_bet(F.col("plays"), board["bettype"], board["multiple"], board["numbers"])
+def _read_fields(fields: Column | dict[str, Column]) -> Column:
+    play = F.try_element_at("plays", fields["bettype"])
+    return read_bet(play, fields["multiple"], fields["numbers"])
+
+
+def _with_bets(tickets: DataFrame, plays: DataFrame, written: Column) -> DataFrame:
+    """Read the bets once. They are priced only for rows whose ``bets`` a later step asks for."""
+    read = with_computed(with_plays(tickets, plays), written=written).drop("plays")
+    return read.withColumn("bets", F.transform("written", price_bet))
+
+
+def _with_decoded_values(bets: DataFrame, plays: DataFrame) -> DataFrame:
+    rows = join_dimension(bets, plays_by_type(plays), ["game_code", "bettype"], "left")
+    written = read_bet(F.col("play"), F.col("multiple"), F.col("numbers"))
+    bet = F.col("written")
+    priced = price_bet(bet)
+    values = {
+        "pick": bet["play"]["pick"],
+        "cp_pk": priced["play_type"],
+        "times": priced["times"],
+        "total_num": priced["total_num"],
+        "total_cost": priced["bet_cost"],
+    }
+    return (
+        with_computed(rows, written=written)
+        .withColumns({name: F.when(decodes(bet), value) for name, value in values.items()})
+        .drop("play", "written")
+    )
+
+
+def has_bets() -> Column:
+    """Whether a ticket that went through decoding holds any bet."""
+    return F.size("written") > 0
+
+
+def all_bets_decode() -> Column:
+    """Whether every bet of such a ticket decodes; only then do its ``bets`` mean anything."""
+    return F.forall("written", decodes)
 
 
 def decode_boards(
     tickets: DataFrame, plays: DataFrame, slot_columns: Sequence[str] = SLOT_COLUMNS
 ) -> DataFrame:
-    """Add ``bets`` to terminal tickets with a ``game_code``: one per filled slot, null if bad."""
-    bets = F.transform(F.transform(filled_boards(slot_columns), _read_board), price_bet)
-    return with_computed(with_plays(tickets, plays), bets=bets).drop("plays")
+    """Add the filled slots of tickets with a ``game_code``, as ``written`` and as ``bets``."""
+    return _with_bets(tickets, plays, F.transform(filled_boards(slot_columns), _read_fields))
 
 
 def decode_bet_text(tickets: DataFrame, plays: DataFrame, text: Column) -> DataFrame:
-    """Add ``bets`` to tickets with a ``game_code``: one per piece of the text, null if bad."""
+    """Add the pieces of a bet text, as ``written`` and as ``bets``, given a ``game_code``."""
     parts = F.transform(bet_pieces(text), lambda piece: F.split(piece, ":"))
-    written = F.transform(parts, lambda piece: read_piece(F.col("plays"), piece))
-    bets = F.transform(written, price_bet)
-    return with_computed(with_plays(tickets, plays), bets=bets).drop("plays")
+    written = F.transform(parts, lambda piece: _read_fields(piece_fields(piece)))
+    return _with_bets(tickets, plays, written)
 
 
 def board_rows(tickets: DataFrame, plays: DataFrame, *keep: str) -> DataFrame:
-    """One row per filled slot of terminal tickets.
+    """One row per filled slot of terminal tickets, with the kept columns and ``game_code``.
 
-    Besides the kept columns and ``game_code`` it has the ``bet_index``, the ``board`` as
-    written, its play's ``pick`` and the decoded ``bet``, which is null if it doesn't decode.
+    A row has the ``bet_index``, the ``slot`` and its four fields as written. If the bet decodes,
+    it also has ``pick``, ``cp_pk``, ``times``, ``total_num`` and ``total_cost``.
     """
-    boards = with_plays(tickets.withColumn("game_code", product_game()), plays).select(
-        *keep, "game_code", "plays", F.posexplode(filled_boards()).alias("bet_index", "board")
-    )
-    written = with_computed(boards, written=_read_board(F.col("board")))
-    return with_computed(
-        written, pick=F.col("written.play.pick"), bet=price_bet(F.col("written"))
-    ).drop("plays", "written")
+    game = product_game().alias("game_code")
+    boards = tickets.select(*keep, game, F.posexplode(filled_boards()).alias("bet_index", "board"))
+    return _with_decoded_values(boards.select(*keep, "game_code", "bet_index", "board.*"), plays)
 
 
 def piece_rows(tickets: DataFrame, plays: DataFrame, text: str, *keep: str) -> DataFrame:
-    """One row per ``piece`` of a bet text, with its ``bet_index`` and decoded ``bet``."""
-    pieces = with_plays(tickets, plays).select(
-        *keep, "game_code", "plays", F.posexplode(bet_pieces(text)).alias("bet_index", "piece")
+    """One row per ``piece`` of a bet text, with the decoded values of :func:`board_rows`."""
+    pieces = F.posexplode(bet_pieces(text)).alias("bet_index", "piece")
+    bets = (
+        tickets.select(*keep, "game_code", pieces)
+        .withColumn("parts", F.split("piece", ":"))
+        .withColumns(piece_fields(F.col("parts")))
     )
-    parts = pieces.withColumn("parts", F.split("piece", ":"))
-    written = with_computed(parts, written=read_piece(F.col("plays"), F.col("parts")))
-    return with_computed(written, bet=price_bet(F.col("written"))).drop("plays", "parts", "written")
+    return _with_decoded_values(bets.drop("parts"), plays)
 
 
 def decoded_ticket_columns(**values: Column) -> list[Column]:
-    """All columns of the decoded ticket table, for rows that have ``game_code`` and ``bets``."""
+    """All columns of the decoded ticket table, for rows with ``game_code`` and ``bets``."""
     defaults = {name: F.lit(value) for name, value in DECODED_DEFAULTS.items()}
-    columns = {**defaults, "game_code": F.col("game_code"), **bet_maps.bets_to_maps("bets"), **values}
+    given = {"game_code": F.col("game_code"), **bet_maps.bets_to_maps("bets"), **values}
+    columns = {**defaults, **given}
     return [
         columns[field.name].cast(field.dataType.simpleString()).alias(field.name)
         for field in DECODED_TICKETS

@@ -46,17 +46,17 @@ def issues_by_number(issues: DataFrame) -> DataFrame:
     return issues.groupBy(*keys).agg(draw).select(*keys, "draw.*")
 
 
+def plays_by_type(plays: DataFrame) -> DataFrame:
+    """One ``play`` per game and bet type; should a type repeat, the smallest key counts."""
+    return plays.groupBy("game_code", "bettype").agg(F.min(F.struct("cp_pk", "pick")).alias("play"))
+
+
 def with_plays(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """Add ``plays``: the bet types of the ticket's game, mapped to their key and ``pick``.
 
     One join serves all bets of a ticket, so they never have to be exploded and gathered again.
     """
     entries = F.collect_list(F.struct("bettype", "play"))
-    rules = (
-        plays.repartition("game_code")
-        .groupBy("game_code", "bettype")
-        .agg(F.min(F.struct("cp_pk", "pick")).alias("play"))
-        .groupBy("game_code")
-        .agg(F.map_from_entries(entries).alias("plays"))
-    )
+    by_game = plays_by_type(plays.repartition("game_code")).groupBy("game_code")
+    rules = by_game.agg(F.map_from_entries(entries).alias("plays"))
     return join_dimension(tickets, rules, "game_code", "left")

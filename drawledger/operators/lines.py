@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawledger.functions.arithmetic import combinations, quotient
-from drawledger.functions.bets import ZONE_SEPARATOR, zone_size, zones
+from drawledger.functions.bets import ZONE_SEPARATOR, further_choices, zones
 from drawledger.operators.spreading import spread
 
 HALF = 10
@@ -48,7 +48,7 @@ def _portions(bets: DataFrame) -> DataFrame:
     front_sizes = F.sequence(
         F.greatest(pick - F.size("back"), F.lit(0)), F.least(pick, F.size("front"))
     )
-    further = zone_size(F.get("zone_texts", 1)) * zone_size(F.get("zone_texts", 2))
+    further = further_choices(F.col("numbers"))
     run_length = F.greatest(quotient(F.lit(LINES_PER_PORTION), F.col("backs") * further), F.lit(1))
     return (
         bets.withColumn("zone_texts", zones("numbers"))

@@ -24,7 +24,7 @@ def catalog_list(catalog: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def screen_packs(movements: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pair each movement with its product's game, master and size rows, and judge the size."""
+    """Pair each movement with its product's game, master and size rows, and check the size."""
     pairings = movements
     for entries in (
         catalog_list(catalog, "game", "startdate", "enddate"),

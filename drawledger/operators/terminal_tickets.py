@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drawledger.functions.arithmetic import quotient
-from drawledger.functions.bets import all_decode
 from drawledger.functions.boards import product_game
 from drawledger.functions.codes import current_station_code, machine_of
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.parsing import is_usable_amount, is_whole_number, non_empty, whole_yuan
 from drawledger.functions.times import readable_time
 from drawledger.games import BEIJING, MAX_DRAWS, PCK3, STAKE_YUAN
-from drawledger.operators.decoding import decode_boards, decoded_ticket_columns
+from drawledger.operators.decoding import (
+    all_bets_decode,
+    decode_boards,
+    decoded_ticket_columns,
+    has_bets,
+)
 from drawledger.operators.draws import one_row_per_draw
 from drawledger.operators.projection import with_computed
 from drawledger.operators.repeats import distinct_rows
@@ -27,8 +31,8 @@ def is_split_by_draw() -> Column:
 
 
 def board_requirements() -> dict[str, Column]:
-    """What the ``bets`` of any terminal ticket must meet."""
-    return {"no_board": F.size("bets") > 0, "board": all_decode("bets")}
+    """What the boards of any terminal ticket must meet."""
+    return {"no_board": has_bets(), "board": all_bets_decode()}
 
 
 def screen_terminal_tickets(

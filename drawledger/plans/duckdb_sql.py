@@ -127,6 +127,12 @@ FROM (
 ) b LEFT JOIN dim_issue i ON i.game_code = b.game_code AND issue_no = valid_issue
 """
 
+BET_MAPS_TO_LIST = f"""
+SELECT id, serial, province, dt, game_code, valid_issue, bet_index, play_type, bet_number, times,
+    total_num, bet_cost
+FROM {sql.STORED_BETS}
+"""
+
 INSTANT_PACK_LOAD = f"""
 SELECT batchnumber || '_' || unit || '_' || unnest(generate_series(1, z.piecesinunit::INT))
         AS jkp_code,

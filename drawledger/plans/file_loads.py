@@ -44,7 +44,7 @@ def ingest_ticket_files(
     is_loaded = F.col("outcome") == LOADED
     return store_load(
         lines.where(is_loaded).select(*schemas.TICKET_FILE.names, *LINE_ORIGIN, "dt"),
-        lines.where(~is_loaded).select(*LINE_ORIGIN, "dt", "text", F.col("outcome").alias("reason")),
+        lines.where(~is_loaded).selectExpr(*LINE_ORIGIN, "dt", "text", "outcome AS reason"),
         target,
         LOAD_KEYS,
     )

@@ -12,14 +12,19 @@ from pyspark.sql import types as T
 
 from drawledger import schemas
 from drawledger.arguments import Selection, selected
-from drawledger.functions.bets import all_decode
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.fujian import is_cancellation, is_garbled, repaired_bet_text
 from drawledger.functions.parsing import is_whole_number
 from drawledger.functions.times import readable_time
 from drawledger.games import FUJIAN, STAKE_YUAN, YUNNAN
-from drawledger.operators.decoding import decode_bet_text, decoded_ticket_columns, with_bet_totals
+from drawledger.operators.decoding import (
+    all_bets_decode,
+    decode_bet_text,
+    decoded_ticket_columns,
+    with_bet_totals,
+)
 from drawledger.operators.screening import accepted, first_failure, rejected, stop_at_rejects
+from drawledger.operators.spreading import use_all_cores
 from drawledger.sinks.loads import Load, store_load
 from drawledger.sources.tables import Source, read_table, table_location, warehouse_table
 from drawledger.workspace import scratch_folder
@@ -45,7 +50,7 @@ def load_yunnan_tickets(
     requirements = {
         **{name: is_whole_number(name) for name in ("ordermethod", "ordernum", "valid_issue")},
         "sales_time": ~is_dashed | readable_time("sales_time").isNotNull(),
-        "content": all_decode("bets"),
+        "content": all_bets_decode(),
     }
     screened = decode_bet_text(
         tickets, read_table(spark, plays, schemas.PLAYS), F.col("content")
@@ -83,7 +88,7 @@ def load_fujian_tickets(
     numbers = ("cancel_flag", "serial_number", "bet_type", "bet_total", "valid_issue")
     requirements = {
         **{name: is_whole_number(name) for name in numbers},
-        "bet_number": all_decode("bets"),
+        "bet_number": all_bets_decode(),
     }
     screened = decode_bet_text(
         tickets, read_table(spark, plays, schemas.PLAYS), repaired_bet_text()
@@ -111,7 +116,7 @@ def _read_feed(
     spark: SparkSession, source: Source, schema: T.StructType, games: Selection, days: Selection
 ) -> DataFrame:
     in_scope = selected("game_code", games) & selected("etl_date", days)
-    return read_table(spark, source, schema).where(in_scope)
+    return use_all_cores(read_table(spark, source, schema).where(in_scope))
 
 
 def _station_and_stakes(station: str, stakes: str) -> dict[str, Column]:

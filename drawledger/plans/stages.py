@@ -46,7 +46,8 @@ class StagedRun:
                 "written": table.rows,
                 "rejected": rejects.rows if rejects else 0,
             }
-            self._folder.publish_record(record, {"rows": counts, "schema": table.schema.jsonValue()})
+            finished = {"rows": counts, "schema": table.schema.jsonValue()}
+            self._folder.publish_record(record, finished)
         schema = T.StructType.fromJson(self._folder.read_record(record)["schema"])
         return self._spark.read.schema(schema).parquet(target)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from drawledger.functions.bet_maps import summed
 from drawledger.games import STAKE_YUAN
 from drawledger.operators.decoding import screen_maps
-from drawledger.operators.projection import with_computed
 from drawledger.operators.screening import first_failure
 from drawledger.sources.tables import warehouse_table
 
@@ -23,12 +22,12 @@ def find_map_errors(tickets: DataFrame) -> DataFrame:
     cost_fault = first_failure(
         {"bet_cost": every_bet_adds_up, "ticket_cost": F.col("total_cost") == map_cost}
     )
-    judged = with_computed(screen_maps(tickets), map_fault=F.col("reason"), cost_fault=cost_fault)
-    return judged.select(
+    findings = screen_maps(tickets).select(
         *("id", "serial", "province", "dt", "game_code", "valid_issue", "total_cost"),
-        F.coalesce("map_fault", "cost_fault").alias("reason"),
-        F.when(F.col("map_fault").isNull(), map_cost).alias("map_cost"),
-    ).where(F.col("reason").isNotNull())
+        F.coalesce("reason", cost_fault).alias("reason"),
+        F.when(F.col("reason").isNull(), map_cost).alias("map_cost"),
+    )
+    return findings.where(F.col("reason").isNotNull())
 
 
 def bet_maps_check(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -88,7 +88,7 @@ SELECT id, serial, province, dt, game_code, valid_issue, total_cost,
 FROM (
     SELECT *, CASE WHEN sound THEN list_sum(map_values(total_cost_map)::BIGINT[])::BIGINT END
         AS map_cost
-    FROM {sql.JUDGED_MAPS}
+    FROM {sql.CHECKED_MAPS}
 )
 WHERE reason IS NOT NULL
 """

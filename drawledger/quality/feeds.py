@@ -9,7 +9,7 @@ from drawledger.functions.arithmetic import quotient, total
 from drawledger.functions.bet_maps import summed
 from drawledger.functions.parsing import is_whole_number, non_empty
 from drawledger.functions.times import iso_date, readable_time
-from drawledger.operators.decoding import decode_bet_text
+from drawledger.operators.decoding import all_bets_decode, decode_bet_text
 from drawledger.operators.feeds import provincial_tickets
 from drawledger.operators.sequences import with_previous
 from drawledger.sources.tables import warehouse_table, warehouse_tables
@@ -21,9 +21,10 @@ def balance_stakes(yunnan: DataFrame, fujian: DataFrame, plays: DataFrame) -> Da
     """Per province, load day and game: the cost that tickets declare against their bets' cost."""
     tickets = decode_bet_text(provincial_tickets(yunnan, fujian), plays, F.col("bet_text"))
     declared, decoded = F.col("declared_cost"), F.col("decoded_cost")
+    bet_cost = summed(F.col("bets.bet_cost"))
     is_checkable = declared.isNotNull() & decoded.isNotNull()
     return (
-        tickets.withColumn("decoded_cost", summed(F.col("bets.bet_cost")))
+        tickets.withColumn("decoded_cost", F.when(all_bets_decode(), bet_cost))
         .groupBy("province", "etl_date", "game_code")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

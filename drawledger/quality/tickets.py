@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from drawledger import schemas
 from drawledger.functions.arithmetic import quotient
 from drawledger.functions.bet_maps import summed
-from drawledger.functions.bets import all_decode
+from drawledger.functions.bets import decodes
 from drawledger.functions.boards import filled_boards, product_game
 from drawledger.functions.fingerprints import row_digest, ticket_id
 from drawledger.functions.parsing import is_true, is_usable_amount, non_empty, whole_yuan
 from drawledger.functions.times import readable_time, seconds_between
 from drawledger.games import MAX_DRAWS, PCK3
-from drawledger.operators.decoding import decode_boards
+from drawledger.operators.decoding import all_bets_decode, decode_boards, has_bets
 from drawledger.operators.draws import with_draw_on_sale, with_sale_period
 from drawledger.operators.projection import with_computed
 from drawledger.operators.repeats import count_copies, distinct_rows
+from drawledger.operators.spreading import use_all_cores
 from drawledger.operators.terminal_tickets import screen_terminal_tickets
 from drawledger.sinks.tables import Written, replace_partitions
 from drawledger.sources.tables import Source, read_table, warehouse_table, warehouse_tables
@@ -29,7 +30,8 @@ CANCEL_COLUMNS = ["iscancel", "ismancan"]
 def fingerprint_tickets(tickets: DataFrame) -> DataFrame:
     """One row per distinct raw row: its ``id``, ``serial`` and number of ``copies``."""
     return (
-        tickets.groupBy(
+        use_all_cores(tickets)
+        .groupBy(
             row_digest(tickets.columns),
             ticket_id(tickets.schema).alias("id"),
             F.col("trasn").alias("serial"),
@@ -41,11 +43,11 @@ def fingerprint_tickets(tickets: DataFrame) -> DataFrame:
 
 def find_unloadable_tickets(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """The distinct rows that the load refuses, with ``reason``, offending board and ``copies``."""
-    first_bad = F.array_position(F.transform("bets", lambda bet: bet.isNull()), True)
+    first_bad = F.array_position(F.transform("written", lambda bet: is_true(decodes(bet))), False)
     bad_board = F.when(F.col("reason") == "board", F.get(filled_boards(), first_bad - 1))
-    refused = screen_terminal_tickets(tickets, plays).where(F.col("reason").isNotNull())
+    screened = screen_terminal_tickets(use_all_cores(tickets), plays)
     return count_copies(
-        refused.select(
+        screened.where(F.col("reason").isNotNull()).select(
             *tickets.columns,
             "reason",
             bad_board["slot"].alias("bad_slot"),
@@ -66,18 +68,18 @@ def quarantine_terminal_tickets(
 
 def find_amount_errors(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """The distinct decodable rows whose amount or stated board count disagrees with the boards."""
-    in_scope = tickets.where(F.col("draws").between(1, MAX_DRAWS))
+    in_scope = use_all_cores(tickets.where(F.col("draws").between(1, MAX_DRAWS)))
     decoded = decode_boards(in_scope.withColumn("game_code", product_game()), plays)
     expected = F.col("draws") * summed(F.col("bets.bet_cost"))
     checks = {
         "amount": F.col("traamt").cast("double"),
         "expected_amount": expected,
-        "filled_slots": F.size("bets"),
+        "filled_slots": F.size("written"),
         "amount_ok": is_true(F.col("traamt").cast("double") == expected),
-        "boards_ok": is_true(F.col("nbrbrds") == F.size("bets")),
+        "boards_ok": is_true(F.col("nbrbrds") == F.size("written")),
     }
     wrong = (
-        decoded.where((F.size("bets") > 0) & all_decode("bets"))
+        decoded.where(has_bets() & all_bets_decode())
         .select(*tickets.columns, *(check.alias(name) for name, check in checks.items()))
         .where(~F.col("amount_ok") | ~F.col("boards_ok"))
     )
@@ -137,11 +139,12 @@ def find_serial_conflicts(tickets: DataFrame) -> DataFrame:
 def find_sales_outside_window(tickets: DataFrame, issues: DataFrame) -> DataFrame:
     """The distinct live rows sold outside their draw's sale time, with the draw then on sale."""
     live = tickets.where(F.col("iscancel") == 0).withColumn("game_code", product_game())
-    timed = with_sale_period(with_computed(live, sold_at=readable_time("tratime")), issues, "indraw")
-    is_late, is_early = F.col("sold_at") >= F.col("sale_end"), F.col("sold_at") < F.col("sale_start")
+    timed = with_computed(live, sold_at=readable_time("tratime"))
+    is_late = F.col("sold_at") >= F.col("sale_end")
+    is_early = F.col("sold_at") < F.col("sale_start")
     distance = F.when(is_late, seconds_between("sale_end", "sold_at"))
     findings = distinct_rows(
-        timed.where(is_late | is_early),
+        with_sale_period(timed, issues, "indraw").where(is_late | is_early),
         *("trasn", "traagt", "game_code", "indraw", "sold_at"),
         F.when(is_late, "after_close").otherwise("before_open").alias("finding"),
         distance.otherwise(seconds_between("sold_at", "sale_start")).alias("seconds_outside"),

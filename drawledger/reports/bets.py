@@ -24,31 +24,28 @@ from drawledger.operators.feeds import provincial_tickets
 from drawledger.operators.lines import expand_lines
 from drawledger.operators.repeats import distinct_rows, with_digest
 from drawledger.operators.screening import accepted
+from drawledger.operators.spreading import use_all_cores
 from drawledger.sources.tables import warehouse_table, warehouse_tables
 
 # The three-digit bet type that wins only with the digits in the order drawn.
 STRAIGHT_BET_TYPE = "2000"
 DIGITS_DRAWN = 3
 
-DECODED_FIELDS = (
-    "bet.play_type AS cp_pk",
-    "bet.times AS times",
-    "bet.total_num AS total_num",
-    "bet.bet_cost AS total_cost",
-)
+DECODED_VALUES = ("cp_pk", "times", "total_num", "total_cost")
 
 
 def decoded_boards(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """Each filled slot of the distinct raw rows; the decoded values are null for a bad board."""
     return board_rows(tickets.distinct(), plays, "trasn").selectExpr(
-        *("trasn AS serial", "game_code", "board.slot", "bet_index"),
-        *("board.bettype", "board.numbers", *DECODED_FIELDS),
+        "trasn AS serial", "game_code", "slot", "bet_index", "bettype", "numbers", *DECODED_VALUES
     )
 
 
 def boards_as_text(tickets: DataFrame) -> DataFrame:
     """Each filled slot as labelled text, with the fields that a reader gets back from it."""
-    boards = tickets.select(F.col("trasn").alias("serial"), F.explode(filled_boards()).alias("board"))
+    boards = use_all_cores(tickets).select(
+        F.col("trasn").alias("serial"), F.explode(filled_boards()).alias("board")
+    )
     texts = boards.select("serial", "board.slot", board_text(F.col("board")).alias("board_text"))
     return texts.select("*", *board_fields("board_text"))
 
@@ -57,7 +54,7 @@ def decoded_pieces(yunnan: DataFrame, fujian: DataFrame, plays: DataFrame) -> Da
     """Each piece of the two feeds' bet texts; the decoded values are null for a bad piece."""
     ticket = ("province", "serial", "station_id")
     pieces = piece_rows(provincial_tickets(yunnan, fujian), plays, "bet_text", *ticket)
-    return pieces.selectExpr(*ticket, "game_code", "bet_index", "piece", *DECODED_FIELDS)
+    return pieces.select(*ticket, "game_code", "bet_index", "piece", *DECODED_VALUES)
 
 
 def calendar_draws(tickets: DataFrame, issues: DataFrame) -> DataFrame:
@@ -80,12 +77,9 @@ def calendar_draws(tickets: DataFrame, issues: DataFrame) -> DataFrame:
 def system_bet_lines(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """The single lines of every bet of the distinct raw rows that has more than one."""
     system_bets = (
-        board_rows(with_digest(tickets), plays, "digest", "trasn")
-        .where(F.col("bet.total_num") > 1)
-        .select(
-            *("digest", F.col("trasn").alias("serial"), "game_code", "board.slot", "bet.times"),
-            *("board.numbers", "pick"),
-        )
+        board_rows(with_digest(use_all_cores(tickets)), plays, "digest", "trasn")
+        .where(F.col("total_num") > 1)
+        .selectExpr("digest", "trasn AS serial", "game_code", "slot", "times", "numbers", "pick")
     )
     return expand_lines(system_bets.distinct().drop("digest"))
 
@@ -119,15 +113,15 @@ def winning_units(tickets: DataFrame, plays: DataFrame) -> DataFrame:
         & is_whole_number("indraw")
         & F.col("draws").between(1, MAX_DRAWS)
     )
-    is_digit_bet = (F.col("pick") == DIGITS_DRAWN) & matches("bet.bet_number", "[0-9](?: [0-9])*")
+    is_digit_bet = (F.col("pick") == DIGITS_DRAWN) & matches("numbers", "[0-9](?: [0-9])*")
     terms = ["first_issue", "draws", "is_straight"]
     bets = (
         board_rows(live.distinct(), plays, "indraw", "draws")
         .where(is_digit_bet)
         .withColumn("first_issue", F.col("indraw").cast("bigint"))
-        .withColumn("is_straight", F.col("board.bettype") == STRAIGHT_BET_TYPE)
-        .groupBy(*terms, F.col("board.numbers").alias("numbers"), "pick")
-        .agg(F.sum("bet.times").alias("units"))
+        .withColumn("is_straight", F.col("bettype") == STRAIGHT_BET_TYPE)
+        .groupBy(*terms, "numbers", "pick")
+        .agg(F.sum("times").alias("units"))
     )
     lines = expand_lines(bets).groupBy(*terms, "line").agg(F.sum("units").alias("units"))
     digits = [F.substring("line", 2 * place + 1, 1) for place in range(DIGITS_DRAWN)]

@@ -31,10 +31,10 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
     Spark's CSV parser is too forgiving for a quarantine: it takes '+5' and '1e3' for numbers and
     doesn't say why a line is corrupt. So the declared schema is applied field by field.
     """
-    judged = with_computed(lines, outcome=line_outcome())
-    split = with_computed(judged, fields=F.when(F.col("outcome") == LOADED, F.split("text", ",")))
+    marked = with_computed(lines, outcome=line_outcome())
+    split = with_computed(marked, fields=F.when(F.col("outcome") == LOADED, F.split("text", ",")))
     return split.selectExpr(
-        *judged.columns,
+        *marked.columns,
         *(
             f"CAST(nullif(get(fields, {place}), '') AS {field.dataType.simpleString()})"
             f" AS {field.name}"

@@ -69,8 +69,9 @@ def ingested_files(spark: SparkSession, target: str) -> DataFrame:
     """Per file: its deliveries, its stored lines with their amount, and its quarantined lines."""
 
     def stored(table: str) -> DataFrame:
-        rows = spark.read.schema("folder string, file_name string, traamt decimal(18,2)")
-        return rows.parquet(f"{target}/{table}").select(*FILE, "traamt", F.lit(table).alias("table"))
+        reader = spark.read.schema("folder string, file_name string, traamt decimal(18,2)")
+        rows = reader.parquet(f"{target}/{table}")
+        return rows.select(*FILE, "traamt", F.lit(table).alias("table"))
 
     table = F.col("table")
     return (

@@ -36,7 +36,7 @@ def _open_verdicts(report: DataFrame) -> DataFrame:
 
 
 def _revise(verdicts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Judge again where a total has changed. A total that has a value never loses it."""
+    """Decide again where a total has changed. A total that has a value never loses it."""
     return (
         join_dimension(verdicts, totals, REPORT_LABEL, "left")
         .withColumn("fact_tickets", F.coalesce("tickets", "fact_tickets"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,7 +44,7 @@ UNTIL_CAUGHT_UP = Pace()
 
 
 def read_stream(spark: SparkSession, source: Source, schema: T.StructType, pace: Pace) -> DataFrame:
-    """A folder into which Parquet files arrive, or any streaming DataFrame, with declared columns."""
+    """The declared columns of a streaming DataFrame, or of a folder where Parquet files land."""
     if isinstance(source, DataFrame):
         return read_table(spark, source, schema)
     reader = spark.readStream.schema(schema)
