@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drawledger import schemas
 from drawledger.arguments import Selection, issue_range, selected
+from drawledger.functions.arithmetic import total
 from drawledger.functions.parsing import is_whole_number
 from drawledger.operators.decoding import screen_maps
 from drawledger.operators.screening import accepted, rejected
@@ -40,6 +41,18 @@ def reload_issues(
     return replace_partitions(by_issue, target, ISSUE_PARTITIONS)
 
 
+def partition_totals(tickets: DataFrame, *further: str) -> DataFrame:
+    """Rows and cost of each partition of such a table, optionally split by further columns.
+
+    No partition value is ever null, so the partition without a name holds ''.
+    """
+    return (
+        tickets.fillna("", ISSUE_PARTITIONS)
+        .groupBy(*ISSUE_PARTITIONS, *further)
+        .agg(F.count(F.lit(1)).alias("n_rows"), total("total_cost").alias("total_cost"))
+    )
+
+
 def convert_maps_to_list(spark: SparkSession, source: Source, target: str) -> Load:
     """Copy decoded tickets with one ordered, typed list ``bets`` in place of the five maps."""
     require_other_location(spark, source, target)

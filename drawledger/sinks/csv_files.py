@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,20 +67,20 @@ def export_file_per_value(
     """
     spark = frame.sparkSession
     options = {**DIALECT, "encoding": encoding}
-    observation = Observation()
-    ordered = (
-        frame.observe(observation, F.collect_set(column).alias("values"))
-        .repartition(column)
-        .sortWithinPartitions(column, *order_by)
-    )
+    ordered = frame.repartition(column).sortWithinPartitions(column, *order_by)
     with session_settings(spark, {**WRITE_SETTINGS, **ALL_ENCODINGS}):
         ordered.write.mode("overwrite").options(**options).partitionBy(column).csv(folder)
-        unwritten = set(owned) - set(observation.get.get("values", ()))
-        stored = Folder(spark, folder).partitions([column]) if unwritten else {}
-        for (value,), subfolder in stored.items():
-            if value in unwritten:
-                nothing = frame.drop(column).limit(0)
-                nothing.write.mode("overwrite").options(**options).csv(f"{folder}/{subfolder}")
+        for subfolder in _outdated_subfolders(frame, folder, column, set(owned)):
+            nothing = frame.drop(column).limit(0)
+            nothing.write.mode("overwrite").options(**options).csv(f"{folder}/{subfolder}")
+
+
+def _outdated_subfolders(frame: DataFrame, folder: str, column: str, owned: set[str]) -> list[str]:
+    if not owned:
+        return []
+    without_rows = owned - {row[column] for row in frame.select(column).distinct().collect()}
+    stored = Folder(frame.sparkSession, folder).partitions([column])
+    return [subfolder for (value,), subfolder in stored.items() if value in without_rows]
 
 
 def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

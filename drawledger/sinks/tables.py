@@ -94,9 +94,9 @@ def empty_unwritten(written: Written, owned: Iterable[Partition]) -> None:
             nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
         else:
             named = dict(zip(written.partition_by, values))
-            spec = ", ".join(f"{name} = {{{name}}}" for name in named)
+            spec = ", ".join(f"{name} = :{name}" for name in named)
             statement = f"INSERT OVERWRITE TABLE {target} PARTITION ({spec}) TABLE {{nothing}}"
-            spark.sql(statement, nothing=nothing, **named)
+            spark.sql(statement, named, nothing=nothing)
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
