@@ -32,3 +32,18 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def combinations(n: Column, k: Column) -> Column:
     """The ways to choose ``k`` of at most 20 things; null unless ``0 <= k <= n``."""
     return quotient(quotient(F.factorial(n), F.factorial(k)), F.factorial(n - k))
+
+
+def word_of(number: ColumnOrName) -> Column:
+    """Which 64-bit word of a bitmap of all integers holds the number.
+
+    Grouping by the word and uniting the bits counts distinct numbers exactly, with up to 64
+    neighbouring numbers in one row.
+    """
+    return F.shiftright(number, 6)
+
+
+def bit_of(number: ColumnOrName) -> Column:
+    """The number's bit within its word."""
+    place = as_column(number).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawledger.functions.arithmetic import money_total, total
+from drawledger.functions.arithmetic import bit_of, money_total, total, word_of
 from drawledger.functions.keys import PRICE_LEVEL_STARTS, date_of_key
 from drawledger.functions.parsing import is_true, money, non_empty
 from drawledger.games import MAX_MULTIPLE
@@ -121,16 +121,15 @@ def find_broken_tickets(fact: DataFrame) -> DataFrame:
     before the shuffle.
     """
     ticket, index = ["cs_ticket_code", "cs_issue_fk"], F.col("cs_index")
-    position_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), index.bitwiseAND(63))
     words = (
         fact.where(non_empty("cs_ticket_code"))
-        .groupBy(*ticket, F.shiftright(index, 6))
+        .groupBy(*ticket, word_of(index))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum("cs_ticket_mark").alias("marks"),
             F.sum("cs_ticket_price").alias("line_total"),
             F.sum(money("cs_total_price")).alias("stated_total"),
-            F.bit_count(F.bit_or(position_bit)).alias("positions"),
+            F.bit_count(F.bit_or(bit_of(index))).alias("positions"),
             F.min(index).alias("lowest"),
             F.max(index).alias("highest"),
         )

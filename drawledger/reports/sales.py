@@ -6,11 +6,13 @@ bounded by the dimensions and the calendar.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawledger import schemas
-from drawledger.functions.arithmetic import money_total, ratio, total
+from drawledger.functions.arithmetic import bit_of, money_total, ratio, total, word_of
 from drawledger.functions.keys import date_of_key
 from drawledger.functions.labels import play_family
 from drawledger.functions.parsing import money
@@ -41,7 +43,8 @@ def _measures() -> list[Column]:
 def cube_of_sales(fact: DataFrame, issues: DataFrame, stations: DataFrame) -> DataFrame:
     """Totals and exact station counts for all 16 subsets of game, area, month and price level.
 
-    ``rolled_up`` has a bit for each dimension left out, the highest for the first.
+    ``rolled_up`` has a bit for each dimension left out, the highest for the first. The finest
+    cells carry their stations as bitmaps, so few rows are multiplied by 16.
     """
     per_draw = fact.groupBy("cs_issue_fk", "cs_s_fk", F.col("cs_pl_fk").alias("price_level")).agg(
         *_measures(), money_total(money("cs_total_price")).alias("total_price")
@@ -58,18 +61,22 @@ def cube_of_sales(fact: DataFrame, issues: DataFrame, stations: DataFrame) -> Da
         money_total("total_price").alias("total_price"),
         F.sum("sales").alias("sales"),
     ]
-    cells = (
+    stations_seen = F.bit_or("station_bits").alias("station_bits")
+    subsets = [
+        ["station_word", *subset]
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for subset in combinations(CUBE_DIMENSIONS, size)
+    ]
+    return (
         with_draw_and_station(per_draw, draws, areas)
-        .groupBy(*CUBE_DIMENSIONS, "cs_s_fk")
-        .agg(*sums)
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            *sums,
-            F.count_distinct("cs_s_fk").alias("stations"),
-            F.grouping_id().cast("int").alias("rolled_up"),
-        )
+        .withColumns({"station_word": word_of("cs_s_fk"), "station_bits": bit_of("cs_s_fk")})
+        .groupBy("station_word", *CUBE_DIMENSIONS)
+        .agg(*sums, stations_seen)
+        .groupingSets(subsets, "station_word", *CUBE_DIMENSIONS)
+        .agg(*sums, stations_seen, F.grouping_id().cast("int").alias("rolled_up"))
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*sums, F.sum(F.bit_count("station_bits")).alias("stations"))
     )
-    return cells.select("rolled_up", *cells.columns[:-1])
 
 
 def build_sales_cube(

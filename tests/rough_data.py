@@ -12,7 +12,10 @@ import pyarrow.parquet as pq
 
 from drawledger import schemas
 
-NUMBERS = ["0", "00", "007", "999", "1000", "999999999", "1234567890", "-1", "+1", "6.0", "１", "1\n"]
+NUMBERS = [
+    *("0", "00", "007", "999", "1000", "999999999"),
+    *("1234567890", "-1", "+1", "6.0", "１", "1\n"),
+]
 MONEY = [*NUMBERS, "12.5", "12.50", "12.505", "12.", ".5", "1e3", "600.00"]
 TIMES = [
     *("2019-03-10 02:30:00", "2019/12/31 23:59:59", "2020-01-01 00:00:00", "2020-02-29 12:00:00"),
@@ -28,8 +31,9 @@ BOARDS = [
     " ".join(["7"] * 21),
 ]
 BET_TEXTS = [
-    *("2000:1:1 2 3^", "^", " 2000:1:1 2 3 ", "\t2000:1:1 2 3", "2000:1:1 2 3:4", "2000:1000:1 2 3"),
+    *("2000:1:1 2 3^", "^", " 2000:1:1 2 3 ", "\t2000:1:1 2 3", "2000:1:1 2 3:4"),
     *(" 20:2:1 2^3^4 5", "20:1:1^2^3^4", "20:1:5", "^".join(["2000:1:1 2 3"] * 12)),
+    "2000:1000:1 2 3",
 ]
 LOAD_DAYS = ["2019-02-30", "20191201", "2019-11-01", "2019-12-1"]
 COUNTS = [0, -1, 1, 2, 100, 101, 2**31 - 1]

@@ -111,7 +111,8 @@ def test_floats_are_written_in_their_shortest_digits(spark):
 
 def test_ticket_id_hashes_the_bracketed_row(spark):
     rows = frame(spark, "a string, b int, c float", [("票", None, 6.0)])
-    assert rows.select(ticket_id(rows.schema)).first()[0] == md5("[票,null,6.0]".encode()).hexdigest()
+    expected = md5("[票,null,6.0]".encode()).hexdigest()
+    assert rows.select(ticket_id(rows.schema)).first()[0] == expected
 
 
 def test_row_digest_tells_similar_rows_apart(spark):

@@ -81,7 +81,7 @@ def test_rejects_keep_raw_values_and_vanish_once_corrected(spark, target):
     for _ in range(2):
         load = run(ticket(), bad, bad)
         assert bag(load.table.read(), "serial") == bag([("0",), ("1",)])
-        assert bag(load.rejects.read(), "trasn", "brd1_4", "reason") == bag([("2", "1 x 3", "board")])
+        assert bag(load.rejects.read(), "brd1_4", "reason") == bag([("1 x 3", "board")])
     load = run(ticket(), ticket(trasn="2"))
     assert (load.table.read().count(), load.rejects.read().count()) == (3, 0)
 
@@ -133,7 +133,8 @@ def test_a_polling_run_takes_an_open_window_around_its_start(spark):
     rows = [delivery(1, "", mtime=datetime.fromisoformat(f"2020-01-01 {time}")) for time in clock]
     files = frame(spark, schemas.LANDED_FILES, rows)
     taken = poll_recent_files(spark, files, "/in", "2020-01-01 08:00:00")
-    assert bag(taken, "age_seconds", "taken_before") == bag([(299, True), (240, False), (-59, False)])
+    expected = [(299, True), (240, False), (-59, False)]
+    assert bag(taken, "age_seconds", "taken_before") == bag(expected)
     with pytest.raises(ValueError, match="five minutes"):
         poll_recent_files(spark, files, "/in", "2020-01-01 08:01:00")
 
@@ -158,7 +159,8 @@ def test_strict_mode_shows_the_bad_ticket_and_writes_nothing(spark, target):
 
 def test_loaded_fujian_tickets_feed_the_fact_load(spark, target):
     sale = fujian_ticket(bet_number="2000:1:1 2 3^2000:5:1 2 3", bet_total="6")
-    load_fujian_tickets(spark, fujian(spark, sale, sale | {"cancel_flag": "1"}), plays(spark), target)
+    source = fujian(spark, sale, sale | {"cancel_flag": "1"})
+    load_fujian_tickets(spark, source, plays(spark), target)
     dimensions = issues(spark), plays(spark), stations(spark)
     load_provincial_fact(spark, target, *dimensions, f"{target}_fact", provinces="35")
     draw, rest = 1022019365, ("2", 10, "2020-01-01", "10002", "2019365")

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from drawledger.audit.summaries import labelled_draws, lines_of_draws, summarise_fact
+from drawledger.audit.summaries import audit_inputs, labelled_draws, lines_of_draws, summarise_fact
 from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import screen_terminal_tickets
@@ -29,7 +29,7 @@ def plan(capsys):
 
 
 def test_a_daily_summary_reads_five_columns_and_only_its_draws(spark, warehouse, plan):
-    fact, issues, stations = warehouse_tables(spark, warehouse, "cs_fact", "dim_issue", "dim_station")
+    _, fact, issues, stations = audit_inputs(spark, warehouse)
     draws = labelled_draws(issues)
     lines = lines_of_draws(fact, draws.where(F.col("cur_date") == "2019-12-31"))
     scan = re.search(r"cs_fact.parquet.*\n(.*)\n(.*)", plan(summarise_fact(lines, draws, stations)))

@@ -122,9 +122,11 @@ def test_compaction_keeps_every_row_through_a_stop(spark, target):
 
 def test_a_large_partition_keeps_several_files_near_the_target_size(spark, tmp_path):
     rng = random.Random(3)
-    rows = frame(spark, "p string, noise string", [("a", rng.randbytes(50).hex()) for _ in range(9000)])
+    noise = [("a", rng.randbytes(50).hex()) for _ in range(9000)]
+    rows = frame(spark, "p string, noise string", noise)
     source, target = str(tmp_path / "small"), str(tmp_path / "merged")
     append_rows(rows.repartition(20), source, ["p"])
-    assert bag(copy_compacted(spark, source, target, "p", 250_000).read(), "p", "noise") == bag(rows)
+    merged = copy_compacted(spark, source, target, "p", file_bytes=250_000)
+    assert bag(merged.read(), "p", "noise") == bag(rows)
     sizes = [(tmp_path / "merged" / file).stat().st_size for file in data_files(target)]
     assert len(sizes) > 1 and all(150_000 < size < 300_000 for size in sizes)

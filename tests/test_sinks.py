@@ -125,7 +125,8 @@ def test_a_failed_change_leaves_the_previous_version(spark, target):
     table.append(rows, batch=1)
     with pytest.raises(PySparkException):
         table.replace([("d",)], failing(rows), batch=2)
-    assert (stored(spark, target), VersionedTable(spark, target).progress) == (bag(rows), {"batch": 1})
+    assert stored(spark, target) == bag(rows)
+    assert VersionedTable(spark, target).progress == {"batch": 1}
 
 
 def test_a_second_writer_is_detected(spark, target):

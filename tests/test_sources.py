@@ -35,7 +35,8 @@ def test_decoded_tickets_may_have_provincial_names_and_number_maps(spark):
 
 
 def test_lines_keep_their_numbers_and_lose_one_carriage_return(spark):
-    files = frame(spark, schemas.LANDED_FILES, [delivery(1, "a\r\n\r\nb\r\r\nc\r"), delivery(2, "")])
+    rows = [delivery(1, "a\r\n\r\nb\r\r\nc\r"), delivery(2, "")]
+    files = frame(spark, schemas.LANDED_FILES, rows)
     assert bag(delivery_lines(files), "line_no", "text") == bag([(1, "a"), (3, "b\r"), (4, "c")])
 
 
