@@ -38,13 +38,11 @@ def zone_size(zone: Column) -> Column:
 
 def further_choices(numbers: Column) -> Column:
     """The ways to choose one number from each zone after the first of well-formed numbers."""
-    rest = F.substr(numbers, F.instr(numbers, ZONE_SEPARATOR) + 1)
-    second, third = (zone_size(F.substring_index(rest, ZONE_SEPARATOR, end)) for end in (1, -1))
-    return (
-        F.when(~numbers.contains(ZONE_SEPARATOR), 1)
-        .when(~rest.contains(ZONE_SEPARATOR), zone_size(rest))
-        .otherwise(second * third)
-    )
+    first_two = F.substring_index(numbers, ZONE_SEPARATOR, 2)
+    second = zone_size(F.substring_index(first_two, ZONE_SEPARATOR, -1))
+    third = zone_size(F.substring_index(numbers, ZONE_SEPARATOR, -1))
+    choices = second * F.when(first_two == numbers, 1).otherwise(third)
+    return F.when(numbers.contains(ZONE_SEPARATOR), choices).otherwise(1)
 
 
 def read_bet(play: Column, multiple: Column, numbers: Column) -> Column:
@@ -67,15 +65,25 @@ def decodes(bet: Column) -> Column:
     return (times >= 1) & (times <= MAX_MULTIPLE) & (pick >= 0) & (pick <= bet["offered"])
 
 
+def line_count(bet: Column) -> Column:
+    """The lines of a bet that decodes."""
+    return combinations(bet["offered"], bet["play"]["pick"]) * further_choices(bet["numbers"])
+
+
+def bet_cost(times: Column, lines: Column) -> Column:
+    """What so many lines cost for one draw, at a multiple."""
+    return times.cast("bigint") * lines * STAKE_YUAN
+
+
 def price_bet(bet: Column) -> Column:
     """The play key, numbers, multiple, lines and cost of a bet that decodes."""
-    lines = combinations(bet["offered"], bet["play"]["pick"]) * further_choices(bet["numbers"])
+    lines = line_count(bet)
     return F.struct(
         bet["play"]["cp_pk"].alias("play_type"),
         bet["numbers"].alias("bet_number"),
         bet["times"].cast("int").alias("times"),
         lines.alias("total_num"),
-        (lines * bet["times"] * STAKE_YUAN).alias("bet_cost"),
+        bet_cost(bet["times"], lines).alias("bet_cost"),
     )
 
 

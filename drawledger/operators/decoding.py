@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawledger.functions import bet_maps
-from drawledger.functions.bets import bet_pieces, decodes, piece_fields, price_bet, read_bet
+from drawledger.functions.bets import (
+    bet_cost,
+    bet_pieces,
+    decodes,
+    line_count,
+    piece_fields,
+    price_bet,
+    read_bet,
+)
 from drawledger.functions.boards import filled_boards, product_game
 from drawledger.games import BEIJING, BEIJING_LIVE_STATUSES, PROVINCIAL_LIVE_STATUSES
 from drawledger.operators.dimensions import join_dimension, plays_by_type, with_plays
@@ -44,18 +52,17 @@ def _with_bets(tickets: DataFrame, plays: DataFrame, written: Column) -> DataFra
 def _with_decoded_values(bets: DataFrame, plays: DataFrame) -> DataFrame:
     rows = join_dimension(bets, plays_by_type(plays), ["game_code", "bettype"], "left")
     written = read_bet(F.col("play"), F.col("multiple"), F.col("numbers"))
-    bet = F.col("written")
-    priced = price_bet(bet)
+    bet, lines = F.col("written"), F.col("total_num")
     values = {
         "pick": bet["play"]["pick"],
-        "cp_pk": priced["play_type"],
-        "times": priced["times"],
-        "total_num": priced["total_num"],
-        "total_cost": priced["bet_cost"],
+        "cp_pk": bet["play"]["cp_pk"],
+        "times": bet["times"].cast("int"),
+        "total_cost": bet_cost(bet["times"], lines),
     }
     return (
         with_computed(rows, written=written)
-        .withColumns({name: F.when(decodes(bet), value) for name, value in values.items()})
+        .withColumn("total_num", F.when(decodes(bet), line_count(bet)))
+        .withColumns({name: F.when(lines.isNotNull(), value) for name, value in values.items()})
         .drop("play", "written")
     )
 

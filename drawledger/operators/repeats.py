@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +20,25 @@ def with_digest(frame: DataFrame) -> DataFrame:
 def distinct_rows(frame: DataFrame, *keep: str | Column) -> DataFrame:
     """``frame.distinct().select(*keep)``, with a digest standing in for the other columns.
 
-    Repeats collapse before the shuffle too, so a row with very many copies does no harm. On a
-    stream, the state holds only the digest of each row seen.
+    Repeats collapse before the shuffle too, so a row with very many copies does no harm.
     """
     narrow = with_digest(frame).select("digest", *keep)
-    unique = narrow.dropDuplicates(["digest"]) if frame.isStreaming else narrow.distinct()
-    return unique.drop("digest")
+    return (first_seen(narrow) if frame.isStreaming else narrow.distinct()).drop("digest")
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """The first row of a stream for each ``digest``; the state holds nothing but the digests.
+
+    Unlike ``distinct`` on a table, Spark's streaming deduplication has no step before its shuffle
+    and would send all copies of a row to one task. So each Arrow batch is thinned out first.
+    """
+
+    def one_per_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column("digest")
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    return stream.mapInArrow(one_per_digest, stream.schema).dropDuplicates(["digest"])
 
 
 def count_copies(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawledger.functions.bet_maps import summed
-from drawledger.games import STAKE_YUAN
+from drawledger.functions.bets import bet_cost
 from drawledger.operators.decoding import screen_maps
 from drawledger.operators.screening import first_failure
 from drawledger.sources.tables import warehouse_table
@@ -15,8 +15,7 @@ from drawledger.sources.tables import warehouse_table
 def find_map_errors(tickets: DataFrame) -> DataFrame:
     """The tickets whose maps don't line up, or whose bets don't add up to their costs."""
     every_bet_adds_up = F.forall(
-        "bets",
-        lambda bet: bet["bet_cost"] == bet["times"].cast("bigint") * bet["total_num"] * STAKE_YUAN,
+        "bets", lambda bet: bet["bet_cost"] == bet_cost(bet["times"], bet["total_num"])
     )
     map_cost = summed(F.col("bets.bet_cost"))
     cost_fault = first_failure(

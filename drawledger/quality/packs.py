@@ -14,7 +14,7 @@ from drawledger.operators.sequences import with_previous
 from drawledger.schemas import MONEY_TOTAL
 from drawledger.sources.tables import warehouse_table, warehouse_tables
 
-BLOCK_SECONDS = 3600
+BLOCK_SECONDS = 60
 
 
 def find_value_errors(movements: DataFrame, catalog: DataFrame) -> DataFrame:

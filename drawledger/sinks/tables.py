@@ -87,7 +87,8 @@ def empty_unwritten(written: Written, owned: Iterable[Partition]) -> None:
         return
     fresh = set(map(folder_values, written.partitions))
     for values, folder in _stored_partitions(spark, target, written.partition_by).items():
-        if values in fresh or not any(values[: len(lead)] == lead for lead in owned):
+        leads = (values[:length] for length in range(len(values) + 1))
+        if values in fresh or owned.isdisjoint(leads):
             continue
         nothing = spark.createDataFrame([], written.schema).drop(*written.partition_by).limit(0)
         if is_path(target):

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,7 +86,7 @@ class VersionedTable:
         write = f"{WRITE_ID}=w{uuid.uuid4().hex}"
         if cluster:
             rows = rows.hint("rebalance", *self.partition_by)
-        with session_settings(self._spark, WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
             writer = rows.select(schema.names).write.partitionBy(*self.partition_by)
             writer.parquet(f"{self._data.path}/{write}")
         added = self._data.partitions(self.partition_by, write).values()
@@ -115,7 +115,7 @@ class VersionedTable:
         if not self.version:
             self.append(changes, **progress)
             return
-        touched = self.partitions_of(_with_keys_of(self.read(), changes, keys, "left_semi"))
+        touched = self._partitions_holding(changes, keys)
         self.replace(touched, combine(self.read(touched), changes), **progress)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], **progress: Any) -> None:
@@ -126,12 +126,6 @@ class VersionedTable:
 
         self.merge(changes, keys, overwrite, **progress)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that some rows belong to."""
-        if not self.partition_by:
-            return {()}
-        return {tuple(values) for values in rows.select(self.partition_by).distinct().collect()}
-
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Data folders that none of the latest versions needs, for the site's retention job.
 
@@ -143,6 +137,20 @@ class VersionedTable:
         stored = self._data.partitions([WRITE_ID, *self.partition_by]).values()
         return [f"{self._data.path}/{folder}" for folder in stored if folder not in needed]
 
+    def _partitions_holding(self, changes: DataFrame, keys: Sequence[str]) -> set[Partition]:
+        """Where the changed keys are stored.
+
+        If the keys don't tell, the key columns are searched. Serials rise with time, so the range
+        of the changed keys lets that search skip most files.
+        """
+        if not self.partition_by:
+            return {()}
+        holders = changes
+        if not set(self.partition_by) <= set(keys):
+            candidates = self.read().where(_within_range_of(changes, keys))
+            holders = _with_keys_of(candidates, changes, keys, "left_semi")
+        return {tuple(values) for values in holders.select(self.partition_by).distinct().collect()}
+
     def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
         wanted = set(map(folder_values, partitions))
         return [path for path in self._state["folders"] if partition_values(path)[1:] in wanted]
@@ -158,6 +166,15 @@ class VersionedTable:
         return schema
 
 
+def _within_range_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in keys)).first()
+    within = F.lit(True)
+    for name, (low, high) in zip(keys, bounds, strict=True):
+        if isinstance(low, str | int):
+            within &= F.col(name).between(low, high) | F.col(name).isNull()
+    return within
+
+
 def _with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = other.select(*(F.col(name).alias(f"other_{name}") for name in keys))
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in keys], how)

@@ -6,6 +6,8 @@ however short, because a late sale can still extend it or unite it with its neig
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,13 +55,9 @@ def start_burst_watch(
     spark: SparkSession, source: Source, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the table ``runs`` in the folder ``target`` current, open runs included."""
-
-    def store_batch(sales: DataFrame, number: int) -> None:
-        table = VersionedTable(sales.sparkSession, f"{target}/runs", ["first_day", "last_day"])
-        add_sales(table, sales, number)
-
+    runs = VersionedTable(spark, f"{target}/runs", ["first_day", "last_day"])
     sales = station_sales(read_stream(spark, source, schemas.TERMINAL_TICKETS, pace))
-    return start_stream(sales, store_batch, target, "append", pace)
+    return start_stream(sales, partial(add_sales, runs), target, "append", pace)
 
 
 def stored_bursts(spark: SparkSession, target: str) -> DataFrame:

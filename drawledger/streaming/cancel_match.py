@@ -51,9 +51,9 @@ def start_cancel_match(
     spark: SparkSession, source: Source, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the table ``findings`` in the folder ``target`` current as partners arrive."""
+    findings = VersionedTable(spark, f"{target}/findings", ["day"])
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        findings = VersionedTable(changed.sparkSession, f"{target}/findings", ["day"])
         findings.upsert(changed.withColumn("day", day_text("cancelled_at")), TICKET_KEY)
 
     fujian = read_stream(spark, source, schemas.FUJIAN_TICKETS, pace)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from drawledger import schemas
 from drawledger.arguments import Selection, selected
 from drawledger.functions.arithmetic import money_total
+from drawledger.functions.fingerprints import row_digest
+from drawledger.operators.repeats import first_seen
 from drawledger.sources.deliveries import text_lines
 from drawledger.sources.tables import Source
 from drawledger.sources.ticket_files import LOADED, parse_ticket_lines
@@ -30,13 +32,12 @@ def new_lines(deliveries: DataFrame) -> DataFrame:
     The receipt is line 0, so that empty and wholly repeated deliveries leave a trace too.
     """
     lines = F.array_prepend(text_lines("body"), F.col("file_id").cast("string"))
-    return (
+    placed = (
         deliveries.select(*FILE, "file_id", F.posexplode(lines).alias("line_no", "text"))
         .where(F.col("text") != "")
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
-        .dropDuplicates([*FILE, "line_no", "digest"])
-        .drop("digest")
+        .withColumn("digest", row_digest([*FILE, "line_no", "text"]))
     )
+    return first_seen(placed).drop("digest")
 
 
 def start_file_ingest(

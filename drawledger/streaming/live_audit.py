@@ -21,6 +21,8 @@ from drawledger.sinks.versioned import VersionedTable
 from drawledger.sources.tables import Source, read_table
 from drawledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, start_stream
 
+STORED_LABEL = [*REPORT_LABEL, "month"]
+
 
 def _open_verdicts(report: DataFrame) -> DataFrame:
     """Every distinct reported figure, failed because no fact line has come yet."""
@@ -38,7 +40,7 @@ def _open_verdicts(report: DataFrame) -> DataFrame:
 def _revise(verdicts: DataFrame, totals: DataFrame) -> DataFrame:
     """Decide again where a total has changed. A total that has a value never loses it."""
     return (
-        join_dimension(verdicts, totals, REPORT_LABEL, "left")
+        join_dimension(verdicts, totals, STORED_LABEL, "left")
         .withColumn("fact_tickets", F.coalesce("tickets", "fact_tickets"))
         .withColumn("fact_sales", F.coalesce("ticket_price", "fact_sales"))
         .withColumn("result", verdict("sales", "fact_sales"))
@@ -60,14 +62,13 @@ def start_live_audit(
     The report is read when the table is first made. The running totals are the stream's state,
     one row per draw and area.
     """
-    location = f"{target}/verdicts"
-    verdicts = VersionedTable(spark, location, ["month"])
+    verdicts = VersionedTable(spark, f"{target}/verdicts", ["month"])
     if not verdicts.version:
         verdicts.append(_open_verdicts(read_table(spark, report, schemas.DRAW_REPORTS)))
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        totals = changed.withColumnsRenamed(AS_REPORT_LABEL)
-        VersionedTable(changed.sparkSession, location).merge(totals, REPORT_LABEL, _revise)
+        by_month = changed.withColumn("month", month_text("cur_date"))
+        verdicts.merge(by_month.withColumnsRenamed(AS_REPORT_LABEL), STORED_LABEL, _revise)
 
     totals = summarise_fact(
         read_stream(spark, source, schemas.FACT, pace),

@@ -41,10 +41,11 @@ def start_sales_windows(
     spark: SparkSession, source: Source, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the table ``totals`` in the folder ``target`` current; late rows correct it."""
+    totals = VersionedTable(spark, f"{target}/totals", ["month"])
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        totals = VersionedTable(changed.sparkSession, f"{target}/totals", ["month"])
-        totals.upsert(changed.withColumn("month", month_text("window_start")), WINDOW_KEY)
+        by_month = changed.withColumn("month", month_text("window_start"))
+        totals.upsert(by_month, [*WINDOW_KEY, "month"])
 
     tickets = read_stream(spark, source, schemas.TERMINAL_TICKETS, pace)
     return start_stream(window_totals(tickets), store_batch, target, "update", pace)
