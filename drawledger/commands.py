@@ -88,15 +88,18 @@ REPORTS = (
     tickets.ticket_fingerprint,
     tickets.ticket_amount_check,
     tickets.multi_draw_remainder,
+    tickets.multi_draw_issue_drift,
     tickets.serial_conflicts,
     tickets.sales_outside_window,
     decoded.bet_maps_check,
     feeds.feed_amount_balance,
+    feeds.feed_reject_summary,
     feeds.station_counter_gaps,
     feeds.late_load_report,
     facts.star_control_totals,
     facts.fact_orphan_keys,
     facts.fact_ticket_integrity,
+    facts.fact_key_agreement,
     pack_checks.pack_value_check,
     pack_checks.pack_catalog_check,
     pack_checks.pack_custody_breaks,

@@ -38,6 +38,12 @@ def station(code: str) -> str:
     return f"(CASE WHEN length({code}) = 6 THEN '11' || {code} ELSE {code} END)"
 
 
+def price_level(amount: str) -> str:
+    return f"""CASE WHEN {amount} >= 1000 THEN 6 WHEN {amount} >= 100 THEN 5
+        WHEN {amount} >= 50 THEN 4 WHEN {amount} >= 20 THEN 3 WHEN {amount} >= 10 THEN 2
+        WHEN {amount} >= 0 THEN 1 ELSE -1 END"""
+
+
 def total(value: str, where: str = "true") -> str:
     return f"coalesce(sum({value}) FILTER ({where}), 0)::BIGINT"
 

@@ -37,6 +37,11 @@ def time_key(time: ColumnOrName) -> Column:
     return or_unknown(F.hour(time) * 100 + F.minute(time))
 
 
+def is_time_key(key: ColumnOrName) -> Column:
+    """Whether the number is a minute of the day as HHmm."""
+    return as_column(key).between(0, 23_59) & (as_column(key) % 100 < 60)
+
+
 def week_key(time: ColumnOrName) -> Column:
     """ISO week-year times 100 plus ISO week, so 2019-12-30 is in 202001."""
     day = as_column(time).cast("date")

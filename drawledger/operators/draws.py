@@ -14,6 +14,11 @@ def one_row_per_draw(tickets: DataFrame, draws: Column) -> DataFrame:
     return tickets.withColumn("step", F.explode(steps))
 
 
+def counted_issue(first_issue: str) -> Column:
+    """The issue of a row's ``step`` when issues count up as plain numbers, past any year end."""
+    return (F.col(first_issue).try_cast("bigint") + F.col("step")).cast("string")
+
+
 def follow_calendar(tickets: DataFrame, issues: DataFrame) -> DataFrame:
     """One row per ``step`` of tickets with a ``game_code``, ``sell_issue`` and ``draws``.
 

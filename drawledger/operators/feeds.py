@@ -1,13 +1,46 @@
-"""One view of the Yunnan and Fujian feeds, which hold the same things under different names."""
+"""The Yunnan and Fujian feeds: which of their rows can be loaded, and one view of both."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawledger.functions.fujian import repaired_bet_text
-from drawledger.functions.parsing import whole_number
+from drawledger.functions.parsing import is_whole_number, whole_number
+from drawledger.functions.times import readable_time
 from drawledger.games import FUJIAN, STAKE_YUAN, YUNNAN
+from drawledger.operators.decoding import all_bets_decode, decode_bet_text
+from drawledger.operators.screening import first_failure
+
+# The Yunnan source table whose times are rewritten with slashes.
+YUNNAN_DASHED_TABLE = "sales_1"
+
+
+def has_dashed_times() -> Column:
+    """Whether a Yunnan row's time has to be rewritten, and so must be readable."""
+    return F.col("src_table") == YUNNAN_DASHED_TABLE
+
+
+def screen_yunnan_tickets(tickets: DataFrame, plays: DataFrame) -> DataFrame:
+    """Add ``bets``, and as ``reason`` the first column that keeps a row from being loaded."""
+    requirements = {
+        **{name: is_whole_number(name) for name in ("ordermethod", "ordernum", "valid_issue")},
+        "sales_time": ~has_dashed_times() | readable_time("sales_time").isNotNull(),
+        "content": all_bets_decode(),
+    }
+    decoded = decode_bet_text(tickets, plays, F.col("content"))
+    return decoded.withColumn("reason", first_failure(requirements))
+
+
+def screen_fujian_tickets(tickets: DataFrame, plays: DataFrame) -> DataFrame:
+    """The same for Fujian rows, whose garbled bets are repaired first."""
+    numbers = ("cancel_flag", "serial_number", "bet_type", "bet_total", "valid_issue")
+    requirements = {
+        **{name: is_whole_number(name) for name in numbers},
+        "bet_number": all_bets_decode(),
+    }
+    decoded = decode_bet_text(tickets, plays, repaired_bet_text())
+    return decoded.withColumn("reason", first_failure(requirements))
 
 
 def provincial_tickets(yunnan: DataFrame, fujian: DataFrame) -> DataFrame:

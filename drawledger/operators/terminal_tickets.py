@@ -19,7 +19,7 @@ from drawledger.operators.decoding import (
     decoded_ticket_columns,
     has_bets,
 )
-from drawledger.operators.draws import one_row_per_draw
+from drawledger.operators.draws import counted_issue, one_row_per_draw
 from drawledger.operators.projection import with_computed
 from drawledger.operators.repeats import distinct_rows
 from drawledger.operators.screening import accepted, first_failure
@@ -79,13 +79,12 @@ def decoded_terminal_tickets(
     """
     draws = F.when(is_split_by_draw(), F.col("draws")).otherwise(1)
     issue = F.col(issue_column)
-    played = (issue.try_cast("bigint") + F.col("step")).cast("string")
     identified = accepted(screened).withColumn("id", ticket_id(raw_schema))
     return one_row_per_draw(identified, draws).select(
         *decoded_ticket_columns(
             id=F.col("id"),
             sell_issue=issue,
-            valid_issue=F.when(is_split_by_draw(), played).otherwise(issue),
+            valid_issue=F.when(is_split_by_draw(), counted_issue(issue_column)).otherwise(issue),
             order_datetime=F.col("tratime"),
             dt=load_day,
             **terminal_values(quotient(whole_yuan("traamt"), draws)),

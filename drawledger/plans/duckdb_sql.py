@@ -110,16 +110,9 @@ SELECT province, etl_date, game_code, nullif(substr(cs_issue_fk::VARCHAR, 4), ''
 FROM ({_fact_lines("province IN ('53', '35') AND status IN ('0', '2')", "station_id")})
 """
 
-
-def _price_level(amount: str) -> str:
-    return f"""CASE WHEN {amount} >= 1000 THEN 6 WHEN {amount} >= 100 THEN 5
-        WHEN {amount} >= 50 THEN 4 WHEN {amount} >= 20 THEN 3 WHEN {amount} >= 10 THEN 2
-        WHEN {amount} >= 0 THEN 1 ELSE -1 END"""
-
-
 FACT_LEVEL_KEYS = f"""
 SELECT province, serial, b.game_code, valid_issue, bet_index AS cs_index,
-    {_price_level("bet_cost")} AS cs_pl_fk, {_price_level("total_cost")} AS cs_ticket_pl_fk,
+    {sql.price_level("bet_cost")} AS cs_pl_fk, {sql.price_level("total_cost")} AS cs_ticket_pl_fk,
     if(sold_at <= sale_end, floor(epoch(sale_end - sold_at) / 3600), -1)::INT AS cs_to_fk,
     coalesce(isoyear(sold_at) * 100 + week(sold_at), -1) AS cs_w_fk
 FROM (

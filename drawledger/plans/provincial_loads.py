@@ -14,16 +14,14 @@ from drawledger import schemas
 from drawledger.arguments import Selection, selected
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.fujian import is_cancellation, is_garbled, repaired_bet_text
-from drawledger.functions.parsing import is_whole_number
-from drawledger.functions.times import readable_time
 from drawledger.games import FUJIAN, STAKE_YUAN, YUNNAN
-from drawledger.operators.decoding import (
-    all_bets_decode,
-    decode_bet_text,
-    decoded_ticket_columns,
-    with_bet_totals,
+from drawledger.operators.decoding import decoded_ticket_columns, with_bet_totals
+from drawledger.operators.feeds import (
+    has_dashed_times,
+    screen_fujian_tickets,
+    screen_yunnan_tickets,
 )
-from drawledger.operators.screening import accepted, first_failure, rejected, stop_at_rejects
+from drawledger.operators.screening import accepted, rejected, stop_at_rejects
 from drawledger.operators.spreading import use_all_cores
 from drawledger.sinks.loads import Load, store_load
 from drawledger.sources.tables import Source, read_table, table_location, warehouse_table
@@ -31,9 +29,8 @@ from drawledger.workspace import scratch_folder
 
 LOAD_KEYS = ["etl_date", "game_code"]
 
-# Yunnan tickets have no serial, and this source table's times are rewritten with slashes.
+# What stands for the serial that Yunnan tickets lack. Their id, a row hash, tells them apart.
 YUNNAN_SERIAL = "1"
-YUNNAN_DASHED_TABLE = "sales_1"
 
 
 def load_yunnan_tickets(
@@ -46,21 +43,13 @@ def load_yunnan_tickets(
 ) -> Load:
     """Decode the Yunnan tickets of some games and load days."""
     tickets = _read_feed(spark, source, schemas.YUNNAN_TICKETS, games, load_days)
-    is_dashed = F.col("src_table") == YUNNAN_DASHED_TABLE
-    requirements = {
-        **{name: is_whole_number(name) for name in ("ordermethod", "ordernum", "valid_issue")},
-        "sales_time": ~is_dashed | readable_time("sales_time").isNotNull(),
-        "content": all_bets_decode(),
-    }
-    screened = decode_bet_text(
-        tickets, read_table(spark, plays, schemas.PLAYS), F.col("content")
-    ).withColumn("reason", first_failure(requirements))
-    slashed_time = F.replace("sales_time", F.lit("-"), F.lit("/"))
+    screened = screen_yunnan_tickets(tickets, read_table(spark, plays, schemas.PLAYS))
+    slashed_time = F.when(has_dashed_times(), F.replace("sales_time", F.lit("-"), F.lit("/")))
     values = {
         "serial": F.lit(YUNNAN_SERIAL),
         "province": F.lit(YUNNAN),
         "sell_issue": F.col("sales_issue"),
-        "order_datetime": F.when(is_dashed, slashed_time).otherwise(F.col("sales_time")),
+        "order_datetime": slashed_time.otherwise(F.col("sales_time")),
         "order_method": F.col("ordermethod"),
         "status": F.lit("0"),
         **_station_and_stakes("stationid", "ordernum"),
@@ -85,14 +74,7 @@ def load_fujian_tickets(
     whether the row was garbled and its terminal menu entry in the three spare columns.
     """
     tickets = _read_feed(spark, source, schemas.FUJIAN_TICKETS, games, load_days)
-    numbers = ("cancel_flag", "serial_number", "bet_type", "bet_total", "valid_issue")
-    requirements = {
-        **{name: is_whole_number(name) for name in numbers},
-        "bet_number": all_bets_decode(),
-    }
-    screened = decode_bet_text(
-        tickets, read_table(spark, plays, schemas.PLAYS), repaired_bet_text()
-    ).withColumn("reason", first_failure(requirements))
+    screened = screen_fujian_tickets(tickets, read_table(spark, plays, schemas.PLAYS))
     if strict:
         stop_at_rejects(rejected(screened, tickets.columns))
     unchanged = ("serial", "sell_issue", "cancel_flag", "cancel_time", "print_flag", "operator_id")

@@ -43,6 +43,19 @@ WHERE traprod = '9' AND yuan IS NOT NULL AND draws BETWEEN 2 AND 100
 GROUP BY indraw
 """
 
+MULTI_DRAW_ISSUE_DRIFT = f"""
+WITH {sql.with_draw_rows(sql.DISTINCT_TICKETS)}
+SELECT valid_issue AS stored_issue, calendar[list_position(calendar, indraw) + step] AS true_issue,
+    count(*) AS tickets, {sql.total("bet_cost")} AS bet_cost
+FROM draw_rows JOIN (
+    SELECT game_code, list(issue_no ORDER BY sale_end, issue_pk) AS calendar
+    FROM dim_issue GROUP BY game_code
+) USING (game_code)
+WHERE n > 1 AND iscancel = 0 AND list_contains(calendar, indraw)
+    AND stored_issue IS DISTINCT FROM true_issue
+GROUP BY ALL
+"""
+
 SERIAL_CONFLICTS = f"""
 WITH beyond_cancel AS (
     SELECT trasn FROM (SELECT DISTINCT * EXCLUDE (iscancel, ismancan) FROM terminal_tickets)
@@ -108,6 +121,33 @@ FROM (
 GROUP BY ALL
 """
 
+
+def _rejects(province: str, tickets: str, stakes: str, numbers: str, more: str = "") -> str:
+    tests = " ".join(f"WHEN NOT {sql.is_whole(name)} THEN '{name}'" for name in numbers.split())
+    return f"""(
+    WITH {sql.with_pieces(tickets)}
+    SELECT '{province}' AS province, etl_date,
+        CASE {tests} {more} WHEN decodes IS NOT true THEN text_column END AS reason,
+        count(*) AS n_rows, 2 * {sql.total(sql.whole(stakes))} AS declared_cost
+    FROM tickets WHERE reason IS NOT NULL GROUP BY ALL
+)"""
+
+
+_YUNNAN_REJECTS = _rejects(
+    "53",
+    "(SELECT *, content AS bet_text, 'content' AS text_column FROM yn_tickets)",
+    "ordernum",
+    "ordermethod ordernum valid_issue",
+    f"WHEN src_table = 'sales_1' AND {sql.readable('sales_time')} IS NULL THEN 'sales_time'",
+)
+_FUJIAN_REJECTS = _rejects(
+    "35",
+    f"(SELECT *, {sql.REPAIRED} AS bet_text, 'bet_number' AS text_column FROM fj_tickets)",
+    "bet_total",
+    "cancel_flag serial_number bet_type bet_total valid_issue",
+)
+FEED_REJECT_SUMMARY = f"{_YUNNAN_REJECTS} UNION ALL {_FUJIAN_REJECTS}"
+
 STATION_COUNTER_GAPS = f"""
 SELECT agent_id, counter + 1 AS gap_start, lead(counter) OVER rising - 1 AS gap_end,
     gap_end - counter AS missing, latest AS time_before, lead(earliest) OVER rising AS time_after
@@ -182,6 +222,33 @@ FROM cs_fact WHERE cs_ticket_code <> ''
 GROUP BY cs_ticket_code, cs_issue_fk HAVING fault IS NOT NULL
 """
 
+FACT_KEY_AGREEMENT = f"""
+SELECT game_code, key_column, count(*) FILTER (known) AS checked_lines,
+    count(*) FILTER (known AND agrees IS NOT true) AS differing_lines
+FROM (
+    SELECT game_code,
+        unnest(['cs_ticket_mark', 'cs_pl_fk', 'cs_ticket_pl_fk', 'cs_to_fk', 'issue'])
+            AS key_column,
+        unnest([true, cs_ticket_price IS NOT NULL, cost IS NOT NULL, lead_time IS NOT NULL,
+            issue_no IS NOT NULL]) AS known,
+        unnest([
+            cs_ticket_mark = if(cs_index = 0, 1, 0),
+            cs_pl_fk = {sql.price_level("cs_ticket_price")},
+            cs_ticket_pl_fk = ({sql.price_level("cost")})::VARCHAR,
+            cs_to_fk IN (if(lead_time < 0, -1, lead_time // 3600),
+                if(lead_time < 59, -1, (lead_time - 59) // 3600)),
+            issue = issue_no]) AS agrees
+    FROM (
+        SELECT f.*, issue_no, if(cs_index = 0, {sql.money("cs_total_price")}, NULL) AS cost,
+            epoch(sale_end - try_strptime(
+                if(cs_date_fk >= 10000000, printf('%d %04d', cs_date_fk, cs_time_fk), NULL),
+                '%Y%m%d %H%M'))::BIGINT AS lead_time
+        FROM cs_fact f LEFT JOIN dim_issue ON issue_pk = cs_issue_fk
+    )
+)
+GROUP BY ALL
+"""
+
 PACK_VALUE_CHECK = f"""
 SELECT batchnumber, unit, tratime, product, {sql.money("wageramt")}::DECIMAL(28, 2) AS stated_value,
     ({sql.money("price")}::DECIMAL(28, 2) * {sql.whole("piecesinunit")})::DECIMAL(28, 2)

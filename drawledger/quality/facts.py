@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawledger.functions.arithmetic import bit_of, money_total, total, word_of
-from drawledger.functions.keys import PRICE_LEVEL_STARTS, date_of_key
+from drawledger.functions import keys
+from drawledger.functions.arithmetic import bit_of, money_total, quotient, total, word_of
 from drawledger.functions.parsing import is_true, money, non_empty
+from drawledger.functions.times import plus_seconds
 from drawledger.games import MAX_MULTIPLE
 from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.screening import first_failure
@@ -50,18 +51,17 @@ def control_totals(
     lines = with_draw(lines, issues.select("issue_pk", found.alias("has_draw")), "left")
     lines = with_play(lines, plays.select("cp_pk", found.alias("has_play")), "left")
     lines = with_station(lines, stations.select("s_pk", found.alias("has_station")), "left")
-    time = F.col("cs_time_fk")
     all_valid = (
         F.col("has_draw")
         & F.col("has_play")
         & F.col("has_station")
-        & date_of_key("cs_date_fk").between(first_day, last_day)
-        & (time.between(0, 23_59) & (time % 100 < 60))
+        & keys.date_of_key("cs_date_fk").between(first_day, last_day)
+        & keys.is_time_key("cs_time_fk")
         & F.col("cs_multiple_fk").between(1, MAX_MULTIPLE)
-        & F.col("cs_pl_fk").between(1, len(PRICE_LEVEL_STARTS))
+        & F.col("cs_pl_fk").between(1, len(keys.PRICE_LEVEL_STARTS))
         & F.col("cs_to_fk").between(0, MAX_HOURS_TO_CLOSE)
     )
-    levels = [str(level) for level, _ in enumerate(PRICE_LEVEL_STARTS, start=1)]
+    levels = [str(level) for level, _ in enumerate(keys.PRICE_LEVEL_STARTS, start=1)]
     kept, has_level = F.col("kept"), is_true(F.col("cs_ticket_pl_fk").isin(levels))
     return (
         lines.withColumn("kept", all_valid)
@@ -84,7 +84,7 @@ def find_orphan_keys(
 
     One pass sums the fact per key value of all four columns; only these totals are looked up.
     """
-    keys = [
+    entries = [
         F.struct(
             F.lit(column).alias("key_column"),
             F.lit(dimension).alias("dimension"),
@@ -93,7 +93,7 @@ def find_orphan_keys(
         for column, dimension in FOREIGN_KEYS.items()
     ]
     used = (
-        fact.select(F.inline(F.array(*keys)), "cs_ticket_price", "etl_date")
+        fact.select(F.inline(F.array(*entries)), "cs_ticket_price", "etl_date")
         .groupBy("key_column", "dimension", "key_value", "etl_date")
         .agg(F.count(F.lit(1)).alias("n_lines"), total("cs_ticket_price").alias("sales"))
     )
@@ -153,6 +153,45 @@ def find_broken_tickets(fact: DataFrame) -> DataFrame:
     ).where(F.col("fault").isNotNull())
 
 
+def compare_stored_keys(fact: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per game and derived key, the stored lines whose key is not what the loads would give.
+
+    Run it before adding new loads to a fact that other software has filled. A line is checked if
+    it holds what the key derives from. The fact keeps only the minute of a sale, so its hours to
+    the close may be those of any second of that minute.
+    """
+    index, price, time = F.col("cs_index"), F.col("cs_ticket_price"), F.col("cs_time_fk")
+    ticket_cost = F.when(index == 0, money("cs_total_price"))
+    midnight = keys.date_of_key("cs_date_fk").cast("timestamp_ntz")
+    minute = plus_seconds(midnight, (quotient(time, 100) * 60 + time % 100) * 60)
+    hours = [keys.hours_to_close(plus_seconds("sold_at", second), "sale_end") for second in (0, 59)]
+    known_and_right = {
+        "cs_ticket_mark": (index, F.col("cs_ticket_mark") == (index == 0).cast("int")),
+        "cs_pl_fk": (price, F.col("cs_pl_fk") == keys.price_level(price)),
+        "cs_ticket_pl_fk": (
+            ticket_cost,
+            F.col("cs_ticket_pl_fk") == keys.price_level(ticket_cost).cast("string"),
+        ),
+        "cs_to_fk": (F.col("sale_end") - F.col("sold_at"), F.col("cs_to_fk").isin(hours)),
+        "issue": (F.col("sale_end"), F.col("issue") == keys.issue_of_key("cs_issue_fk")),
+    }
+    counts = (
+        F.struct(
+            F.count(known).alias("checked_lines"),
+            F.count_if(known.isNotNull() & ~is_true(right)).alias("differing_lines"),
+        ).alias(name)
+        for name, (known, right) in known_and_right.items()
+    )
+    return (
+        with_draw(fact, issues.select("issue_pk", "sale_end"), "left")
+        .withColumn("sold_at", F.when(keys.is_time_key(time), minute))
+        .groupBy("game_code")
+        .agg(*counts)
+        .unpivot("game_code", list(known_and_right), "key_column", "counts")
+        .select("game_code", "key_column", "counts.*")
+    )
+
+
 def star_control_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """The control totals of each load of the warehouse's fact."""
     return control_totals(*warehouse_tables(spark, warehouse, *STAR_TABLES))
@@ -166,3 +205,8 @@ def fact_orphan_keys(spark: SparkSession, warehouse: str) -> DataFrame:
 def fact_ticket_integrity(spark: SparkSession, warehouse: str) -> DataFrame:
     """The broken tickets of the warehouse's fact."""
     return find_broken_tickets(warehouse_table(spark, warehouse, "cs_fact"))
+
+
+def fact_key_agreement(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How far the keys stored in the warehouse's fact follow the rules of the fact loads."""
+    return compare_stored_keys(*warehouse_tables(spark, warehouse, "cs_fact", "dim_issue"))

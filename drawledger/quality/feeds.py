@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from drawledger.functions.arithmetic import quotient, total
 from drawledger.functions.bet_maps import summed
-from drawledger.functions.parsing import is_whole_number, non_empty
+from drawledger.functions.parsing import is_whole_number, non_empty, whole_number
 from drawledger.functions.times import iso_date, readable_time
+from drawledger.games import FUJIAN, STAKE_YUAN, YUNNAN
 from drawledger.operators.decoding import all_bets_decode, decode_bet_text
-from drawledger.operators.feeds import provincial_tickets
+from drawledger.operators.feeds import (
+    provincial_tickets,
+    screen_fujian_tickets,
+    screen_yunnan_tickets,
+)
+from drawledger.operators.screening import rejected
 from drawledger.operators.sequences import with_previous
 from drawledger.sources.tables import warehouse_table, warehouse_tables
 
@@ -36,6 +42,23 @@ def balance_stakes(yunnan: DataFrame, fujian: DataFrame, plays: DataFrame) -> Da
     )
 
 
+def refused_stakes(yunnan: DataFrame, fujian: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per province, load day and reason: the rows that the loads reject and the cost declared."""
+
+    def refused(province: str, screened: DataFrame, stakes: str) -> DataFrame:
+        return rejected(screened, ["etl_date", stakes]).select(
+            F.lit(province).alias("province"),
+            *("etl_date", "reason", (whole_number(stakes) * STAKE_YUAN).alias("cost")),
+        )
+
+    return (
+        refused(YUNNAN, screen_yunnan_tickets(yunnan, plays), "ordernum")
+        .unionByName(refused(FUJIAN, screen_fujian_tickets(fujian, plays), "bet_total"))
+        .groupBy("province", "etl_date", "reason")
+        .agg(F.count(F.lit(1)).alias("n_rows"), total("cost").alias("declared_cost"))
+    )
+
+
 def counters_in_order(fujian: DataFrame) -> DataFrame:
     """Each station's distinct ticket counters with their times and the ``previous`` counter."""
     sold_at = readable_time("sale_time")
@@ -83,6 +106,12 @@ def feed_amount_balance(spark: SparkSession, warehouse: str) -> DataFrame:
     return balance_stakes(*tables)
 
 
+def feed_reject_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Why the warehouse's provincial loads reject rows, and how much money that keeps out."""
+    tables = warehouse_tables(spark, warehouse, "yn_tickets", "fj_tickets", "dim_play")
+    return refused_stakes(*tables)
+
+
 def station_counter_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
     """The tickets that the warehouse's Fujian feed lacks, going by the stations' counters."""
     return find_counter_gaps(warehouse_table(spark, warehouse, "fj_tickets"))

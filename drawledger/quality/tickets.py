@@ -13,13 +13,19 @@ from drawledger.functions.boards import filled_boards, product_game
 from drawledger.functions.fingerprints import row_digest, ticket_id
 from drawledger.functions.parsing import is_true, is_usable_amount, non_empty, whole_yuan
 from drawledger.functions.times import readable_time, seconds_between
-from drawledger.games import MAX_DRAWS, PCK3
+from drawledger.games import MAX_DRAWS
 from drawledger.operators.decoding import all_bets_decode, decode_boards, has_bets
-from drawledger.operators.draws import with_draw_on_sale, with_sale_period
+from drawledger.operators.draws import (
+    counted_issue,
+    follow_calendar,
+    with_draw_on_sale,
+    with_sale_period,
+)
 from drawledger.operators.projection import with_computed
 from drawledger.operators.repeats import count_copies, distinct_rows
+from drawledger.operators.screening import accepted
 from drawledger.operators.spreading import use_all_cores
-from drawledger.operators.terminal_tickets import screen_terminal_tickets
+from drawledger.operators.terminal_tickets import is_split_by_draw, screen_terminal_tickets
 from drawledger.sinks.tables import Written, replace_partitions
 from drawledger.sources.tables import Source, read_table, warehouse_table, warehouse_tables
 from drawledger.workspace import scratch_folder
@@ -89,9 +95,7 @@ def find_amount_errors(tickets: DataFrame, plays: DataFrame) -> DataFrame:
 def split_remainders(tickets: DataFrame) -> DataFrame:
     """Per first issue, the yuan lost by giving each draw of a ticket an equal whole share."""
     split = tickets.where(
-        (F.col("traprod") == PCK3.product)
-        & is_usable_amount("traamt")
-        & F.col("draws").between(2, MAX_DRAWS)
+        is_split_by_draw() & is_usable_amount("traamt") & F.col("draws").between(2, MAX_DRAWS)
     )
     amount, draws = whole_yuan("traamt"), F.col("draws")
     return (
@@ -108,6 +112,27 @@ def split_remainders(tickets: DataFrame) -> DataFrame:
     )
 
 
+def find_misfiled_draws(tickets: DataFrame, plays: DataFrame, issues: DataFrame) -> DataFrame:
+    """The live three-digit sales that the load stores under another issue than they play.
+
+    The load counts issues up as plain numbers, so a ticket that runs over the year end is stored
+    under 2019366 instead of 2020001. The audit of the true draw then misses ``bet_cost``.
+    ``true_issue`` is null beyond the calendar's end.
+    """
+    multi_draw = tickets.where(is_split_by_draw() & (F.col("draws") > 1) & (F.col("iscancel") == 0))
+    loaded = accepted(screen_terminal_tickets(multi_draw.distinct(), plays))
+    terms = loaded.groupBy("game_code", F.col("indraw").alias("sell_issue"), "draws").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum(summed(F.col("bets.bet_cost"))).alias("bet_cost")
+    )
+    return (
+        follow_calendar(terms, issues)
+        .withColumn("stored_issue", counted_issue("sell_issue"))
+        .where(~F.col("stored_issue").eqNullSafe(F.col("valid_issue")))
+        .groupBy("stored_issue", F.col("valid_issue").alias("true_issue"))
+        .agg(F.sum("tickets").alias("tickets"), F.sum("bet_cost").alias("bet_cost"))
+    )
+
+
 def _all_agree(value: Column) -> Column:
     return F.min(F.struct(value)) == F.max(F.struct(value))
 
@@ -180,6 +205,12 @@ def multi_draw_remainder(spark: SparkSession, warehouse: str) -> DataFrame:
     return split_remainders(warehouse_table(spark, warehouse, "terminal_tickets"))
 
 
+def multi_draw_issue_drift(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The warehouse's multi-draw sales that are stored under an issue they don't play."""
+    tables = warehouse_tables(spark, warehouse, "terminal_tickets", "dim_play", "dim_issue")
+    return find_misfiled_draws(*tables)
+
+
 def serial_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The warehouse's ticket serials that removing exact repeats leaves counted twice."""
     return find_serial_conflicts(warehouse_table(spark, warehouse, "terminal_tickets"))
