@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
-from typing import Any, get_type_hints
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +18,7 @@ from drawledger.session import build_session
 from drawledger.sinks.tables import Written, replace_table
 from drawledger.sinks.versioned import VersionedTable
 from drawledger.sources.database import Database
+from drawledger.streaming.runner import Pace
 
 
 def database_from_file(path: str) -> Database:
@@ -26,7 +27,18 @@ def database_from_file(path: str) -> Database:
     return Database(options.pop("url"), options)
 
 
-OPTION_TYPES = {int: int, Decimal: Decimal, Database: database_from_file}
+def pace(text: str) -> Pace:
+    """Read a stream's pace from ``files_per_batch=100,poll_seconds=60`` or a part of that."""
+    settings = (setting.split("=") for setting in text.split(","))
+    return Pace(**{name: int(value) for name, value in settings})
+
+
+OPTION_TYPES = {
+    int: {"type": int},
+    Decimal: {"type": Decimal},
+    Database: {"type": database_from_file, "metavar": "JSON_FILE"},
+    Pace: {"type": pace, "metavar": "files_per_batch=N,poll_seconds=N"},
+}
 
 
 def _add_command(commands: Any, function: Callable[..., Any]) -> None:
@@ -47,8 +59,8 @@ def _add_command(commands: Any, function: Callable[..., Any]) -> None:
             continue
         parser.add_argument(
             flag,
-            type=OPTION_TYPES.get(kind, str),
-            required=not has_default and type(None) not in getattr(kind, "__args__", ()),
+            **OPTION_TYPES.get(kind, {}),
+            required=not has_default and type(None) not in get_args(kind),
             default=parameter.default if has_default else None,
             help="default: %(default)s" if has_default and parameter.default is not None else None,
         )

@@ -40,16 +40,8 @@ def filled_slot_count(slot_columns: Sequence[str] = SLOT_COLUMNS) -> Column:
 
 def filled_boards(slot_columns: Sequence[str] = SLOT_COLUMNS) -> Column:
     """The filled slots in order, as structs of ``slot`` and the four board fields."""
-    boards = [
-        F.struct(
-            F.lit(slot).alias("slot"),
-            *(
-                F.col(column.format(slot)).alias(field)
-                for column, field in zip(slot_columns, BOARD_LABELS, strict=True)
-            ),
-        )
-        for slot in BOARD_SLOTS
-    ]
+    fields = ", ".join(f"{column} AS {field}" for column, field in zip(slot_columns, BOARD_LABELS))
+    boards = (F.expr(f"struct({slot} AS slot, {fields.format(slot)})") for slot in BOARD_SLOTS)
     return F.filter(F.array(*boards), lambda board: is_filled(board["bettype"]))
 
 

@@ -19,7 +19,7 @@ def row_digest(columns: Sequence[str]) -> Column:
     It is the SHA-256 of their JSON form, so null, '' and 'null' differ and no two rows can be
     made to look alike by moving a separator.
     """
-    values = F.array(*(F.col(name).cast("string") for name in columns))
+    values = F.expr(f"array({', '.join(map(_as_text, columns))})")
     return F.unhex(F.sha2(F.to_json(values), 256))
 
 
@@ -28,13 +28,18 @@ def ticket_id(schema: T.StructType) -> Column:
 
     Null and the text 'null' give the same id, so it cannot serve to tell rows apart.
     """
-    values = (F.coalesce(_value_text(field), F.lit(NULL_TEXT)) for field in schema)
-    return F.md5(F.concat(F.lit("["), F.concat_ws(",", *values), F.lit("]")))
+    values = F.concat_ws(",", *map(_id_text, schema))
+    return F.md5(F.concat(F.lit("["), values, F.lit("]")))
 
 
-def _value_text(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    return float_text(value) if isinstance(field.dataType, T.FloatType) else value.cast("string")
+def _as_text(name: str) -> str:
+    return f"CAST(`{name}` AS STRING)"
+
+
+def _id_text(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.FloatType):
+        return F.coalesce(float_text(F.col(field.name)), F.lit(NULL_TEXT))
+    return F.expr(f"coalesce({_as_text(field.name)}, '{NULL_TEXT}')")
 
 
 def float_text(value: Column) -> Column:

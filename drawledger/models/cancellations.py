@@ -19,7 +19,7 @@ from drawledger import schemas
 from drawledger.arguments import run_day
 from drawledger.functions.arithmetic import ratio
 from drawledger.functions.codes import current_station_code
-from drawledger.functions.parsing import is_true, is_usable_amount, whole_yuan
+from drawledger.functions.parsing import is_usable_amount, whole_yuan
 from drawledger.functions.times import local_time, readable_time
 from drawledger.games import terminal_products
 from drawledger.operators.dimensions import join_dimension
@@ -31,6 +31,13 @@ from drawledger.workspace import checkpointed, scratch_folder, staged
 
 SCORE_FROM = "2020-01-01"
 ENTRY_METHODS = (0, 1, 2)
+FEATURES = (
+    "double(size)",
+    "double(quick_pick <=> true)",
+    *(f"double(entry <=> {method})" for method in ENTRY_METHODS),
+    *(f"double(product <=> '{product}')" for product in terminal_products()),
+    *(f"double(hour <=> {hour})" for hour in range(24)),
+)
 
 # A station's own record counts as much as the regression once this many cancellations were
 # expected of it.
@@ -60,20 +67,11 @@ def model_input(tickets: DataFrame) -> DataFrame:
     ).withColumns({"station": current_station_code("traagt"), "hour": F.hour("sold_at")})
 
 
-def _features() -> list[Column]:
-    flags = [
-        F.col("quick_pick"),
-        *(F.col("entry") == method for method in ENTRY_METHODS),
-        *(F.col("product") == product for product in terminal_products()),
-        *(F.col("hour") == hour for hour in range(24)),
-    ]
-    return [F.col("size").cast("double"), *(is_true(flag).cast("double") for flag in flags)]
-
-
 def _odds(regression: LogisticRegressionModel) -> Column:
     """The regression as a plain expression, which scores without building a vector per row."""
-    terms = zip(_features(), regression.coefficients.toArray().tolist(), strict=True)
-    return F.exp(sum((feature * weight for feature, weight in terms), F.lit(regression.intercept)))
+    weights = regression.coefficients.toArray().tolist()
+    terms = (f"{weight}D * {feature}" for feature, weight in zip(FEATURES, weights, strict=True))
+    return F.exp(F.expr(" + ".join(terms)) + regression.intercept)
 
 
 def _probability(odds: Column) -> Column:
@@ -91,10 +89,11 @@ def _fit_regression(history: DataFrame) -> LogisticRegressionModel:
         "0L AS size", "int(id) AS cancelled", "0.5D AS count"
     )
     cells = history.groupBy(traits).count().unionByName(prior, allowMissingColumns=True)
+    features = array_to_vector(F.array(*map(F.expr, FEATURES)))
     examples = checkpointed(
         cells.repartition(1)
         .sortWithinPartitions(*traits, "count")
-        .select(array_to_vector(F.array(*_features())).alias("features"), "cancelled", "count")
+        .select(features.alias("features"), "cancelled", "count")
     )
     return LogisticRegression(labelCol="cancelled", weightCol="count", regParam=0.002).fit(examples)
 

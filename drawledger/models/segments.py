@@ -7,6 +7,8 @@ same on every cluster and every rerun.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,10 @@ def game_mixes(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distance(centre: list[Column] | Mix) -> Column:
-    return sum(F.pow(F.col(name) - at, 2) for name, at in zip(SHARES, centre, strict=True))
+def _squared_distance(centre: Iterable[str]) -> Column:
+    """From a station's shares to a centre whose coordinates are SQL expressions."""
+    terms = (f"pow({name} - {at}, 2)" for name, at in zip(SHARES, centre, strict=True))
+    return F.expr(" + ".join(terms))
 
 
 def _exact_mean(share: str) -> Column:
@@ -49,12 +53,10 @@ def _exact_mean(share: str) -> Column:
 
 
 def _assign(mixes: DataFrame, centres: list[Mix]) -> DataFrame:
-    options = [
-        F.struct(_squared_distance(centre).alias("gap"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(centres)
-    ]
-    nearest = mixes.withColumn("nearest", F.array_min(F.array(*options)))
-    return nearest.select(*mixes.columns, "nearest.*")
+    gaps = F.array(*(_squared_distance(f"{at}D" for at in centre) for centre in centres))
+    nearest = "int(array_position(gaps, array_min(gaps)) - 1) AS segment"
+    measured = mixes.withColumn("gaps", gaps)
+    return measured.selectExpr(*mixes.columns, "array_min(gaps) AS gap", nearest)
 
 
 def _groups(mixes: DataFrame, centres: list[Mix]) -> list[Row]:
@@ -94,7 +96,7 @@ def segment_stations(spark: SparkSession, source: Source, target: str) -> DataFr
         F.count(F.lit(1)).alias("stations"),
         *(_exact_mean(name).alias(f"mean_{name}") for name in SHARES),
     )
-    distance = F.sqrt(_squared_distance([F.col(f"mean_{name}") for name in SHARES]))
+    distance = F.sqrt(_squared_distance(f"mean_{name}" for name in SHARES))
     placed = join_dimension(stations, replace_table(profiles, target).read(), "segment")
     return placed.select(*stations.columns, distance.alias("distance"))
 

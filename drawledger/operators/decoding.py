@@ -113,15 +113,15 @@ def piece_rows(tickets: DataFrame, plays: DataFrame, text: str, *keep: str) -> D
     return _with_decoded_values(bets.drop("parts"), plays)
 
 
-def decoded_ticket_columns(**values: Column) -> list[Column]:
-    """All columns of the decoded ticket table, for rows with ``game_code`` and ``bets``."""
+def as_decoded_tickets(tickets: DataFrame, keep: Sequence[str] = (), **values: Column) -> DataFrame:
+    """Rows with ``game_code`` and ``bets`` in the decoded ticket layout, plus kept columns."""
     defaults = {name: F.lit(value) for name, value in DECODED_DEFAULTS.items()}
-    given = {"game_code": F.col("game_code"), **bet_maps.bets_to_maps("bets"), **values}
-    columns = {**defaults, **given}
-    return [
-        columns[field.name].cast(field.dataType.simpleString()).alias(field.name)
+    filled = tickets.withColumns({**defaults, **bet_maps.bets_to_maps("bets"), **values})
+    typed = (
+        f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in DECODED_TICKETS
-    ]
+    )
+    return filled.selectExpr(*typed, *keep)
 
 
 def with_bet_totals(tickets: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from drawledger.functions.times import readable_time
 from drawledger.games import BEIJING, MAX_DRAWS, PCK3, STAKE_YUAN
 from drawledger.operators.decoding import (
     all_bets_decode,
+    as_decoded_tickets,
     decode_boards,
-    decoded_ticket_columns,
     has_bets,
 )
 from drawledger.operators.draws import counted_issue, one_row_per_draw
@@ -80,16 +80,14 @@ def decoded_terminal_tickets(
     draws = F.when(is_split_by_draw(), F.col("draws")).otherwise(1)
     issue = F.col(issue_column)
     identified = accepted(screened).withColumn("id", ticket_id(raw_schema))
-    return one_row_per_draw(identified, draws).select(
-        *decoded_ticket_columns(
-            id=F.col("id"),
-            sell_issue=issue,
-            valid_issue=F.when(is_split_by_draw(), counted_issue(issue_column)).otherwise(issue),
-            order_datetime=F.col("tratime"),
-            dt=load_day,
-            **terminal_values(quotient(whole_yuan("traamt"), draws)),
-        ),
-        *keep,
+    return as_decoded_tickets(
+        one_row_per_draw(identified, draws),
+        keep,
+        sell_issue=issue,
+        valid_issue=F.when(is_split_by_draw(), counted_issue(issue_column)).otherwise(issue),
+        order_datetime=F.col("tratime"),
+        dt=load_day,
+        **terminal_values(quotient(whole_yuan("traamt"), draws)),
     )
 
 

@@ -15,7 +15,7 @@ from drawledger.arguments import Selection, selected
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.fujian import is_cancellation, is_garbled, repaired_bet_text
 from drawledger.games import FUJIAN, STAKE_YUAN, YUNNAN
-from drawledger.operators.decoding import decoded_ticket_columns, with_bet_totals
+from drawledger.operators.decoding import as_decoded_tickets, with_bet_totals
 from drawledger.operators.feeds import (
     has_dashed_times,
     screen_fujian_tickets,
@@ -113,13 +113,11 @@ def _station_and_stakes(station: str, stakes: str) -> dict[str, Column]:
 def _store(
     screened: DataFrame, raw_schema: T.StructType, values: dict[str, Column], target: str
 ) -> Load:
-    columns = decoded_ticket_columns(
-        id=ticket_id(raw_schema), valid_issue=F.col("valid_issue"), dt=F.col("etl_date"), **values
-    )
+    values = {"id": ticket_id(raw_schema), "dt": F.col("etl_date"), **values}
     decoded = (
-        accepted(screened)
-        .select(*columns, F.col("valid_issue").alias("issue"))
+        as_decoded_tickets(accepted(screened), **values)
         .withColumnRenamed("dt", "etl_date")
+        .withColumn("issue", F.col("valid_issue"))
     )
     rejects = rejected(screened, raw_schema.names)
     return store_load(decoded, rejects, target, LOAD_KEYS, subdivide_by=["issue"])

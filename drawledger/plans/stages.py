@@ -25,7 +25,7 @@ class StagedRun:
 
     def pin(self, settings: Mapping[str, Any]) -> dict[str, Any]:
         """Store the settings of a new run; for a resumed run, return those it started with."""
-        if not self._folder.has(SETTINGS):
+        if not self._folder.exists(SETTINGS):
             self._folder.publish_record(SETTINGS, dict(settings))
         return self._folder.read_record(SETTINGS)
 
@@ -38,7 +38,7 @@ class StagedRun:
         replace what it writes, because an unfinished attempt may have left some.
         """
         target, record = f"{self._folder.path}/{name}", f"{RECORDS}/{name}.json"
-        if not self._folder.has(record):
+        if not self._folder.exists(record):
             result = job(source, target)
             table, rejects = result if isinstance(result, Load) else (result, None)
             counts = {

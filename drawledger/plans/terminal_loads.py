@@ -12,7 +12,7 @@ from drawledger.arguments import Selection, as_list, run_day
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.parsing import is_usable_amount, whole_yuan
 from drawledger.games import KENO, SLTO, terminal_products
-from drawledger.operators.decoding import decode_boards, decoded_ticket_columns, with_bet_totals
+from drawledger.operators.decoding import as_decoded_tickets, decode_boards, with_bet_totals
 from drawledger.operators.screening import accepted, first_failure, rejected
 from drawledger.operators.spreading import use_all_cores
 from drawledger.operators.terminal_tickets import (
@@ -117,15 +117,13 @@ def append_legacy_tickets(
         tickets, read_table(spark, plays, schemas.PLAYS), schemas.LEGACY_SLOT_COLUMNS
     ).withColumn("reason", first_failure(requirements))
     time = F.col("tratime").cast("string")
-    decoded = accepted(screened).select(
-        decoded_ticket_columns(
-            id=ticket_id(raw.schema),
-            sell_issue=F.lit(""),
-            valid_issue=F.lit(""),
-            order_datetime=F.when(time.contains("."), time).otherwise(F.concat(time, F.lit(".0"))),
-            dt=F.col("dt"),
-            **terminal_values(whole_yuan("traamt")),
-        )
+    decoded = as_decoded_tickets(
+        accepted(screened),
+        id=ticket_id(raw.schema),
+        sell_issue=F.lit(""),
+        valid_issue=F.lit(""),
+        order_datetime=F.when(time.contains("."), time).otherwise(F.concat(time, F.lit(".0"))),
+        **terminal_values(whole_yuan("traamt")),
     )
     rejects = rejected(screened, tickets.columns).hint("rebalance")
     return Load(

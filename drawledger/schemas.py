@@ -14,8 +14,8 @@ MONEY_TOTAL = T.DecimalType(28, 2)
 LOCAL_TIME = T.TimestampNTZType()
 
 # Column name patterns of one board slot: bet type, multiple, system flag, numbers.
-SLOT_COLUMNS = ("brd{}_1", "brd{}_2", "brd{}_3", "brd{}_4")
-LEGACY_SLOT_COLUMNS = ("brd{}bettype", "brd{}multiple", "brd{}system", "brd{}board")
+SLOT_COLUMNS = ("brd{0}_1", "brd{0}_2", "brd{0}_3", "brd{0}_4")
+LEGACY_SLOT_COLUMNS = ("brd{0}bettype", "brd{0}multiple", "brd{0}system", "brd{0}board")
 
 BET_MAPS = ("play_type_map", "bet_number_map", "times_map", "total_num_map", "total_cost_map")
 

@@ -103,7 +103,7 @@ def empty_unwritten(written: Written, owned: Iterable[Partition]) -> None:
 def table_exists(spark: SparkSession, location: str) -> bool:
     """Whether anything has been stored at a location."""
     if is_path(location):
-        return bool(Folder(spark, location).names())
+        return not Folder(spark, location).is_empty()
     return spark.catalog.tableExists(location)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from drawledger import schemas
 from drawledger.session import session_settings
 from drawledger.sinks.versioned import VersionedTable
-from drawledger.storage import is_path
+from drawledger.storage import Folder, is_path
 
 Source = str | DataFrame
 """The path of a Parquet or versioned table, the name of a catalog table, or a DataFrame."""
@@ -31,8 +31,13 @@ DECODED_TICKET_ALIASES = {"raw_hash": "id", "ticket_id": "serial", "etl_date": "
 FACT_ALIASES = {"cs_t_offset_fk": "cs_to_fk"}
 
 
-def open_table(spark: SparkSession, source: Source) -> DataFrame:
-    """A source as it is stored."""
+def open_table(
+    spark: SparkSession, source: Source, if_empty: T.StructType | None = None
+) -> DataFrame:
+    """A source as it is stored.
+
+    A load without rows leaves a folder without files, which is read with the schema ``if_empty``.
+    """
     if isinstance(source, DataFrame):
         return source
     if not is_path(source):
@@ -40,6 +45,9 @@ def open_table(spark: SparkSession, source: Source) -> DataFrame:
     versioned = VersionedTable(spark, source)
     if versioned.version:
         return versioned.read()
+    folder = Folder(spark, source)
+    if if_empty and folder.exists() and folder.is_empty():
+        return spark.read.schema(if_empty).parquet(source)
     with session_settings(spark, TEXT_PARTITIONS):
         return spark.read.parquet(source)
 
@@ -63,19 +71,20 @@ def check_columns(frame: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, source: Source, schema: T.StructType) -> DataFrame:
     """The declared columns of a source, checked and in the declared order."""
-    frame = check_columns(open_table(spark, source), schema)
+    frame = check_columns(open_table(spark, source, schema), schema)
     return frame if frame.columns == schema.names else frame.select(schema.names)
 
 
 def read_decoded_tickets(spark: SparkSession, source: Source) -> DataFrame:
     """A decoded ticket table of any province, checked, with all its columns."""
-    tickets = _with_aliases(open_table(spark, source), DECODED_TICKET_ALIASES)
-    return check_columns(tickets, schemas.DECODED_TICKETS)
+    stored = open_table(spark, source, schemas.DECODED_TICKETS)
+    return check_columns(_with_aliases(stored, DECODED_TICKET_ALIASES), schemas.DECODED_TICKETS)
 
 
 def read_fact(spark: SparkSession, source: Source) -> DataFrame:
     """A fact table of any province, in the layout that all provinces share."""
-    return read_table(spark, _with_aliases(open_table(spark, source), FACT_ALIASES), schemas.FACT)
+    stored = open_table(spark, source, schemas.FACT)
+    return read_table(spark, _with_aliases(stored, FACT_ALIASES), schemas.FACT)
 
 
 def _with_aliases(frame: DataFrame, aliases: dict[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -32,17 +32,22 @@ class Folder:
         """The absolute address, equal for all spellings of one path."""
         return self._files.makeQualified(self._resolve()).toString()
 
-    def has(self, name: str) -> bool:
-        """Whether a file or subfolder exists."""
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder exists, or a file or subfolder of it."""
         return self._files.exists(self._resolve(name))
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries, without the hidden ones that Spark's readers skip too."""
-        if not self.has(subfolder):
-            return []
-        entries = self._files.listStatus(self._resolve(subfolder))
+        return sorted(self._visible(subfolder))
+
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or has only hidden entries."""
+        return next(self._visible(""), None) is None
+
+    def _visible(self, subfolder: str) -> Iterator[str]:
+        entries = self._files.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else ()
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def partitions(self, columns: Sequence[str], subfolder: str = "") -> dict[Partition, str]:
         """The ``column=value`` folders of the given levels: their values and relative paths."""

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from drawledger import schemas
@@ -172,6 +173,14 @@ def test_loaded_fujian_tickets_feed_the_fact_load(spark, target):
     )
 
 
+def test_a_load_without_rows_does_not_break_the_next_job(spark, target):
+    load_fujian_tickets(spark, fujian(spark), plays(spark), target)
+    dimensions = issues(spark), plays(spark), stations(spark)
+    assert load_provincial_fact(spark, target, *dimensions, f"{target}_fact").table.rows == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_provincial_fact(spark, f"{target}_mistyped", *dimensions, f"{target}_fact")
+
+
 @pytest.mark.parametrize(("numeric", "lines"), [(False, 2), (True, 1)])
 def test_beijing_fact_takes_an_issue_range_as_text_or_numbers(spark, target, numeric, lines):
     source = decoded(

@@ -9,7 +9,9 @@ import pytest
 from drawledger.cli import build_parser, main
 from drawledger.commands import JOBS, REPORTS
 from drawledger.session import run_together, session_settings
+from drawledger.sources.database import Database
 from drawledger.sources.tables import open_table
+from drawledger.streaming.runner import Pace
 from drawledger.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 
 
@@ -30,6 +32,16 @@ def test_a_job_runs_from_the_command_line(spark, warehouse, target, capsys):
     assert f"{len(loaded)} rows written to {target}" in capsys.readouterr().out
 
 
+def test_structured_options_are_read(tmp_path):
+    stream = "start-burst-watch --source /in --target /out --pace poll_seconds=60"
+    assert build_parser().parse_args(stream.split()).pace == Pace(poll_seconds=60)
+    # The address and user are made up for this test.
+    (tmp_path / "db.json").write_text('{"url": "jdbc:x:db", "user": "auditor"}')
+    snapshot = f"snapshot-sales-report --database {tmp_path}/db.json --table t --target /out"
+    database = build_parser().parse_args(snapshot.split()).database
+    assert database == Database("jdbc:x:db", {"user": "auditor"})
+
+
 def test_a_report_is_shown_or_saved(spark, warehouse, target, capsys):
     main(["--show", "3", "top-stations", "--warehouse", warehouse], spark)
     assert "only showing top 3 rows" in capsys.readouterr().out
