@@ -61,7 +61,7 @@ def _verdicts(
 ) -> DataFrame:
     compared = audit_report_rows(summarise_report(report), summarise_fact(fact, draws, stations))
     verdicts = compared.select(
-        *(*REPORT_LABEL, "sales", "result"),
+        *REPORT_LABEL, "sales", "result",
         F.col("fact_ticket_price").alias("fact_sales"),
         F.col("fact_game_name").isNotNull().alias("is_loaded"),
     )
@@ -119,7 +119,7 @@ def explain_failures(
     )
     failures = verdicts.where(F.col("result") == FAILED)
     return join_dimension(failures, evidence, REPORT_LABEL, "left").select(
-        *(*REPORT_LABEL, "sales", "fact_sales", "distinct_sales"),
+        *REPORT_LABEL, "sales", "fact_sales", "distinct_sales",
         (F.col("sales") - F.col("fact_sales")).cast(schemas.MONEY_TOTAL).alias("difference"),
         cause.alias("cause"),
     )

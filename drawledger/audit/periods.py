@@ -18,7 +18,7 @@ from drawledger.audit.summaries import (
     AS_REPORT_LABEL,
     audit_inputs,
     labelled_draws,
-    lines_of_draws,
+    lines_near_draws,
     summarise_fact,
     summarise_report,
 )
@@ -81,12 +81,12 @@ def audit_years(report_summary: DataFrame, fact_summary: DataFrame) -> DataFrame
         )
         .where(F.col("months") > 0)
         .select(
-            *("period", *GAME_AND_AREA),
+            "period", *GAME_AND_AREA,
             F.col("sales").cast(schemas.MONEY_TOTAL),
             "fact_tickets",
             F.col("fact_sales").cast(schemas.MONEY_TOTAL),
             verdict("sales", "fact_sales").alias("result"),
-            *("months", "failed_months"),
+            "months", "failed_months",
         )
     )
 
@@ -106,8 +106,8 @@ def _run_period_audit(
     draws = labelled_draws(read_table(spark, issues, schemas.ISSUES))
     if periods is not None:
         report = report.where(selected(_period("datadate", period_length), periods))
-        in_scope = draws.where(selected(_period("cur_date", period_length), periods))
-        lines = lines_of_draws(lines, in_scope)
+        draws = draws.where(selected(_period("cur_date", period_length), periods))
+        lines = lines_near_draws(lines, draws)
     fact_summary = summarise_fact(lines, draws, read_table(spark, stations, schemas.STATIONS))
     verdicts = checkpointed(audit(summarise_report(report), fact_summary))
     export_file_per_value(verdicts, target, "period", GAME_AND_AREA, encoding, periods or ())

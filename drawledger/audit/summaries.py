@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,13 +76,14 @@ def station_areas(stations: DataFrame) -> DataFrame:
     return stations.select("s_pk", F.col("s_province").alias("province"))
 
 
-def lines_of_draws(fact: DataFrame, draws: DataFrame) -> DataFrame:
-    """The fact lines of a few days' or months' draws, as a filter that reaches the scan.
+def lines_near_draws(fact: DataFrame, draws: DataFrame) -> DataFrame:
+    """The fact lines within each game's range of the given draws, so at least those of the draws.
 
-    The calendar bounds the keys, and with them most files of a long fact are skipped.
+    Unlike the join with the draws, this filter reaches the scan and skips most of a long fact.
     """
-    keys = [draw["issue_pk"] for draw in draws.select("issue_pk").collect()]
-    return fact.where(F.col("cs_issue_fk").isin(keys))
+    ranges = draws.groupBy("game_name").agg(F.min("issue_pk"), F.max("issue_pk")).collect()
+    in_ranges = (F.col("cs_issue_fk").between(first, last) for _, first, last in ranges)
+    return fact.where(functools.reduce(operator.or_, in_ranges, F.lit(False)))
 
 
 def summarise_fact(fact: DataFrame, draws: DataFrame, stations: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def summarise_fact(fact: DataFrame, draws: DataFrame, stations: DataFrame) -> Da
     stream is not, since that step would be a second, far larger state.
     """
     lines = fact.select(
-        *("cs_issue_fk", "cs_s_fk"),
+        "cs_issue_fk", "cs_s_fk",
         F.col("cs_ticket_mark").alias("tickets"),
         money("cs_total_price").alias("total_price"),
         F.col("cs_ticket_price").alias("ticket_price"),
@@ -129,7 +133,8 @@ def load_fact_summary(
     draws = labelled_draws(read_table(spark, issues, schemas.ISSUES))
     lines = read_fact(spark, fact)
     if dates is not None:
-        lines = lines_of_draws(lines, draws.where(selected("cur_date", dates)))
+        draws = draws.where(selected("cur_date", dates))
+        lines = lines_near_draws(lines, draws)
     summary = summarise_fact(lines, draws, read_table(spark, stations, schemas.STATIONS))
     return store_by_day(summary, target, dates)
 

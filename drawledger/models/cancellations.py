@@ -59,7 +59,7 @@ def model_input(tickets: DataFrame) -> DataFrame:
     )
     return distinct_rows(
         known,
-        *("trasn", "traagt", sold_at.alias("sold_at"), F.col("iscancel").alias("cancelled")),
+        "trasn", "traagt", sold_at.alias("sold_at"), F.col("iscancel").alias("cancelled"),
         F.floor(F.log2(whole_yuan("traamt") + 1) * 2).alias("size"),
         F.when(entry.isin(*ENTRY_METHODS), entry).alias("entry"),
         F.when(product.isin(terminal_products()), product).alias("product"),

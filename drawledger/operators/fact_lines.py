@@ -17,14 +17,14 @@ from drawledger.operators.dimensions import issues_by_number, join_dimension
 from drawledger.schemas import FACT
 
 TICKET_COLUMNS = (
-    *("province", "dt", "game_code", "serial", "station_id", "sell_issue", "valid_issue"),
-    *("order_datetime", "total_cost", "bets"),
+    "province", "dt", "game_code", "serial", "station_id", "sell_issue", "valid_issue",
+    "order_datetime", "total_cost", "bets",
 )
 PROVINCIAL_FACT_COLUMNS = FACT.names[:15]
 BEIJING_FACT_COLUMNS = [
-    *("cs_index", "cs_ticket_code", "cs_ticket_mark", "cs_ticket_price", "cs_price"),
-    *("cs_total_price", "cs_frequency", "cs_issue_fk", "cs_date_fk", "cs_time_fk", "cs_cp_fk"),
-    *("cs_s_fk", "cs_multiple_fk", "cs_pl_fk", "cs_ticket_pl_fk", "cs_t_offset_fk", "cs_w_fk"),
+    "cs_index", "cs_ticket_code", "cs_ticket_mark", "cs_ticket_price", "cs_price",
+    "cs_total_price", "cs_frequency", "cs_issue_fk", "cs_date_fk", "cs_time_fk", "cs_cp_fk",
+    "cs_s_fk", "cs_multiple_fk", "cs_pl_fk", "cs_ticket_pl_fk", "cs_t_offset_fk", "cs_w_fk",
     "cs_issue_sell_fk",
 ]
 

@@ -87,8 +87,8 @@ def station_code_migration(spark: SparkSession, warehouse: str) -> DataFrame:
     target = scratch_folder(spark, "migrated_tickets")
     migrated = migrate_station_codes(spark, table_location(warehouse, "d2_sell"), target)
     return migrated.read().select(
-        *("id", "serial", "station_id", "machine_id", "status", "total_cost"),
-        *("dt", "game_code", "issue", bet_count().alias("bet_count")),
+        "id", "serial", "station_id", "machine_id", "status", "total_cost",
+        "dt", "game_code", "issue", bet_count().alias("bet_count"),
     )
 
 

@@ -56,7 +56,7 @@ def compact_table(
         .join(after.select("partition", F.col("files").alias("files_after")), "partition")
         .select(
             *(F.get("partition", at).alias(name) for at, name in enumerate(table.partition_by)),
-            *("files_before", "files_after"),
+            "files_before", "files_after",
         )
     )
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawledger import schemas
-from drawledger.arguments import Selection, issue_range, selected
+from drawledger.arguments import Selection, issue_range, run_day, selected
 from drawledger.games import BEIJING, FUJIAN, YUNNAN
 from drawledger.operators.decoding import is_live, screen_maps
 from drawledger.operators.fact_lines import (
@@ -53,11 +55,13 @@ def load_beijing_fact(
     last_issue: str | None = None,
     issue_label: str | None = None,
     numeric_issues: bool = False,
+    etl_date: str | date | None = None,
 ) -> Load:
     """Turn the live Beijing tickets of an issue range into fact lines.
 
     The range includes both ends and compares as text unless ``numeric_issues`` is set. All lines
     of a load day and game go to the partition ``issue_label``, by default named after the range.
+    ``etl_date`` files the lines under that day instead of their tickets' load day.
     """
     label = issue_label or f"{first_issue or 'first'}-{last_issue or 'last'}"
     tickets = read_decoded_tickets(spark, source).where(
@@ -66,6 +70,8 @@ def load_beijing_fact(
         & selected("dt", load_days)
         & issue_range("valid_issue", first_issue, last_issue, numeric_issues)
     )
+    if etl_date:
+        tickets = tickets.withColumn("dt", F.lit(run_day(etl_date)))
     lines, rejects = build_fact(spark, tickets, issues, plays, stations)
     return store_load(
         beijing_layout(lines, label),
@@ -105,10 +111,10 @@ def _warehouse_inputs(spark: SparkSession, warehouse: str) -> list[DataFrame]:
 def _written_lines(load: Load, *partition_columns: str) -> DataFrame:
     return load.table.read().select(
         *partition_columns,
-        *("cs_ticket_code", "cs_index", "cs_ticket_mark"),
+        "cs_ticket_code", "cs_index", "cs_ticket_mark",
         F.col("cs_total_price").cast(schemas.MONEY_TOTAL),
-        *("cs_ticket_price", "cs_multiple_fk", "cs_date_fk", "cs_time_fk"),
-        *("cs_issue_fk", "cs_issue_sell_fk", "cs_cp_fk", "cs_s_fk"),
+        "cs_ticket_price", "cs_multiple_fk", "cs_date_fk", "cs_time_fk",
+        "cs_issue_fk", "cs_issue_sell_fk", "cs_cp_fk", "cs_s_fk",
     )
 
 
@@ -136,7 +142,7 @@ def fact_level_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     tickets, issues = warehouse_tables(spark, warehouse, "d2_sell", "dim_issue")
     live = accepted(screen_maps(tickets.where(is_live()))).select(*TICKET_COLUMNS)
     return bet_lines(live, issues).select(
-        *("province", "serial", "game_code", "valid_issue", "cs_index", "cs_pl_fk"),
+        "province", "serial", "game_code", "valid_issue", "cs_index", "cs_pl_fk",
         F.col("cs_ticket_pl_fk").cast("int"),
-        *("cs_to_fk", "cs_w_fk"),
+        "cs_to_fk", "cs_w_fk",
     )

@@ -79,7 +79,7 @@ def poll_recent_files(
         files.withColumn("run_time", F.explode(nearest_runs))
         .where((age > -CLOCK_SLACK_SECONDS) & (age < POLL_SECONDS))
         .select(
-            *("run_time", "file_id", "folder", "file_name"),
+            "run_time", "file_id", "folder", "file_name",
             age.alias("age_seconds"),
             (age - POLL_SECONDS > -CLOCK_SLACK_SECONDS).alias("taken_before"),
         )
@@ -107,7 +107,7 @@ def files_arrived_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     return files.read().select(
         F.col("run_date").cast("date"),
-        *("folder", "file_name", "file_id", "mtime", "n_bytes", "n_lines", "deliveries"),
+        "folder", "file_name", "file_id", "mtime", "n_bytes", "n_lines", "deliveries",
     )
 
 

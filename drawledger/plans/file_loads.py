@@ -88,8 +88,8 @@ def ticket_csv_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
         scratch_folder(spark, "raw_tickets"),
     )
     loaded = load.table.read().select(
-        *("file_id", "line_no", F.lit(LOADED).alias("outcome")),
-        *("trasn", "tratime", "traagt", "traprod", "indraw", "draws", "traamt", "iscancel"),
+        "file_id", "line_no", F.lit(LOADED).alias("outcome"),
+        "trasn", "tratime", "traagt", "traprod", "indraw", "draws", "traamt", "iscancel",
         filled_slot_count().alias("filled_slots"),
     )
     quarantined = load.rejects.read().select("file_id", "line_no", F.col("reason").alias("outcome"))
@@ -106,6 +106,6 @@ def ticket_csv_decode(spark: SparkSession, warehouse: str) -> DataFrame:
         scratch_folder(spark, "decoded_tickets"),
     )
     return with_bet_totals(load.table.read()).select(
-        *("file_id", "line_no", "valid_issue", "serial", "station_id", "machine_id", "sell_issue"),
-        *("order_datetime", "total_cost", "order_num", "status", "bet_numbers", "bet_cost"),
+        "file_id", "line_no", "valid_issue", "serial", "station_id", "machine_id", "sell_issue",
+        "order_datetime", "total_cost", "order_num", "status", "bet_numbers", "bet_cost",
     )

@@ -101,6 +101,6 @@ def national_ticket_table(spark: SparkSession, warehouse: str) -> DataFrame:
     # Only Beijing has tickets of no known game; elsewhere that partition holds the code ''.
     game_code = F.coalesce("game_code", F.when(F.col("province") != BEIJING, ""))
     return tickets.read().select(
-        *("province", "serial", "station_id", "issue", "sold_at", "amount", "cancelled"),
+        "province", "serial", "station_id", "issue", "sold_at", "amount", "cancelled",
         game_code.alias("game_code"),
     )

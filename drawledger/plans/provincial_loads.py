@@ -136,9 +136,9 @@ def yunnan_ticket_load(spark: SparkSession, warehouse: str) -> DataFrame:
         scratch_folder(spark, "decoded_tickets"),
     )
     return _written_tickets(load).select(
-        *("etl_date", "game_code", "valid_issue", "province", "ticket_id", "status"),
-        *("station_id", "machine_id", "sell_issue", "order_datetime", "order_method"),
-        *("order_num", "total_cost", "bet_count", "bet_numbers", "bet_cost"),
+        "etl_date", "game_code", "valid_issue", "province", "ticket_id", "status",
+        "station_id", "machine_id", "sell_issue", "order_datetime", "order_method",
+        "order_num", "total_cost", "bet_count", "bet_numbers", "bet_cost",
     )
 
 
@@ -151,10 +151,10 @@ def fujian_ticket_load(spark: SparkSession, warehouse: str) -> DataFrame:
         scratch_folder(spark, "decoded_tickets"),
     )
     return _written_tickets(load).select(
-        *("etl_date", "game_code", "sell_issue", "valid_issue", "cancel_flag", "cancel_time"),
-        *("print_flag", "operator_id", "province", "ticket_id", "station_id", "machine_id"),
-        *("station_order", "order_datetime", "order_method", "order_num", "total_cost", "status"),
-        *("bet_numbers", "bet_cost"),
+        "etl_date", "game_code", "sell_issue", "valid_issue", "cancel_flag", "cancel_time",
+        "print_flag", "operator_id", "province", "ticket_id", "station_id", "machine_id",
+        "station_order", "order_datetime", "order_method", "order_num", "total_cost", "status",
+        "bet_numbers", "bet_cost",
     )
 
 
@@ -168,6 +168,6 @@ def fujian_new_category_load(spark: SparkSession, warehouse: str) -> DataFrame:
         trace_repair=True,
     )
     return _written_tickets(load).select(
-        *("etl_date", "game_code", "valid_issue", "province", "ticket_id", "station_id"),
-        *("total_cost", "status", "shop_serial", "issue_serial", "draw_time", "play_types"),
+        "etl_date", "game_code", "valid_issue", "province", "ticket_id", "station_id",
+        "total_cost", "status", "shop_serial", "issue_serial", "draw_time", "play_types",
     )

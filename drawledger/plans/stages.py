@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -12,6 +13,8 @@ from drawledger.sinks.loads import Load
 from drawledger.sinks.tables import Written
 from drawledger.storage import Folder
 
+log = logging.getLogger(__name__)
+
 RECORDS = "_stages"
 SETTINGS = "_settings.json"
 
@@ -38,7 +41,9 @@ class StagedRun:
         replace what it writes, because an unfinished attempt may have left some.
         """
         target, record = f"{self._folder.path}/{name}", f"{RECORDS}/{name}.json"
-        if not self._folder.exists(record):
+        if self._folder.exists(record):
+            log.info("stage %s has finished before and is skipped", name)
+        else:
             result = job(source, target)
             table, rejects = result if isinstance(result, Load) else (result, None)
             counts = {

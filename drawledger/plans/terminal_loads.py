@@ -53,16 +53,19 @@ def load_terminal_tickets(
     target: str,
     games: Selection = None,
     run_date: str | date | None = None,
+    issue_column: str = "indraw",
 ) -> Load:
     """Decode the raw tickets of the named games (slto, pck3, loto, keno).
 
-    Replaces the target's partition of the run date and each game.
+    Replaces the target's partition of the run date and each game. ``issue_column`` chooses between
+    the terminal's issue numbers and the central system's, which are in ``externaldraw``.
     """
     tickets = read_table(spark, source, schemas.TERMINAL_TICKETS)
     decoded, rejects = decode_distinct_tickets(
         tickets.where(F.col("traprod").isin(terminal_products(as_list(games)))),
         read_table(spark, plays, schemas.PLAYS),
         run_day(run_date),
+        issue_column,
     )
     return store_load(decoded, rejects, target, LOAD_KEYS, cluster=False)
 
@@ -144,9 +147,9 @@ def terminal_keno_load(spark: SparkSession, warehouse: str) -> DataFrame:
         scratch_folder(spark, "decoded_tickets"),
     )
     return with_bet_totals(load.table.read()).select(
-        *("id", "serial", "station_id", "machine_id", "sell_issue", "valid_issue"),
-        *("order_datetime", "order_method", "total_cost", "order_num", "status", "cancel_flag"),
-        *("bet_numbers", "bet_cost"),
+        "id", "serial", "station_id", "machine_id", "sell_issue", "valid_issue",
+        "order_datetime", "order_method", "total_cost", "order_num", "status", "cancel_flag",
+        "bet_numbers", "bet_cost",
     )
 
 
@@ -159,7 +162,7 @@ def terminal_product_load(spark: SparkSession, warehouse: str) -> DataFrame:
         scratch_folder(spark, "decoded_tickets"),
     )
     return with_bet_totals(load.table.read()).select(
-        *("id", "game_code", "serial", "station_id", "machine_id", "sell_issue", "valid_issue"),
-        *("order_datetime", "total_cost", "order_num", "status", "cancel_flag"),
-        *("bet_numbers", "bet_cost"),
+        "id", "game_code", "serial", "station_id", "machine_id", "sell_issue", "valid_issue",
+        "order_datetime", "total_cost", "order_num", "status", "cancel_flag",
+        "bet_numbers", "bet_cost",
     )

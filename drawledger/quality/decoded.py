@@ -22,7 +22,7 @@ def find_map_errors(tickets: DataFrame) -> DataFrame:
         {"bet_cost": every_bet_adds_up, "ticket_cost": F.col("total_cost") == map_cost}
     )
     findings = screen_maps(tickets).select(
-        *("id", "serial", "province", "dt", "game_code", "valid_issue", "total_cost"),
+        "id", "serial", "province", "dt", "game_code", "valid_issue", "total_cost",
         F.coalesce("reason", cost_fault).alias("reason"),
         F.when(F.col("reason").isNull(), map_cost).alias("map_cost"),
     )

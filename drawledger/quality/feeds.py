@@ -48,7 +48,7 @@ def refused_stakes(yunnan: DataFrame, fujian: DataFrame, plays: DataFrame) -> Da
     def refused(province: str, screened: DataFrame, stakes: str) -> DataFrame:
         return rejected(screened, ["etl_date", stakes]).select(
             F.lit(province).alias("province"),
-            *("etl_date", "reason", (whole_number(stakes) * STAKE_YUAN).alias("cost")),
+            "etl_date", "reason", (whole_number(stakes) * STAKE_YUAN).alias("cost"),
         )
 
     return (

@@ -56,7 +56,7 @@ def catalog_effects(movements: DataFrame, catalog: DataFrame) -> DataFrame:
         packs.join(listed, "product", "left")
         .fillna(0, list(counts))
         .select(
-            *("product", "pack_rows", *counts),
+            "product", "pack_rows", *counts,
             pairings.alias("pairings"),
             effect.otherwise("ok").alias("effect"),
             "pack_value",

@@ -170,7 +170,7 @@ def find_sales_outside_window(tickets: DataFrame, issues: DataFrame) -> DataFram
     distance = F.when(is_late, seconds_between("sale_end", "sold_at"))
     findings = distinct_rows(
         with_sale_period(timed, issues, "indraw").where(is_late | is_early),
-        *("trasn", "traagt", "game_code", "indraw", "sold_at"),
+        "trasn", "traagt", "game_code", "indraw", "sold_at",
         F.when(is_late, "after_close").otherwise("before_open").alias("finding"),
         distance.otherwise(seconds_between("sold_at", "sale_start")).alias("seconds_outside"),
     )

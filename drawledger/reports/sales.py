@@ -114,7 +114,7 @@ def draw_trend(fact: DataFrame, issues: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("game_code").orderBy("sale_end", "cs_issue_fk")
     previous = F.lag("sales").over(in_order)
     return with_draw(fact.groupBy("cs_issue_fk").agg(*_measures()), draws).select(
-        *("game_code", "issue_no", "tickets", "sales"),
+        "game_code", "issue_no", "tickets", "sales",
         previous.alias("previous_sales"),
         ratio(F.col("sales") - previous, previous).alias("growth"),
         F.avg("sales").over(in_order.rowsBetween(-TREND_DRAWS, -1)).alias("mean_previous_5"),

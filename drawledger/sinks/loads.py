@@ -35,6 +35,9 @@ def store_load(
 
     Both tables are partitioned by ``load_keys``, the target also by ``subdivide_by``. When a
     corrected source is loaded again, rejects that no longer occur are cleared.
+
+    Each side reads the source for itself. Nothing is cached in between, because that would spill
+    a copy of the whole feed to the executors' disks for the sake of its few rejects.
     """
     spark, rejects = accepted.sparkSession, rejects_location(target)
     is_rerun = table_exists(spark, rejects)

@@ -6,6 +6,7 @@ Partition columns are text.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -18,6 +19,8 @@ from drawledger.session import session_settings
 from drawledger.sinks.settings import WRITE_SETTINGS
 from drawledger.storage import Folder, Partition, folder_values, is_path, partition_values
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -127,6 +130,7 @@ def _write(frame: DataFrame, target: str, partition_by: Sequence[str], mode: str
         _save(spark, frame.observe(observation, *metrics).write.mode(mode), target, partition_by)
     seen = observation.get
     partitions = frozenset(tuple(values) for values in seen.get("partitions", ()))
+    log.info("wrote %d rows in %d partitions to %s", seen["rows"], len(partitions), target)
     return Written(target, seen["rows"], spark, frame.schema, tuple(partition_by), partitions)
 
 

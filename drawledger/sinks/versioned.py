@@ -8,6 +8,7 @@ record. Nothing is changed or removed afterwards. A table has one writer at a ti
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
@@ -21,6 +22,8 @@ from drawledger.session import session_settings
 from drawledger.sinks.settings import WRITE_SETTINGS
 from drawledger.storage import Folder, Partition, folder_values, partition_values
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "_versions"
 DATA = "data"
 WRITE_ID = "write_id"
@@ -100,6 +103,7 @@ class VersionedTable:
         }
         self._folder.publish_record(f"{VERSIONS}/{state['version']:012d}.json", state)
         self._state = state
+        log.info("%s is at version %d", self._folder.path, self.version)
 
     def merge(
         self,

@@ -36,7 +36,7 @@ class Pace:
     ``poll_seconds`` it keeps running. ``files_per_batch`` limits the size of a batch.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_seconds: int | None = None
 
 
@@ -47,9 +47,7 @@ def read_stream(spark: SparkSession, source: Source, schema: T.StructType, pace:
     """The declared columns of a streaming DataFrame, or of a folder where Parquet files land."""
     if isinstance(source, DataFrame):
         return read_table(spark, source, schema)
-    reader = spark.readStream.schema(schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(source)
 
 

@@ -26,7 +26,7 @@ def window_totals(tickets: DataFrame) -> DataFrame:
         distinct_rows(
             tickets.where(sold_at.isNotNull() & is_usable_amount("traamt")),
             period_start(sold_at, WINDOW_SECONDS).alias("window_start"),
-            *("traprod", "iscancel", whole_yuan("traamt").alias("amount")),
+            "traprod", "iscancel", whole_yuan("traamt").alias("amount"),
         )
         .groupBy(WINDOW_KEY)
         .agg(

@@ -13,26 +13,26 @@ import pyarrow.parquet as pq
 from drawledger import schemas
 
 NUMBERS = [
-    *("0", "00", "007", "999", "1000", "999999999"),
-    *("1234567890", "-1", "+1", "6.0", "１", "1\n"),
+    "0", "00", "007", "999", "1000", "999999999",
+    "1234567890", "-1", "+1", "6.0", "１", "1\n",
 ]
 MONEY = [*NUMBERS, "12.5", "12.50", "12.505", "12.", ".5", "1e3", "600.00"]
 TIMES = [
-    *("2019-03-10 02:30:00", "2019/12/31 23:59:59", "2020-01-01 00:00:00", "2020-02-29 12:00:00"),
-    *("2019-02-29 12:00:00", "2019-12/30 12:00:00", "2019-12-30 24:00:00", "2019-12-30 10:00:60"),
-    *("1899-12-31 10:00:00", "2019-12-30T10:00:00", "2019-12-30", "2019-12-30 10:00:00\n"),
+    "2019-03-10 02:30:00", "2019/12/31 23:59:59", "2020-01-01 00:00:00", "2020-02-29 12:00:00",
+    "2019-02-29 12:00:00", "2019-12/30 12:00:00", "2019-12-30 24:00:00", "2019-12-30 10:00:60",
+    "1899-12-31 10:00:00", "2019-12-30T10:00:00", "2019-12-30", "2019-12-30 10:00:00\n",
     "2019-12-03 20:00:00",
 ]
 STATIONS = ["111200", "11120001", "1112000101", "2212000101", "12000101", "站点站点站点", " 12000"]
 ISSUES = [*NUMBERS, "02019340", "2019365", "2020044", "a/b=c"]
 BOARDS = [
-    *("1 1 1", "1 1 2 2", "01 2 3 4", "1 2", "1 2 3 ", "1 2 3\n", "1 2 300", "1 2 3$", "1;board:2"),
-    *("1 2 3 4 5 6 7$1 2$3 4 5", "1 2 3 4 5 6 7$1$2$3", "1 2 3 4 5 6 7 8 9 10 11 12$1 1"),
+    "1 1 1", "1 1 2 2", "01 2 3 4", "1 2", "1 2 3 ", "1 2 3\n", "1 2 300", "1 2 3$", "1;board:2",
+    "1 2 3 4 5 6 7$1 2$3 4 5", "1 2 3 4 5 6 7$1$2$3", "1 2 3 4 5 6 7 8 9 10 11 12$1 1",
     " ".join(["7"] * 21),
 ]
 BET_TEXTS = [
-    *("2000:1:1 2 3^", "^", " 2000:1:1 2 3 ", "\t2000:1:1 2 3", "2000:1:1 2 3:4"),
-    *(" 20:2:1 2^3^4 5", "20:1:1^2^3^4", "20:1:5", "^".join(["2000:1:1 2 3"] * 12)),
+    "2000:1:1 2 3^", "^", " 2000:1:1 2 3 ", "\t2000:1:1 2 3", "2000:1:1 2 3:4",
+    " 20:2:1 2^3^4 5", "20:1:1^2^3^4", "20:1:5", "^".join(["2000:1:1 2 3"] * 12),
     "2000:1000:1 2 3",
 ]
 LOAD_DAYS = ["2019-02-30", "20191201", "2019-11-01", "2019-12-1"]
@@ -63,8 +63,8 @@ DAMAGE = {
     "gameid": ["01000"],
 }
 NEVER_NULL = {
-    *("etl_date", "game_code", "src_table", "dt", "id", "province", "cs_index", "datadate"),
-    *("gameid", "provinceid", "list_name"),
+    "etl_date", "game_code", "src_table", "dt", "id", "province", "cs_index", "datadate",
+    "gameid", "provinceid", "list_name",
 }
 COPIES = {
     "terminal_tickets": 2500,

@@ -34,7 +34,7 @@ def test_station_and_ticket_counts_are_close_at_every_level(spark, rough_warehou
 
 def test_daily_sketches_stay_small_and_count_a_station_once(spark, target):
     lines = many(
-        *(spark, schemas.FACT, fact_line(), 300_000),
+        spark, schemas.FACT, fact_line(), 300_000,
         cs_s_fk=F.col("id") % 50_000,
         cs_ticket_code=F.col("id").cast("string"),
         etl_date=F.concat(F.lit("2020-01-0"), F.col("id") % 3 + 1),
@@ -72,7 +72,7 @@ def test_a_popular_board_stands_out_among_more_boards_than_the_sketch_holds(spar
     number = F.col("id")
     numbers = F.when(number % 500 == 0, "often").when(number % 1100 == 1, "seldom")
     tickets = many(
-        *(spark, schemas.TERMINAL_TICKETS, ticket(), 400_000),
+        spark, schemas.TERMINAL_TICKETS, ticket(), 400_000,
         brd1_4=numbers.otherwise(number.cast("string")),
     )
     (board,) = estimates.popular_boards(tickets).collect()

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from drawledger import schemas
+from drawledger.functions.bet_maps import bets_to_maps
 from drawledger.operators.screening import RejectedTicket
 from drawledger.plans.code_migration import migrate_mixed_station_codes, migrate_station_codes
 from drawledger.plans.fact_loads import load_beijing_fact, load_provincial_fact
@@ -187,15 +188,16 @@ def test_beijing_fact_takes_an_issue_range_as_text_or_numbers(spark, target, num
         spark, decoded_ticket(), decoded_ticket(valid_issue="20195"), decoded_ticket(times_map={})
     )
     load = load_beijing_fact(
-        *(spark, source, issues(spark), plays(spark), stations(spark), target),
+        spark, source, issues(spark), plays(spark), stations(spark), target,
         first_issue="2019001",
         last_issue="2020999",
         issue_label="all",
         numeric_issues=numeric,
+        etl_date="2020-02-02",
     )
     assert (load.table.rows, len(load.table.schema) - 3) == (lines, 18)
     assert bag(load.rejects.read(), "reason") == bag([("bad_keys",)])
-    assert partitions(target) == {"etl_date=2020-01-01/game_code=10002/issue=all"}
+    assert partitions(target) == {"etl_date=2020-02-02/game_code=10002/issue=all"}
 
 
 def test_packs_of_a_bad_size_are_kept_aside(spark, target):
@@ -232,11 +234,12 @@ def test_reloading_an_issue_leaves_the_files_of_its_neighbours(spark, target):
     assert kept < data_files(target)
 
 
-def test_bets_are_listed_in_numeric_key_order(spark, target):
+def test_bets_are_listed_in_numeric_key_order_and_give_the_maps_back(spark, target):
     backwards = {str(place): str(place) for place in reversed(range(12))}
     source = decoded(spark, decoded_ticket(**dict.fromkeys(schemas.BET_MAPS, backwards)))
-    bets = convert_maps_to_list(spark, source, target).table.read().first().bets
-    assert [bet.times for bet in bets] == list(range(12))
+    listed = convert_maps_to_list(spark, source, target).table.read()
+    assert [bet.times for bet in listed.first().bets] == list(range(12))
+    assert bag(listed.withColumns(bets_to_maps("bets")), *source.columns) == bag(source)
 
 
 def test_reloading_one_province_replaces_all_of_it_and_nothing_else(spark, target):

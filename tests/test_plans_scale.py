@@ -7,7 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from drawledger.audit.summaries import audit_inputs, labelled_draws, lines_of_draws, summarise_fact
+from drawledger.audit.summaries import (
+    audit_inputs,
+    labelled_draws,
+    lines_near_draws,
+    summarise_fact,
+)
 from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import screen_terminal_tickets
@@ -31,9 +36,9 @@ def plan(capsys):
 def test_a_daily_summary_reads_five_columns_and_only_its_draws(spark, warehouse, plan):
     _, fact, issues, stations = audit_inputs(spark, warehouse)
     draws = labelled_draws(issues)
-    lines = lines_of_draws(fact, draws.where(F.col("cur_date") == "2019-12-31"))
+    lines = lines_near_draws(fact, draws.where(F.col("cur_date") == "2019-12-31"))
     scan = re.search(r"cs_fact.parquet.*\n(.*)\n(.*)", plan(summarise_fact(lines, draws, stations)))
-    assert "PushedFilters: [In(cs_issue_fk" in scan[1]
+    assert re.match(r"PushedFilters: .*GreaterThanOrEqual\(cs_issue_fk", scan[1])
     assert scan[2].count("cs_") == 5
 
 
