@@ -17,29 +17,37 @@ from drawledger.functions.arithmetic import ratio, total
 from drawledger.functions.boards import product_game
 from drawledger.functions.codes import current_station_code, station_of
 from drawledger.functions.fujian import is_cancellation
-from drawledger.functions.parsing import non_empty, whole_yuan
-from drawledger.functions.times import readable_time
+from drawledger.functions.parsing import is_whole_number, non_empty, whole_yuan
+from drawledger.functions.times import period_start, readable_time
 from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.draws import with_sale_period
-from drawledger.operators.packs import timed_moves
 from drawledger.operators.ranking import with_overall_rank
 from drawledger.operators.repeats import distinct_rows
-from drawledger.operators.runs import is_burst, minute_runs, unite_runs
+from drawledger.operators.runs import (
+    BURST_TICKETS,
+    MAX_PAUSE_SECONDS,
+    is_burst,
+    minute_runs,
+    unite_runs,
+)
 from drawledger.quality.feeds import counters_in_order
-from drawledger.quality.packs import find_custody_breaks
+from drawledger.quality.packs import onward_moves
 from drawledger.reports.stations import clerk_cancellations
 from drawledger.sources.tables import warehouse_tables
 from drawledger.workspace import checkpointed, staged
 
 SIGNS = ("cancellations", "sales_after_close", "bursts", "counter_gaps", "custody_breaks")
-FROM_STATION = "2"
+HOUR_SECONDS = 3600
 
 
-def _tally(rows: DataFrame, sign: str, events: Column, chances: Column | None = None) -> DataFrame:
-    """Sum one sign per ``station``; by default each row is one chance of an event."""
+def _tally(
+    rows: DataFrame, sign: str, events: Column, chances: Column | int = 1, usual: Column | int = 0
+) -> DataFrame:
+    """Sum one sign per ``station``. ``usual`` is how many events need no explanation."""
     return rows.groupBy("station", F.lit(sign).alias("sign")).agg(
         total(events.cast("bigint")).alias("events"),
-        total(F.lit(1) if chances is None else chances).alias("chances"),
+        total(F.lit(chances)).alias("chances"),
+        F.lit(usual).cast("double").alias("usual"),
     )
 
 
@@ -52,6 +60,18 @@ def _after_close(sales: DataFrame, issues: DataFrame) -> DataFrame:
     return _tally(with_sale_period(sales, issues, "issue"), "sales_after_close", is_late)
 
 
+def _bursts(sales: DataFrame) -> DataFrame:
+    """A busy hour has bursts by chance, whenever unrelated customers come within a minute."""
+    hours = (
+        unite_runs(minute_runs(sales))
+        .groupBy("station", period_start("first_at", HOUR_SECONDS))
+        .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_burst()).alias("bursts"))
+    )
+    another_follows = (F.col("runs") - 1) * MAX_PAUSE_SECONDS / HOUR_SECONDS
+    by_chance = F.sum(F.col("runs") * F.pow(another_follows, BURST_TICKETS - 1))
+    return _tally(hours, "bursts", F.col("bursts"), F.col("runs"), by_chance)
+
+
 def beijing_signs(tickets: DataFrame, issues: DataFrame) -> DataFrame:
     """Cancellations, sales after close and bursts in the terminal feed."""
     narrow = distinct_rows(
@@ -69,7 +89,7 @@ def beijing_signs(tickets: DataFrame, issues: DataFrame) -> DataFrame:
         "beijing",
         _tally(rows, "cancellations", F.col("iscancel") != 0),
         _after_close(sales, issues),
-        _tally(unite_runs(minute_runs(sales)), "bursts", is_burst()),
+        _bursts(sales),
     )
 
 
@@ -93,16 +113,16 @@ def fujian_signs(tickets: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def pack_signs(movements: DataFrame) -> DataFrame:
-    """Packs that a station passed on although another terminal had last received them."""
-    sent = timed_moves(movements.where(F.col("fromtype") == FROM_STATION).distinct())
-    senders = sent.groupBy(F.col("fromtratrm").alias("sender")).agg(F.count(F.lit(1)).alias("sent"))
-    breaks = find_custody_breaks(movements).where(F.col("finding") == "other_sender")
-    terminals = (
-        senders.where(non_empty("sender"))
-        .join(breaks.groupBy("sender").count(), "sender", "left")
-        .withColumn("station", current_station_code(station_of("sender")))
+    """Custody breaks, counted for the sending and the holding station alike, but not for depots."""
+    parties = F.array_distinct(F.array("sender", "expected_sender"))
+    handovers = (
+        onward_moves(movements)
+        .withColumn("terminal", F.explode(parties))
+        .withColumn("station", current_station_code(station_of("terminal")))
+        .where(is_whole_number("station"))
     )
-    return _stacked("packs", _tally(terminals, "custody_breaks", F.col("count"), F.col("sent")))
+    is_break = F.col("sender") != F.col("expected_sender")
+    return _stacked("packs", _tally(handovers, "custody_breaks", is_break))
 
 
 def rank_by_signs(signs: DataFrame) -> DataFrame:
@@ -112,11 +132,12 @@ def rank_by_signs(signs: DataFrame) -> DataFrame:
     rate. The score is the root of the summed weights, so it reads like standard deviations.
     """
     signs, events, expected = checkpointed(signs), F.col("events"), F.col("expected")
-    rates = signs.groupBy("feed", "sign").agg(ratio(F.sum(events), F.sum("chances")).alias("rate"))
+    unexplained = F.greatest(F.sum(events) - F.sum("usual"), F.lit(0))
+    rates = signs.groupBy("feed", "sign").agg(ratio(unexplained, F.sum("chances")).alias("rate"))
     deviance = 2 * (events * F.log(ratio(events, expected)) - (events - expected))
     weighted = (
         join_dimension(signs, rates, ["feed", "sign"])
-        .withColumn("expected", F.col("chances") * F.col("rate"))
+        .withColumn("expected", F.col("usual") + F.col("chances") * F.col("rate"))
         .withColumn("weight", F.greatest(F.when(events > expected, deviance), F.lit(0.0)))
     )
     score = F.round(F.sqrt(F.sum("weight")), 2)

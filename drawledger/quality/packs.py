@@ -64,8 +64,8 @@ def catalog_effects(movements: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def find_custody_breaks(movements: DataFrame) -> DataFrame:
-    """The moves sent from another terminal than the one that last received the pack.
+def onward_moves(movements: DataFrame) -> DataFrame:
+    """Each move after a pack's first, with its ``sender`` and the terminal that held the pack.
 
     Moves that agree in time and both terminals have no order among themselves. They are ordered
     as one step, and each but the first then follows its twin.
@@ -76,19 +76,22 @@ def find_custody_breaks(movements: DataFrame) -> DataFrame:
         steps, PACK, order, period_start("moved_at", BLOCK_SECONDS), weight=F.col("count")
     ).withColumn("twin", F.explode(F.sequence(F.lit(1), F.col("count"))))
     previous = F.when(F.col("twin") == 1, F.col("previous")).otherwise(F.struct(*order))
-    same_terminal = F.col("sender") == F.col("expected_sender")
-    return (
-        moves.select(
-            *PACK,
-            (F.col("rows_before") + F.col("twin")).cast("int").alias("move_no"),
-            "moved_at",
-            F.col("fromtratrm").alias("sender"),
-            previous["totratrm"].alias("expected_sender"),
-            previous["moved_at"].alias("previous_at"),
-        )
-        .where((F.col("move_no") > 1) & ~is_true(same_terminal))
-        .withColumn("finding", F.when(same_terminal.isNull(), "unknown").otherwise("other_sender"))
+    numbered = moves.select(
+        *PACK,
+        (F.col("rows_before") + F.col("twin")).cast("int").alias("move_no"),
+        "moved_at",
+        F.col("fromtratrm").alias("sender"),
+        previous["totratrm"].alias("expected_sender"),
+        previous["moved_at"].alias("previous_at"),
     )
+    return numbered.where(F.col("move_no") > 1)
+
+
+def find_custody_breaks(movements: DataFrame) -> DataFrame:
+    """The moves sent from another terminal than the one that last received the pack."""
+    same_terminal = F.col("sender") == F.col("expected_sender")
+    finding = F.when(same_terminal.isNull(), "unknown").otherwise("other_sender")
+    return onward_moves(movements).where(~is_true(same_terminal)).withColumn("finding", finding)
 
 
 def pack_value_check(spark: SparkSession, warehouse: str) -> DataFrame:

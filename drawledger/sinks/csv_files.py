@@ -34,9 +34,7 @@ def export_file(frame: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
     The rows are computed in parallel; only the finished result passes through the writing task.
     """
     spark = frame.sparkSession
-    foreign = [name for name in Folder(spark, folder).names() if not _is_export(name)]
-    if foreign:
-        raise ValueError(f"{folder} holds more than an earlier export, for example {foreign[0]}")
+    Folder(spark, folder).require_only_output(".csv")
     fields = [f"field_{place}" for place in range(len(frame.columns))]
     gathered = (
         frame.toDF(*fields)
@@ -49,10 +47,6 @@ def export_file(frame: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
         gathered.write.mode("overwrite").options(**DIALECT, encoding=encoding).csv(folder)
 
 
-def _is_export(name: str) -> bool:
-    return name.startswith("part-") and name.endswith(".csv")
-
-
 def export_file_per_value(
     frame: DataFrame,
     folder: str,

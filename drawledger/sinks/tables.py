@@ -74,7 +74,10 @@ def replace_partitions(
 
 def replace_table(frame: DataFrame, target: str) -> Written:
     """Replace the rows of an unpartitioned table."""
-    return _write(_match_stored(frame, target, ()), target, (), "overwrite")
+    frame = _match_stored(frame, target, ())
+    if is_path(target):
+        Folder(frame.sparkSession, target).require_only_output(".parquet")
+    return _write(frame, target, (), "overwrite")
 
 
 def append_rows(frame: DataFrame, target: str, partition_by: Sequence[str] = ()) -> Written:
@@ -147,10 +150,10 @@ def _save(
 
 def _match_stored(frame: DataFrame, target: str, partition_by: Sequence[str]) -> DataFrame:
     """Put the columns into the stored table's order; refuse a table that is laid out otherwise."""
-    spark = frame.sparkSession
-    if not table_exists(spark, target):
+    layout = _stored_layout(frame.sparkSession, target)
+    if layout is None:
         return frame
-    columns, stored_partition_by = _stored_layout(spark, target)
+    columns, stored_partition_by = layout
     if stored_partition_by != list(partition_by):
         raise SchemaMismatch(
             f"{target} is partitioned by {stored_partition_by}, not by {list(partition_by)}"
@@ -161,16 +164,18 @@ def _match_stored(frame: DataFrame, target: str, partition_by: Sequence[str]) ->
     return frame.select([name for name, _ in columns])
 
 
-def _stored_layout(spark: SparkSession, target: str) -> tuple[list[tuple[str, str]], list[str]]:
-    """Names and types of all columns, and the partition columns, without listing every file."""
+def _stored_layout(spark: SparkSession, target: str) -> tuple[list, list[str]] | None:
+    """Names and types of all columns, and the partition columns; None before the first rows."""
     if not is_path(target):
+        if not spark.catalog.tableExists(target):
+            return None
         columns = spark.catalog.listColumns(target)
         return spark.table(target).dtypes, [column.name for column in columns if column.isPartition]
-    folder, inside, partition_by = Folder(spark, target), "", []
-    while levels := [name for name in folder.names(inside) if "=" in name]:
-        inside += f"/{levels[-1]}"
-        partition_by.append(levels[-1].split("=")[0])
-    stored = spark.read.parquet(folder.path + inside).dtypes
+    sample = next(Folder(spark, target).data_folders(), None)
+    if sample is None:
+        return None
+    partition_by = [level.split("=")[0] for level in sample.split("/") if level]
+    stored = spark.read.parquet(f"{target}/{sample}").dtypes
     return stored + [(name, "string") for name in partition_by], partition_by
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import Any
@@ -44,10 +45,30 @@ class Folder:
         """Whether the folder is missing or has only hidden entries."""
         return next(self._visible(""), None) is None
 
+    def require_only_output(self, suffix: str) -> None:
+        """Refuse a folder that holds anything but one earlier Spark output, hidden files included.
+
+        Overwriting clears the whole folder, so a mistyped target must be caught before.
+        """
+        own = re.compile(rf"_SUCCESS|_temporary|part-.*{re.escape(suffix)}|\..*\.crc")
+        for name in self._entries(""):
+            if not own.fullmatch(name):
+                raise ValueError(f"{self.path} holds more than an earlier output, such as {name}")
+
+    def _entries(self, subfolder: str) -> Iterator[str]:
+        listed = self._files.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else ()
+        return (entry.getPath().getName() for entry in listed)
+
     def _visible(self, subfolder: str) -> Iterator[str]:
-        entries = self._files.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+        return (name for name in self._entries(subfolder) if not name.startswith(("_", ".")))
+
+    def data_folders(self, subfolder: str = "") -> Iterator[str]:
+        """The relative paths of the innermost partitions that hold something, found lazily."""
+        for name in self._visible(subfolder):
+            if "=" not in name:
+                yield subfolder
+                return
+            yield from self.data_folders(f"{subfolder}/{name}")
 
     def partitions(self, columns: Sequence[str], subfolder: str = "") -> dict[Partition, str]:
         """The ``column=value`` folders of the given levels: their values and relative paths."""

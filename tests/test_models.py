@@ -109,10 +109,11 @@ def test_each_planted_sign_puts_its_station_ahead_of_honest_ones(spark):
         for station, step in {"steady1": 1, "steady2": 1, "skipper": 2}.items():
             counted = {"serial": f"{station}-{n}", "serial_number": str(n * step)}
             fujian.append(fujian_ticket(agent_id=station, **counted))
+        holder = "11000001" if n < 15 else "11000002"
+        sender = "W0009901" if n < 15 else f"{holder}01"
         pack = {"batchnumber": "B", "unit": str(n)}
-        packs.append(pack | {"fromtype": "1", "totratrm": "honest001", "tratime": at(0)})
-        sender = "thief01" if n < 15 else "honest001"
-        packs.append(pack | {"fromtype": "2", "fromtratrm": sender, "tratime": at(90)})
+        packs.append(pack | {"totratrm": f"{holder}01", "tratime": at(0)})
+        packs.append(pack | {"fromtratrm": sender, "tratime": at(90)})
     ranking = rank_stations(
         frame(spark, schemas.TERMINAL_TICKETS, terminal),
         frame(spark, schemas.FUJIAN_TICKETS, fujian),
@@ -124,6 +125,6 @@ def test_each_planted_sign_puts_its_station_ahead_of_honest_ones(spark):
         "latecomer": "sales_after_close",
         "bulk": "bursts",
         "skipper": "counter_gaps",
-        "thief": "custody_breaks",
+        "11000001": "custody_breaks",
     }
     assert {(row.place, row.score) for row in ranking[5:]} == {(6, 0)}

@@ -87,11 +87,17 @@ def test_export_is_one_ordered_file_that_reads_back_exactly(spark, target):
     assert read_export(spark, target, rows.schema).collect() == rows.collect()
 
 
-def test_export_refuses_a_folder_with_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(ValueError, match="notes.txt"):
-        export_file(frame(spark, LAYOUT, []), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+@pytest.mark.parametrize("overwrite", [export_file, replace_table])
+def test_a_folder_with_other_files_is_never_cleared(spark, tmp_path, overwrite):
+    (tmp_path / ".profile").write_text("keep me")
+    with pytest.raises(ValueError, match=".profile"):
+        overwrite(frame(spark, LAYOUT, []), str(tmp_path))
+    assert (tmp_path / ".profile").exists()
+
+
+def test_empty_folders_left_by_a_stopped_write_do_not_block_the_rerun(spark, target):
+    Path(target, "day=d").mkdir(parents=True)
+    assert replace_partitions(frame(spark, LAYOUT, [("d", "1", 1)]), target, PARTITIONS).rows == 1
 
 
 def test_files_per_value_are_ordered_encoded_and_replaced_singly(spark, target):
