@@ -101,7 +101,7 @@ def summarise_fact(fact: DataFrame, draws: DataFrame, stations: DataFrame) -> Da
     sums = [F.sum(name).alias(name) for name in ("tickets", "total_price", "ticket_price")]
     if not fact.isStreaming:
         lines = lines.groupBy("cs_issue_fk", "cs_s_fk").agg(*sums)
-    labelled = with_draw_and_station(lines, draws, station_areas(stations))
+    labelled = with_draw_and_station(lines, draws, station_areas(stations), fact.isStreaming)
     amounts = {name: F.col(name).cast(MONEY_TOTAL) for name in ("total_price", "ticket_price")}
     return labelled.groupBy(FACT_LABEL).agg(*sums).withColumns(amounts)
 

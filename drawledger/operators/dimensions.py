@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 16
+BROADCAST_LIMIT_ROWS = 1_000_000
+TOO_SMALL_TO_COUNT_BYTES = 256 * 1024
+MAX_SALTS = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -16,26 +18,38 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(dimension: DataFrame) -> bool:
+    """Whether every executor can hold a copy. Keys compress very well, so rows are counted too."""
+    size = estimated_bytes(dimension)
+    if size > BROADCAST_LIMIT_BYTES:
+        return False
+    return size <= TOO_SMALL_TO_COUNT_BYTES or dimension.count() <= BROADCAST_LIMIT_ROWS
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join on equally named columns, as an inner, left, semi or anti join.
 
-    A dimension below the limit is broadcast, and the rows don't move. A larger one is joined by
-    a shuffle in which the rows of each key are dealt out over several copies of the dimension,
-    so that a busy station or game doesn't end up in one task. Adaptive execution splits what is
-    still uneven. The salt is a hash of the row, so a repeated task deals the same way.
+    A dimension that fits is broadcast, and the rows don't move. A larger one is joined by a
+    shuffle in which the rows of each key are dealt out over several copies of the dimension, so
+    that a busy station or game doesn't end up in one task. Adaptive execution splits what is
+    still uneven. The salt is a hash of the row, so a repeated task deals the same way. Totals
+    with few rows per key are not ``skewed`` and need no copies.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if estimated_bytes(dimension) <= broadcast_limit:
+    if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
+    if not skewed:
+        return rows.join(dimension, keys, how)
+    salts = min(MAX_SALTS, 1 + rows.sparkSession.sparkContext.defaultParallelism // 2)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*hashable), F.lit(SALTS)).cast("int"))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int"))
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 

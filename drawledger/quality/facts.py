@@ -103,7 +103,7 @@ def find_orphan_keys(
     )
     known = functools.reduce(DataFrame.unionByName, members)
     return (
-        join_dimension(used, known, ["dimension", "key_value"], "left_anti")
+        join_dimension(used, known, ["dimension", "key_value"], "left_anti", skewed=False)
         .groupBy("key_column", "key_value")
         .agg(
             F.sum("n_lines").alias("n_lines"),

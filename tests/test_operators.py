@@ -111,11 +111,12 @@ def test_runs_break_after_more_than_a_minute(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, how):
+def test_salted_join_equals_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
     keys = [1] * 50 + [2, 3, None]
     rows = frame(spark, "id int, key int, m map<string,string>", [*enumerate(keys), (0, 1)])
     dimension = frame(spark, "key int, name string", [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
-    salted = join_dimension(rows, dimension, "key", how, broadcast_limit=0)
+    salted = join_dimension(rows, dimension, "key", how)
     assert bag(salted) == bag(rows.join(dimension, "key", how))
 
 

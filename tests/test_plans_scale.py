@@ -13,7 +13,7 @@ from drawledger.audit.summaries import (
     lines_near_draws,
     summarise_fact,
 )
-from drawledger.operators.dimensions import join_dimension
+from drawledger.operators.dimensions import fits_broadcast, join_dimension
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import screen_terminal_tickets
 from drawledger.plans.play_codes import play_code_lookup
@@ -52,7 +52,8 @@ def test_decoding_reads_each_board_once_and_lets_filters_reach_the_scan(spark, w
 
 def test_a_large_dimension_is_salted_instead_of_broadcast(spark, plan):
     rows = spark.range(10**9).withColumn("key", F.col("id") % 3)
-    small, large = (spark.range(size).toDF("key") for size in (100, 10**8))
+    small, many_rows, large = (spark.range(size).toDF("key") for size in (100, 1_000_001, 10**8))
+    assert not fits_broadcast(many_rows)
     assert "BroadcastHashJoin" in plan(join_dimension(rows, small, "key"))
     shuffled = plan(join_dimension(rows, large, "key"))
     assert "Broadcast" not in shuffled and re.search(r"hashpartitioning\(key#\w+, salt", shuffled)
