@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -107,6 +108,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.pop(name) for name in ("function", "master", "hive", "conf", "show", "save_to")
     )
     if spark is None:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("drawledger").setLevel(logging.INFO)
         pairs = dict(setting.split("=", 1) for setting in settings)
         spark = build_session(f"drawledger {function.__name__}", master, hive, pairs)
     result = function(spark, **options)

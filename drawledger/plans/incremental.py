@@ -47,6 +47,12 @@ def applied_days(table: VersionedTable) -> list[str]:
     return table.progress.get("load_days", [])
 
 
+def _due_batches(table: VersionedTable, rows: DataFrame, batches: int) -> list[list[str]]:
+    """The rows' load days in batches. A first run without rows still creates the empty table."""
+    due = day_batches(days_in(rows), batches)
+    return due if due or table.version else [[]]
+
+
 def _fold_ticket_states(states: DataFrame) -> DataFrame:
     """One state per ticket. Neither order nor repetition of the input changes it."""
     latest = F.max(F.struct("last_etl_date", "total_cost", "station_id"))
@@ -110,10 +116,8 @@ def merge_ticket_statuses(
     table = VersionedTable(spark, target, ["first_seen"])
     is_new = ~selected("etl_date", applied_days(table))
     due = tickets.where(is_new if load_days is None else selected("etl_date", load_days))
-    for days in day_batches(days_in(due), batches):
+    for days in _due_batches(table, due, batches):
         _merge_status_batch(table, tickets, days, rejects_location(target))
-    if not table.version:
-        _merge_status_batch(table, tickets, [], rejects_location(target))
     return table
 
 
@@ -157,8 +161,8 @@ def refresh_sales_summary(
     issues = read_table(spark, issues, schemas.ISSUES)
     stations = read_table(spark, stations, schemas.STATIONS)
     table = VersionedTable(spark, target)
-    due = day_batches(days_in(lines.where(~selected("etl_date", applied_days(table)))), batches)
-    for days in due if due or table.version else [[]]:
+    due = lines.where(~selected("etl_date", applied_days(table)))
+    for days in _due_batches(table, due, batches):
         changes = _batch_totals(lines.where(selected("etl_date", days)), issues, stations)
         table.merge(changes, SUMMARY_KEY, _add_totals, load_days=sorted(applied_days(table) + days))
     return table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,7 @@ from drawledger.streaming.bursts import start_burst_watch, stored_bursts
 from drawledger.streaming.cancel_match import start_cancel_match, stored_findings
 from drawledger.streaming.file_ingest import ingested_files, start_file_ingest
 from drawledger.streaming.live_audit import start_live_audit, stored_verdicts
+from drawledger.streaming.runner import Pace
 from drawledger.streaming.sales_windows import start_sales_windows, stored_windows
 from drawledger.streaming.ticket_load import loaded_draws, start_ticket_load
 from tests.support import (
@@ -92,6 +94,25 @@ def test_a_row_months_late_corrects_its_window(spark, feed):
     assert bag(stored_windows(spark, tickets.target)) == bag(expected)
 
 
+def test_a_polling_job_follows_any_streaming_frame_until_it_is_stopped(spark, tmp_path, target):
+    source = tmp_path / "json"
+    source.mkdir()
+    tickets = spark.readStream.schema(schemas.TERMINAL_TICKETS).json(str(source))
+    job = start_sales_windows(spark, tickets, target, Pace(poll_seconds=1))
+    try:
+        for count in (1, 2):
+            draft = tmp_path / "draft.json"
+            draft.write_text(json.dumps(ticket(trasn=str(count))))
+            draft.rename(source / f"{count}.json")
+            # The first wait can end on a look at the folder that began before the file landed.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert bag(stored_windows(spark, target), "tickets") == bag([(count,)])
+        assert job.isActive
+    finally:
+        job.stop()
+
+
 def test_later_lines_turn_verdicts_both_ways(spark, feed):
     report = frame(spark, schemas.DRAW_REPORTS, [report_row(2), report_row(2), report_row(4)])
     start = partial(start_live_audit, report=report, issues=issues(spark), stations=stations(spark))
