@@ -75,9 +75,8 @@ def bet_cost(times: Column, lines: Column) -> Column:
     return times.cast("bigint") * lines * STAKE_YUAN
 
 
-def price_bet(bet: Column) -> Column:
+def price_bet(bet: Column, lines: Column) -> Column:
     """The play key, numbers, multiple, lines and cost of a bet that decodes."""
-    lines = line_count(bet)
     return F.struct(
         bet["play"]["cp_pk"].alias("play_type"),
         bet["numbers"].alias("bet_number"),

@@ -46,7 +46,8 @@ def _read_fields(fields: Column | dict[str, Column]) -> Column:
 def _with_bets(tickets: DataFrame, plays: DataFrame, written: Column) -> DataFrame:
     """Read the bets once. They are priced only for rows whose ``bets`` a later step asks for."""
     read = with_computed(with_plays(tickets, plays), written=written).drop("plays")
-    return read.withColumn("bets", F.transform("written", price_bet))
+    lines = F.transform("written", line_count)
+    return read.withColumn("bets", F.zip_with("written", lines, price_bet))
 
 
 def _with_decoded_values(bets: DataFrame, plays: DataFrame) -> DataFrame:

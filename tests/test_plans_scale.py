@@ -21,7 +21,16 @@ from drawledger.plans.terminal_loads import decode_distinct_tickets
 from drawledger.quality.tickets import sales_outside_window
 from drawledger.reports.bets import digit_game_exposure
 from drawledger.reports.stations import audit_ticket_sample, operator_cancel_rates, top_stations
+from drawledger.session import session_settings
+from drawledger.sinks.tables import replace_partitions
 from drawledger.sources.tables import warehouse_tables
+from tests.support import data_files
+
+TINY_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture
@@ -59,6 +68,25 @@ def test_a_large_dimension_is_salted_instead_of_broadcast(spark, plan):
     assert "Broadcast" not in shuffled and re.search(r"hashpartitioning\(key#\w+, salt", shuffled)
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, target):
+    day = F.when(F.col("id") < 10, "small").otherwise("hot")
+    rows = spark.range(100_000, numPartitions=8).withColumn("day", day)
+    with session_settings(spark, TINY_TASKS):
+        assert replace_partitions(rows, target, ["day"]).rows == 100_000
+    assert len(data_files(f"{target}/day=small")) == 1
+    assert len(data_files(f"{target}/day=hot")) >= 4
+
+
+def test_equal_rows_that_no_salt_can_part_are_split_at_run_time(spark, monkeypatch, plan):
+    monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
+    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id < 100, id, 7) AS key")
+    dimension = spark.range(100).groupBy(F.col("id").alias("key")).count()
+    with session_settings(spark, TINY_TASKS):
+        total = join_dimension(rows, dimension, "key", "left").agg(F.sum("count"))
+        assert total.collect() == [(300_000,)]
+    assert "skew=true" in plan(total)
+
+
 @pytest.mark.parametrize("report", [top_stations, audit_ticket_sample])
 def test_top_lists_are_cut_before_the_shuffle(spark, warehouse, plan, report):
     assert "row_number(), 10, Partial" in plan(report(spark, warehouse))
