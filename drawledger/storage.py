@@ -33,6 +33,10 @@ class Folder:
         """The absolute address, equal for all spellings of one path."""
         return self._files.makeQualified(self._resolve()).toString()
 
+    def encoded_uri(self) -> str:
+        """The absolute address with special characters escaped, for clients other than Spark."""
+        return self._files.makeQualified(self._resolve()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder exists, or a file or subfolder of it."""
         return self._files.exists(self._resolve(name))
@@ -92,11 +96,15 @@ class Folder:
 
     def publish_record(self, name: str, record: Any) -> None:
         """Store a new JSON record such that readers see all of it or nothing."""
+        self.publish_file(name, json.dumps(record).encode())
+
+    def publish_file(self, name: str, content: bytes) -> None:
+        """Store a small new file such that readers see all of it or nothing."""
         final = self._resolve(name)
         draft = self._path_class(final.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
