@@ -20,6 +20,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return remainder.eqNullSafe(fold)
 
 
+def words_of(text: Column | str) -> Column:
+    """The runs of letters, digits and combining marks in a text, in lower case; none for null."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_remove(F.split(lowered, r"[^\p{L}\p{N}\p{M}]+"), "")
+
+
 def row_key() -> Column:
     """Tells documents apart even if ids repeat or are null. It sorts by id, with nulls last."""
     return F.struct(

@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawledger.llm import decontamination, packing, quality, token_counts, warc
-from drawledger.llm.corpus import corpus_table, in_fold
+from drawledger.llm import (
+    context_mixing,
+    decontamination,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    token_counts,
+    toxicity,
+    unigrams,
+    warc,
+)
+from drawledger.llm.corpus import corpus_table, in_fold, row_key
+from drawledger.llm.pii_patterns import PATTERN_KINDS
 from drawledger.llm.tokenizing import vocabulary_path
 from drawledger.workspace import scratch_folder
 
@@ -36,6 +48,42 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document with the least id among its exact and near copies."""
+    return near_duplicates.near_duplicate_classes(corpus_table(spark, corpus, "documents"))
+
+
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document under the unigram and the context-mixing model. A fifth are held out."""
+    documents, held_out = corpus_table(spark, corpus, "documents"), in_fold(1, 5)
+    training, keyed = documents.where(~held_out), documents.select(row_key(), "text")
+    base = unigrams.unigram_scores(keyed, unigrams.count_tokens(training), "row_key")
+    model = context_mixing.fit_byte_model(training)
+    mixed = context_mixing.byte_model_scores(keyed, model, "row_key").dropDuplicates(["row_key"])
+    scores = [*base.columns[1:], *mixed.columns[1:]]
+    both = base.join(mixed, "row_key").select("row_key.doc_id", *scores)
+    return both.select("doc_id", held_out.alias("held_out"), *scores)
+
+
+def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
+    """For every document, counts and a digest of what the patterns find, and all spans as text."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span["by_pattern"])
+    return pii.find_personal_data(corpus_table(spark, corpus, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def token_length_histogram(spark: SparkSession, corpus: str) -> DataFrame:
     """Documents by length in tokens, with what a context limit of that length would keep."""
     documents = corpus_table(spark, corpus, "documents")
@@ -61,6 +109,14 @@ def quality_model(spark: SparkSession, corpus: str) -> quality.QualityModel:
     return quality.fit_quality_model(corpus_table(spark, corpus, "documents"), labels)
 
 
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """The toxicity of every document. The labels of a fifth of them are held out."""
+    documents, held_out = corpus_table(spark, corpus, "documents"), in_fold(0, 5)
+    labels = corpus_table(spark, corpus, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(documents, labels)
+    return _verdicts(toxicity.score_toxicity(documents, model), held_out)
+
+
 def _verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
     details = [name for name in scores.columns if name not in ("doc_id", "score")]
