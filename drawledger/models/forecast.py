@@ -2,7 +2,7 @@
 
 One station's day is mostly noise, whereas the whole network has a steady weekly rhythm. So the
 network is forecast first, from its weekday means and its recent level, and each station is given
-the share of it that it has had since it first sold.
+the share of it that it has had since it first sold. Every earlier day counts, recent ones most.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from datetime import date
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawledger import schemas
 from drawledger.arguments import run_day
-from drawledger.functions.arithmetic import ratio, total
+from drawledger.functions.arithmetic import ratio
+from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.terminal_tickets import station_days
 from drawledger.sinks.tables import replace_partitions
 from drawledger.sources.tables import Source, read_table, warehouse_table
@@ -24,8 +25,10 @@ from drawledger.workspace import checkpointed, scratch_folder
 
 FIRST_DAY = "2020-01-06"
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
-LEVEL_DAYS = 2 * WEEK
+
+# The age at which a day counts half for the network's level, and a quarter for a station's share.
+LEVEL_HALF_LIFE_DAYS = WEEK
+SHARE_FADING_DAYS = 8 * WEEK
 
 
 class Forecast(NamedTuple):
@@ -45,8 +48,9 @@ def network_week(history: list[int]) -> list[float]:
         fmean([tickets for day, tickets in past.items() if day % WEEK == weekday] or past.values())
         for weekday in range(WEEK)
     ]
-    recent = [day for day in past if day >= -LEVEL_DAYS]
-    level = sum(past[day] for day in recent) / sum(usual[day % WEEK] for day in recent)
+    weights = [0.5 ** (-day / LEVEL_HALF_LIFE_DAYS) for day in past]
+    sold = sum(weight * tickets for weight, tickets in zip(weights, past.values()))
+    level = sold / sum(weight * usual[day % WEEK] for weight, day in zip(weights, past))
     return [tickets * level for tickets in usual]
 
 
@@ -58,21 +62,21 @@ def forecast_week(tickets: DataFrame, first_day: date) -> DataFrame:
         .select("station", F.datediff("sale_date", F.lit(first_day)).alias("day"), "tickets")
         .where(day < WEEK)
     )
-    in_history = day.between(-HISTORY_DAYS, -1)
-    totals = dict(counts.where(in_history).groupBy("day").sum("tickets").collect())
-    history = [totals.get(offset, 0) for offset in range(-HISTORY_DAYS, 0)]
-
-    network_since = F.lit([float(sum(history[place:])) for place in range(HISTORY_DAYS)])
-    first_place = F.greatest(F.min(day) + HISTORY_DAYS, F.lit(0))
-    share = ratio(total(F.when(in_history, F.col("tickets"))), F.get(network_since, first_place))
+    # Decimal weights add up alike in any order. There is one total per calendar day.
+    weight = F.pow(SHARE_FADING_DAYS / (SHARE_FADING_DAYS - day), 2).cast("decimal(13,12)")
+    weighted = F.sum(F.when(day < 0, F.col("tickets") * weight)).alias("weighted")
+    network = counts.where(day < 0).groupBy("day").agg(F.sum("tickets").alias("tickets"), weighted)
+    totals = dict(network.select("day", "tickets").collect())
+    history = [totals.get(offset, 0) for offset in range(min(totals, default=0), 0)]
+
+    since = F.sum("weighted").over(Window.orderBy(day.desc())).alias("network_since")
     two_weeks = F.collect_list(F.when(day >= -WEEK, F.struct("day", "tickets")))
     stations = counts.groupBy("station").agg(
-        F.min(day).alias("first"),
-        F.zeroifnull(share).alias("share"),
-        F.map_from_entries(two_weeks).alias("sold"),
+        F.min(day).alias("first"), weighted, F.map_from_entries(two_weeks).alias("sold")
     )
     return (
-        stations.where(F.col("first") < 0)
+        join_dimension(stations, network.select(day.alias("first"), since), "first")
+        .withColumn("share", ratio("weighted", "network_since"))
         .select("*", F.posexplode(F.lit(network_week(history))).alias("day", "network"))
         .select(
             "station",

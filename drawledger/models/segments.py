@@ -22,7 +22,6 @@ from drawledger.workspace import checkpointed, scratch_folder
 
 SHARES = [f"share_{game.name}" for game in TERMINAL_GAMES]
 MIN_TICKETS = 10
-MAX_PASSES = 30
 
 Mix = tuple[float, ...]
 
@@ -73,16 +72,18 @@ def _groups(mixes: DataFrame, centres: list[Mix]) -> list[Row]:
 def find_centres(mixes: DataFrame) -> list[Mix]:
     """The centres of the segments, in order of each segment's least station.
 
-    A segment that runs empty starts again at the station farthest from its own centre.
+    A segment that runs empty starts again at the station farthest from its own centre. Passes
+    go on until the centres stay where they are or, through rounding, return to where they were.
     """
     centres = [tuple(float(name == only) for name in SHARES) for only in SHARES]
-    groups = _groups(mixes, centres)
-    for _ in range(MAX_PASSES):
+    groups, visited = _groups(mixes, centres), set()
+    while groups:
+        visited.add(frozenset(centres))
         moved = [tuple(group["mean"]) for group in groups]
-        gap, outlier = max((group["farthest"] for group in groups), default=(0, None))
+        gap, outlier = max(group["farthest"] for group in groups)
         if len(moved) < len(SHARES) and gap > 1e-18:
             moved.append(tuple(outlier))
-        if not moved or set(moved) == set(centres):
+        if frozenset(moved) in visited:
             break
         centres, groups = moved, _groups(mixes, moved)
     return [centres[group["segment"]] for group in groups] or centres

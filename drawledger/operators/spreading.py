@@ -4,12 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from drawledger.operators.dimensions import estimated_bytes
-
-# Spark doesn't cut a scan into pieces smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-WORTH_A_SHUFFLE_BYTES = 512 * 1024
-
 
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows out over the session's full shuffle width.
@@ -21,14 +15,3 @@ def spread(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return frame.repartition(max(width, spark.sparkContext.defaultParallelism))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores; leave any other as it is.
-
-    Tickets compress so well that one split holds a hundred thousand, and decoding them takes far
-    longer than reading them. A single day's load would otherwise run on a single core.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = WORTH_A_SHUFFLE_BYTES < estimated_bytes(scan) < cores * SMALLEST_SPLIT_BYTES / 2
-    return scan.repartition(cores) if is_narrow else scan

@@ -16,7 +16,7 @@ from drawledger.functions.times import day_text
 from drawledger.games import PCK3, terminal_products
 from drawledger.operators.decoding import with_bet_totals
 from drawledger.operators.screening import rejected
-from drawledger.operators.spreading import use_all_cores
+from drawledger.operators.spreading import spread
 from drawledger.operators.terminal_tickets import decoded_terminal_tickets, screen_terminal_tickets
 from drawledger.sinks.loads import Load, store_load
 from drawledger.sources.deliveries import FEED_FOLDERS, delivery_lines, read_deliveries
@@ -30,7 +30,7 @@ LINE_ORIGIN = ("folder", "file_id", "file_name", "line_no")
 
 def _parsed_lines(deliveries: DataFrame) -> DataFrame:
     dated = deliveries.withColumn("dt", day_text("mtime")).drop("mtime")
-    return parse_ticket_lines(use_all_cores(delivery_lines(dated)))
+    return parse_ticket_lines(spread(delivery_lines(dated)))
 
 
 def ingest_ticket_files(

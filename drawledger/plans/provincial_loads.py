@@ -22,7 +22,6 @@ from drawledger.operators.feeds import (
     screen_yunnan_tickets,
 )
 from drawledger.operators.screening import accepted, rejected, stop_at_rejects
-from drawledger.operators.spreading import use_all_cores
 from drawledger.sinks.loads import Load, store_load
 from drawledger.sources.tables import Source, read_table, table_location, warehouse_table
 from drawledger.workspace import scratch_folder
@@ -32,18 +31,12 @@ LOAD_KEYS = ["etl_date", "game_code"]
 # What stands for the serial that Yunnan tickets lack. Their id, a row hash, tells them apart.
 YUNNAN_SERIAL = "1"
 
+Outcomes = tuple[DataFrame, DataFrame]
+"""Decoded tickets, and the raw values of the rejected rows with their reason."""
 
-def load_yunnan_tickets(
-    spark: SparkSession,
-    source: Source,
-    plays: Source,
-    target: str,
-    games: Selection = None,
-    load_days: Selection = None,
-) -> Load:
-    """Decode the Yunnan tickets of some games and load days."""
-    tickets = _read_feed(spark, source, schemas.YUNNAN_TICKETS, games, load_days)
-    screened = screen_yunnan_tickets(tickets, read_table(spark, plays, schemas.PLAYS))
+
+def decode_yunnan_tickets(tickets: DataFrame, plays: DataFrame) -> Outcomes:
+    """Sort Yunnan rows into decoded tickets and rejects."""
     slashed_time = F.when(has_dashed_times(), F.replace("sales_time", F.lit("-"), F.lit("/")))
     values = {
         "serial": F.lit(YUNNAN_SERIAL),
@@ -54,7 +47,41 @@ def load_yunnan_tickets(
         "status": F.lit("0"),
         **_station_and_stakes("stationid", "ordernum"),
     }
-    return _store(screened, tickets.schema, values, target)
+    return _outcomes(screen_yunnan_tickets(tickets, plays), tickets.schema, values)
+
+
+def decode_fujian_tickets(
+    tickets: DataFrame, plays: DataFrame, trace_repair: bool = False
+) -> Outcomes:
+    """Sort Fujian rows into decoded tickets and rejects, repairing garbled bets."""
+    unchanged = ("serial", "sell_issue", "cancel_flag", "cancel_time", "print_flag", "operator_id")
+    values = {
+        **{name: F.col(name) for name in unchanged},
+        "province": F.lit(FUJIAN),
+        "station_order": F.col("serial_number"),
+        "order_datetime": F.col("sale_time"),
+        "order_method": F.col("bet_type"),
+        "status": F.when(is_cancellation(), "1").otherwise("0"),
+        **_station_and_stakes("agent_id", "bet_total"),
+    }
+    if trace_repair:
+        values["shop_serial"] = repaired_bet_text()
+        values["issue_serial"] = is_garbled()
+        values["draw_time"] = F.col("play_serial_number")
+    return _outcomes(screen_fujian_tickets(tickets, plays), tickets.schema, values)
+
+
+def load_yunnan_tickets(
+    spark: SparkSession,
+    source: Source,
+    plays: Source,
+    target: str,
+    games: Selection = None,
+    load_days: Selection = None,
+) -> Load:
+    """Decode the Yunnan tickets of some games and load days."""
+    tickets = _read_feed(spark, source, schemas.YUNNAN_TICKETS, games, load_days)
+    return _store(*decode_yunnan_tickets(tickets, read_table(spark, plays, schemas.PLAYS)), target)
 
 
 def load_fujian_tickets(
@@ -74,31 +101,18 @@ def load_fujian_tickets(
     whether the row was garbled and its terminal menu entry in the three spare columns.
     """
     tickets = _read_feed(spark, source, schemas.FUJIAN_TICKETS, games, load_days)
-    screened = screen_fujian_tickets(tickets, read_table(spark, plays, schemas.PLAYS))
+    plays = read_table(spark, plays, schemas.PLAYS)
+    decoded, rejects = decode_fujian_tickets(tickets, plays, trace_repair)
     if strict:
-        stop_at_rejects(rejected(screened, tickets.columns))
-    unchanged = ("serial", "sell_issue", "cancel_flag", "cancel_time", "print_flag", "operator_id")
-    values = {
-        **{name: F.col(name) for name in unchanged},
-        "province": F.lit(FUJIAN),
-        "station_order": F.col("serial_number"),
-        "order_datetime": F.col("sale_time"),
-        "order_method": F.col("bet_type"),
-        "status": F.when(is_cancellation(), "1").otherwise("0"),
-        **_station_and_stakes("agent_id", "bet_total"),
-    }
-    if trace_repair:
-        values["shop_serial"] = repaired_bet_text()
-        values["issue_serial"] = is_garbled()
-        values["draw_time"] = F.col("play_serial_number")
-    return _store(screened, tickets.schema, values, target)
+        stop_at_rejects(rejects)
+    return _store(decoded, rejects, target)
 
 
 def _read_feed(
     spark: SparkSession, source: Source, schema: T.StructType, games: Selection, days: Selection
 ) -> DataFrame:
     in_scope = selected("game_code", games) & selected("etl_date", days)
-    return use_all_cores(read_table(spark, source, schema).where(in_scope))
+    return read_table(spark, source, schema).where(in_scope)
 
 
 def _station_and_stakes(station: str, stakes: str) -> dict[str, Column]:
@@ -110,17 +124,14 @@ def _station_and_stakes(station: str, stakes: str) -> dict[str, Column]:
     }
 
 
-def _store(
-    screened: DataFrame, raw_schema: T.StructType, values: dict[str, Column], target: str
-) -> Load:
+def _outcomes(screened: DataFrame, raw_schema: T.StructType, values: dict[str, Column]) -> Outcomes:
     values = {"id": ticket_id(raw_schema), "dt": F.col("etl_date"), **values}
-    decoded = (
-        as_decoded_tickets(accepted(screened), **values)
-        .withColumnRenamed("dt", "etl_date")
-        .withColumn("issue", F.col("valid_issue"))
-    )
-    rejects = rejected(screened, raw_schema.names)
-    return store_load(decoded, rejects, target, LOAD_KEYS, subdivide_by=["issue"])
+    return as_decoded_tickets(accepted(screened), **values), rejected(screened, raw_schema.names)
+
+
+def _store(decoded: DataFrame, rejects: DataFrame, target: str) -> Load:
+    by_issue = decoded.withColumnRenamed("dt", "etl_date").withColumn("issue", F.col("valid_issue"))
+    return store_load(by_issue, rejects, target, LOAD_KEYS, subdivide_by=["issue"])
 
 
 def _written_tickets(load: Load) -> DataFrame:

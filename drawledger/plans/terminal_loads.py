@@ -14,7 +14,6 @@ from drawledger.functions.parsing import is_usable_amount, whole_yuan
 from drawledger.games import KENO, SLTO, terminal_products
 from drawledger.operators.decoding import as_decoded_tickets, decode_boards, with_bet_totals
 from drawledger.operators.screening import accepted, first_failure, rejected
-from drawledger.operators.spreading import use_all_cores
 from drawledger.operators.terminal_tickets import (
     board_requirements,
     decoded_terminal_tickets,
@@ -41,7 +40,7 @@ def decode_distinct_tickets(
     """
     screened = screen_terminal_tickets(tickets.distinct(), plays, issue_column)
     decoded = decoded_terminal_tickets(screened, tickets.schema, F.lit(run_date), issue_column)
-    with_repeats = screen_terminal_tickets(use_all_cores(tickets), plays, issue_column)
+    with_repeats = screen_terminal_tickets(tickets, plays, issue_column)
     rejects = rejected(with_repeats, [*tickets.columns, "game_code"]).distinct()
     return decoded, rejects.withColumn("dt", F.lit(run_date))
 

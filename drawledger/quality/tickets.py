@@ -24,7 +24,6 @@ from drawledger.operators.draws import (
 from drawledger.operators.projection import with_computed
 from drawledger.operators.repeats import count_copies, distinct_rows
 from drawledger.operators.screening import accepted
-from drawledger.operators.spreading import use_all_cores
 from drawledger.operators.terminal_tickets import is_split_by_draw, screen_terminal_tickets
 from drawledger.sinks.tables import Written, replace_partitions
 from drawledger.sources.tables import Source, read_table, warehouse_table, warehouse_tables
@@ -36,8 +35,7 @@ CANCEL_COLUMNS = ["iscancel", "ismancan"]
 def fingerprint_tickets(tickets: DataFrame) -> DataFrame:
     """One row per distinct raw row: its ``id``, ``serial`` and number of ``copies``."""
     return (
-        use_all_cores(tickets)
-        .groupBy(
+        tickets.groupBy(
             row_digest(tickets.columns),
             ticket_id(tickets.schema).alias("id"),
             F.col("trasn").alias("serial"),
@@ -51,7 +49,7 @@ def find_unloadable_tickets(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """The distinct rows that the load refuses, with ``reason``, offending board and ``copies``."""
     first_bad = F.array_position(F.transform("written", lambda bet: is_true(decodes(bet))), False)
     bad_board = F.when(F.col("reason") == "board", F.get(filled_boards(), first_bad - 1))
-    screened = screen_terminal_tickets(use_all_cores(tickets), plays)
+    screened = screen_terminal_tickets(tickets, plays)
     return count_copies(
         screened.where(F.col("reason").isNotNull()).select(
             *tickets.columns,
@@ -74,7 +72,7 @@ def quarantine_terminal_tickets(
 
 def find_amount_errors(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """The distinct decodable rows whose amount or stated board count disagrees with the boards."""
-    in_scope = use_all_cores(tickets.where(F.col("draws").between(1, MAX_DRAWS)))
+    in_scope = tickets.where(F.col("draws").between(1, MAX_DRAWS))
     decoded = decode_boards(in_scope.withColumn("game_code", product_game()), plays)
     expected = F.col("draws") * summed(F.col("bets.bet_cost"))
     checks = {

@@ -24,7 +24,6 @@ from drawledger.operators.feeds import provincial_tickets
 from drawledger.operators.lines import expand_lines
 from drawledger.operators.repeats import distinct_rows, with_digest
 from drawledger.operators.screening import accepted
-from drawledger.operators.spreading import use_all_cores
 from drawledger.sources.tables import warehouse_table, warehouse_tables
 
 # The three-digit bet type that wins only with the digits in the order drawn.
@@ -43,7 +42,7 @@ def decoded_boards(tickets: DataFrame, plays: DataFrame) -> DataFrame:
 
 def boards_as_text(tickets: DataFrame) -> DataFrame:
     """Each filled slot as labelled text, with the fields that a reader gets back from it."""
-    boards = use_all_cores(tickets).select(
+    boards = tickets.select(
         F.col("trasn").alias("serial"), F.explode(filled_boards()).alias("board")
     )
     texts = boards.select("serial", "board.slot", board_text(F.col("board")).alias("board_text"))
@@ -77,7 +76,7 @@ def calendar_draws(tickets: DataFrame, issues: DataFrame) -> DataFrame:
 def system_bet_lines(tickets: DataFrame, plays: DataFrame) -> DataFrame:
     """The single lines of every bet of the distinct raw rows that has more than one."""
     system_bets = (
-        board_rows(with_digest(use_all_cores(tickets)), plays, "digest", "trasn")
+        board_rows(with_digest(tickets), plays, "digest", "trasn")
         .where(F.col("total_num") > 1)
         .selectExpr("digest", "trasn AS serial", "game_code", "slot", "times", "numbers", "pick")
     )

@@ -64,6 +64,19 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark, warehouse, ticke
     assert bag(blind, *columns) == bag(days, *columns)
 
 
+def test_sales_of_any_age_move_the_forecast(spark):
+    def sales(station: str, ages: range, each_day: int) -> list[dict]:
+        times = [str(datetime(2020, 1, 6, 9) - timedelta(days=age)) for age in ages] * each_day
+        return [ticket(trasn=str(n), traagt=station, tratime=at) for n, at in enumerate(times)]
+
+    recent, old = range(1, 61), range(61, 121)
+    rows = sales("steady", recent, 1) + sales("steady", old, 1) + sales("closed", old, 1)
+    rows += sales("once busy", recent, 1) + sales("once busy", old, 5)
+    days = forecast_week(frame(spark, schemas.TERMINAL_TICKETS, rows), date(2020, 1, 6))
+    week = dict(days.groupBy("station").sum("forecast").collect())
+    assert 0 < week["11closed"] < week["11steady"] < week["once busy"]
+
+
 def test_the_network_forecast_continues_a_weekly_rhythm():
     week = [10, 20, 30, 40, 50, 60, 70]
     assert network_week([0] * 7 + week * 3) == pytest.approx(week)
@@ -77,6 +90,8 @@ def test_segments_are_tight_numbered_in_order_and_repeatable(spark, tickets, tar
     segments = np.array([row.segment for row in stations])
     means = np.array([shares[segments == segment].mean(axis=0) for segment in range(4)])
     distances = np.linalg.norm(shares - means[segments], axis=1)
+    nearest = np.linalg.norm(shares[:, None] - means, axis=2).argmin(axis=1)
+    assert (nearest == segments).all()
     assert list(dict.fromkeys(segments)) == [0, 1, 2, 3]
     assert [row.distance for row in stations] == pytest.approx(distances)
     assert (distances**2).sum() < ((shares - shares.mean(axis=0)) ** 2).sum() / 2
