@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 from typing import Any, get_args, get_type_hints
@@ -19,6 +19,7 @@ from drawledger.session import build_session
 from drawledger.sinks.tables import Written, replace_table
 from drawledger.sinks.versioned import VersionedTable
 from drawledger.sources.database import Database
+from drawledger.sources.tables import Layout
 from drawledger.streaming.runner import Pace
 
 
@@ -34,10 +35,24 @@ def pace(text: str) -> Pace:
     return Pace(**{name: int(value) for name, value in settings})
 
 
+def layout_from_file(path: str) -> Layout:
+    """Read ``{"columns": {stored name: standard name}, "constants": {standard name: value}}``."""
+    return Layout(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def layouts_from_file(path: str) -> dict[str, Layout]:
+    """Read an object with such a layout for each table."""
+    tables = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {table: Layout(**layout) for table, layout in tables.items()}
+
+
 OPTION_TYPES = {
     int: {"type": int},
     Decimal: {"type": Decimal},
     Database: {"type": database_from_file, "metavar": "JSON_FILE"},
+    Database | None: {"type": database_from_file, "metavar": "JSON_FILE"},
+    Layout | None: {"type": layout_from_file, "metavar": "JSON_FILE"},
+    Mapping[str, Layout]: {"type": layouts_from_file, "metavar": "JSON_FILE"},
     Pace: {"type": pace, "metavar": "files_per_batch=N,poll_seconds=N"},
 }
 

@@ -20,7 +20,13 @@ from drawledger.operators.fact_lines import (
 )
 from drawledger.operators.screening import accepted, rejected
 from drawledger.sinks.loads import Load, store_load
-from drawledger.sources.tables import Source, read_decoded_tickets, read_table, warehouse_tables
+from drawledger.sources.tables import (
+    Layout,
+    Source,
+    read_decoded_tickets,
+    read_table,
+    warehouse_tables,
+)
 from drawledger.workspace import scratch_folder
 
 FIRST_ISSUE = "2019001"
@@ -56,15 +62,17 @@ def load_beijing_fact(
     issue_label: str | None = None,
     numeric_issues: bool = False,
     etl_date: str | date | None = None,
+    layout: Layout | None = None,
 ) -> Load:
     """Turn the live Beijing tickets of an issue range into fact lines.
 
     The range includes both ends and compares as text unless ``numeric_issues`` is set. All lines
     of a load day and game go to the partition ``issue_label``, by default named after the range.
-    ``etl_date`` files the lines under that day instead of their tickets' load day.
+    ``etl_date`` files the lines under that day instead of their tickets' load day. ``layout``
+    describes a source whose columns differ from the standard ones.
     """
     label = issue_label or f"{first_issue or 'first'}-{last_issue or 'last'}"
-    tickets = read_decoded_tickets(spark, source).where(
+    tickets = read_decoded_tickets(spark, source, layout).where(
         (F.col("province") == BEIJING)
         & selected("game_code", games)
         & selected("dt", load_days)
@@ -91,12 +99,14 @@ def load_provincial_fact(
     provinces: Selection = f"{YUNNAN},{FUJIAN}",
     games: Selection = None,
     load_days: Selection = None,
+    layout: Layout | None = None,
 ) -> Load:
     """Turn live Yunnan and Fujian tickets into fact lines.
 
     Each province has its own part of the target, partitioned by load day, game and issue.
+    ``layout`` describes a source whose columns differ from the standard ones.
     """
-    tickets = read_decoded_tickets(spark, source).where(
+    tickets = read_decoded_tickets(spark, source, layout).where(
         selected("province", provinces) & selected("game_code", games) & selected("dt", load_days)
     )
     lines, rejects = build_fact(spark, tickets, issues, plays, stations)

@@ -24,8 +24,9 @@ from drawledger.storage import Folder, Partition, folder_values, partition_value
 
 log = logging.getLogger(__name__)
 
+# Plain Parquet readers skip both folders, so they find no table instead of every version's rows.
 VERSIONS = "_versions"
-DATA = "data"
+DATA = "_data"
 WRITE_ID = "write_id"
 
 

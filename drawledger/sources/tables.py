@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drawledger import schemas
 from drawledger.session import session_settings
-from drawledger.sinks.versioned import VersionedTable
+from drawledger.sinks.versioned import VERSIONS, VersionedTable
 from drawledger.storage import Folder, is_path
 
 Source = str | DataFrame
@@ -31,6 +34,30 @@ DECODED_TICKET_ALIASES = {"raw_hash": "id", "ticket_id": "serial", "etl_date": "
 FACT_ALIASES = {"cs_t_offset_fk": "cs_to_fk"}
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How an existing table differs from the standard one.
+
+    ``columns`` maps stored names to standard ones, and ``constants`` gives the values of the
+    standard columns that the table lacks.
+    """
+
+    columns: Mapping[str, str] = field(default_factory=dict)
+    constants: Mapping[str, str | int | None] = field(default_factory=dict)
+
+    def apply(self, stored: DataFrame, schema: T.StructType) -> DataFrame:
+        """The table with standard names and the constants, in their declared types."""
+        renamed = [self.columns.get(name, name) for name in stored.columns]
+        names = [*renamed, *self.constants]
+        problems = [f"{name} is missing" for name in self.columns if name not in stored.columns]
+        problems += [f"{name} is unknown" for name in self.constants if name not in schema.names]
+        problems += sorted({f"{name} is given twice" for name in names if names.count(name) > 1})
+        if problems:
+            raise schemas.SchemaMismatch("; ".join(problems))
+        added = (F.lit(value).cast(schema[name].dataType) for name, value in self.constants.items())
+        return stored.select("*", *added).toDF(*names)
+
+
 def open_table(
     spark: SparkSession, source: Source, if_empty: T.StructType | None = None
 ) -> DataFrame:
@@ -42,10 +69,9 @@ def open_table(
         return source
     if not is_path(source):
         return spark.table(source)
-    versioned = VersionedTable(spark, source)
-    if versioned.version:
-        return versioned.read()
     folder = Folder(spark, source)
+    if folder.exists(VERSIONS):
+        return VersionedTable(spark, source).read()
     if if_empty and folder.exists() and folder.is_empty():
         return spark.read.schema(if_empty).parquet(source)
     with session_settings(spark, TEXT_PARTITIONS):
@@ -56,14 +82,14 @@ def check_columns(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Require the declared columns by name and type; order and further columns don't matter."""
     stored = dict(frame.dtypes)
     problems, conversions = [], {}
-    for field in schema:
-        declared, found = field.dataType.simpleString(), stored.get(field.name)
+    for column in schema:
+        declared, found = column.dataType.simpleString(), stored.get(column.name)
         if found is None:
-            problems.append(f"{field.name} is missing")
+            problems.append(f"{column.name} is missing")
         elif (found, declared) in CONVERSIONS:
-            conversions[field.name] = F.col(field.name).cast(field.dataType)
+            conversions[column.name] = F.col(column.name).cast(column.dataType)
         elif found != declared:
-            problems.append(f"{field.name} is {found}, not {declared}")
+            problems.append(f"{column.name} is {found}, not {declared}")
     if problems:
         raise schemas.SchemaMismatch("; ".join(problems))
     return frame.withColumns(conversions) if conversions else frame
@@ -75,9 +101,13 @@ def read_table(spark: SparkSession, source: Source, schema: T.StructType) -> Dat
     return frame if frame.columns == schema.names else frame.select(schema.names)
 
 
-def read_decoded_tickets(spark: SparkSession, source: Source) -> DataFrame:
+def read_decoded_tickets(
+    spark: SparkSession, source: Source, layout: Layout | None = None
+) -> DataFrame:
     """A decoded ticket table of any province, checked, with all its columns."""
     stored = open_table(spark, source, schemas.DECODED_TICKETS)
+    if layout:
+        stored = layout.apply(stored, schemas.DECODED_TICKETS)
     return check_columns(_with_aliases(stored, DECODED_TICKET_ALIASES), schemas.DECODED_TICKETS)
 
 
@@ -100,10 +130,12 @@ def table_location(warehouse: str, name: str) -> str:
 
 
 def warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """One of the standard tables, read with its declared schema."""
+    """The declared columns of one of the standard tables, checked like any other source."""
     location, schema = table_location(warehouse, name), schemas.WAREHOUSE_TABLES[name]
-    if is_path(location):
-        return spark.read.schema(schema).parquet(location)
+    if schema is schemas.FACT:
+        return read_fact(spark, location)
+    if schema is schemas.DECODED_TICKETS:
+        return read_decoded_tickets(spark, location).select(schema.names)
     return read_table(spark, location, schema)
 
 
