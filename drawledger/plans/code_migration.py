@@ -9,7 +9,12 @@ from drawledger.arguments import Selection, selected
 from drawledger.functions.bet_maps import bet_count
 from drawledger.functions.codes import current_machine_code, current_station_code
 from drawledger.games import BEIJING
-from drawledger.sinks.tables import Written, replace_partitions, require_other_location
+from drawledger.sinks.tables import (
+    Written,
+    fitting_folder_name,
+    replace_partitions,
+    require_other_location,
+)
 from drawledger.sources.tables import Source, read_decoded_tickets, table_location, warehouse_table
 from drawledger.workspace import scratch_folder
 
@@ -42,14 +47,14 @@ def migrate_station_codes(
     """Copy the tickets loaded before the code change, with new codes, to a table split by issue.
 
     ``end_day`` is excluded. The range must hold old codes only, since a new machine code that
-    ends in 01 would be migrated again.
+    ends in 01 would be migrated again. An issue too long for a folder name stops the job.
     """
     require_other_location(spark, source, target)
     migrated = (
         _beijing_tickets(spark, source, games)
         .where((F.col("dt") >= first_day) & (F.col("dt") < end_day))
         .withColumns(current_codes(repeatable=False))
-        .withColumn("issue", F.nullif("valid_issue", F.lit("")))
+        .withColumn("issue", fitting_folder_name("issue", F.nullif("valid_issue", F.lit(""))))
     )
     return replace_partitions(migrated, target, ["dt", "game_code", "issue"])
 

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drawledger.session import session_settings
-from drawledger.sinks.settings import WRITE_SETTINGS
+from drawledger.sinks.settings import WRITE_SETTINGS, WRITTEN_PARTITIONS_ONLY
 from drawledger.storage import Folder
 
 # Quotes are doubled and no value is trimmed. Null is an empty field and '' is a quoted one.
-DIALECT = {
-    "header": "false",
+FIELD_FORMAT = {
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+DIALECT = {**FIELD_FORMAT, "header": "false", "lineSep": "\n"}
 
 # Spark reads every field equal to its null value as null, so that value must not be ''.
 NO_SUCH_TEXT = "\uffff"
@@ -32,9 +33,10 @@ def export_file(frame: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
     """Write the rows, in their order, as the one CSV file of a folder, replacing an earlier one.
 
     The rows are computed in parallel; only the finished result passes through the writing task.
+    A row whose only column is null is an empty line, which Spark's CSV writer would leave out.
     """
     spark = frame.sparkSession
-    Folder(spark, folder).require_only_output(".csv")
+    Folder(spark, folder).require_only_output(".csv", ".txt")
     fields = [f"field_{place}" for place in range(len(frame.columns))]
     gathered = (
         frame.toDF(*fields)
@@ -44,7 +46,13 @@ def export_file(frame: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
         .select(fields)
     )
     with session_settings(spark, ALL_ENCODINGS):
-        gathered.write.mode("overwrite").options(**DIALECT, encoding=encoding).csv(folder)
+        if len(fields) > 1:
+            gathered.write.mode("overwrite").options(**DIALECT, encoding=encoding).csv(folder)
+        else:
+            line = F.when(F.isnull(*fields), "").otherwise(F.to_csv(F.struct(*fields), DIALECT))
+            lines = gathered.select(F.encode(line, encoding).cast("string"))
+            lines.write.mode("overwrite").text(folder, lineSep="\n")
+            Folder(spark, folder).change_suffix(".txt", ".csv")
 
 
 def export_file_per_value(
@@ -60,7 +68,7 @@ def export_file_per_value(
     Files of other values stay, except that those of ``owned`` values without rows are emptied.
     """
     spark = frame.sparkSession
-    options = {**DIALECT, "encoding": encoding}
+    options = {**DIALECT, **WRITTEN_PARTITIONS_ONLY, "encoding": encoding}
     ordered = frame.repartition(column).sortWithinPartitions(column, *order_by)
     with session_settings(spark, {**WRITE_SETTINGS, **ALL_ENCODINGS}):
         ordered.write.mode("overwrite").options(**options).partitionBy(column).csv(folder)
@@ -80,9 +88,30 @@ def _outdated_subfolders(frame: DataFrame, folder: str, column: str, owned: set[
 def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a UTF-8 export back, with null and '' told apart."""
     fields = [T.StructField(f"field_{place}", field.dataType) for place, field in enumerate(schema)]
+    if len(fields) == 1:
+        return _read_single_column(spark, folder, T.StructType(fields)).toDF(*schema.names)
     return (
         spark.read.schema(T.StructType(fields))
         .options(**DIALECT, multiLine="true", mode="FAILFAST", nullValue=NO_SUCH_TEXT)
         .csv(folder)
         .toDF(*schema.names)
     )
+
+
+def _read_single_column(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Keeps the empty lines that Spark's CSV reader skips. A line in open quotes starts no row."""
+    lines = spark.read.text(folder, lineSep="\n")
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    in_order, quotes = Window.orderBy("place"), F.regexp_count("value", F.lit('"'))
+    starts_row = (F.sum(quotes).over(in_order) - quotes) % 2 == 0
+    parts = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    options = {**FIELD_FORMAT, "mode": "FAILFAST", "nullValue": NO_SUCH_TEXT}
+    parsed = F.when(F.col("text") != "", F.from_csv("text", schema.toDDL(), options))
+    return (
+        lines.withColumn("start", F.when(starts_row, F.col("place")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy("start")
+        .agg(F.array_join(parts, "\n").alias("text"))
+        .sortWithinPartitions("start")
+        .select(parsed[schema.names[0]])
+    )

@@ -1,9 +1,14 @@
-"""Settings that hold while a sink writes."""
+"""Options and settings of writes."""
 
-WRITE_SETTINGS = {
+# Makes an overwrite replace only the partitions written, whatever the session says.
+WRITTEN_PARTITIONS_ONLY = {"partitionOverwriteMode": "dynamic"}
+
+# An insert into a catalog table takes no options, so there the session has to say it.
+INSERT_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "hive.exec.dynamic.partition.mode": "nonstrict",
-    # A light load can still touch hundreds of partitions. Its cost is then in opening files, so
-    # it is spread over all cores even where its bytes would fit into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
 }
+
+# A light load can still touch hundreds of partitions. Its cost is then in opening files, so it is
+# spread over all cores even where its bytes would fit into one task. This changes no result.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}

@@ -7,20 +7,24 @@ Partition columns are text.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drawledger.schemas import SchemaMismatch
 from drawledger.session import session_settings
-from drawledger.sinks.settings import WRITE_SETTINGS
-from drawledger.storage import Folder, Partition, folder_values, is_path, partition_values
+from drawledger.sinks.settings import INSERT_SETTINGS, WRITE_SETTINGS, WRITTEN_PARTITIONS_ONLY
+from drawledger.storage import Folder, Partition, folder_values, is_path, is_under, partition_values
 
 log = logging.getLogger(__name__)
 
+# The most bytes in a folder name, and the characters that Spark writes there as three.
+MAX_NAME_BYTES = 255
+ESCAPED_CHARACTERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
 
 @dataclass(frozen=True)
 class Written:
@@ -92,9 +96,8 @@ def empty_unwritten(written: Written, owned: Iterable[Partition]) -> None:
     if not owned:
         return
     fresh = set(map(folder_values, written.partitions))
-    for values, folder in _stored_partitions(spark, target, written.partition_by).items():
-        leads = (values[:length] for length in range(len(values) + 1))
-        if values in fresh or owned.isdisjoint(leads):
+    for values, folder in stored_partitions(written, owned).items():
+        if values in fresh:
             continue
         nothing = spark.createDataFrame([], written.schema).drop(*written.partition_by).limit(0)
         if is_path(target):
@@ -106,6 +109,23 @@ def empty_unwritten(written: Written, owned: Iterable[Partition]) -> None:
             spark.sql(statement, named, nothing=nothing)
 
 
+def stored_partitions(table: Written, under: Collection[Partition]) -> dict[Partition, str]:
+    """The values and folders of the table's partitions under some leading values."""
+    spark, location = table.spark, table.location
+    if is_path(location):
+        return Folder(spark, location).partitions(table.partition_by, under=under)
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": location}).collect()
+    found = {partition_values(row["partition"]): row["partition"] for row in listed}
+    return {values: folder for values, folder in found.items() if is_under(values, under)}
+
+
+def fitting_folder_name(column: str, value: Column) -> Column:
+    """Unchecked text as a partition value. One that is too long stops the job and is shown."""
+    size = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED_CHARACTERS))
+    problem = F.concat(F.lit(f"this {column} is too long to name a partition: "), value)
+    return F.when(size > MAX_NAME_BYTES - len(column) - 1, F.raise_error(problem)).otherwise(value)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     """Whether anything has been stored at a location."""
     if is_path(location):
@@ -140,10 +160,12 @@ def _write(frame: DataFrame, target: str, partition_by: Sequence[str], mode: str
 def _save(
     spark: SparkSession, writer: DataFrameWriter, target: str, partition_by: Sequence[str]
 ) -> None:
+    writer = writer.options(**WRITTEN_PARTITIONS_ONLY)
     if is_path(target):
         writer.partitionBy(*partition_by).parquet(target)
     elif spark.catalog.tableExists(target):
-        writer.insertInto(target)
+        with session_settings(spark, INSERT_SETTINGS):
+            writer.insertInto(target)
     else:
         writer.partitionBy(*partition_by).format("parquet").saveAsTable(target)
 
@@ -177,12 +199,3 @@ def _stored_layout(spark: SparkSession, target: str) -> tuple[list, list[str]] |
     partition_by = [level.split("=")[0] for level in sample.split("/") if level]
     stored = spark.read.parquet(f"{target}/{sample}").dtypes
     return stored + [(name, "string") for name in partition_by], partition_by
-
-
-def _stored_partitions(
-    spark: SparkSession, target: str, partition_by: Sequence[str]
-) -> dict[Partition, str]:
-    if is_path(target):
-        return Folder(spark, target).partitions(partition_by)
-    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": target}).collect()
-    return {partition_values(row["partition"]): row["partition"] for row in listed}

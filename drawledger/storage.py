@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -49,16 +49,24 @@ class Folder:
         """Whether the folder is missing or has only hidden entries."""
         return next(self._visible(""), None) is None
 
-    def require_only_output(self, suffix: str) -> None:
+    def require_only_output(self, *suffixes: str) -> None:
         """Refuse a folder that holds anything but one earlier Spark output, hidden files included.
 
         Overwriting clears the whole folder, so a mistyped target must be caught before.
         """
-        own = re.compile(rf"_SUCCESS|_temporary|part-.*{re.escape(suffix)}|\..*\.crc")
+        endings = "|".join(map(re.escape, suffixes))
+        own = re.compile(rf"_SUCCESS|_temporary|part-.*(?:{endings})|\..*\.crc")
         for name in self._entries(""):
             if not own.fullmatch(name):
                 raise ValueError(f"{self.path} holds more than an earlier output, such as {name}")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that a write has just made the ending that suits their content."""
+        for name in self.names():
+            renamed = self._resolve(name.removesuffix(old) + new)
+            if name.endswith(old) and not self._files.rename(self._resolve(name), renamed):
+                raise OSError(f"could not rename {self.path}/{name}")
+
     def _entries(self, subfolder: str) -> Iterator[str]:
         listed = self._files.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else ()
         return (entry.getPath().getName() for entry in listed)
@@ -74,16 +82,23 @@ class Folder:
                 return
             yield from self.data_folders(f"{subfolder}/{name}")
 
-    def partitions(self, columns: Sequence[str], subfolder: str = "") -> dict[Partition, str]:
-        """The ``column=value`` folders of the given levels: their values and relative paths."""
+    def partitions(
+        self, columns: Sequence[str], subfolder: str = "", under: Collection[Partition] = ((),)
+    ) -> dict[Partition, str]:
+        """The ``column=value`` folders of the given levels: their values and relative paths.
+
+        Only the folders ``under`` some leading values are listed.
+        """
+        on_the_way = {values[:length] for values in under for length in range(len(values))}
         found: dict[Partition, str] = {(): subfolder}
         for column in columns:
-            found = {
-                values + partition_values(name): f"{parent}/{name}".lstrip("/")
+            listed = (
+                (values + partition_values(name), f"{parent}/{name}".lstrip("/"))
                 for values, parent in found.items()
                 for name in self.names(parent)
                 if name.startswith(f"{column}=")
-            }
+            )
+            found = {key: path for key, path in listed if key in on_the_way or is_under(key, under)}
         return found
 
     def read_record(self, name: str) -> Any:
@@ -117,6 +132,11 @@ def partition_values(path: str) -> Partition:
     return tuple(None if value == MISSING_PARTITION_VALUE else unquote(value) for value in values)
 
 
+def is_under(values: Partition, leading_values: Collection[Partition]) -> bool:
+    """Whether a partition's values begin with one of the given ones."""
+    return any(values[:length] in leading_values for length in range(len(values) + 1))
+
+
 def folder_values(values: Partition) -> Partition:
     """Partition values as a folder name records them, with '' as null."""
     return tuple(value or None for value in values)

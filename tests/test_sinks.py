@@ -87,6 +87,33 @@ def test_export_is_one_ordered_file_that_reads_back_exactly(spark, target):
     assert read_export(spark, target, rows.schema).collect() == rows.collect()
 
 
+def test_a_single_column_keeps_its_nulls(spark, target):
+    texts = [None, "汉字", "", None, " ", 'a "b"\n\n"c', "x,y", "#", "cr\r", None]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    export_file(rows, target)
+    (name,) = data_files(target)
+    assert name.endswith(".csv") and Path(target, name).read_text().startswith('\n汉字\n""\n\n')
+    assert read_export(spark, target, rows.schema).collect() == rows.collect()
+
+
+@pytest.mark.parametrize("kinds", [["timestamp"], ["timestamp", "timestamp_ntz"]])
+def test_exported_times_keep_their_microseconds(spark, target, kinds):
+    rows = spark.range(1).select(*(F.lit("2020-01-01 10:00:00.123456").cast(k) for k in kinds))
+    export_file(rows, target)
+    assert read_export(spark, target, rows.schema).collect() == rows.collect()
+
+
+def test_a_path_write_neither_needs_nor_changes_the_sessions_mode(spark, target, monkeypatch):
+    changed = []
+    monkeypatch.setattr(type(spark.conf), "set", lambda _, name, value: changed.append(name))
+    for day in "de":
+        rows = frame(spark, LAYOUT, [(day, "1", 1)])
+        replace_partitions(rows, f"{target}/table", PARTITIONS)
+        export_file_per_value(rows, f"{target}/files", "day", ["n"])
+    assert len(data_files(f"{target}/table")) == len(data_files(f"{target}/files")) == 2
+    assert not [name for name in changed if "Overwrite" in name]
+
+
 @pytest.mark.parametrize("overwrite", [export_file, replace_table])
 def test_a_folder_with_other_files_is_never_cleared(spark, tmp_path, overwrite):
     (tmp_path / ".profile").write_text("keep me")
