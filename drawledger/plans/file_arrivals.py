@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawledger.arguments import Selection, as_list, run_day
@@ -39,15 +39,23 @@ def collect_daily_files(
 ) -> Written:
     """Store the files changed on each date under that date, replacing an earlier run's choice.
 
-    Of several deliveries of a file on one date, the latest counts.
+    Of several deliveries of a file on one date, the latest counts. It is chosen without reading
+    any body, and a body is shuffled at most once.
     """
     dates = [run_day(None)] if dates == TODAY else as_list(dates)
-    latest = F.max(F.struct("mtime", "file_id", "body"))
+    file = F.struct(day_text("mtime").alias("run_date"), "folder", "file_name")
+    rivals = read_deliveries(spark, deliveries, folders, dates).withColumn("file", file)
+    version = F.struct("mtime", "file_id")
+    winners = rivals.groupBy("file").agg(
+        F.max(version).alias("latest"), F.count(F.lit(1)).alias("deliveries")
+    )
+    among_ties = Window.partitionBy("file").orderBy(F.xxhash64("body"))
     files = (
-        read_deliveries(spark, deliveries, folders, dates)
-        .groupBy(day_text("mtime").alias("run_date"), "folder", "file_name")
-        .agg(latest.alias("latest"), F.count(F.lit(1)).alias("deliveries"))
-        .select("run_date", "folder", "file_name", "latest.*", "deliveries")
+        rivals.join(winners, "file")
+        .where(version >= F.col("latest"))
+        .withColumn("tie", F.row_number().over(among_ties))
+        .where(F.col("tie") == 1)
+        .select("file.*", "mtime", "file_id", "body", "deliveries")
         .withColumns(
             {
                 "n_bytes": F.octet_length("body").cast("bigint"),
@@ -55,7 +63,8 @@ def collect_daily_files(
             }
         )
     )
-    return replace_partitions(files, target, ["run_date"], owned=[(day,) for day in dates or ()])
+    owned = [(day,) for day in dates or ()]
+    return replace_partitions(files, target, ["run_date"], owned, cluster=False)
 
 
 def poll_recent_files(

@@ -16,10 +16,9 @@ from drawledger.functions.times import day_text
 from drawledger.games import PCK3, terminal_products
 from drawledger.operators.decoding import with_bet_totals
 from drawledger.operators.screening import rejected
-from drawledger.operators.spreading import spread
 from drawledger.operators.terminal_tickets import decoded_terminal_tickets, screen_terminal_tickets
 from drawledger.sinks.loads import Load, store_load
-from drawledger.sources.deliveries import FEED_FOLDERS, delivery_lines, read_deliveries
+from drawledger.sources.deliveries import FEED_FOLDERS, read_delivered_lines
 from drawledger.sources.tables import Source, read_table, warehouse_table
 from drawledger.sources.ticket_files import LOADED, parse_ticket_lines
 from drawledger.workspace import scratch_folder
@@ -28,9 +27,8 @@ LOAD_KEYS = ["dt", "folder"]
 LINE_ORIGIN = ("folder", "file_id", "file_name", "line_no")
 
 
-def _parsed_lines(deliveries: DataFrame) -> DataFrame:
-    dated = deliveries.withColumn("dt", day_text("mtime")).drop("mtime")
-    return parse_ticket_lines(spread(delivery_lines(dated)))
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    return parse_ticket_lines(lines.withColumn("dt", day_text("mtime")).drop("mtime"))
 
 
 def ingest_ticket_files(
@@ -41,7 +39,7 @@ def ingest_ticket_files(
     dates: Selection = None,
 ) -> Load:
     """Store the well-formed lines of delivered files, typed, and quarantine the others."""
-    lines = _parsed_lines(read_deliveries(spark, deliveries, folders, dates))
+    lines = _parsed_lines(read_delivered_lines(spark, deliveries, folders, dates))
     is_loaded = F.col("outcome") == LOADED
     return store_load(
         lines.where(is_loaded).select(*schemas.TICKET_FILE.names, *LINE_ORIGIN, "dt"),
@@ -61,7 +59,7 @@ def decode_ticket_files(
     dates: Selection = None,
 ) -> Load:
     """Decode one game's tickets from delivered files; keep malformed and rejected lines aside."""
-    lines = _parsed_lines(read_deliveries(spark, deliveries, folders, dates))
+    lines = _parsed_lines(read_delivered_lines(spark, deliveries, folders, dates))
     is_malformed = F.col("outcome") != LOADED
     in_scope = lines.where(is_malformed | F.col("traprod").isin(terminal_products([game])))
     screened = screen_terminal_tickets(in_scope, read_table(spark, plays, schemas.PLAYS))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawledger import schemas
 from drawledger.arguments import Selection, as_list, selected
 from drawledger.functions.parsing import ColumnOrName
 from drawledger.functions.times import day_text, local_time
+from drawledger.operators.dimensions import join_dimension
+from drawledger.operators.spreading import spread
 from drawledger.sources.tables import Source, read_table
+from drawledger.workspace import staged
 
 # The folders of the landing area that hold released ticket files and the play rules.
 FEED_FOLDERS = "/feed/a,/feed/b,/feed/c"
@@ -28,12 +31,19 @@ def read_deliveries(
 
     ``source`` is a table of deliveries. Without one, the folders themselves are read.
     """
-    days = [date.fromisoformat(day) for day in as_list(dates) or ()]
-    span = (_midnight(min(days)), _midnight(max(days)) + timedelta(days=1)) if days else None
-    deliveries = read_deliveries_within(spark, source, folders, span)
+    deliveries = read_deliveries_within(spark, source, folders, _span_of(dates))
     return deliveries.where(selected(day_text("mtime"), dates))
 
 
+def read_delivered_lines(
+    spark: SparkSession, source: Source | None, folders: Selection, dates: Selection = None
+) -> DataFrame:
+    """The :func:`delivery_lines` of those deliveries, with a large file's lines in many tasks."""
+    if source is not None:
+        return spread(delivery_lines(read_deliveries(spark, source, folders, dates)))
+    return scan_lines(spark, folders, _span_of(dates)).where(selected(day_text("mtime"), dates))
+
+
 def read_deliveries_within(
     spark: SparkSession, source: Source | None, folders: Selection, span: TimeSpan | None
 ) -> DataFrame:
@@ -54,24 +64,61 @@ def scan_folders(spark: SparkSession, folders: Selection, span: TimeSpan | None)
 
     Times are in the session's zone. A file keeps its ``file_id`` until it is changed.
     """
-    reader = spark.read.format("binaryFile")
-    if span:
-        start, end = span[0] - timedelta(seconds=1), span[1] + timedelta(seconds=1)
-        reader = reader.options(
-            modifiedAfter=start.isoformat(timespec="seconds"),
-            modifiedBefore=end.isoformat(timespec="seconds"),
+    files = _changed_within(spark, span).format("binaryFile").load(as_list(folders))
+    return files.select(*_file_details(), F.col("content").cast("string").alias("body"))
+
+
+def scan_lines(spark: SparkSession, folders: Selection, span: TimeSpan | None) -> DataFrame:
+    """The :func:`delivery_lines` of such files, read by splits, so that a file can have any size.
+
+    A line's number is its place in its split plus the lines of the file's earlier splits. The
+    lines are stored once, because a second scan might be cut into other splits.
+    """
+    raw = _changed_within(spark, span).text(as_list(folders), lineSep="\n")
+    split, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    lines = staged(
+        raw.select(*_file_details(), split.alias("split"), place.alias("place"), "value"), "lines"
+    )
+    splits = lines.groupBy("file_id", "split").agg(
+        F.count("*").alias("n"), F.max("place").alias("end")
+    )
+    up_to_here = F.sum("n").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = splits.select("file_id", "split", (up_to_here - F.col("end")).alias("shift"))
+    return (
+        join_dimension(lines, staged(shifts, "splits"), ["file_id", "split"], skewed=False)
+        .select(
+            "file_id", "folder", "file_name", "mtime",
+            (F.col("place") + F.col("shift")).cast("int").alias("line_no"),
+            F.regexp_replace("value", r"\r\z", "").alias("text"),
         )
-    return reader.load(as_list(folders)).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.regexp_extract("path", r"\A(?:file:)?(.*)/", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast(schemas.LOCAL_TIME).alias("mtime"),
-        F.col("content").cast("string").alias("body"),
+        .where(F.col("text") != "")
     )
 
 
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time.min)
+def _changed_within(spark: SparkSession, span: TimeSpan | None) -> DataFrameReader:
+    if span is None:
+        return spark.read
+    start, end = span[0] - timedelta(seconds=1), span[1] + timedelta(seconds=1)
+    return spark.read.options(
+        modifiedAfter=start.isoformat(timespec="seconds"),
+        modifiedBefore=end.isoformat(timespec="seconds"),
+    )
+
+
+def _file_details() -> list[Column]:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    changed = F.col("_metadata.file_modification_time")
+    return [
+        F.xxhash64(path, changed, "_metadata.file_size").alias("file_id"),
+        F.regexp_extract(path, r"\A(?:file:(?://)?)?(.*)/", 1).alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        changed.cast(schemas.LOCAL_TIME).alias("mtime"),
+    ]
+
+
+def _span_of(dates: Selection) -> TimeSpan | None:
+    days = [datetime.combine(date.fromisoformat(day), time.min) for day in as_list(dates) or ()]
+    return (min(days), max(days) + timedelta(days=1)) if days else None
 
 
 def text_lines(body: ColumnOrName) -> Column:

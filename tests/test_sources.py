@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from drawledger import schemas
 from drawledger.plans.report_snapshot import snapshot_sales_report
+from drawledger.session import session_settings
 from drawledger.sources.database import Database, read_database
-from drawledger.sources.deliveries import delivery_lines, read_deliveries
+from drawledger.sources.deliveries import delivery_lines, read_delivered_lines, read_deliveries
 from drawledger.sources.play_rules import current_rules, read_rule_file
 from drawledger.sources.tables import read_decoded_tickets, read_table
 from drawledger.sources.ticket_files import HEADER_LINE, read_ticket_files
@@ -52,6 +53,18 @@ def test_real_folders_are_read_by_modification_date(spark, tmp_path):
     assert bag(files, "folder", "file_name", "body") == bag(expected)
 
 
+def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
+    folder = tmp_path / "a b+c%20"
+    folder.mkdir()
+    lines = [f"票{n}" * (n % 7) + "\r" * (n % 3) for n in range(20_000)]
+    (folder / "large 1.csv").write_bytes("\n".join([*lines, "x" * 100_000, "end"]).encode())
+    (folder / "small.csv").write_bytes(b"\none\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40000"}):
+        by_splits = read_delivered_lines(spark, None, str(folder))
+        assert len(bag(by_splits, F.spark_partition_id())) > 8
+    assert bag(by_splits) == bag(delivery_lines(read_deliveries(spark, None, str(folder))))
+
+
 def test_ticket_files_are_parsed_in_place(spark, tmp_path):
     lines = [HEADER_LINE, ticket_line(traamt="-2.5", draws=""), ticket_line(draws="+1"), "1,2", ""]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
