@@ -56,6 +56,7 @@ JOBS = (
     ticket_tables.convert_maps_to_list,
     compaction.append_decoded_tickets,
     compaction.compact_table,
+    compaction.unused_folders,
     compaction.copy_compacted,
     incremental.merge_ticket_statuses,
     incremental.refresh_sales_summary,

@@ -41,6 +41,11 @@ def day_text(time: ColumnOrName) -> Column:
     return as_column(time).cast("date").cast("string")
 
 
+def hour_text(time: ColumnOrName) -> Column:
+    """The hour of a time as ``yyyy-MM-dd HH``."""
+    return F.substring(as_column(time).cast("string"), 1, len("yyyy-MM-dd HH"))
+
+
 def month_text(time: ColumnOrName) -> Column:
     """The month of a time, or of a day's text, as ``yyyy-MM``."""
     return F.substring(as_column(time).cast("string"), 1, len("yyyy-MM"))

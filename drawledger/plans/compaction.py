@@ -61,6 +61,15 @@ def compact_table(
     )
 
 
+def unused_folders(spark: SparkSession, location: str, keep_versions: int = 1) -> DataFrame:
+    """List the folders of a versioned table that its latest versions don't need.
+
+    Nothing is deleted. Ask only while no job writes the table.
+    """
+    folders = VersionedTable(spark, location).unused_folders(keep_versions)
+    return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+
+
 def copy_compacted(
     spark: SparkSession,
     source: str,

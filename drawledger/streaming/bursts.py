@@ -1,11 +1,13 @@
 """Bursts of rapid sales at a station, a sign of bulk buying, detected from the ticket feed.
 
 Spark's session windows close with a watermark and then drop late rows. Here every run is stored,
-however short, because a late sale can still extend it or unite it with its neighbour.
+however short, because a late sale can still extend it or unite it with its neighbour. Runs are
+filed under their first and last hour, and a batch rewrites only the hours that it can reach.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drawledger import schemas
-from drawledger.functions.times import day_text, plus_seconds
+from drawledger.functions.times import hour_text, plus_seconds
 from drawledger.operators.runs import (
     MAX_PAUSE_SECONDS,
     RUN_COLUMNS,
@@ -28,14 +30,15 @@ from drawledger.storage import Partition
 from drawledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, start_stream
 
 
-def _days_within_reach(table: VersionedTable, sales: DataFrame) -> set[Partition]:
-    """The partitions whose runs span a day that one of the sales comes within a pause of."""
+def _hours_within_reach(table: VersionedTable, sales: DataFrame) -> set[Partition]:
+    """The partitions whose runs span an hour that one of the sales comes within a pause of."""
     reach = [plus_seconds("sold_at", pause) for pause in (-MAX_PAUSE_SECONDS, MAX_PAUSE_SECONDS)]
-    days = sales.select(F.explode(F.array(*map(day_text, reach)))).distinct().collect()
+    reached = sales.select(F.explode(F.array(*map(hour_text, reach)))).distinct()
+    hours = sorted(hour for (hour,) in reached.collect())
     return {
-        (first_day, last_day)
-        for first_day, last_day in table.partitions
-        if any(first_day <= day <= last_day for (day,) in days)
+        (first, last)
+        for first, last in table.partitions
+        if bisect_left(hours, first) < bisect_right(hours, last)
     }
 
 
@@ -45,17 +48,17 @@ def add_sales(table: VersionedTable, sales: DataFrame, batch: int) -> None:
         return
     runs, touched = minute_runs(sales), set()
     if table.version:
-        touched = _days_within_reach(table, sales)
+        touched = _hours_within_reach(table, sales)
         runs = runs.unionByName(table.read(touched).select(RUN_COLUMNS))
-    days = {"first_day": day_text("first_at"), "last_day": day_text("last_at")}
-    table.replace(touched, unite_runs(runs).withColumns(days), batch=batch)
+    hours = {"first_hour": hour_text("first_at"), "last_hour": hour_text("last_at")}
+    table.replace(touched, unite_runs(runs).withColumns(hours), batch=batch)
 
 
 def start_burst_watch(
     spark: SparkSession, source: Source, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the table ``runs`` in the folder ``target`` current, open runs included."""
-    runs = VersionedTable(spark, f"{target}/runs", ["first_day", "last_day"])
+    runs = VersionedTable(spark, f"{target}/runs", ["first_hour", "last_hour"])
     sales = station_sales(read_stream(spark, source, schemas.TERMINAL_TICKETS, pace))
     return start_stream(sales, partial(add_sales, runs), target, "append", pace)
 

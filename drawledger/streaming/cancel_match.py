@@ -9,13 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from drawledger import schemas
 from drawledger.functions.fujian import SLOW_CANCEL_SECONDS, is_cancellation
 from drawledger.functions.parsing import non_empty
-from drawledger.functions.times import day_text, readable_time, seconds_between
+from drawledger.functions.times import readable_time, seconds_between
 from drawledger.operators.screening import first_failure
-from drawledger.sinks.versioned import VersionedTable
-from drawledger.sources.tables import Source
-from drawledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, start_stream
+from drawledger.sources.tables import Source, read_table
+from drawledger.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    read_stream,
+    start_stream,
+    store_by_batch,
+)
 
 TICKET_KEY = ["game_code", "serial"]
+FINDINGS = schemas.layout(
+    "game_code serial sold_at cancelled_at delay_seconds finding batch",
+    sold_at=schemas.LOCAL_TIME,
+    cancelled_at=schemas.LOCAL_TIME,
+    delay_seconds=schemas.LONG,
+)
 
 
 def match_cancellations(fujian: DataFrame) -> DataFrame:
@@ -50,16 +61,21 @@ def match_cancellations(fujian: DataFrame) -> DataFrame:
 def start_cancel_match(
     spark: SparkSession, source: Source, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the table ``findings`` in the folder ``target`` current as partners arrive."""
-    findings = VersionedTable(spark, f"{target}/findings", ["day"])
+    """Log each new or changed finding in the table ``findings`` of the folder ``target``.
 
-    def store_batch(changed: DataFrame, _: int) -> None:
-        findings.upsert(changed.withColumn("day", day_text("cancelled_at")), TICKET_KEY)
+    A batch writes only what it changed and reads nothing that is stored.
+    """
+
+    def store_batch(changed: DataFrame, number: int) -> None:
+        store_by_batch(target, number, findings=changed)
 
     fujian = read_stream(spark, source, schemas.FUJIAN_TICKETS, pace)
     return start_stream(match_cancellations(fujian), store_batch, target, "update", pace)
 
 
 def stored_findings(spark: SparkSession, target: str) -> DataFrame:
-    """The current findings."""
-    return VersionedTable(spark, f"{target}/findings").read().drop("day")
+    """The latest finding on each cancelled ticket."""
+    log = read_table(spark, f"{target}/findings", FINDINGS)
+    details = F.struct(*log.drop(*TICKET_KEY, "batch").columns)
+    latest = F.max_by(details, F.col("batch").cast("bigint")).alias("latest")
+    return log.groupBy(TICKET_KEY).agg(latest).select(*TICKET_KEY, "latest.*")

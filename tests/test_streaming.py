@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from drawledger import schemas
+from drawledger.plans.compaction import unused_folders
+from drawledger.sinks.versioned import VersionedTable
 from drawledger.sources.tables import open_table
-from drawledger.streaming.bursts import start_burst_watch, stored_bursts
+from drawledger.streaming.bursts import add_sales, start_burst_watch, stored_bursts
 from drawledger.streaming.cancel_match import start_cancel_match, stored_findings
 from drawledger.streaming.file_ingest import ingested_files, start_file_ingest
 from drawledger.streaming.live_audit import start_live_audit, stored_verdicts
@@ -59,6 +61,10 @@ class Feed:
         assert query.lastProgress.batchId == last
 
 
+def rows_on_disk(folder: str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
@@ -134,6 +140,8 @@ def test_a_cancellation_waits_for_its_sale(spark, feed):
     rows.deliver(fujian_ticket(cancel_flag="1", cancel_time="2019-12-31 10:10:01"))
     assert bag(stored_findings(spark, rows.target), "finding") == bag([("no_sale",)])
     rows.deliver(fujian_ticket())
+    rows.repeat_last_batch()
+    assert rows_on_disk(f"{rows.target}/findings") == 2
     findings = stored_findings(spark, rows.target)
     assert bag(findings, "serial", "delay_seconds", "finding") == bag([("F1", 601, "slow")])
 
@@ -147,3 +155,15 @@ def test_a_late_sale_unites_two_runs_across_midnight(spark, feed):
     tickets.deliver(ticket(tratime="2020-01-01 00:02:30"))
     span = datetime(2019, 12, 31, 23, 59, 30), datetime(2020, 1, 1, 0, 2, 30)
     assert bag(stored_bursts(spark, tickets.target)) == bag([("11120001", *span, 4, 8)])
+
+
+def test_the_batches_of_a_day_do_not_rewrite_the_day(spark, target):
+    table = VersionedTable(spark, target, ["first_hour", "last_hour"])
+    for batch in range(20):
+        at = datetime(2020, 1, 1, 8, 5) + timedelta(minutes=40 * batch)
+        sales = [(f"S{station}", at, 2) for station in range(50)]
+        layout = "station string, sold_at timestamp_ntz, amount long"
+        add_sales(table, frame(spark, layout, sales), batch)
+    assert table.read().count() == 1000
+    assert rows_on_disk(target) == 1350
+    assert unused_folders(spark, target).count() == 7
