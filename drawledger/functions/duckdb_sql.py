@@ -66,7 +66,8 @@ FEED_FILES = "(FROM landed_files WHERE folder IN ('/feed/a', '/feed/b', '/feed/c
 _AMOUNT_TEXT = r"""(CASE
     WHEN isnan(traamt) THEN 'NaN'
     WHEN isinf(traamt) THEN if(traamt > 0, 'Infinity', '-Infinity')
-    WHEN traamt = 0 OR abs(traamt::DOUBLE) >= 0.001 AND abs(traamt) < 1e7 THEN traamt::VARCHAR
+    WHEN traamt = 0 THEN '0.0'
+    WHEN abs(traamt::DOUBLE) >= 0.001 AND abs(traamt) < 1e7 THEN traamt::VARCHAR
     ELSE regexp_replace(
         [t FOR t IN [printf('%.' || p || 'E', traamt::DOUBLE) FOR p IN range(1, 9)]
             IF try_cast(t AS FLOAT) = traamt][1],

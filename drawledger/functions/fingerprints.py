@@ -33,13 +33,16 @@ def ticket_id(schema: T.StructType) -> Column:
 
 
 def _as_text(name: str) -> str:
-    return f"CAST(`{name}` AS STRING)"
+    """A negative zero reads like the positive one, with which Spark's ``distinct`` merges it."""
+    text = f"CAST(`{name}` AS STRING)"
+    return f"IF(typeof(`{name}`) IN ('float', 'double') AND {text} = '-0.0', '0.0', {text})"
 
 
 def _id_text(field: T.StructField) -> Column:
+    plain = F.expr(f"coalesce({_as_text(field.name)}, '{NULL_TEXT}')")
     if isinstance(field.dataType, T.FloatType):
-        return F.coalesce(float_text(F.col(field.name)), F.lit(NULL_TEXT))
-    return F.expr(f"coalesce({_as_text(field.name)}, '{NULL_TEXT}')")
+        return F.when(F.col(field.name) != 0, float_text(F.col(field.name))).otherwise(plain)
+    return plain
 
 
 def float_text(value: Column) -> Column:

@@ -46,7 +46,8 @@ GROUP BY indraw
 MULTI_DRAW_ISSUE_DRIFT = f"""
 WITH {sql.with_draw_rows(sql.DISTINCT_TICKETS)}
 SELECT valid_issue AS stored_issue, calendar[list_position(calendar, indraw) + step] AS true_issue,
-    count(*) AS tickets, {sql.total("bet_cost")} AS bet_cost
+    count(*) AS tickets, {sql.total("bet_cost")} AS bet_cost,
+    if(true_issue IS NULL, 'beyond_calendar', 'misfiled') AS finding
 FROM draw_rows JOIN (
     SELECT game_code, list(issue_no ORDER BY sale_end, issue_pk) AS calendar
     FROM dim_issue GROUP BY game_code

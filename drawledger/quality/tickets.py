@@ -115,7 +115,8 @@ def find_misfiled_draws(tickets: DataFrame, plays: DataFrame, issues: DataFrame)
 
     The load counts issues up as plain numbers, so a ticket that runs over the year end is stored
     under 2019366 instead of 2020001. The audit of the true draw then misses ``bet_cost``.
-    ``true_issue`` is null beyond the calendar's end.
+    The ``finding`` is then 'misfiled'. Where the calendar ends too early to tell, it is
+    'beyond_calendar' and ``true_issue`` is null.
     """
     multi_draw = tickets.where(is_split_by_draw() & (F.col("draws") > 1) & (F.col("iscancel") == 0))
     loaded = accepted(screen_terminal_tickets(multi_draw.distinct(), plays))
@@ -128,6 +129,7 @@ def find_misfiled_draws(tickets: DataFrame, plays: DataFrame, issues: DataFrame)
         .where(~F.col("stored_issue").eqNullSafe(F.col("valid_issue")))
         .groupBy("stored_issue", F.col("valid_issue").alias("true_issue"))
         .agg(F.sum("tickets").alias("tickets"), F.sum("bet_cost").alias("bet_cost"))
+        .withColumn("finding", F.nvl2("true_issue", F.lit("misfiled"), F.lit("beyond_calendar")))
     )
 
 

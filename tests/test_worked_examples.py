@@ -30,7 +30,9 @@ def test_three_views_of_a_ticket_that_runs_over_the_year_end(spark):
     draws = bag(calendar_draws(tickets, issues(spark)), "valid_issue", "total_cost")
     assert draws == bag([("2019365", 4), ("2020001", 2), (None, 2)])
     misfiled = find_misfiled_draws(tickets, plays(spark), issues(spark))
-    assert bag(misfiled) == bag([("2019366", "2020001", 1, 2), ("2019367", None, 1, 2)])
+    assert bag(misfiled) == bag(
+        [("2019366", "2020001", 1, 2, "misfiled"), ("2019367", None, 1, 2, "beyond_calendar")]
+    )
 
 
 def test_a_group_line_wins_once_on_each_distinct_ordering(spark):
