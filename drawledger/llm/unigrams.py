@@ -75,6 +75,7 @@ def unigram_scores(
     )
     known = F.col("n_frequent") + F.zeroifnull("rare_known")
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts").cast("double")
+    log_counts += (F.col("n_tokens") - known) * math.log10(SMOOTHING)
     log_total = math.log10(total + SMOOTHING * (kinds + 1))
     return (
         rows.withColumn("n_frequent", F.col("n_tokens") - F.size("rare"))
