@@ -31,8 +31,9 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 class SwapSearch:
     """Raises the sum of squared fills, which drains the emptier bins into the fuller ones.
 
-    An underfull bin takes one item from another and gives back none, one or two. Every step
-    raises the sum, so the search ends: at a local optimum, or when no bin could be saved anyway.
+    An underfull bin takes one item from another and gives back none, one or two, whichever of them
+    gets fuller by it. Every step raises the sum, so the search ends: at a local optimum, or when no
+    bin could be saved anyway.
     """
 
     def __init__(self, lengths: np.ndarray, bins: np.ndarray, capacity: int):
@@ -59,17 +60,21 @@ class SwapSearch:
         return changed
 
     def _swap(self, taker: int, loose: np.ndarray, sizes: np.ndarray) -> bool:
-        """Make the best exchange for one of the ``loose`` items, which ascend by ``sizes``."""
+        """Make the best exchange for one of the ``loose`` items, which ascend by ``sizes``.
+
+        Trading one item for a smaller one is left to the other bin's turn.
+        """
         offers, fill = self._offers(taker), self._fills[taker]
         given = np.fromiter(offers, np.int64)
-        first = sizes.searchsorted(given, "right")
+        first = sizes.searchsorted(given * [len(items) < 2 for items in offers.values()], "right")
         counts = sizes.searchsorted(given + (self._capacity - fill), "right") - first
         if not counts.any():
             return False
         items, given = loose[ranges(first, counts)], given.repeat(counts)
         donors, moved = self._bins[items], self._lengths[items] - given
         theirs = self._fills[donors]
-        gains = moved * (fill + moved - theirs) * ((donors != taker) & (theirs < self._capacity))
+        possible = (donors != taker) & (np.maximum(theirs + 1, theirs - moved) <= self._capacity)
+        gains = moved * (fill + moved - theirs) * possible
         best = gains.argmax()
         if gains[best] <= 0:
             return False
