@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from drawledger.functions.parsing import ColumnOrName, as_column, whole_number
+from drawledger.functions.times import readable_time
 
 Selection = str | Iterable[str | date] | None
 """Values to work on: a list, a comma-separated text, or ``None`` for every value in the data."""
@@ -43,3 +45,36 @@ def issue_range(column: str, first: str | None, last: str | None, numeric: bool)
     from_first = F.lit(True) if first is None else issue >= bound(first)
     up_to_last = F.lit(True) if last is None else issue <= bound(last)
     return from_first & up_to_last
+
+
+@dataclass(frozen=True)
+class DateRange:
+    """The days from ``start`` until before ``end``. Without a start, it also holds 'no day'.
+
+    So every row, even one with an unreadable time, is in exactly one of several adjoining ranges.
+    """
+
+    start: str | None = None
+    end: str | None = None
+
+    @classmethod
+    def of(cls, start: str | date | None, end: str | date | None) -> DateRange:
+        """A range from checked bounds."""
+        return cls(*(run_day(bound) if bound else None for bound in (start, end)))
+
+    def __contains__(self, day: str | None) -> bool:
+        return (self.start or "") <= (day or "") and (self.end is None or (day or "") < self.end)
+
+    def holds(self, time: str) -> Column:
+        """The filter for a column of times as text. With a start, a scan can skip row groups."""
+        if self.start is None and self.end is None:
+            return F.lit(True)
+        bounds = self.start or "0", self.end or "9"
+        dashed, slashed = (
+            (F.col(time) >= first) & (F.col(time) < end)
+            for first, end in (bounds, [bound.replace("-", "/") for bound in bounds])
+        )
+        is_slashed = F.col(time).contains("/")
+        within = (dashed & ~is_slashed) | (slashed & is_slashed)
+        is_unreadable = readable_time(time).isNull()
+        return within | is_unreadable if self.start is None else within & ~is_unreadable

@@ -32,7 +32,7 @@ EXACT = Decimal(0)
 
 
 class DailyAudit(NamedTuple):
-    """The verdict on every reported figure of the audited dates, and the failed ones alone."""
+    """The verdicts on the figures of the audited dates, and the failed ones alone, in order."""
 
     verdicts: DataFrame
     failures: DataFrame
@@ -108,7 +108,7 @@ def run_daily_audit(
             owned=dates or (),
         ),
     )
-    return DailyAudit(verdicts, failures.orderBy(REPORT_LABEL))
+    return DailyAudit(verdicts.orderBy(REPORT_LABEL), failures.orderBy(REPORT_LABEL))
 
 
 def daily_audit(spark: SparkSession, warehouse: str) -> DataFrame:

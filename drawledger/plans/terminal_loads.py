@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawledger import schemas
-from drawledger.arguments import Selection, as_list, run_day
+from drawledger.arguments import DateRange, Selection, as_list, run_day
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.parsing import is_usable_amount, whole_yuan
 from drawledger.games import KENO, SLTO, terminal_products
@@ -30,6 +30,15 @@ LOAD_KEYS = ["dt", "game_code"]
 KENO_CUT_OFF = "2020-01-01"
 
 
+def read_terminal_tickets(
+    spark: SparkSession, source: Source, games: Selection, sold: DateRange
+) -> DataFrame:
+    """The raw tickets of some games and sale dates. Exact repeats share both, so none is parted."""
+    in_games = F.col("traprod").isin(terminal_products(as_list(games)))
+    tickets = read_table(spark, source, schemas.TERMINAL_TICKETS)
+    return tickets.where(in_games & sold.holds("tratime"))
+
+
 def decode_distinct_tickets(
     tickets: DataFrame, plays: DataFrame, run_date: str, issue_column: str = "indraw"
 ) -> tuple[DataFrame, DataFrame]:
@@ -53,15 +62,18 @@ def load_terminal_tickets(
     games: Selection = None,
     run_date: str | date | None = None,
     issue_column: str = "indraw",
+    start: str | date | None = None,
+    end: str | date | None = None,
 ) -> Load:
     """Decode the raw tickets of the named games (slto, pck3, loto, keno).
 
     Replaces the target's partition of the run date and each game. ``issue_column`` chooses between
     the terminal's issue numbers and the central system's, which are in ``externaldraw``.
+    ``start`` and ``end`` limit the sale dates, as in ``reload_sale_dates``, which is the job to use
+    if the ranges of different runs may overlap.
     """
-    tickets = read_table(spark, source, schemas.TERMINAL_TICKETS)
     decoded, rejects = decode_distinct_tickets(
-        tickets.where(F.col("traprod").isin(terminal_products(as_list(games)))),
+        read_terminal_tickets(spark, source, games, DateRange.of(start, end)),
         read_table(spark, plays, schemas.PLAYS),
         run_day(run_date),
         issue_column,

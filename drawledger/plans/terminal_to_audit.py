@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drawledger import schemas
-from drawledger.arguments import run_day
+from drawledger.arguments import DateRange, run_day
 from drawledger.audit.daily import audit_fact_totals
 from drawledger.audit.summaries import load_fact_summary, load_report_summary
 from drawledger.operators.decoding import is_live
@@ -31,14 +32,18 @@ def run_terminal_to_audit(
     report: Source,
     run_folder: str,
     run_date: str | date | None = None,
+    start: str | date | None = None,
+    end: str | date | None = None,
 ) -> DataFrame:
     """Decode, migrate codes, build the fact, summarise both sides and compare them.
 
     Each stage stores its table in ``run_folder`` and records its row counts there. Started again
-    with the same folder, the run keeps its first run date and skips the finished stages.
+    with the same folder, the run keeps its first dates and skips the finished stages. It takes the
+    tickets sold from ``start`` until before ``end``; without a start, also those of unknown time.
     """
     run = StagedRun(spark, run_folder)
-    day = run.pin({"run_date": run_day(run_date)})["run_date"]
+    dates = run.pin({"run_date": run_day(run_date), **asdict(DateRange.of(start, end))})
+    day = dates.pop("run_date")
     plays = read_table(spark, plays, schemas.PLAYS)
 
     def decode_and_migrate(tickets: DataFrame, target: str) -> Load:
@@ -48,7 +53,8 @@ def run_terminal_to_audit(
 
     def warehouse_side() -> DataFrame:
         raw = read_table(spark, source, schemas.TERMINAL_TICKETS)
-        decoded = run.stage("decoded_tickets", raw, decode_and_migrate)
+        in_range = raw.where(DateRange(**dates).holds("tratime"))
+        decoded = run.stage("decoded_tickets", in_range, decode_and_migrate)
         fact = run.stage(
             "fact",
             decoded.where(is_live()),
