@@ -131,3 +131,21 @@ FROM {labelled_lines("cs_fact")} line
 WHERE EXISTS (FROM daily a WHERE a.result = 'false' AND {same_label("a", "line")})
 GROUP BY ALL
 """
+
+LATE_LOAD_REAUDIT = f"""
+WITH runs(run_no, cut_off) AS (
+    VALUES (1, '2019-12-09'), (2, '2019-12-23'), (3, '2020-01-06'), (4, NULL)
+),
+figures AS (SELECT DISTINCT * EXCLUDE (gameid) FROM ({REPORT_SUMMARY_LOAD})),
+audited AS (
+    SELECT r.*, run_no, sum(cs_ticket_price)
+        FILTER (cut_off IS NULL OR etl_date <= cut_off)::DECIMAL(28, 2) AS fact_sales
+    FROM figures r JOIN runs ON cut_off IS NULL OR r.cur_date < cut_off
+    LEFT JOIN {labelled_lines("cs_fact")} f ON {same_label("r", "f")}
+    GROUP BY ALL
+)
+SELECT *, lag(result) OVER figure AS previous_result
+FROM (SELECT *, if(sales = fact_sales, 'true', 'false') AS result FROM audited)
+WINDOW figure AS (PARTITION BY cur_date, gamename, drawnumber, provinceid, sales ORDER BY run_no)
+QUALIFY previous_result IS NULL OR fact_sales IS DISTINCT FROM lag(fact_sales) OVER figure
+"""

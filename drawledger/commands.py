@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from drawledger.audit import daily, diagnosis, periods, summaries
+from drawledger.audit import daily, diagnosis, periods, reaudit, summaries
 from drawledger.models import cancellations, forecast, fraud, segments
 from drawledger.plans import (
     code_migration,
@@ -11,17 +11,21 @@ from drawledger.plans import (
     file_arrivals,
     file_loads,
     incremental,
+    instant_fact,
+    layout_import,
     national_table,
     pack_load,
     play_codes,
     provincial_loads,
+    provincial_run,
+    range_reload,
     report_snapshot,
     sql_export,
     terminal_loads,
     terminal_to_audit,
     ticket_tables,
 )
-from drawledger.quality import decoded, facts, feeds, tickets
+from drawledger.quality import decoded, facts, feeds, loads, tickets
 from drawledger.quality import packs as pack_checks
 from drawledger.reports import bets, estimates, packs, sales, stations
 from drawledger.streaming import (
@@ -40,6 +44,7 @@ JOBS = (
     file_loads.ingest_ticket_files,
     file_loads.decode_ticket_files,
     terminal_loads.load_terminal_tickets,
+    range_reload.reload_sale_dates,
     terminal_loads.backfill_keno_tickets,
     terminal_loads.append_legacy_tickets,
     tickets.quarantine_terminal_tickets,
@@ -50,6 +55,9 @@ JOBS = (
     play_codes.load_play_rules,
     fact_loads.load_beijing_fact,
     fact_loads.load_provincial_fact,
+    instant_fact.load_instant_fact,
+    provincial_run.run_provincial_days,
+    layout_import.import_decoded_tickets,
     code_migration.migrate_station_codes,
     code_migration.migrate_mixed_station_codes,
     ticket_tables.reload_issues,
@@ -64,6 +72,7 @@ JOBS = (
     summaries.load_report_summary,
     summaries.load_fact_summary,
     daily.run_daily_audit,
+    reaudit.reaudit_changed_dates,
     periods.run_monthly_audit,
     periods.run_yearly_audit,
     terminal_to_audit.run_terminal_to_audit,
@@ -101,6 +110,8 @@ REPORTS = (
     facts.fact_orphan_keys,
     facts.fact_ticket_integrity,
     facts.fact_key_agreement,
+    loads.decoded_to_fact_balance,
+    loads.draw_load_coverage,
     pack_checks.pack_value_check,
     pack_checks.pack_catalog_check,
     pack_checks.pack_custody_breaks,
@@ -129,6 +140,7 @@ REPORTS = (
     estimates.approx_ticket_amount_quantiles,
     estimates.approx_popular_boards,
     fraud.station_fraud_ranking,
+    reaudit.verdict_history,
     file_ingest.ingested_files,
     ticket_load.loaded_draws,
     sales_windows.stored_windows,

@@ -16,6 +16,10 @@ PACK = ["batchnumber", "unit"]
 CATALOG_LISTS = ("game", "master", "size")
 MAX_PACK_SIZE = 10_000
 
+# The settlement types of a pack going out to a station and of one coming back.
+ISSUE = "1"
+RETURN = "3"
+
 
 def catalog_list(catalog: DataFrame, name: str, *columns: str) -> DataFrame:
     """Some columns of one of the three instant-game lists, keyed by ``product``."""

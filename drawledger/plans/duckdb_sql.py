@@ -270,3 +270,77 @@ FROM (
     GROUP BY ALL
 )
 """
+
+TERMINAL_RANGE_RELOAD = f"""
+WITH {sql.with_draw_rows(sql.DISTINCT_TICKETS)}
+SELECT {sql.readable("t.tratime")}::DATE AS sale_date, t.game_code,
+    CASE WHEN sale_date >= '2020-01-01' THEN '2020-01-20'
+        WHEN sale_date >= '2019-12-12' THEN '2020-01-01' ELSE '2019-12-16' END AS dt,
+    count(*) - count(d.row_no) AS rejected_rows, count(d.row_no) AS n_rows,
+    {sql.total("d.total_cost")} AS total_cost, {sql.total("d.bet_cost")} AS bet_cost
+FROM tickets t LEFT JOIN draw_rows d ON d.row_no = t.row_no
+WHERE t.game_code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+INSTANT_FACT_LOAD = f"""
+WITH moved AS (
+    SELECT *, {sql.readable("jkp_date")} AS moved_at, {sql.money("jkp_cost")} AS cost
+    FROM ({INSTANT_PACK_LOAD}) WHERE jkp_sold_type IN ('1', '3')
+),
+deciding AS (
+    FROM moved WHERE jkp_code IS NOT NULL AND moved_at IS NOT NULL AND cost IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY jkp_code
+        ORDER BY moved_at DESC, jkp_sold_type DESC, jkp_to_machine DESC NULLS LAST, cost DESC) = 1
+)
+SELECT jkp_code AS cs_ticket_code, 0 AS cs_index, 1 AS cs_ticket_mark, 1 AS cs_multiple_fk,
+    cost::DECIMAL(28, 2) AS cs_total_price, floor(cost)::BIGINT AS cs_ticket_price,
+    strftime(moved_at, '%Y%m%d')::INT AS cs_date_fk, strftime(moved_at, '%H%M')::INT AS cs_time_fk,
+    coalesce((SELECT min(issue_pk) FROM dim_issue
+        WHERE game_code = '64' AND issue_no = strftime(moved_at, '%Y%m%d')), -1) AS cs_issue_fk,
+    coalesce((SELECT min(cp_pk) FROM dim_play WHERE game_code = '64'), -1) AS cs_cp_fk,
+    coalesce((SELECT min(s_pk) FROM dim_station WHERE s_code = jkp_to_machine), -1) AS cs_s_fk
+FROM deciding WHERE jkp_sold_type = '1'
+"""
+
+_SCREENED_FEEDS = f"""(
+    SELECT '53' AS province, NULL::VARCHAR AS serial, stationid AS station_id, game_code, etl_date,
+        valid_issue, {sql.whole("ordernum")} AS stakes, 0 AS flag, content AS bet_text,
+        {sql.is_whole("ordermethod")}
+            AND (src_table <> 'sales_1' OR {sql.readable("sales_time")} IS NOT NULL) AS readable
+    FROM yn_tickets
+    UNION ALL
+    SELECT '35', nullif(serial, ''), agent_id, game_code, etl_date, valid_issue,
+        {sql.whole("bet_total")}, {sql.whole("cancel_flag")}, {sql.REPAIRED},
+        {sql.is_whole("serial_number")} AND {sql.is_whole("bet_type")}
+    FROM fj_tickets
+)"""
+
+PROVINCIAL_DAILY_RUN = f"""
+WITH {sql.with_pieces(_SCREENED_FEEDS)},
+screened AS (
+    SELECT *, coalesce(decodes AND readable AND stakes + flag >= 0
+        AND {sql.is_whole("valid_issue")}, false) AS loadable
+    FROM tickets
+),
+fated AS (
+    SELECT *, CASE WHEN NOT loadable THEN 'rejected' WHEN flag <> 0 THEN 'cancelled'
+        WHEN EXISTS (FROM screened c WHERE c.loadable AND c.flag <> 0 AND c.serial = t.serial
+            AND c.game_code = t.game_code) THEN 'withdrawn'
+        WHEN row_no IN (SELECT row_no FROM pieces WHERE cost >= 1000000000) THEN 'rejected'
+        ELSE 'kept' END AS fate,
+        EXISTS (FROM dim_issue i WHERE i.game_code = t.game_code AND issue_no = valid_issue)
+            AND EXISTS (FROM dim_station WHERE s_code = station_id) AS keyed
+    FROM screened t
+)
+SELECT province, etl_date, game_code, count(*) AS raw_rows,
+    count(*) FILTER (fate = 'cancelled') AS cancelled_rows,
+    count(*) FILTER (fate = 'withdrawn') AS withdrawn_rows,
+    count(*) FILTER (fate = 'kept') AS tickets,
+    count(*) FILTER (fate = 'rejected') AS rejected_rows,
+    {sql.total("bet_count", "fate = 'kept'")} AS n_lines,
+    {sql.total("2 * stakes", "fate = 'kept'")}::DECIMAL(28, 2) AS total_price,
+    {sql.total("bet_cost", "fate = 'kept'")}::DECIMAL(28, 2) AS ticket_price,
+    {sql.total("bet_count", "fate = 'kept' AND NOT keyed")} AS unkeyed_lines
+FROM fated GROUP BY ALL
+"""

@@ -294,3 +294,63 @@ FROM (
 )
 WHERE move_no > 1 AND NOT coalesce(sender = expected_sender, false)
 """
+
+_LOADED = """coalesce(province IN ('53', '35')
+    OR province = '11' AND valid_issue BETWEEN '2019001' AND '2020999', false)"""
+
+DECODED_TO_FACT_BALANCE = f"""
+WITH both_sides AS (
+    SELECT 'due' AS side, province, dt AS etl_date, game_code, serial AS code, bet_index,
+        (bet_index = 0)::INT AS mark, bet_cost::BIGINT AS price,
+        if(bet_index = 0, total_cost, 0)::DECIMAL(28, 2) AS ticket_total
+    FROM {sql.STORED_BETS} WHERE {sql.LIVE} AND {_LOADED}
+    UNION ALL
+    SELECT 'fact', province, etl_date, game_code, cs_ticket_code, cs_index, cs_ticket_mark,
+        cs_ticket_price, {sql.money("cs_total_price")}
+    FROM feed_fact
+    UNION ALL
+    SELECT 'excluded', province, dt, game_code, NULL, NULL, NULL, NULL, NULL
+    FROM {sql.CHECKED_MAPS} WHERE {sql.LIVE} AND NOT (sound AND {_LOADED})
+),
+paired AS (
+    SELECT *, count(*) FILTER (side = 'due') OVER line AS due,
+        count(*) FILTER (side = 'fact') OVER line AS stored,
+        row_number() OVER (PARTITION BY side, province, etl_date, game_code, code, bet_index, mark,
+            price, ticket_total) AS nth
+    FROM both_sides
+    WINDOW line AS (
+        PARTITION BY province, etl_date, game_code, code, bet_index, mark, price, ticket_total)
+)
+SELECT province, etl_date, game_code, count(*) FILTER (side = 'excluded') AS excluded_rows,
+    count(*) FILTER (side = 'due') AS due_lines, {sql.total("mark", "side = 'due'")} AS due_tickets,
+    coalesce(sum(ticket_total) FILTER (side = 'due'), 0)::DECIMAL(28, 2) AS due_total,
+    {sql.total("price", "side = 'due'")}::DECIMAL(28, 2) AS due_sales,
+    count(*) FILTER (side = 'fact') AS fact_lines,
+    {sql.total("mark", "side = 'fact'")} AS fact_tickets,
+    coalesce(sum(ticket_total) FILTER (side = 'fact'), 0)::DECIMAL(28, 2) AS fact_total,
+    {sql.total("price", "side = 'fact'")}::DECIMAL(28, 2) AS fact_sales,
+    count(*) FILTER (side = 'due' AND nth > stored) AS missing_lines,
+    count(*) FILTER (side = 'fact' AND nth > due) AS surplus_lines,
+    CASE WHEN missing_lines + surplus_lines = 0 THEN 'balanced' WHEN fact_lines = 0 THEN 'skipped'
+        WHEN due_lines = 0 THEN 'no_source' WHEN bool_and(stored = 2 * due) THEN 'doubled'
+        ELSE 'differs' END AS status
+FROM paired GROUP BY 1, 2, 3
+"""
+
+DRAW_LOAD_COVERAGE = """
+WITH covered AS (
+    SELECT split_part(s_province, '$', 1) AS area, issue_pk, i.game_code, sale_end
+    FROM cs_fact JOIN dim_issue i ON issue_pk = cs_issue_fk JOIN dim_station ON s_pk = cs_s_fk
+    UNION
+    SELECT if(provinceid = '40', '50', provinceid), issue_pk, game_code, sale_end
+    FROM draw_reports JOIN dim_issue ON game_code = if(gameid = '01000', '64', gameid)
+        AND issue_no = if(gameid = '01000', replace(datadate, '-', ''), drawnumber)
+)
+SELECT area, issue_pk, game_code, issue_no, sale_end,
+    (SELECT max(c.sale_end) FROM covered c
+        WHERE c.area = s.area AND c.game_code = s.game_code AND c.sale_end < d.sale_end)
+        AS last_covered_end
+FROM (SELECT DISTINCT area, game_code FROM covered) s JOIN dim_issue d USING (game_code)
+WHERE sale_end <= '2020-01-13 00:00:00'
+    AND NOT EXISTS (FROM covered c WHERE c.area = s.area AND c.issue_pk = d.issue_pk)
+"""

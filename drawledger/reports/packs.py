@@ -10,13 +10,9 @@ from drawledger.functions.labels import INSTANT_KIND
 from drawledger.functions.parsing import money
 from drawledger.functions.times import readable_time
 from drawledger.operators.dimensions import join_dimension
-from drawledger.operators.packs import PACK, catalog_list, timed_moves
+from drawledger.operators.packs import ISSUE, PACK, RETURN, catalog_list, timed_moves
 from drawledger.sources.tables import warehouse_table, warehouse_tables
 
-# Values of settletype.
-ISSUE = "1"
-RETURN = "3"
-
 
 def net_sales(movements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day and game, the value of packs issued to stations less that of packs returned."""

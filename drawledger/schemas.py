@@ -88,6 +88,14 @@ FACT = layout(
     cs_to_fk=INT,
 )
 
+FEED_FACT = layout(
+    "province etl_date game_code cs_ticket_code cs_index cs_ticket_mark cs_ticket_price "
+    "cs_total_price",
+    cs_index=INT,
+    cs_ticket_mark=INT,
+    cs_ticket_price=LONG,
+)
+
 DRAW_REPORTS = layout(
     "gameid gamename drawnumber provinceid provincename datadate sales", sales=MONEY
 )
@@ -108,6 +116,11 @@ PACK_SALES = layout(
     "gamenumber product"
 )
 
+INSTANT_TICKETS = layout(
+    "jkp_code jkp_from_type jkp_from_station jkp_from_machine jkp_to_type jkp_to_station "
+    "jkp_to_machine jkp_sold_type jkp_start_date jkp_end_date jkp_date jkp_serial jkp_game jkp_cost"
+)
+
 INSTANT_GAMES = layout(
     "list_name traprod gamecode gamebatch gametypecode startdate enddate status ordernum "
     "gamename gametypename price piecesinunit"
@@ -120,6 +133,7 @@ WAREHOUSE_TABLES = {
     "fj_tickets": FUJIAN_TICKETS,
     "d2_sell": DECODED_TICKETS,
     "cs_fact": FACT,
+    "feed_fact": FEED_FACT,
     "draw_reports": DRAW_REPORTS,
     "dim_station": STATIONS,
     "dim_issue": ISSUES,

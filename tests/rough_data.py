@@ -37,7 +37,7 @@ BET_TEXTS = [
 ]
 LOAD_DAYS = ["2019-02-30", "20191201", "2019-11-01", "2019-12-1"]
 COUNTS = [0, -1, 1, 2, 100, 101, 2**31 - 1]
-AMOUNTS = [0.0, 0.5, 12.75, 1e-4, 1.5e7, 123456789.0, 1e9, -3.0, float("nan"), float("inf")]
+AMOUNTS = [0.0, -0.0, 0.5, 12.75, 1e-4, 1.5e7, 123456789.0, 1e9, -3.0, float("nan"), float("inf")]
 
 DAMAGE = {
     **dict.fromkeys(["tratime", "sales_time", "sale_time", "cancel_time", "order_datetime"], TIMES),
@@ -72,6 +72,7 @@ COPIES = {
     "fj_tickets": 800,
     "d2_sell": 600,
     "cs_fact": 600,
+    "feed_fact": 40,
     "draw_reports": 60,
     "pack_sales": 400,
     "instant_games": 25,

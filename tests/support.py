@@ -10,22 +10,46 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from drawledger import schemas
 
+PLAYS = [
+    (1, "10002", "2000", "42$福彩3D-直选单式", 3),
+    (2, "K880", "10", "44$快乐8-选10复式", 10),
+    (3, "10001", "101", "41$甲-标准单式", 6),
+    (4, "90016", "20", "45$乙-位选复式", 1),
+]
+CLOSES = [datetime(2019, 12, 30, 20), datetime(2019, 12, 31, 20), datetime(2020, 1, 1, 20)]
+ISSUES = [
+    (int(f"102{issue}"), "10002", issue, f"福彩3D第{issue}期", day, "数字型-福彩3D", start, end)
+    for issue, day, start, end in zip(
+        ["2019365", "2020001"], ["2019年12月31日", "2020年01月01日"], CLOSES, CLOSES[1:]
+    )
+]
+STATIONS = [(1, "1112000101", "11$北京"), (2, "35000001", "35$福建")]
 
-def arrow_table(schema: T.StructType, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+def arrow_table(schema: T.StructType, rows: Iterable[dict | tuple]) -> pa.Table:
+    """A table from tuples, or from dicts in which missing columns are null."""
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[dict | tuple]):
-    """A DataFrame from tuples, or from dicts in which missing columns are null."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = (row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows)
-    return spark.createDataFrame(arrow_table(schema, named), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_warehouse(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """The given tables, the usual dimensions unless given, and all others without rows."""
+    tables = {"dim_play": PLAYS, "dim_issue": ISSUES, "dim_station": STATIONS, **tables}
+    for name, schema in schemas.WAREHOUSE_TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
@@ -98,13 +122,27 @@ def fujian_ticket(**values) -> dict:
     } | values
 
 
+def yunnan_ticket(**values) -> dict:
+    return {
+        **{"stationid": "53000001", "sales_issue": "2019365", "valid_issue": "2019365"},
+        **{"sales_time": "2019-12-31 10:00:00", "ordermethod": "0", "content": "2000:1:1 2 3"},
+        **{"ordernum": "1", "game_code": "10002", "etl_date": "2020-01-01", "src_table": "sales_1"},
+    } | values
+
+
+def bet_maps(*costs: int) -> dict:
+    """The five maps of single bets with the given costs."""
+    columns = zip(*(("1", "1 2 3", "1", "1", str(cost)) for cost in costs))
+    keys = [str(place) for place in range(len(costs))]
+    return {name: dict(zip(keys, values)) for name, values in zip(schemas.BET_MAPS, columns)}
+
+
 def decoded_ticket(**values) -> dict:
-    bet = dict(zip(schemas.BET_MAPS, ["1", "1 2 3", "1", "1", "2"]))
     return {
         **{"id": "1", "serial": "1", "province": "11", "station_id": "11120001", "status": "0"},
         **{"sell_issue": "2019365", "valid_issue": "2019365", "total_cost": 2, "dt": "2020-01-01"},
         **{"order_datetime": "2019-12-31 10:00:00", "game_code": "10002"},
-        **{name: {"0": value} for name, value in bet.items()},
+        **bet_maps(2),
     } | values
 
 
@@ -124,25 +162,12 @@ def report_row(sales: int | str = 2, **values) -> dict:
 
 
 def plays(spark: SparkSession) -> DataFrame:
-    rows = [
-        (1, "10002", "2000", "42$福彩3D-直选单式", 3),
-        (2, "K880", "10", "44$快乐8-选10复式", 10),
-        (3, "10001", "101", "41$甲-标准单式", 6),
-        (4, "90016", "20", "45$乙-位选复式", 1),
-    ]
-    return frame(spark, schemas.PLAYS, rows)
+    return frame(spark, schemas.PLAYS, PLAYS)
 
 
 def issues(spark: SparkSession) -> DataFrame:
-    closes = [datetime(2019, 12, 30, 20), datetime(2019, 12, 31, 20), datetime(2020, 1, 1, 20)]
-    rows = [
-        (int(f"102{issue}"), "10002", issue, f"福彩3D第{issue}期", day, "数字型-福彩3D", start, end)
-        for issue, day, start, end in zip(
-            ["2019365", "2020001"], ["2019年12月31日", "2020年01月01日"], closes, closes[1:]
-        )
-    ]
-    return frame(spark, schemas.ISSUES, rows)
+    return frame(spark, schemas.ISSUES, ISSUES)
 
 
 def stations(spark: SparkSession) -> DataFrame:
-    return frame(spark, schemas.STATIONS, [(1, "1112000101", "11$北京"), (2, "35000001", "35$福建")])
+    return frame(spark, schemas.STATIONS, STATIONS)
