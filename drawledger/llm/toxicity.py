@@ -30,7 +30,7 @@ MAX_EXAMPLES = 20_000
 MAX_INSULTS = 20_000
 LEAST_PRECISION = 0.8
 LEAST_TEXTS = 2
-VOTES_PER_TEXT = 3
+VOTES_PER_TEXT = 6
 STEM_LETTERS = (4, 5, 6)
 LONGEST_STEM_BYTES = 8
 
@@ -150,19 +150,19 @@ def _learned_insults(examples: DataFrame) -> dict[str, float]:
     """Words and stems that occur almost only in toxic texts, and best explain one of them.
 
     Each toxic text votes for its few strongest terms. That keeps out the harmless rare words of a
-    toxic text that has many copies.
+    toxic text that has many copies. A term weighs the square of its smoothed precision.
     """
     words = examples.select("doc_id", "label", F.array_distinct(words_of("text")).alias("words"))
     stems = [F.transform("words", functools.partial(_stem, letters)) for letters in STEM_LETTERS]
     terms = F.array_distinct(F.array_compact(F.concat("words", *stems)))
     uses = words.select("doc_id", "label", F.explode(terms).alias("term"))
     toxic, texts = F.col("toxic"), F.col("texts")
-    weight = toxic / (texts + 2)
+    weight = (toxic / (texts + 2)) ** 2
     telling = (
         uses.groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
         .where((toxic >= LEAST_TEXTS) & (toxic >= LEAST_PRECISION * texts))
-        .select("term", weight.alias("weight"), (toxic * weight**4).alias("strength"))
+        .select("term", weight.alias("weight"), (toxic * weight**2).alias("strength"))
     )
     ballot = F.sort_array(F.collect_list(F.struct("strength", "term", "weight")), asc=False)
     elected = (
