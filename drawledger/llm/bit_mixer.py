@@ -75,7 +75,8 @@ class Mixer:
         inputs, gates = self._evidence(seen - np.eye(2, dtype=np.float32)[decisions.bits])
         mixed = self._mixed(inputs, gates)
         refined, knots, beyond = self._refined(mixed, decisions.nodes)
-        before, after = (decisions.bits - _squash(np.stack([mixed, refined]))) * occurrences.repeat(8)
+        errors = decisions.bits - _squash(np.stack([mixed, refined]))
+        before, after = errors * occurrences.repeat(8)
         cells = gates * PREDICTORS + np.arange(PREDICTORS)[:, None]
         knots += GATES * PREDICTORS
         slopes = np.bincount(
@@ -109,8 +110,8 @@ def initial_parameters() -> np.ndarray:
     """Weights that trust the longest context that has evidence, and a map that changes nothing."""
     longest, shorter = 1 - 0.6 ** np.array(np.divmod(np.arange(GATES) // 2, CONFIDENCE_LEVELS))
     rest = (1 - longest) * (1 - shorter)
-    weights = np.column_stack([0.1 * rest, 0.3 * rest, 0.5 * rest, (1 - longest) * shorter, longest])
-    return np.concatenate([weights.ravel(), np.zeros(256 * KNOTS)])
+    weights = [0.1 * rest, 0.3 * rest, 0.5 * rest, (1 - longest) * shorter, longest]
+    return np.concatenate([np.column_stack(weights).ravel(), np.zeros(256 * KNOTS)])
 
 
 def _squash(logits: np.ndarray) -> np.ndarray:

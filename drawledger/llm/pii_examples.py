@@ -48,7 +48,11 @@ HARMLESS = (
 
 _CUE_LINKS = (" ", ": ", " = ", "=", " is ", ' = "', ': "', '": "', " #", " number ")
 _ENDINGS = ("",) * 10 + (".", ".", ",", ",", ";", "!", "?", "!!", "***", "...", " |", " -", ")")
-_ALPHABETS = {"9": string.digits, "f": "0123456789abcdef", "x": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "9": string.digits,
+    "f": "0123456789abcdef",
+    "x": string.ascii_letters + string.digits,
+}
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:

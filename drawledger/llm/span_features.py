@@ -56,7 +56,8 @@ class Neighbourhood:
         anchors = np.fromiter((anchor.start() for anchor in _ANCHOR.finditer(text)), np.int64)
         is_anchor = np.zeros(len(bounds), bool)
         is_anchor[np.searchsorted(bounds[:, 0], anchors, "right") - 1] = True
-        before, places, reach = offsets_of(is_anchor), np.arange(len(bounds)), MAX_TOKENS + CUE_REACH
+        before, places = offsets_of(is_anchor), np.arange(len(bounds))
+        reach = MAX_TOKENS + CUE_REACH
         near = before.take(places + reach, mode="clip") > before.take(places - reach, mode="clip")
         self.starts, self.ends = bounds[near].T
         tokens = [text[start:end] for start, end in zip(self.starts.tolist(), self.ends.tolist())]
@@ -112,7 +113,7 @@ class Neighbourhood:
             (ats, spaces, np.minimum(words, 3)),
             (left, self._forms[first]),
             (right, self._forms[end - 1]),
-            (joined_left * (1 + self._spaced[first - 1]), joined_right * (1 + self._spaced[end + 1])),
+            (joined_left << self._spaced[first - 1], joined_right << self._spaced[end + 1]),
             (cue,),
         ]
         hashes = np.empty((len(first), len(combinations)), np.uint64)

@@ -89,5 +89,6 @@ def edit_distance(left: list, right: list) -> int:
 def held_out_rates(scores: DataFrame, labels: DataFrame, column: str) -> tuple[float, float]:
     """The shares of held-out documents with label 0 and with label 1 that are predicted rightly."""
     right = F.avg((F.col("predicted") == F.col(column)).cast("int"))
-    rates = dict(scores.where("held_out").join(labels, "doc_id").groupBy(column).agg(right).collect())
+    held_out = scores.where("held_out").join(labels, "doc_id")
+    rates = dict(held_out.groupBy(column).agg(right).collect())
     return rates[0], rates[1]

@@ -81,7 +81,8 @@ def test_a_score_is_the_sum_over_its_bytes_in_any_batch(spark, model, monkeypatc
     text = " The\té\x00\x00\x00\x00\x00\n\nOF"
     scored = byte_model_scores(documents(spark, [text, "x", text]), model).collect()
     assert scored[0][1:] == scored[2][1:]
-    assert scored[0][1:] == pytest.approx((-bits * math.log10(2), len(grams), bits / len(grams)), 1e-5)
+    expected = -bits * math.log10(2), len(grams), bits / len(grams)
+    assert scored[0][1:] == pytest.approx(expected, 1e-5)
     whole = model.measure(pa.array(["x", text, ""]))
     monkeypatch.setattr(context_mixing, "BYTES_AT_ONCE", 3)
     assert ByteModel(model.counts, model.parameters).measure(pa.array(["x", text, ""])) == whole

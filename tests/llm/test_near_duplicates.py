@@ -29,8 +29,8 @@ def least_connected(count: int, links: list[tuple[int, int]]) -> list[int]:
 
 def classes_by_all_pairs(texts: list[str]) -> list[int]:
     def linked(left: list, right: list) -> bool:
-        longer = max(len(left), len(right))
-        return 5 * len(set(left) - set(right)) <= longer and 5 * edit_distance(left, right) <= longer
+        allowed = max(len(left), len(right)) // 5
+        return len(set(left) - set(right)) <= allowed and edit_distance(left, right) <= allowed
 
     found = [shingles(text) for text in texts]
     pairs = combinations(range(len(texts)), 2)
@@ -90,7 +90,8 @@ def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     long, other = prose(1, 60_000), prose(2, 50)
     kept = [row for row in enumerate(ODD_TEXTS) if row != (1, "")]
     kept += [(20, long), (30, other), (30, prose(3, 50)), (None, prose(4, 50))]
-    copies = [(1, ""), (21, edited(long, 500)), (None, other), (31, other.upper() + "!"), (40, "X.")]
+    copies = [(1, ""), (21, edited(long, 500)), (None, other), (31, f"{other.upper()}!")]
+    copies.append((40, "X."))
     rows = documents(spark, kept + copies + kept[-3:] + [(n, other) for n in range(100, 3100)])
     found = drop_near_duplicates(rows)
     assert found.dtypes == rows.dtypes

@@ -34,9 +34,9 @@ def is_valid(kind: str, found: str) -> bool:
     luhn = sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits)))
     if kind == "ip":
         return max(map(int, found.split("."))) <= 255
-    return {"card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}.get(
-        kind, True
-    )
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and luhn % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15
 
 
 def segmentations(size: int, longest: int, labels: int, first: int = 0):
@@ -77,7 +77,8 @@ def test_marginals_equal_those_of_listing_every_segmentation():
 @pytest.mark.parametrize("seed", range(20))
 def test_viterbi_finds_the_best_of_all_segmentations(seed):
     chance = np.random.default_rng(seed)
-    scores, transitions = chance.normal(size=(5, 3, 1, 3)), np.pad(chance.normal(size=(2, 2)), (1, 0))
+    scores = chance.normal(size=(5, 3, 1, 3))
+    transitions = np.pad(chance.normal(size=(2, 2)), (1, 0))
     scores[..., 0] = 0
     ways = list(segmentations(5, 3, 3))
     best = max(ways, key=lambda way: total(way, scores, transitions))
@@ -104,7 +105,7 @@ def test_masking_changes_only_personal_data(spark):
         *ODD_TEXTS,
     ]
     masked = {
-        "😀 Write to jo [at] example [dot] org, or jo@example.org.": "😀 Write to [EMAIL], or [EMAIL].",
+        "😀 Ask jo [at] example [dot] org, or jo@example.org.": "😀 Ask [EMAIL], or [EMAIL].",
         "Call (212) 555-0100 or +44 20 7946 0000!": "Call [PHONE] or [PHONE]!",
         "paid 4111111111111112 4111111111111111 twice": "paid [CARD] [CARD] twice",
         f'from 192.0.2.7 with token = "{"9fa3" * 10}"': 'from [IP] with token = "[SECRET]"',

@@ -18,13 +18,14 @@ from tests.support import bag, frame
 def test_every_row_has_the_tokenizers_length(spark):
     rows = [*enumerate(ODD_TEXTS), (None, prose(0, 30_000)), (4, "x")]
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    expected = [(n, len(tokenizer.encode(text or "", add_special_tokens=False))) for n, text in rows]
+    expected = [(n, len(tokenizer.encode(t or "", add_special_tokens=False))) for n, t in rows]
     assert bag(token_lengths(documents(spark, rows), vocabulary_path())) == bag(expected)
 
 
 def test_the_histogram_answers_like_the_lengths_themselves(spark):
     chance = random.Random(0)
-    lengths = sorted([0, 0, 4095, 4096, 10**10] + [int(chance.lognormvariate(6, 2)) for _ in range(95)])
+    usual = [int(chance.lognormvariate(6, 2)) for _ in range(95)]
+    lengths = sorted([0, 0, 4095, 4096, 10**10, *usual])
     rows = frame(spark, "length long", [(length,) for length in [*lengths, None]])
     histogram = length_histogram(rows)
 
