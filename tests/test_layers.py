@@ -92,7 +92,8 @@ def test_an_issue_too_long_for_a_folder_is_named(spark, target):
 def test_adjoining_date_ranges_hold_every_ticket_once_and_reach_the_scan(spark, warehouse, capsys):
     raw = frame(spark, schemas.TERMINAL_TICKETS, [ticket(tratime=time) for time in TIMES])
     bounds = [None, "2019-12-31", "2020-01-01", None]
-    for start, end, times in zip(bounds, bounds[1:], [TIMES[:1] + TIMES[4:], TIMES[1:3], TIMES[3:4]]):
+    expected = TIMES[:1] + TIMES[4:], TIMES[1:3], TIMES[3:4]
+    for start, end, times in zip(bounds, bounds[1:], expected):
         found = read_terminal_tickets(spark, raw, None, DateRange(start, end))
         assert bag(found, "tratime") == bag(zip(times))
     stored = warehouse_table(spark, warehouse, "terminal_tickets")
@@ -123,7 +124,8 @@ def test_catalog_tables_of_other_layouts_are_loaded_and_imported(spark, dimensio
     city, rest = Layout(columns, {"province": "11"}), Layout(columns, {"game_id": 0})
     sources = {f"{name}_city": city, f"{name}_rest": rest}
     for load, (source, layout) in zip((load_beijing_fact, load_provincial_fact), sources.items()):
-        assert load(spark, source, *dimensions, f"{tmp_path}/{source}", layout=layout).table.rows == 1
+        fact, _ = load(spark, source, *dimensions, f"{tmp_path}/{source}", layout=layout)
+        assert fact.rows == 1
 
     with pytest.raises(schemas.SchemaMismatch, match="game_id is missing"):
         import_decoded_tickets(spark, sources | {f"{name}_rest": Layout(columns)}, name)
@@ -142,8 +144,8 @@ def test_instant_lines_replace_only_their_own_and_reach_the_audit(spark, dimensi
         return dict(zip(names, (code, kind, machine, cost, time)))
 
     rows = [moved("back"), moved("back", "3"), moved("moved on"), moved("moved on", "2")]
-    rows += [moved("tied", cost="10"), moved("tied", cost="9"), moved("tied", machine=None, cost="20")]
-    rows += [moved(None), moved("moved on", "3", time="later")]
+    rows += [moved("tied", cost="10"), moved("tied", cost="9"), moved(None)]
+    rows += [moved("tied", machine=None, cost="20"), moved("moved on", "3", time="later")]
     day = (6420200101, "64", "20200101", "2020年01月01日", "2020年01月01日", "即开型-即开票")
     calendar, fact = frame(spark, schemas.ISSUES, [day]), str(tmp_path / "fact")
     others = frame(spark, schemas.DECODED_TICKETS, [decoded_ticket()])
@@ -168,7 +170,8 @@ def test_a_later_cancellation_withdraws_a_sale_even_across_a_stop(
     feed = frame(spark, schemas.FUJIAN_TICKETS, [*rows, fujian_ticket(etl_date="d3", bet_type="")])
 
     def run(days: str):
-        return provincial_run.run_provincial_days(spark, None, feed, *dimensions, target, "35", days)
+        inputs = None, feed, *dimensions
+        return provincial_run.run_provincial_days(spark, *inputs, target, "35", days)
 
     assert run("d1,d2").fact.rows == 3
     unaffected = data_files(f"{target}/fact/province=35/etl_date=d2")
@@ -186,8 +189,8 @@ def test_a_later_cancellation_withdraws_a_sale_even_across_a_stop(
 
 
 def test_a_reaudit_touches_only_changed_dates_of_a_report_in_a_database(spark, tmp_path, target):
-    figures = [report_row(4), report_row(2), report_row(drawnumber="2020001", datadate="2020-01-01")]
-    report = frame(spark, schemas.DRAW_REPORTS, figures)
+    next_draw = report_row(drawnumber="2020001", datadate="2020-01-01")
+    report = frame(spark, schemas.DRAW_REPORTS, [report_row(4), report_row(2), next_draw])
     database = Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
     writer = report.toDF(*map(str.upper, report.columns)).write
     types = ", ".join(f"{name.upper()} VARCHAR(20)" for name in report.drop("sales").columns)

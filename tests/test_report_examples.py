@@ -10,7 +10,13 @@ from decimal import Decimal
 import pytest
 
 from drawledger.audit import diagnosis
-from drawledger.plans import code_migration, fact_loads, play_codes, provincial_loads, terminal_loads
+from drawledger.plans import (
+    code_migration,
+    fact_loads,
+    play_codes,
+    provincial_loads,
+    terminal_loads,
+)
 from drawledger.quality import decoded, facts, feeds, tickets
 from drawledger.quality import packs as pack_checks
 from drawledger.reports import bets, packs, sales, stations
@@ -280,14 +286,16 @@ def test_tied_stations_are_placed_by_code_and_shares_count_the_eleventh(run):
     sellers = [(n, f"S{20 - n}", "A") for n in range(11)] + [(11, "T", "B"), (12, "idle", "B")]
     lines = [fact_line(cs_s_fk=n) for n in [*range(11), *[0] * 9]]
     lines.append(fact_line(cs_s_fk=11, cs_ticket_price=None))
-    found = run(stations.top_stations, "place s_code area_share", cs_fact=lines, dim_station=sellers)
+    tables = {"cs_fact": lines, "dim_station": sellers}
+    found = run(stations.top_stations, "place s_code area_share", **tables)
     tied = [(place, f"S{place + 8}", 0.05) for place in range(2, 11)]
     assert found == bag([(1, "S20", 0.5), *tied, (1, "T", None)])
 
 
 def test_the_trend_follows_the_calendar_over_five_draws(run):
     draws = [(n, GAME, f"I{9 - n}", "", "", "", None, datetime(2020, 1, n + 1)) for n in range(7)]
-    lines = [fact_line(cs_issue_fk=n, cs_ticket_price=p) for n, p in enumerate([8, 0, 4, 4, 4, 8, 2])]
+    prices = [8, 0, 4, 4, 4, 8, 2]
+    lines = [fact_line(cs_issue_fk=n, cs_ticket_price=price) for n, price in enumerate(prices)]
     columns = "issue_no previous_sales growth mean_previous_5"
     assert run(sales.draw_sales_trend, columns, cs_fact=lines, dim_issue=draws) == bag(
         [("I9", None, None, None), ("I8", 8, -1.0, 8.0), ("I7", 0, None, 4.0), ("I6", 4, 0.0, 4.0)]
@@ -316,7 +324,7 @@ def test_numbers_count_once_a_zone_and_ties_share_a_place(run):
 def test_a_cancellation_is_slow_after_600_seconds(run):
     rows = [fujian_ticket(serial=serial, operator_id="A") for serial in "1123"]
     for serial, time in {"1": "2019-12-31 10:10:00", "2": "2019-12-31 10:10:01"}.items():
-        rows.append(fujian_ticket(serial=serial, operator_id="A", cancel_flag="2", cancel_time=time))
+        rows.append(rows[0] | {"serial": serial, "cancel_flag": "2", "cancel_time": time})
     rows += [fujian_ticket(cancel_flag="00"), fujian_ticket(serial="", cancel_flag="1")]
     columns = "operator_id tickets cancelled slow rate_ratio"
     assert run(stations.operator_cancel_rates, columns, fj_tickets=rows) == bag(
@@ -326,8 +334,8 @@ def test_a_cancellation_is_slow_after_600_seconds(run):
 
 def test_pack_values_compare_as_numbers(run):
     sizes = [listed("size", price="10.00", piecesinunit="60")] * 2
-    rows = [move(wageramt=value) for value in ("600", "600.00", "599.5", "6e2")] + [move(product="Q")]
-    tables = {"pack_sales": rows, "instant_games": sizes}
+    rows = [move(wageramt=value) for value in ("600", "600.00", "599.5", "6e2")]
+    tables = {"pack_sales": [*rows, move(product="Q")], "instant_games": sizes}
     assert run(pack_checks.pack_value_check, "expected_value difference finding", **tables) == bag(
         [(600, Decimal("-0.5"), "differs"), (600, None, "unreadable")]
     )
@@ -337,7 +345,8 @@ def test_the_catalog_drops_or_multiplies_products(run):
     catalog = [listed(name, product) for name in ("game", "master", "size") for product in "PQQ"]
     rows = [move(), move(wageramt="x"), move(product="Q"), move(product="P "), move(product=None)]
     tables = {"pack_sales": rows, "instant_games": catalog}
-    assert run(pack_checks.pack_catalog_check, "product pairings effect pack_value", **tables) == bag(
+    columns = "product pairings effect pack_value"
+    assert run(pack_checks.pack_catalog_check, columns, **tables) == bag(
         [("P", 2, "ok", 600), ("Q", 8, "multiplied", 600), ("P ", 0, "dropped", 600)]
         + [(None, 0, "dropped", 600)]
     )
