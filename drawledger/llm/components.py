@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node numbers. A step never adds links and never gathers a node's
     neighbours: it takes minima, which combine before the shuffle, and makes plain joins, which
-    adaptive execution splits. Each round is written to the shared folder.
+    adaptive execution splits. Each pass is written to the shared folder.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

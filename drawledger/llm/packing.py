@@ -81,7 +81,6 @@ def pack_pieces(
 
     return (
         stored.select("piece", position.alias("position"), F.pmod(position, shards).alias("shard"))
-        .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, T.StructType([*stored.schema, *_PLACE]))
         .select("piece.*", "sequence_id", "offset")

@@ -84,9 +84,9 @@ def _mention(chance: random.Random) -> tuple[str | None, str, str]:
     if sort < 0.6:
         return kind, cue(kind), _filled(chance.choice(ANNOUNCED[kind]), chance)
     if sort < 0.72:
-        return None, cue("reference", 0.4), _filled(chance.choice(ANNOUNCED[kind]), chance)
+        return None, cue("harmless", 0.4), _filled(chance.choice(ANNOUNCED[kind]), chance)
     if sort < 0.75:
-        return None, cue("reference"), _filled("9" * 16, chance)
+        return None, cue("harmless"), _filled("9" * 16, chance)
     return None, cue(chance.choice(list(CUES)), 0.3), _filled(chance.choice(HARMLESS), chance)
 
 

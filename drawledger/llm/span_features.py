@@ -30,7 +30,7 @@ CUES = {
     "phone": "phone tel telephone telefon mobile cell fax call",
     "card": "card visa mastercard amex",
     "ssn": "ssn security",
-    "reference": "order invoice tracking serial isbn commit checksum version build",
+    "harmless": "order invoice tracking serial isbn commit checksum version build",
 }
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
