@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from array import array
 
 import numpy as np
@@ -14,10 +15,16 @@ from tokenizers import Tokenizer
 from drawledger.llm.arrays import Ragged
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 LONGEST_REMEMBERED_WORD = 24
 
-_SPACING_PROBE = "One  two,\nthree's\t4 5 . é \r\n\x0b\x0c end "
+_SIGNS = ".,;:!?#$%&*"
+_CLASSES = bytes(
+    1 if chr(byte) in string.ascii_letters else 3 * (chr(byte) in _SIGNS) for byte in range(256)
+)
+_PROBE = "One  two\nthree's\t4 5 . é \r\n\x0b\x0c " + " ".join(
+    f"{letter}{sign}{sign}" for letter in string.ascii_letters for sign in _SIGNS
+)
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> str:
@@ -31,8 +38,9 @@ def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A tokenizer that drops white space encodes a text as it encodes its words. Then each distinct
-    word of a batch is encoded only once, and a bounded number are remembered for later batches.
+    A tokenizer that drops white space and parts letters from punctuation encodes a text as it
+    encodes its words. Then each distinct word of a batch is encoded only once, and a bounded number
+    are remembered for later batches. Other tokenizers get the texts as they are.
     """
 
     def __init__(self, path: str):
@@ -41,14 +49,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_spaces = whole == b"".join(words)
+        whole, *words = self._ids([_PROBE, *_words(pa.array([_PROBE]))[0].as_py()])
+        self._wordwise = whole == b"".join(words)
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         """The unsigned 32-bit ids of each text."""
-        if not self._drops_spaces:
+        if not self._wordwise:
             return Ragged.from_bytes(pa.array(self._ids(texts.to_pylist()), pa.binary()), np.uint32)
-        words = pc.ascii_split_whitespace(texts)
+        words = _words(texts)
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = Ragged.from_bytes(self._word_ids(distinct).take(coded.indices), np.uint32)
@@ -72,6 +80,16 @@ class Encoder:
         ]
 
 
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """The texts cut at ASCII white space, and between an ASCII letter and a sign after it."""
+    raw = Ragged.from_bytes(texts)
+    classes = np.frombuffer(raw.values.tobytes().translate(_CLASSES), np.uint8)
+    cuts = np.flatnonzero(np.diff(classes) == 2) + 1
+    offsets = raw.offsets + np.searchsorted(cuts, raw.offsets)
+    spaced = Ragged(np.insert(raw.values, cuts, ord(" ")), offsets)
+    return pc.ascii_split_whitespace(spaced.to_bytes().view(pa.string()))
+
+
 @functools.lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:
     """The encoder of this process, kept from one task to the next."""
