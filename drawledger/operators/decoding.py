@@ -92,6 +92,11 @@ def decode_bet_text(tickets: DataFrame, plays: DataFrame, text: Column) -> DataF
     return _with_bets(tickets, plays, written)
 
 
+def settle_bets(screened: DataFrame) -> DataFrame:
+    """Screened tickets in the form worth keeping: ``bets`` only if accepted, and no ``written``."""
+    return screened.withColumn("bets", F.when(F.isnull("reason"), F.col("bets"))).drop("written")
+
+
 def board_rows(tickets: DataFrame, plays: DataFrame, *keep: str) -> DataFrame:
     """One row per filled slot of terminal tickets, with the kept columns and ``game_code``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ class RejectedTicket(ValueError):
     """A strict load met a ticket that it cannot load."""
 
 
+class Outcomes(NamedTuple):
+    """What a load makes of its good rows, its rejects, and the rows that both derive from."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    screened: DataFrame
+
+
 def first_failure(requirements: Mapping[str, Column]) -> Column:
     """The name of the first requirement that is false or null; null if all hold."""
     return F.coalesce(*(F.when(~is_true(met), name) for name, met in requirements.items()))

@@ -18,8 +18,8 @@ from drawledger.operators.fact_lines import (
     fact_lines,
     provincial_layout,
 )
-from drawledger.operators.screening import accepted, rejected
-from drawledger.sinks.loads import Load, store_load
+from drawledger.operators.screening import Outcomes, accepted, rejected
+from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sources.tables import (
     Layout,
     Source,
@@ -35,9 +35,10 @@ LAST_ISSUE = "2020999"
 
 def build_fact(
     spark: SparkSession, tickets: DataFrame, issues: Source, plays: Source, stations: Source
-) -> tuple[DataFrame, DataFrame]:
+) -> Outcomes:
     """The fact lines of the live tickets, and the live tickets whose maps aren't sound."""
-    screened = screen_maps(tickets.where(is_live()))
+    unsound_maps = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in schemas.BET_MAPS}
+    screened = screen_maps(tickets.where(is_live())).withColumns(unsound_maps)
     lines = fact_lines(
         accepted(screened),
         read_table(spark, issues, schemas.ISSUES),
@@ -45,7 +46,7 @@ def build_fact(
         read_table(spark, stations, schemas.STATIONS),
     )
     rejects = rejected(screened, schemas.DECODED_TICKETS.names)
-    return lines, rejects.withColumnRenamed("dt", "etl_date")
+    return Outcomes(lines, rejects.withColumnRenamed("dt", "etl_date"), screened)
 
 
 def load_beijing_fact(
@@ -80,13 +81,10 @@ def load_beijing_fact(
     )
     if etl_date:
         tickets = tickets.withColumn("dt", F.lit(run_day(etl_date)))
-    lines, rejects = build_fact(spark, tickets, issues, plays, stations)
-    return store_load(
-        beijing_layout(lines, label),
-        rejects.withColumn("issue", F.lit(label)),
-        target,
-        ["etl_date", "game_code", "issue"],
-    )
+    lines, rejects, screened = build_fact(spark, tickets, issues, plays, stations)
+    lines, rejects = beijing_layout(lines, label), rejects.withColumn("issue", F.lit(label))
+    with screened_once(screened):
+        return store_load(lines, rejects, target, ["etl_date", "game_code", "issue"])
 
 
 def load_provincial_fact(
@@ -109,9 +107,10 @@ def load_provincial_fact(
     tickets = read_decoded_tickets(spark, source, layout).where(
         selected("province", provinces) & selected("game_code", games) & selected("dt", load_days)
     )
-    lines, rejects = build_fact(spark, tickets, issues, plays, stations)
+    lines, rejects, screened = build_fact(spark, tickets, issues, plays, stations)
     load_keys = ["province", "etl_date", "game_code"]
-    return store_load(provincial_layout(lines), rejects, target, load_keys, subdivide_by=["issue"])
+    with screened_once(screened):
+        return store_load(provincial_layout(lines), rejects, target, load_keys, ["issue"])
 
 
 def _warehouse_inputs(spark: SparkSession, warehouse: str) -> list[DataFrame]:

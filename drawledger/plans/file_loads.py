@@ -14,10 +14,10 @@ from drawledger.arguments import Selection
 from drawledger.functions.boards import filled_slot_count
 from drawledger.functions.times import day_text
 from drawledger.games import PCK3, terminal_products
-from drawledger.operators.decoding import with_bet_totals
+from drawledger.operators.decoding import settle_bets, with_bet_totals
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import decoded_terminal_tickets, screen_terminal_tickets
-from drawledger.sinks.loads import Load, store_load
+from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sources.deliveries import FEED_FOLDERS, read_delivered_lines
 from drawledger.sources.tables import Source, read_table, warehouse_table
 from drawledger.sources.ticket_files import LOADED, parse_ticket_lines
@@ -41,12 +41,10 @@ def ingest_ticket_files(
     """Store the well-formed lines of delivered files, typed, and quarantine the others."""
     lines = _parsed_lines(read_delivered_lines(spark, deliveries, folders, dates))
     is_loaded = F.col("outcome") == LOADED
-    return store_load(
-        lines.where(is_loaded).select(*schemas.TICKET_FILE.names, *LINE_ORIGIN, "dt"),
-        lines.where(~is_loaded).selectExpr(*LINE_ORIGIN, "dt", "text", "outcome AS reason"),
-        target,
-        LOAD_KEYS,
-    )
+    loaded = lines.where(is_loaded).select(*schemas.TICKET_FILE.names, *LINE_ORIGIN, "dt")
+    malformed = lines.where(~is_loaded).selectExpr(*LINE_ORIGIN, "dt", "text", "outcome AS reason")
+    with screened_once(lines):
+        return store_load(loaded, malformed, target, LOAD_KEYS)
 
 
 def decode_ticket_files(
@@ -63,19 +61,13 @@ def decode_ticket_files(
     is_malformed = F.col("outcome") != LOADED
     in_scope = lines.where(is_malformed | F.col("traprod").isin(terminal_products([game])))
     screened = screen_terminal_tickets(in_scope, read_table(spark, plays, schemas.PLAYS))
-    screened = screened.withColumns(
-        {
-            "reason": F.when(is_malformed, F.col("outcome")).otherwise(F.col("reason")),
-            "game": F.lit(game),
-        }
-    )
+    reason = F.when(is_malformed, F.col("outcome")).otherwise(F.col("reason"))
+    screened = settle_bets(screened.withColumns({"reason": reason, "game": F.lit(game)}))
     keep = (*LINE_ORIGIN, "game")
-    return store_load(
-        decoded_terminal_tickets(screened, schemas.TICKET_FILE, F.col("dt"), keep=keep),
-        rejected(screened, [*keep, "dt", "text"]),
-        target,
-        ["game", *LOAD_KEYS],
-    )
+    decoded = decoded_terminal_tickets(screened, schemas.TICKET_FILE, F.col("dt"), keep=keep)
+    rejects = rejected(screened, [*keep, "dt", "text"])
+    with screened_once(screened):
+        return store_load(decoded, rejects, target, ["game", *LOAD_KEYS])
 
 
 def ticket_csv_ingest(spark: SparkSession, warehouse: str) -> DataFrame:

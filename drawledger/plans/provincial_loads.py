@@ -15,14 +15,14 @@ from drawledger.arguments import Selection, selected
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.fujian import is_cancellation, is_garbled, repaired_bet_text
 from drawledger.games import FUJIAN, STAKE_YUAN, YUNNAN
-from drawledger.operators.decoding import as_decoded_tickets, with_bet_totals
+from drawledger.operators.decoding import as_decoded_tickets, settle_bets, with_bet_totals
 from drawledger.operators.feeds import (
     has_dashed_times,
     screen_fujian_tickets,
     screen_yunnan_tickets,
 )
-from drawledger.operators.screening import accepted, rejected, stop_at_rejects
-from drawledger.sinks.loads import Load, store_load
+from drawledger.operators.screening import Outcomes, accepted, rejected, stop_at_rejects
+from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sources.tables import Source, read_table, table_location, warehouse_table
 from drawledger.workspace import scratch_folder
 
@@ -31,9 +31,6 @@ LOAD_KEYS = ["etl_date", "game_code"]
 # What stands for the serial that Yunnan tickets lack. Their id, a row hash, tells them apart.
 YUNNAN_SERIAL = "1"
 
-Outcomes = tuple[DataFrame, DataFrame]
-"""Decoded tickets, and the raw values of the rejected rows with their reason."""
-
 
 def decode_yunnan_tickets(tickets: DataFrame, plays: DataFrame) -> Outcomes:
     """Sort Yunnan rows into decoded tickets and rejects."""
@@ -81,7 +78,7 @@ def load_yunnan_tickets(
 ) -> Load:
     """Decode the Yunnan tickets of some games and load days."""
     tickets = _read_feed(spark, source, schemas.YUNNAN_TICKETS, games, load_days)
-    return _store(*decode_yunnan_tickets(tickets, read_table(spark, plays, schemas.PLAYS)), target)
+    return _store(decode_yunnan_tickets(tickets, read_table(spark, plays, schemas.PLAYS)), target)
 
 
 def load_fujian_tickets(
@@ -102,10 +99,7 @@ def load_fujian_tickets(
     """
     tickets = _read_feed(spark, source, schemas.FUJIAN_TICKETS, games, load_days)
     plays = read_table(spark, plays, schemas.PLAYS)
-    decoded, rejects = decode_fujian_tickets(tickets, plays, trace_repair)
-    if strict:
-        stop_at_rejects(rejects)
-    return _store(decoded, rejects, target)
+    return _store(decode_fujian_tickets(tickets, plays, trace_repair), target, strict)
 
 
 def _read_feed(
@@ -126,12 +120,18 @@ def _station_and_stakes(station: str, stakes: str) -> dict[str, Column]:
 
 def _outcomes(screened: DataFrame, raw_schema: T.StructType, values: dict[str, Column]) -> Outcomes:
     values = {"id": ticket_id(raw_schema), "dt": F.col("etl_date"), **values}
-    return as_decoded_tickets(accepted(screened), **values), rejected(screened, raw_schema.names)
+    screened = settle_bets(screened)
+    decoded = as_decoded_tickets(accepted(screened), **values)
+    return Outcomes(decoded, rejected(screened, raw_schema.names), screened)
 
 
-def _store(decoded: DataFrame, rejects: DataFrame, target: str) -> Load:
+def _store(outcomes: Outcomes, target: str, strict: bool = False) -> Load:
+    decoded, rejects, screened = outcomes
     by_issue = decoded.withColumnRenamed("dt", "etl_date").withColumn("issue", F.col("valid_issue"))
-    return store_load(by_issue, rejects, target, LOAD_KEYS, subdivide_by=["issue"])
+    with screened_once(screened):
+        if strict:
+            stop_at_rejects(rejects)
+        return store_load(by_issue, rejects, target, LOAD_KEYS, subdivide_by=["issue"])
 
 
 def _written_tickets(load: Load) -> DataFrame:

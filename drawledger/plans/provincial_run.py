@@ -25,10 +25,12 @@ from drawledger.games import FUJIAN, YUNNAN
 from drawledger.operators.decoding import is_live
 from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.fact_lines import provincial_layout
+from drawledger.operators.screening import Outcomes
 from drawledger.plans.fact_loads import build_fact
 from drawledger.plans.incremental import day_batches, days_in
 from drawledger.plans.provincial_loads import decode_fujian_tickets, decode_yunnan_tickets
 from drawledger.session import run_together
+from drawledger.sinks.loads import screened_once
 from drawledger.sinks.tables import Written, replace_partitions
 from drawledger.sources.tables import Source, read_table, warehouse_tables
 from drawledger.storage import Partition
@@ -72,9 +74,8 @@ def run_provincial_days(
     if unknown := [province for province in provinces if sources.get(province) is None]:
         raise ValueError(f"there is no feed for the provinces {unknown}")
     outcomes = [_decoded_feed(spark, code, sources[code], plays, days) for code in provinces]
-    tickets, refused = (functools.reduce(DataFrame.union, side) for side in zip(*outcomes))
     owned = {(province, day) for province in provinces for day in days or ()}
-    decoded, decoding_rejects = _store_stage("decoded", tickets, refused, target, owned)
+    decoded, decoding_rejects = _store_stage("decoded", outcomes, target, owned)
 
     loads = owned | decoded.partitions | {values[1:] for values in decoding_rejects.partitions}
     stored = decoded.read().fillna("", LOAD)
@@ -82,10 +83,9 @@ def run_provincial_days(
     loads |= set(map(tuple, cancelled_now.collect()))
     due = join_dimension(stored.where(_in_loads(loads)), _cancellations(stored), TICKET_KEY, "anti")
     due = due.withColumnRenamed("etl_date", "dt")
-    lines, unsound = build_fact(spark, due, issues, plays, stations)
-    fact, fact_rejects = _store_stage(
-        "fact", provincial_layout(lines), _as_rejects(unsound), target, loads
-    )
+    lines, unsound, screened = build_fact(spark, due, issues, plays, stations)
+    built = Outcomes(provincial_layout(lines), unsound, screened)
+    fact, fact_rejects = _store_stage("fact", [built], target, loads)
     return ProvincialRun(decoded, fact, decoding_rejects, fact_rejects)
 
 
@@ -133,12 +133,12 @@ def provincial_daily_run(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _decoded_feed(
     spark: SparkSession, province: str, source: Source, plays: DataFrame, days: Selection
-) -> tuple[DataFrame, DataFrame]:
+) -> Outcomes:
     schema, decode = FEEDS[province]
     raw = read_table(spark, source, schema).where(selected("etl_date", days))
-    tickets, refused = decode(raw, plays)
-    rejects = _as_rejects(refused.withColumn("province", F.lit(province)))
-    return tickets.withColumnRenamed("dt", "etl_date"), rejects
+    tickets, refused, screened = decode(raw, plays)
+    rejects = refused.withColumn("province", F.lit(province))
+    return Outcomes(tickets.withColumnRenamed("dt", "etl_date"), rejects, screened)
 
 
 def _as_rejects(rows: DataFrame) -> DataFrame:
@@ -147,14 +147,18 @@ def _as_rejects(rows: DataFrame) -> DataFrame:
 
 
 def _store_stage(
-    stage: str, rows: DataFrame, rejects: DataFrame, target: str, loads: Collection[Partition]
+    stage: str, outcomes: list[Outcomes], target: str, loads: Collection[Partition]
 ) -> list[Written]:
+    accepted, refused, screened = zip(*outcomes)
+    rows = functools.reduce(DataFrame.union, accepted)
+    rejects = functools.reduce(DataFrame.union, map(_as_rejects, refused))
     rejects, own = rejects.withColumn("stage", F.lit(stage)), [(stage, *load) for load in loads]
-    return run_together(
-        rows.sparkSession,
-        lambda: replace_partitions(rows, f"{target}/{stage}", LOAD, loads),
-        lambda: replace_partitions(rejects, f"{target}/rejects", ["stage", *LOAD], own),
-    )
+    with screened_once(*screened):
+        return run_together(
+            rows.sparkSession,
+            lambda: replace_partitions(rows, f"{target}/{stage}", LOAD, loads),
+            lambda: replace_partitions(rejects, f"{target}/rejects", ["stage", *LOAD], own),
+        )
 
 
 def _in_loads(loads: Collection[Partition]) -> Column:

@@ -18,7 +18,7 @@ from drawledger.functions.bet_maps import map_cost
 from drawledger.functions.times import day_text, readable_time
 from drawledger.games import TERMINAL_GAMES, terminal_products
 from drawledger.plans.terminal_loads import decode_distinct_tickets, read_terminal_tickets
-from drawledger.sinks.loads import Load, store_load
+from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sinks.tables import empty_unwritten, stored_partitions
 from drawledger.sources.tables import Source, read_table, warehouse_tables
 from drawledger.workspace import scratch_folder
@@ -49,17 +49,15 @@ def reload_sale_dates(
     Tickets with an unreadable time have no sale date and belong to the runs without a start.
     """
     sold = DateRange.of(start, end)
-    decoded, rejects = decode_distinct_tickets(
+    decoded, rejects, screened = decode_distinct_tickets(
         read_terminal_tickets(spark, source, games, sold),
         read_table(spark, plays, schemas.PLAYS),
         run_day(run_date),
     )
-    load = store_load(
-        decoded.withColumn("sale_date", day_text(readable_time("order_datetime"))),
-        rejects.withColumn("sale_date", day_text(readable_time("tratime"))),
-        target,
-        RANGE_KEYS,
-    )
+    decoded = decoded.withColumn("sale_date", day_text(readable_time("order_datetime")))
+    rejects = rejects.withColumn("sale_date", day_text(readable_time("tratime")))
+    with screened_once(screened):
+        load = store_load(decoded, rejects, target, RANGE_KEYS)
     products = terminal_products(as_list(games))
     loaded_games = {(game.code,) for game in TERMINAL_GAMES if game.product in products}
     for table in load:

@@ -12,8 +12,13 @@ from drawledger.arguments import DateRange, Selection, as_list, run_day
 from drawledger.functions.fingerprints import ticket_id
 from drawledger.functions.parsing import is_usable_amount, whole_yuan
 from drawledger.games import KENO, SLTO, terminal_products
-from drawledger.operators.decoding import as_decoded_tickets, decode_boards, with_bet_totals
-from drawledger.operators.screening import accepted, first_failure, rejected
+from drawledger.operators.decoding import (
+    as_decoded_tickets,
+    decode_boards,
+    settle_bets,
+    with_bet_totals,
+)
+from drawledger.operators.screening import Outcomes, accepted, first_failure, rejected
 from drawledger.operators.terminal_tickets import (
     board_requirements,
     decoded_terminal_tickets,
@@ -21,7 +26,7 @@ from drawledger.operators.terminal_tickets import (
     terminal_values,
 )
 from drawledger.session import run_together
-from drawledger.sinks.loads import Load, rejects_location, store_load
+from drawledger.sinks.loads import Load, rejects_location, screened_once, store_load
 from drawledger.sinks.tables import append_rows
 from drawledger.sources.tables import Source, read_table, table_location, warehouse_table
 from drawledger.workspace import scratch_folder
@@ -41,17 +46,12 @@ def read_terminal_tickets(
 
 def decode_distinct_tickets(
     tickets: DataFrame, plays: DataFrame, run_date: str, issue_column: str = "indraw"
-) -> tuple[DataFrame, DataFrame]:
-    """The decoded tickets and the rejects among the distinct raw rows.
-
-    Rejects are picked out before their repeats are removed, so only the accepted side pays for a
-    shuffle of the whole feed.
-    """
-    screened = screen_terminal_tickets(tickets.distinct(), plays, issue_column)
+) -> Outcomes:
+    """The decoded tickets and the rejects among the distinct raw rows."""
+    screened = settle_bets(screen_terminal_tickets(tickets.distinct(), plays, issue_column))
     decoded = decoded_terminal_tickets(screened, tickets.schema, F.lit(run_date), issue_column)
-    with_repeats = screen_terminal_tickets(tickets, plays, issue_column)
-    rejects = rejected(with_repeats, [*tickets.columns, "game_code"]).distinct()
-    return decoded, rejects.withColumn("dt", F.lit(run_date))
+    rejects = rejected(screened, [*tickets.columns, "game_code"]).withColumn("dt", F.lit(run_date))
+    return Outcomes(decoded, rejects, screened)
 
 
 def load_terminal_tickets(
@@ -72,13 +72,14 @@ def load_terminal_tickets(
     ``start`` and ``end`` limit the sale dates, as in ``reload_sale_dates``, which is the job to use
     if the ranges of different runs may overlap.
     """
-    decoded, rejects = decode_distinct_tickets(
+    decoded, rejects, screened = decode_distinct_tickets(
         read_terminal_tickets(spark, source, games, DateRange.of(start, end)),
         read_table(spark, plays, schemas.PLAYS),
         run_day(run_date),
         issue_column,
     )
-    return store_load(decoded, rejects, target, LOAD_KEYS, cluster=False)
+    with screened_once(screened):
+        return store_load(decoded, rejects, target, LOAD_KEYS, cluster=False)
 
 
 def backfill_keno_tickets(
@@ -97,14 +98,15 @@ def backfill_keno_tickets(
     # A time sorts before a date exactly when its first ten characters do, and comparing the
     # whole text lets the scan skip row groups.
     in_scope = (F.col("traprod") == KENO.product) & (F.col("tratime") < run_day(sold_before))
-    decoded, rejects = decode_distinct_tickets(
+    decoded, rejects, screened = decode_distinct_tickets(
         tickets.where(in_scope),
         read_table(spark, plays, schemas.PLAYS),
         run_day(run_date),
         issue_column="externaldraw",
     )
     by_issue = decoded.withColumn("issue", F.col("valid_issue"))
-    return store_load(by_issue, rejects, target, LOAD_KEYS, subdivide_by=["issue"])
+    with screened_once(screened):
+        return store_load(by_issue, rejects, target, LOAD_KEYS, subdivide_by=["issue"])
 
 
 def append_legacy_tickets(
@@ -127,9 +129,9 @@ def append_legacy_tickets(
         "amount": is_usable_amount("traamt"),
         **board_requirements(),
     }
-    screened = decode_boards(
-        tickets, read_table(spark, plays, schemas.PLAYS), schemas.LEGACY_SLOT_COLUMNS
-    ).withColumn("reason", first_failure(requirements))
+    plays = read_table(spark, plays, schemas.PLAYS)
+    with_bets = decode_boards(tickets, plays, schemas.LEGACY_SLOT_COLUMNS)
+    screened = settle_bets(with_bets.withColumn("reason", first_failure(requirements)))
     time = F.col("tratime").cast("string")
     decoded = as_decoded_tickets(
         accepted(screened),
@@ -140,13 +142,13 @@ def append_legacy_tickets(
         **terminal_values(whole_yuan("traamt")),
     )
     rejects = rejected(screened, tickets.columns).hint("rebalance")
-    return Load(
-        *run_together(
+    with screened_once(screened):
+        table, refused = run_together(
             spark,
             lambda: append_rows(decoded, target, LOAD_KEYS),
             lambda: append_rows(rejects, rejects_location(target), LOAD_KEYS),
         )
-    )
+    return Load(table, refused)
 
 
 def terminal_keno_load(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -17,7 +17,7 @@ from drawledger.plans.fact_loads import load_beijing_fact
 from drawledger.plans.stages import StagedRun
 from drawledger.plans.terminal_loads import LOAD_KEYS, decode_distinct_tickets
 from drawledger.session import run_together
-from drawledger.sinks.loads import Load, store_load
+from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sinks.tables import replace_table
 from drawledger.sources.tables import Source, read_table, warehouse_tables
 from drawledger.workspace import scratch_folder
@@ -47,9 +47,10 @@ def run_terminal_to_audit(
     plays = read_table(spark, plays, schemas.PLAYS)
 
     def decode_and_migrate(tickets: DataFrame, target: str) -> Load:
-        decoded, rejects = decode_distinct_tickets(tickets, plays, day)
+        decoded, rejects, screened = decode_distinct_tickets(tickets, plays, day)
         migrated = decoded.withColumns(current_codes(repeatable=False))
-        return store_load(migrated, rejects, target, LOAD_KEYS, cluster=False)
+        with screened_once(screened):
+            return store_load(migrated, rejects, target, LOAD_KEYS, cluster=False)
 
     def warehouse_side() -> DataFrame:
         raw = read_table(spark, source, schemas.TERMINAL_TICKETS)

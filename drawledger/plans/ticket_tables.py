@@ -11,7 +11,7 @@ from drawledger.functions.arithmetic import total
 from drawledger.functions.parsing import is_whole_number
 from drawledger.operators.decoding import screen_maps
 from drawledger.operators.screening import accepted, rejected
-from drawledger.sinks.loads import Load, store_load
+from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sinks.tables import Written, replace_partitions, require_other_location
 from drawledger.sources.tables import Source, read_decoded_tickets, warehouse_table
 from drawledger.workspace import scratch_folder
@@ -58,12 +58,10 @@ def convert_maps_to_list(spark: SparkSession, source: Source, target: str) -> Lo
     require_other_location(spark, source, target)
     tickets = read_decoded_tickets(spark, source)
     screened = screen_maps(tickets)
-    return store_load(
-        accepted(screened).drop(*schemas.BET_MAPS),
-        rejected(screened, tickets.columns),
-        target,
-        ["province", "game_code"],
-    )
+    listed = accepted(screened).drop(*schemas.BET_MAPS)
+    rejects = rejected(screened, tickets.columns)
+    with screened_once(screened):
+        return store_load(listed, rejects, target, ["province", "game_code"])
 
 
 def bet_maps_to_list(spark: SparkSession, warehouse: str) -> DataFrame:

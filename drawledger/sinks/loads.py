@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,21 @@ def rejects_location(target: str) -> str:
     return f"{target.rstrip('/')}_rejects"
 
 
+@contextmanager
+def screened_once(*frames: DataFrame) -> Iterator[None]:
+    """Hold screened rows on the executors while their outcomes are written.
+
+    Decoding then runs once, not once for each outcome. What a lost executor held is decoded again.
+    """
+    try:
+        for frame in frames:
+            frame.persist().count()
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
 def store_load(
     accepted: DataFrame,
     rejected: DataFrame,
@@ -35,9 +51,6 @@ def store_load(
 
     Both tables are partitioned by ``load_keys``, the target also by ``subdivide_by``. When a
     corrected source is loaded again, rejects that no longer occur are cleared.
-
-    Each side reads the source for itself. Nothing is cached in between, because that would spill
-    a copy of the whole feed to the executors' disks for the sake of its few rejects.
     """
     spark, rejects = accepted.sparkSession, rejects_location(target)
     is_rerun = table_exists(spark, rejects)

@@ -16,8 +16,10 @@ from drawledger.audit.summaries import (
 from drawledger.operators.dimensions import fits_broadcast, join_dimension
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import screen_terminal_tickets
+from drawledger.plans.fact_loads import load_beijing_fact
 from drawledger.plans.play_codes import play_code_lookup
-from drawledger.plans.terminal_loads import decode_distinct_tickets
+from drawledger.plans.provincial_loads import load_fujian_tickets
+from drawledger.plans.terminal_loads import decode_distinct_tickets, load_terminal_tickets
 from drawledger.quality.tickets import sales_outside_window
 from drawledger.reports.bets import digit_game_exposure
 from drawledger.reports.stations import audit_ticket_sample, operator_cancel_rates, top_stations
@@ -53,12 +55,33 @@ def test_a_daily_summary_reads_five_columns_and_only_its_draws(spark, warehouse,
 
 def test_decoding_reads_each_board_once_and_lets_filters_reach_the_scan(spark, warehouse, plan):
     tickets, plays = warehouse_tables(spark, warehouse, "terminal_tickets", "dim_play")
-    decoded, _ = decode_distinct_tickets(tickets, plays, "2020-01-01")
+    decoded = decode_distinct_tickets(tickets, plays, "2020-01-01").accepted
     assert plan(decoded).count("[0-9]{1,2}){0,19}){0,2}") == 1
     keno = rejected(screen_terminal_tickets(tickets, plays), ["traprod"]).where("traprod = '22'")
     assert "EqualTo(traprod,22)" in plan(keno)
 
 
+@pytest.mark.parametrize(
+    "load, tables",
+    [
+        (load_terminal_tickets, "terminal_tickets dim_play"),
+        (load_fujian_tickets, "fj_tickets dim_play"),
+        (load_beijing_fact, "d2_sell dim_issue dim_play dim_station"),
+    ],
+)
+def test_a_load_passes_over_its_source_once(spark, warehouse, target, load, tables):
+    source, *dimensions = warehouse_tables(spark, warehouse, *tables.split())
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table, rejects = load(spark, source.mapInArrow(counted, source.schema), *dimensions, target)
+    assert table.rows and rejects.rows and rows_read.value == source.count()
+
+
 def test_a_large_dimension_is_salted_instead_of_broadcast(spark, plan):
     rows = spark.range(10**9).withColumn("key", F.col("id") % 3)
     small, many_rows, large = (spark.range(size).toDF("key") for size in (100, 1_000_001, 10**8))
