@@ -22,6 +22,8 @@ from drawledger.sources.database import Database
 from drawledger.sources.tables import Layout
 from drawledger.streaming.runner import Pace
 
+COMMANDS = (*JOBS, *REPORTS)
+
 
 def database_from_file(path: str) -> Database:
     """Read ``{"url": ..., "user": ..., ...}``, which keeps credentials off the command line."""
@@ -84,8 +86,8 @@ def _add_command(commands: Any, function: Callable[..., Any]) -> None:
         parser.add_argument("--save-to", help="store all rows in this table")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(functions: Sequence[Callable[..., Any]] = COMMANDS) -> argparse.ArgumentParser:
+    """The parser with one command for each function."""
     parser = argparse.ArgumentParser(
         prog="drawledger",
         description="Tables are paths (with a slash) or catalog names. Lists are comma-separated.",
@@ -95,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*JOBS, *REPORTS):
+    for function in functions:
         _add_command(commands, function)
     return parser
 
@@ -116,9 +118,13 @@ def present(result: Any, rows: int) -> None:
             present(part, rows)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    functions: Sequence[Callable[..., Any]] = COMMANDS,
+) -> None:
     """Run one command, on the given session or on a new one."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(functions).parse_args(arguments))
     function, master, hive, settings, rows, save_to = (
         options.pop(name) for name in ("function", "master", "hive", "conf", "show", "save_to")
     )
