@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drawledger.llm import (
     context_mixing,
     decontamination,
+    fingerprints,
     near_duplicates,
     packing,
     pii,
@@ -53,6 +54,12 @@ def duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(corpus_table(spark, corpus, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, corpus: str) -> DataFrame:
+    """The fingerprint of every document."""
+    fingerprint = fingerprints.Fingerprinter().fingerprint("text").alias("fingerprint")
+    return corpus_table(spark, corpus, "documents").select("doc_id", fingerprint)
+
+
 def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document under the unigram and the context-mixing model. A fifth are held out."""
     documents, held_out = corpus_table(spark, corpus, "documents"), in_fold(1, 5)

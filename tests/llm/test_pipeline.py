@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from drawledger.llm import queries
+from drawledger.cli import main
+from drawledger.llm.__main__ import COMMANDS
 from drawledger.llm.corpus import corpus_table
 from drawledger.workspace import staged
 from tests.llm.support import edited, with_clashing_columns, write_corpus
@@ -42,19 +43,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, warehouse, tmp_path):
     assert [row.text for row in kept["personal_data"]] == [*clean[:2], f"{clean[2]} [EMAIL]"]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        corpus_pipeline.run,
-        queries.archived_pages,
-        queries.duplicate_classes,
-        queries.language_model_scores,
-        queries.personal_data,
-        queries.token_length_histogram,
-        queries.benchmark_leaks,
-        queries.quality_scores,
-        queries.toxicity_scores,
-    ],
-)
+def test_an_operator_runs_from_the_command_line(spark, warehouse, target):
+    main(f"document-fingerprints --corpus {warehouse} --save-to {target}".split(), spark, COMMANDS)
+    assert spark.read.parquet(target).count() == corpus_table(spark, warehouse, "documents").count()
+
+
+@pytest.mark.parametrize("query", [corpus_pipeline.run, *COMMANDS])
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
