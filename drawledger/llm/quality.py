@@ -9,6 +9,7 @@ is compared with all of them by exact cosine, in blocks. Nothing but the text en
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,9 +50,7 @@ class QualityModel:
     neighbours: int
 
     def scores(self, texts: pa.StringArray) -> pa.Array:
-        starts = range(0, len(texts), TEXTS_PER_BLOCK)
-        blocks = (self._votes(term_vectors(texts.slice(at, TEXTS_PER_BLOCK))) for at in starts)
-        return pa.array(np.concatenate([np.empty(0), *blocks]))
+        return pa.array(np.concatenate([np.empty(0), *map(self._votes, _term_blocks(texts))]))
 
     def _votes(self, terms: np.ndarray) -> np.ndarray:
         has_terms = terms.any(axis=1)
@@ -79,8 +78,8 @@ def fit_quality_model(
     """
 
     def packed(texts: pa.StringArray) -> pa.Array:
-        vectors = term_vectors(texts).astype(np.float16)
-        return Ragged(vectors.ravel(), TERMS * np.arange(len(texts) + 1)).to_bytes()
+        vectors = [row for block in _term_blocks(texts) for row in block.astype(np.float16)]
+        return Ragged.of(vectors, np.float16).to_bytes()
 
     vector = over_texts(documents.sparkSession, packed, "binary").alias("terms")
     examples = labelled_examples(documents, labels, "quality", max_examples)
@@ -123,6 +122,11 @@ def term_vectors(texts: pa.StringArray) -> np.ndarray:
     return np.sqrt(counts / np.maximum(tokens.sizes, 1)[:, None])
 
 
+def _term_blocks(texts: pa.StringArray) -> Iterator[np.ndarray]:
+    for first in range(0, len(texts), TEXTS_PER_BLOCK):
+        yield term_vectors(texts.slice(first, TEXTS_PER_BLOCK))
+
+
 def _shapes(texts: pa.StringArray) -> pa.Array:
     """The texts with each run of capitals, small letters, digits or one sign as one character."""
     raw = Ragged.from_bytes(texts)

@@ -27,12 +27,12 @@ from drawledger.operators.dimensions import join_dimension
 from drawledger.workspace import staged
 
 MAX_EXAMPLES = 20_000
-MAX_INSULTS = 20_000
 LEAST_PRECISION = 0.8
 LEAST_TEXTS = 2
 VOTES_PER_TEXT = 6
 STEM_LETTERS = (4, 5, 6)
 LONGEST_STEM_BYTES = 8
+LONGEST_WORD_BYTES = 64
 
 # The curve before any label is seen: its intercept, and its slopes for weight and density.
 PRIOR_CURVE = (-4.0, 2.0, 2.0)
@@ -149,8 +149,8 @@ def _features() -> list[Column]:
 def _learned_insults(examples: DataFrame) -> dict[str, float]:
     """Words and stems that occur almost only in toxic texts, and best explain one of them.
 
-    Each toxic text votes for its few strongest terms. That keeps out the harmless rare words of a
-    toxic text that has many copies. A term weighs the square of its smoothed precision.
+    Each toxic text votes for its few strongest terms. That bounds the lexicon, and keeps out the
+    rare harmless words of a toxic text with many copies. A term weighs its precision squared.
     """
     words = examples.select("doc_id", "label", F.array_distinct(words_of("text")).alias("words"))
     stems = [F.transform("words", functools.partial(_stem, letters)) for letters in STEM_LETTERS]
@@ -159,7 +159,8 @@ def _learned_insults(examples: DataFrame) -> dict[str, float]:
     toxic, texts = F.col("toxic"), F.col("texts")
     weight = (toxic / (texts + 2)) ** 2
     telling = (
-        uses.groupBy("term")
+        uses.where(F.octet_length("term") <= LONGEST_WORD_BYTES)
+        .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
         .where((toxic >= LEAST_TEXTS) & (toxic >= LEAST_PRECISION * texts))
         .select("term", weight.alias("weight"), (toxic * weight**2).alias("strength"))
@@ -171,8 +172,6 @@ def _learned_insults(examples: DataFrame) -> dict[str, float]:
         .agg(F.slice(ballot, 1, VOTES_PER_TEXT).alias("votes"))
         .select(F.inline("votes"))
         .distinct()
-        .orderBy(F.desc("strength"), "term")
-        .limit(MAX_INSULTS)
     )
     return {row.term: row.weight for row in elected.collect()}
 

@@ -21,6 +21,7 @@ from drawledger.workspace import staged
 END = ""
 SMOOTHING = 0.5
 BROADCAST_TOKENS = 400_000
+BROADCAST_TOKEN_BYTES = 64
 
 
 def plain_tokens(texts: pa.StringArray) -> pa.ListArray:
@@ -52,12 +53,13 @@ def unigram_scores(
 
     The score sums ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` over the tokens, for a token's count
     ``c`` among ``N`` tokens of ``V`` kinds. Null and blank texts are the end mark alone. Up to
-    ``broadcast_tokens`` frequent tokens are looked up in place; the rest are joined, and being
-    rare they make no hot keys.
+    ``broadcast_tokens`` short, frequent tokens are looked up in place, which keeps the hot keys out
+    of the join that serves the rest.
     """
     spark = documents.sparkSession
     total, kinds, least_frequent = _summary(counts, broadcast_tokens)
-    is_frequent = F.col("count") >= least_frequent
+    is_short = F.octet_length("token") <= BROADCAST_TOKEN_BYTES
+    is_frequent = is_short & (F.col("count") >= least_frequent)
     frequent = spark.sparkContext.broadcast(counts.where(is_frequent).toArrow().combine_chunks())
     looked_up = over_texts(
         spark,
