@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawledger.llm.alignment import allowed_edits, is_similar
-from drawledger.llm.arrays import Ragged, arrow_lists, permutations
+from drawledger.llm.arrays import Ragged, arrow_lists, mix, permutations
 from drawledger.llm.components import connected_components
 from drawledger.llm.corpus import row_key
 from drawledger.llm.order_minhash import order_minhash
 from drawledger.llm.runtime import over_texts, structs
-from drawledger.llm.words import SHINGLE_WORDS, word_shingles
+from drawledger.llm.words import SHINGLE_WORDS, shingles_of, split_words, word_shingles
 from drawledger.operators.dimensions import join_dimension
 from drawledger.workspace import staged
 
@@ -50,7 +50,9 @@ class Similarity:
     block_shingles: int = 2**18
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For every row ``doc_id``, ``class_id`` and ``class_size``; a class has its least id.
 
     Case and punctuation don't count. A text without words joins only its exact copies, null being
@@ -120,17 +122,17 @@ def _components(documents: DataFrame, texts: DataFrame, similarity: Similarity)
     members = staged(_beside_pivots(texts), "bucket-members")
     pairs = members.select("node", "pivot").distinct()
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    sequences = staged(_sequences(documents, texts.join(involved, "node"), similarity), "shingles")
-    known = connected_components(_similar_pairs(pairs, sequences, similarity.threshold))
+    sequences = staged(_sequences(documents, texts.join(involved, "node")), "words")
+    known = connected_components(_similar_pairs(pairs, sequences, similarity))
     unsettled = staged(_in_mixed_buckets(_with_roots(members.drop("pivot"), known)), "unsettled")
     if unsettled.isEmpty():
         return known
-    hopeful = staged(_hopeful_nodes(unsettled, sequences, similarity.threshold), "hopeful")
+    hopeful = staged(_hopeful_nodes(unsettled, sequences, similarity), "hopeful")
     tiles = _tiles(join_dimension(unsettled, hopeful, "node", "semi"), similarity.block_shingles)
     more = (
-        tiles.join(sequences, "node")
+        join_dimension(sequences, staged(tiles, "tiles"), "node", skewed=False)
         .groupBy("bucket", "low", "high")
-        .applyInArrow(lambda tile: _tile_links(tile, similarity.threshold), "node long, root long")
+        .applyInArrow(lambda tile: _tile_links(tile, similarity), "node long, root long")
     )
     return connected_components(known.unionByName(more))
 
@@ -145,28 +147,34 @@ def _beside_pivots(texts: DataFrame) -> DataFrame:
     return joined.where(F.col("node") != F.col("pivot"))
 
 
-def _sequences(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of these texts, made anew so that only those of candidates are stored."""
+def _sequences(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``words`` of these texts as 32-bit hashes, which take half the room of their shingles."""
+
+    def packed(batch: pa.StringArray) -> pa.Array:
+        words = split_words(batch).hashes()
+        return Ragged(words.values.astype(np.uint32), words.offsets).to_bytes()
+
     wanted = staged(texts.select("row_key", "node"), "candidates")
     found = join_dimension(documents.select(row_key(), "text"), wanted, "row_key")
-    shingles = over_texts(
-        documents.sparkSession,
-        lambda batch: word_shingles(batch, similarity.width).to_bytes(),
-        "binary",
-    )
-    return found.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
+    words = over_texts(documents.sparkSession, packed, "binary")
+    return found.dropDuplicates(["node"]).select("node", words.alias("words"))
+
+
+def _shingles(packed_words: pa.Array, width: int) -> Ragged:
+    words = Ragged.from_bytes(packed_words, np.uint32)
+    return shingles_of(Ragged(mix(words.values), words.offsets), width)
 
 
-def _similar_pairs(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
     def aligned(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = zip(Ragged.from_bytes(left, np.uint64), Ragged.from_bytes(right, np.uint64))
-        return pa.array([is_similar(*pair, threshold) for pair in both], pa.bool_())
+        both = zip(_shingles(left, similarity.width), _shingles(right, similarity.width))
+        return pa.array([is_similar(*pair, similarity.threshold) for pair in both], pa.bool_())
 
     similar = F.arrow_udf(aligned, "boolean").asNondeterministic()
     return (
-        pairs.join(sequences.toDF("pivot", "pivot_shingles"), "pivot")
+        pairs.join(sequences.toDF("pivot", "pivot_words"), "pivot")
         .join(sequences, "node")
-        .where(similar("shingles", "pivot_shingles"))
+        .where(similar("words", "pivot_words"))
         .select("node", "pivot")
     )
 
@@ -181,16 +189,19 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return join_dimension(members, staged(mixed.where("mixed"), "mixed"), "bucket", "semi")
 
 
-def _hopeful_nodes(members: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
+def _hopeful_nodes(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with enough shingles that also occur in another class to be linked to one."""
-    texts = sequences.join(members.select("node", "root", "size").distinct(), "node")
+    nodes = staged(members.select("node", "root", "size").distinct(), "unsettled-nodes")
+    texts = join_dimension(sequences, nodes, "node", skewed=False)
     each = F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("place")
-    shingle = F.xxhash64(F.substring("shingles", (8 * F.col("place") + 1).cast("int"), 8))
+    first_byte = (4 * F.col("place") + 1).cast("int")
+    shingle = F.xxhash64(F.substring("words", first_byte, 4 * similarity.width))
     uses = texts.select("*", each).select("node", "root", "size", shingle.alias("shingle"))
     spread = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
     shared = join_dimension(uses, staged(spread.where("spread"), "spread"), "shingle", "semi")
     counted = shared.groupBy("node", "size").count()
-    return counted.where(F.col("count") >= threshold * F.col("size") - 1e-6).select("node")
+    enough = F.col("count") >= similarity.threshold * F.col("size") - 1e-6
+    return counted.where(enough).select("node")
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -222,9 +233,10 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
+def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links between roots to connect whatever is similar across the tile's two blocks."""
-    shingles = Ragged.from_bytes(tile["shingles"].combine_chunks(), np.uint64)
+    threshold = similarity.threshold
+    shingles = _shingles(tile["words"].combine_chunks(), similarity.width)
     distinct, codes = np.unique(shingles.values, return_inverse=True)
     coded, sizes = Ragged(codes, shingles.offsets), shingles.sizes
     roots, blocks = tile["root"].to_numpy(), tile["block"].to_numpy()
