@@ -1,7 +1,9 @@
-"""The standard tables of a corpus, its folds and its labelled examples."""
+"""The standard tables of a corpus, its labelled examples, and expressions over its documents."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(lowered, r"[^\p{L}\p{N}\p{M}]+"), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. Used directly in a lambda, it would be computed for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def row_key() -> Column:
     """Tells documents apart even if ids repeat or are null. It sorts by id, with nulls last."""
     return F.struct(

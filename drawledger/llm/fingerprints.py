@@ -8,13 +8,12 @@ All of it happens inside the document's row, so fingerprinting needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from drawledger.llm.corpus import words_of
+from drawledger.llm.corpus import let, words_of
 from drawledger.llm.words import SHINGLE_WORDS
 
 PROBES = 8
@@ -43,8 +42,8 @@ class Fingerprinter:
         A text of fewer than ``width`` words is one shingle. Null, empty and other texts without
         words all have the same fingerprint.
         """
-        hashes = _let(F.transform(words_of(text), lambda word: F.xxhash64(word)), self._shingles)
-        return _let(self._minima(hashes), self._packed)
+        hashes = let(F.transform(words_of(text), lambda word: F.xxhash64(word)), self._shingles)
+        return let(self._minima(hashes), self._packed)
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The estimated Jaccard resemblance of two texts, from 0 to 1; null without a fingerprint.
@@ -61,7 +60,7 @@ class Fingerprinter:
 
         differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), _plus)
         corrected = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
-        return _let(corrected, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        return let(corrected, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingles(self, words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.width, F.lit(0)))
@@ -82,7 +81,7 @@ class Fingerprinter:
 
             return F.filter(ordered, opens_bin)
 
-        least = _let(F.sort_array(F.concat(hashes, markers)), firsts)
+        least = let(F.sort_array(F.concat(hashes, markers)), firsts)
         return F.transform(least, lambda value: F.when(value.bitwiseAND(end) != end, value))
 
     def _packed(self, minima: Column) -> Column:
@@ -101,7 +100,7 @@ class Fingerprinter:
             return F.transform(F.lit(list(range(0, self.bins, per_number))), number)
 
         every_bin = F.sequence(F.lit(0), F.lit(self.bins - 1))
-        return _let(F.filter(every_bin, lambda at: minima[at].isNotNull()), pack)
+        return let(F.filter(every_bin, lambda at: minima[at].isNotNull()), pack)
 
     def _densified(self, minima: Column, filled: Column, at: Column) -> Column:
         """A bin's own minimum, or that of the first filled bin in its sequence.
@@ -121,10 +120,5 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Used directly in a lambda, it would be computed for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _plus(left: Column, right: Column) -> Column:
     return left + right

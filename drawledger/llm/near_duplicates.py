@@ -18,13 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawledger.llm.alignment import allowed_edits, is_similar
 from drawledger.llm.arrays import Ragged, arrow_lists, mix, permutations
 from drawledger.llm.components import connected_components
-from drawledger.llm.corpus import row_key
+from drawledger.llm.corpus import let, row_key
 from drawledger.llm.order_minhash import order_minhash
 from drawledger.llm.runtime import over_texts, structs
 from drawledger.llm.words import SHINGLE_WORDS, shingles_of, split_words, word_shingles
@@ -191,12 +191,16 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _hopeful_nodes(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with enough shingles that also occur in another class to be linked to one."""
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), (4 * F.col("size")).cast("int"), F.lit(4))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(words, at, shingle_bytes)))
+
+    shingle_bytes = 4 * similarity.width
     nodes = staged(members.select("node", "root", "size").distinct(), "unsettled-nodes")
-    texts = join_dimension(sequences, nodes, "node", skewed=False)
-    each = F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("place")
-    first_byte = (4 * F.col("place") + 1).cast("int")
-    shingle = F.xxhash64(F.substring("words", first_byte, 4 * similarity.width))
-    uses = texts.select("*", each).select("node", "root", "size", shingle.alias("shingle"))
+    uses = join_dimension(sequences, nodes, "node", skewed=False).select(
+        *nodes.columns, F.explode(let(F.col("words"), shingles)).alias("shingle")
+    )
     spread = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
     shared = join_dimension(uses, staged(spread.where("spread"), "spread"), "shingle", "semi")
     counted = shared.groupBy("node", "size").count()

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from drawledger.llm.alignment import banded_distance, is_similar
 from drawledger.llm.arrays import mix, permutations
 from drawledger.llm.components import connected_components
 from drawledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from drawledger.llm.order_minhash import order_minhash
+from drawledger.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, edit_distance, edited, prose, shingles
 from tests.support import bag, frame
 
@@ -96,3 +98,13 @@ def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     found = drop_near_duplicates(rows)
     assert found.dtypes == rows.dtypes
     assert bag(found, "doc_id", "text") == bag(kept)
+
+
+def test_very_long_look_alikes_are_told_apart_when_nothing_can_be_broadcast(spark, monkeypatch):
+    first = prose(0, 100_000)
+    second = edited(first, 6500, seed=1)
+    texts = [first, second, edited(second, 9, seed=2), edited(first, 6500, seed=3), second]
+    monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, texts).withColumn("salt", F.lit("own")))
+        assert bag(kept, "doc_id", "salt") == bag([(0, "own"), (1, "own"), (3, "own")])
