@@ -15,8 +15,7 @@ from tokenizers import Tokenizer
 from drawledger.llm.arrays import Ragged
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_200_000
-LONGEST_REMEMBERED_WORD = 24
+REMEMBERED_BYTES = 48 * 1024 * 1024
 
 _SIGNS = ".,;:!?#$%&*"
 _CLASSES = bytes(
@@ -48,7 +47,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         whole, *words = self._ids([_PROBE, *_words(pa.array([_PROBE]))[0].as_py()])
         self._wordwise = whole == b"".join(words)
 
@@ -58,18 +57,18 @@ class Encoder:
             return Ragged.from_bytes(pa.array(self._ids(texts.to_pylist()), pa.binary()), np.uint32)
         words = _words(texts)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = Ragged.from_bytes(self._word_ids(distinct).take(coded.indices), np.uint32)
+        ids = Ragged.from_bytes(self._word_ids(coded.dictionary).take(coded.indices), np.uint32)
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
-    def _word_ids(self, words: list[str]) -> pa.BinaryArray:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._ids([words[place] for place in missing])):
-            found[place] = ids
-            if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = ids
-        return pa.array(found, pa.binary())
+    def _word_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"].combine_chunks())))
+        encoded = pa.table({"word": new, "ids": pa.array(self._ids(new.to_pylist()), pa.binary())})
+        if len(new) and self._known.nbytes + encoded.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, encoded])
+        found = pa.concat_tables([found, encoded])
+        places = pc.index_in(words, found["word"].combine_chunks())
+        return found["ids"].combine_chunks().take(places)
 
     def _ids(self, texts: list[str], step: int = 512) -> list[bytes]:
         encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
