@@ -26,7 +26,7 @@ WHERE reason IS NOT NULL
 
 TICKET_AMOUNT_CHECK = f"""
 WITH {sql.with_boards(sql.DISTINCT_TICKETS)}
-SELECT trasn, traprod, draws, nbrbrds, traamt::DOUBLE AS amount,
+SELECT trasn, traprod, draws, nbrbrds, if(traamt = 0, 0, traamt)::DOUBLE AS amount,
     draws * bet_cost AS expected_amount, bet_count AS filled_slots,
     coalesce(amount = expected_amount, false) AS amount_ok,
     coalesce(nbrbrds = bet_count, false) AS boards_ok

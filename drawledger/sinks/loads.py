@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from drawledger.session import run_together
+from drawledger.session import run_together, session_settings
+from drawledger.sinks.settings import CACHE_SETTINGS
 from drawledger.sinks.tables import Written, empty_unwritten, replace_partitions, table_exists
 
 
@@ -32,7 +33,8 @@ def screened_once(*frames: DataFrame) -> Iterator[None]:
     """
     try:
         for frame in frames:
-            frame.persist().count()
+            with session_settings(frame.sparkSession, CACHE_SETTINGS):
+                frame.persist().count()
         yield
     finally:
         for frame in frames:

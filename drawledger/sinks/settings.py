@@ -12,3 +12,9 @@ INSERT_SETTINGS = {
 # A light load can still touch hundreds of partitions. Its cost is then in opening files, so it is
 # spread over all cores even where its bytes would fit into one task. This changes no result.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
+# Rows that are cached on their way to a write get their tasks sized like those of the write.
+CACHE_SETTINGS = {
+    **WRITE_SETTINGS,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}

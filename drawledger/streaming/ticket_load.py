@@ -12,9 +12,11 @@ from drawledger import schemas
 from drawledger.arguments import run_day
 from drawledger.functions.bet_maps import bet_count, map_cost
 from drawledger.operators.decoding import is_live
+from drawledger.operators.decoding import settle_bets
 from drawledger.operators.repeats import distinct_rows
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import decoded_terminal_tickets, screen_terminal_tickets
+from drawledger.sinks.loads import screened_once
 from drawledger.sources.tables import Source, read_table
 from drawledger.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -41,14 +43,12 @@ def start_ticket_load(
     tickets = read_stream(spark, source, schemas.TERMINAL_TICKETS, pace)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        screened = screen_terminal_tickets(batch, read_table(spark, plays, schemas.PLAYS))
-        load_day = F.lit(run_day(run_date))
-        store_by_batch(
-            target,
-            number,
-            decoded_tickets=decoded_terminal_tickets(screened, batch.schema, load_day),
-            rejects=rejected(screened, batch.columns),
-        )
+        rules = read_table(spark, plays, schemas.PLAYS)
+        screened = settle_bets(screen_terminal_tickets(batch, rules))
+        decoded = decoded_terminal_tickets(screened, batch.schema, F.lit(run_day(run_date)))
+        rejects = rejected(screened, batch.columns)
+        with screened_once(screened):
+            store_by_batch(target, number, decoded_tickets=decoded, rejects=rejects)
 
     new_tickets = distinct_rows(tickets, *tickets.columns)
     return start_stream(new_tickets, store_batch, target, "append", pace)
