@@ -22,7 +22,7 @@ from drawledger.games import BEIJING, BEIJING_LIVE_STATUSES, PROVINCIAL_LIVE_STA
 from drawledger.operators.dimensions import join_dimension, plays_by_type, with_plays
 from drawledger.operators.projection import with_computed
 from drawledger.operators.screening import first_failure
-from drawledger.schemas import DECODED_TICKETS, SLOT_COLUMNS
+from drawledger.schemas import BET_MAPS, DECODED_TICKETS, SLOT_COLUMNS
 
 # Values of the decoded ticket columns that a feed has nothing for.
 DECODED_DEFAULTS = {
@@ -161,6 +161,12 @@ def screen_maps(tickets: DataFrame) -> DataFrame:
     return listed.withColumn("reason", F.when(equal_size & complete, None).otherwise(fault))
 
 
+def settle_maps(screened: DataFrame) -> DataFrame:
+    """Screened decoded tickets in the form worth keeping: with their maps only if rejected."""
+    is_rejected = F.isnotnull("reason")
+    return screened.withColumns({name: F.when(is_rejected, F.col(name)) for name in BET_MAPS})
+
+
 def is_live() -> Column:
     """Whether a decoded ticket counts as sold under its province's rules."""
     status = F.col("status")

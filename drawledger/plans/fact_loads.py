@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drawledger import schemas
 from drawledger.arguments import Selection, issue_range, run_day, selected
 from drawledger.games import BEIJING, FUJIAN, YUNNAN
-from drawledger.operators.decoding import is_live, screen_maps
+from drawledger.operators.decoding import is_live, screen_maps, settle_maps
 from drawledger.operators.fact_lines import (
     TICKET_COLUMNS,
     beijing_layout,
@@ -37,8 +37,7 @@ def build_fact(
     spark: SparkSession, tickets: DataFrame, issues: Source, plays: Source, stations: Source
 ) -> Outcomes:
     """The fact lines of the live tickets, and the live tickets whose maps aren't sound."""
-    unsound_maps = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in schemas.BET_MAPS}
-    screened = screen_maps(tickets.where(is_live())).withColumns(unsound_maps)
+    screened = settle_maps(screen_maps(tickets.where(is_live())))
     lines = fact_lines(
         accepted(screened),
         read_table(spark, issues, schemas.ISSUES),

@@ -9,7 +9,7 @@ from drawledger import schemas
 from drawledger.arguments import Selection, issue_range, selected
 from drawledger.functions.arithmetic import total
 from drawledger.functions.parsing import is_whole_number
-from drawledger.operators.decoding import screen_maps
+from drawledger.operators.decoding import screen_maps, settle_maps
 from drawledger.operators.screening import accepted, rejected
 from drawledger.sinks.loads import Load, screened_once, store_load
 from drawledger.sinks.tables import Written, replace_partitions, require_other_location
@@ -57,7 +57,7 @@ def convert_maps_to_list(spark: SparkSession, source: Source, target: str) -> Lo
     """Copy decoded tickets with one ordered, typed list ``bets`` in place of the five maps."""
     require_other_location(spark, source, target)
     tickets = read_decoded_tickets(spark, source)
-    screened = screen_maps(tickets)
+    screened = settle_maps(screen_maps(tickets))
     listed = accepted(screened).drop(*schemas.BET_MAPS)
     rejects = rejected(screened, tickets.columns)
     with screened_once(screened):
