@@ -35,9 +35,9 @@ GRAMS_PER_SHARD = 500_000
 LEAST_SHARDS = 4
 GRAMS_PER_STEP = 128
 
-BYTES_AT_ONCE = 2**21
+BYTES_AT_ONCE = 2**19
 GRAMS_AT_ONCE = 4096
-PENDING_GRAMS = 2**21
+PENDING_GRAMS = 2**19
 MEMO_BITS = 21
 
 # Code lengths are whole multiples of this many bits, so that sums don't depend on their order.
