@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
 TOO_SMALL_TO_COUNT_BYTES = 256 * 1024
-MAX_SALTS = 16
+CELLS_PER_TASK = 64
+STREAM_SALTS = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -36,21 +38,47 @@ def join_dimension(
     """Join on equally named columns, as an inner, left, semi or anti join.
 
     A dimension that fits is broadcast, and the rows don't move. A larger one is joined by a
-    shuffle in which the rows of each key are dealt out over several copies of the dimension, so
-    that a busy station or game doesn't end up in one task. Adaptive execution splits what is
-    still uneven. The salt is a hash of the row, so a repeated task deals the same way. Totals
-    with few rows per key are not ``skewed`` and need no copies.
+    shuffle in which the rows of a hot key are dealt out over as many tasks as their share asks
+    for, each with a copy of that key's dimension rows. Finding the hot keys takes a pass over the
+    rows, which those that are not ``skewed`` can do without. The salt is a hash of the row, so a
+    repeated task deals the same way; adaptive execution splits what is still uneven.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    if not skewed:
+    salts = _salts_of_key(rows, dimension, keys) if skewed else None
+    if salts is None:
         return rows.join(dimension, keys, how)
-    salts = min(MAX_SALTS, 1 + rows.sparkSession.sparkContext.defaultParallelism // 2)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int"))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(*hashable), salts).cast("int")).otherwise(0)
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def _salts_of_key(rows: DataFrame, dimension: DataFrame, keys: list[str]) -> Column | None:
+    """Over how many tasks a key's rows are dealt, on either side; ``None`` if no key is hot.
+
+    Rows are counted by hash cell, not by key, so a task hands on a bounded number of counts. A
+    cell is hot if it holds more than a task's even share. So fewer cells are hot than there are
+    tasks, and their copies add about 3% at most to a dimension with distinct keys. A stream cannot
+    be counted ahead, and all its keys are taken to be hot.
+    """
+    if rows.isStreaming:
+        return F.lit(STREAM_SALTS)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    # Equal numbers of different types hash differently.
+    common = rows.select(keys).union(dimension.select(keys)).schema
+    typed = (F.col(field.name).cast(field.dataType) for field in common)
+    cell = F.pmod(F.xxhash64(*typed), CELLS_PER_TASK * tasks)
+    counts = dict(rows.groupBy(cell).count().collect())
+    share = sum(counts.values()) / tasks
+    hot = {number: math.ceil(count / share) for number, count in counts.items() if count > share}
+    if not hot:
+        return None
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(salts, cell), F.lit(1))
 
 
 def issues_by_number(issues: DataFrame) -> DataFrame:
