@@ -23,13 +23,7 @@ from drawledger.operators.dimensions import join_dimension
 from drawledger.operators.draws import with_sale_period
 from drawledger.operators.ranking import with_overall_rank
 from drawledger.operators.repeats import distinct_rows
-from drawledger.operators.runs import (
-    BURST_TICKETS,
-    MAX_PAUSE_SECONDS,
-    is_burst,
-    minute_runs,
-    unite_runs,
-)
+from drawledger.operators.runs import BURST_TICKETS, MAX_PAUSE_SECONDS, is_burst, sale_runs
 from drawledger.quality.feeds import counters_in_order
 from drawledger.quality.packs import onward_moves
 from drawledger.reports.stations import clerk_cancellations
@@ -63,7 +57,7 @@ def _after_close(sales: DataFrame, issues: DataFrame) -> DataFrame:
 def _bursts(sales: DataFrame) -> DataFrame:
     """A busy hour has bursts by chance, whenever unrelated customers come within a minute."""
     hours = (
-        unite_runs(minute_runs(sales))
+        sale_runs(sales)
         .groupBy("station", period_start("first_at", HOUR_SECONDS))
         .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_burst()).alias("bursts"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawledger.functions.parsing import is_true
-from drawledger.functions.times import period_start, seconds_between
+from drawledger.functions.times import day_text, period_start, plus_seconds, seconds_between
 
 MAX_PAUSE_SECONDS = 60
 BURST_TICKETS = 3
@@ -30,15 +30,28 @@ def minute_runs(sales: DataFrame) -> DataFrame:
     )
 
 
-def unite_runs(runs: DataFrame) -> DataFrame:
-    """Unite the runs of a station that overlap or lie at most a minute apart."""
-    in_time = Window.partitionBy("station").orderBy("first_at", "last_at")
+def sale_runs(sales: DataFrame) -> DataFrame:
+    """The runs of a whole history of sales.
+
+    Each day of a station is sorted on its own. Only the runs within a minute of midnight, two a day
+    at most, then meet those of the station's other days.
+    """
+    day = day_text("first_at")
+    reach = plus_seconds("first_at", -MAX_PAUSE_SECONDS), plus_seconds("last_at", MAX_PAUSE_SECONDS)
+    inside_day = day_text(reach[0]) == day_text(reach[1])
+    return unite_runs(unite_runs(minute_runs(sales), day), F.when(inside_day, day))
+
+
+def unite_runs(runs: DataFrame, block: Column | int = 0) -> DataFrame:
+    """Unite the runs of a station and ``block`` that overlap or lie at most a minute apart."""
+    in_time = Window.partitionBy("station", "block").orderBy("first_at", "last_at")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = is_true(seconds_between(reached, "first_at") <= MAX_PAUSE_SECONDS)
     return (
-        runs.withColumn("starts_run", (~continues).cast("int"))
+        runs.withColumn("block", F.lit(block))
+        .withColumn("starts_run", (~continues).cast("int"))
         .withColumn("run_no", F.sum("starts_run").over(in_time))
-        .groupBy("station", "run_no")
+        .groupBy("station", "block", "run_no")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations, product
 from math import comb
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from drawledger import schemas
 from drawledger.operators.chains import follow_chains
 from drawledger.operators.decoding import board_rows
-from drawledger.operators.dimensions import join_dimension
+from drawledger.operators.dimensions import _salts_of_key, join_dimension
 from drawledger.operators.draws import one_row_per_draw
 from drawledger.operators.lines import expand_lines
 from drawledger.operators.phrases import join_contained_phrases
 from drawledger.operators.ranking import top_per_group, with_overall_rank
-from drawledger.operators.runs import minute_runs, unite_runs
+from drawledger.operators.runs import minute_runs, sale_runs, unite_runs
 from drawledger.operators.sequences import with_previous
+from drawledger.session import session_settings
 from tests.support import bag, frame, plays, ticket
 
 TWENTY = " ".join(map(str, range(1, 21)))
@@ -110,16 +112,55 @@ def test_runs_break_after_more_than_a_minute(spark):
     assert bag(unite_runs(minute_runs(sales))) == bag(expected)
 
 
+def test_runs_found_day_by_day_continue_over_midnight(spark):
+    rng, start, day = random.Random(3), datetime(2019, 12, 31), 24 * 3600
+    seconds = {
+        f"s{number}": [night * day + rng.randint(-150, 150) for night in range(3) for _ in range(5)]
+        for number in range(30)
+    }
+    seconds |= {"edge": [-60, 0, day - 1, day + 59, day + 120], "always": range(-90, 2 * day, 60)}
+    sales, expected = [], []
+    for station, moments in seconds.items():
+        runs = []
+        for at in (start + timedelta(seconds=moment) for moment in sorted(moments)):
+            sales.append((station, at, 2))
+            if not runs or at - runs[-1][-1] > timedelta(minutes=1):
+                runs.append([])
+            runs[-1].append(at)
+        expected += [(station, run[0], run[-1], len(run), 2 * len(run)) for run in runs]
+    found = sale_runs(frame(spark, "station string, sold_at timestamp_ntz, amount bigint", sales))
+    assert bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, monkeypatch, how):
     monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
     keys = [1] * 50 + [2, 3, None]
     rows = frame(spark, "id int, key int, m map<string,string>", [*enumerate(keys), (0, 1)])
-    dimension = frame(spark, "key int, name string", [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
+    dimension = frame(spark, "key long, name string", [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
     salted = join_dimension(rows, dimension, "key", how)
     assert bag(salted) == bag(rows.join(dimension, "key", how))
 
 
+def test_only_a_hot_key_is_dealt_out_and_over_as_many_tasks_as_it_needs(spark, monkeypatch):
+    monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
+    dimension = spark.range(30_000).toDF("key")
+    even = spark.range(30_000).withColumn("key", F.col("id"))
+    hot = even.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    settings = {
+        "spark.sql.shuffle.partitions": "150",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        assert _salts_of_key(even, dimension, ["key"]) is None
+        salts = _salts_of_key(hot, dimension, ["key"])
+        most, copies = dimension.agg(F.max(salts), F.sum(salts)).first()
+        tasks = join_dimension(hot, dimension, "key").select(F.spark_partition_id()).collect()
+    assert most == 51 and copies < 1.03 * 30_000
+    assert len(tasks) == 30_000 and max(Counter(tasks).values()) < 1200
+
+
 def test_overall_rank_shares_places(spark):
     scores = frame(spark, "score double", zip([5.0, 9.0, 5.0, 0.0]))
     expected = [(9.0, 1), (5.0, 2), (5.0, 2), (0.0, 4)]
