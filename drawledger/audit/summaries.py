@@ -28,6 +28,9 @@ REPORT_LABEL = ["cur_date", "gamename", "drawnumber", "provinceid"]
 FACT_LABEL = ["cur_date", "game_name", "draw_number", "province"]
 AS_REPORT_LABEL = dict(zip(FACT_LABEL, REPORT_LABEL, strict=True))
 AS_FACT_LABEL = dict(zip(REPORT_LABEL, FACT_LABEL, strict=True))
+SUMMED_FACT_COLUMNS = [
+    "cs_issue_fk", "cs_s_fk", "cs_ticket_mark", "cs_total_price", "cs_ticket_price",
+]
 
 
 def summarise_report(report: DataFrame) -> DataFrame:
@@ -89,8 +92,7 @@ def lines_near_draws(fact: DataFrame, draws: DataFrame) -> DataFrame:
 def summarise_fact(fact: DataFrame, draws: DataFrame, stations: DataFrame) -> DataFrame:
     """Sum the fact per label, given :func:`labelled_draws`; unknown draws and stations drop out.
 
-    A table is summed per draw and station before any join, which also levels busy stations. A
-    stream is not, since that step would be a second, far larger state.
+    The lines are summed per draw and station before any join, which also levels busy stations.
     """
     lines = fact.select(
         "cs_issue_fk", "cs_s_fk",
@@ -99,9 +101,8 @@ def summarise_fact(fact: DataFrame, draws: DataFrame, stations: DataFrame) -> Da
         F.col("cs_ticket_price").alias("ticket_price"),
     )
     sums = [F.sum(name).alias(name) for name in ("tickets", "total_price", "ticket_price")]
-    if not fact.isStreaming:
-        lines = lines.groupBy("cs_issue_fk", "cs_s_fk").agg(*sums)
-    labelled = with_draw_and_station(lines, draws, station_areas(stations), fact.isStreaming)
+    totals = lines.groupBy("cs_issue_fk", "cs_s_fk").agg(*sums)
+    labelled = with_draw_and_station(totals, draws, station_areas(stations))
     amounts = {name: F.col(name).cast(MONEY_TOTAL) for name in ("total_price", "ticket_price")}
     return labelled.groupBy(FACT_LABEL).agg(*sums).withColumns(amounts)
 

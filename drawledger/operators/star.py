@@ -23,9 +23,7 @@ def with_play(rows: DataFrame, plays: DataFrame, how: str = "inner") -> DataFram
     return join_dimension(rows, plays.withColumnRenamed("cp_pk", "cs_cp_fk"), "cs_cp_fk", how)
 
 
-def with_draw_and_station(
-    totals: DataFrame, issues: DataFrame, stations: DataFrame, skewed: bool = False
-) -> DataFrame:
+def with_draw_and_station(totals: DataFrame, issues: DataFrame, stations: DataFrame) -> DataFrame:
     """The totals per draw and station that are found in both dimensions, with their columns."""
     sellers = stations.withColumnRenamed("s_pk", "cs_s_fk")
-    return join_dimension(with_draw(totals, issues), sellers, "cs_s_fk", skewed=skewed)
+    return join_dimension(with_draw(totals, issues), sellers, "cs_s_fk", skewed=False)

@@ -1,8 +1,12 @@
-"""The verdict on every reported figure, kept current while fact lines stream in."""
+"""The verdict on every reported figure, kept current while fact lines stream in.
+
+Each batch is summed per draw and station before it meets a dimension, so a busy station is no hot
+key. Its totals are added to the stored ones, and the batch's number is recorded in the same change.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +15,7 @@ from drawledger.audit.daily import FAILED, verdict
 from drawledger.audit.summaries import (
     AS_REPORT_LABEL,
     REPORT_LABEL,
+    SUMMED_FACT_COLUMNS,
     labelled_draws,
     summarise_fact,
     summarise_report,
@@ -38,11 +43,15 @@ def _open_verdicts(report: DataFrame) -> DataFrame:
 
 
 def _revise(verdicts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Decide again where a total has changed. A total that has a value never loses it."""
+    """Add a batch's totals and decide again. A total stays null until a line gives it a value."""
+
+    def added(stored: str, new: str) -> Column:
+        return F.coalesce(F.col(stored) + F.col(new), stored, new)
+
     return (
-        join_dimension(verdicts, totals, STORED_LABEL, "left")
-        .withColumn("fact_tickets", F.coalesce("tickets", "fact_tickets"))
-        .withColumn("fact_sales", F.coalesce("ticket_price", "fact_sales"))
+        join_dimension(verdicts, totals, STORED_LABEL, "left", skewed=False)
+        .withColumn("fact_tickets", added("fact_tickets", "tickets"))
+        .withColumn("fact_sales", added("fact_sales", "ticket_price").cast(schemas.MONEY_TOTAL))
         .withColumn("result", verdict("sales", "fact_sales"))
         .select(verdicts.columns)
     )
@@ -59,23 +68,27 @@ def start_live_audit(
 ) -> StreamingQuery:
     """Keep the table ``verdicts`` in the folder ``target`` current for a stream of fact lines.
 
-    The report is read when the table is first made. The running totals are the stream's state,
-    one row per draw and area.
+    The report is read when the table is first made. The running totals are kept in the verdicts
+    themselves, so the stream has no state that grows.
     """
     verdicts = VersionedTable(spark, f"{target}/verdicts", ["month"])
     if not verdicts.version:
         verdicts.append(_open_verdicts(read_table(spark, report, schemas.DRAW_REPORTS)))
+    draws = labelled_draws(read_table(spark, issues, schemas.ISSUES))
+    sellers = read_table(spark, stations, schemas.STATIONS)
 
-    def store_batch(changed: DataFrame, _: int) -> None:
-        by_month = changed.withColumn("month", month_text("cur_date"))
-        verdicts.merge(by_month.withColumnsRenamed(AS_REPORT_LABEL), STORED_LABEL, _revise)
+    def store_batch(lines: DataFrame, batch: int) -> None:
+        if batch <= verdicts.progress.get("batch", -1):
+            return
+        totals = summarise_fact(lines, draws, sellers).withColumn("month", month_text("cur_date"))
+        changes = totals.withColumnsRenamed(AS_REPORT_LABEL).persist()
+        try:
+            verdicts.merge(changes, STORED_LABEL, _revise, batch=batch)
+        finally:
+            changes.unpersist()
 
-    totals = summarise_fact(
-        read_stream(spark, source, schemas.FACT, pace),
-        labelled_draws(read_table(spark, issues, schemas.ISSUES)),
-        read_table(spark, stations, schemas.STATIONS),
-    )
-    return start_stream(totals, store_batch, target, "update", pace)
+    fact = read_stream(spark, source, schemas.FACT, pace).select(SUMMED_FACT_COLUMNS)
+    return start_stream(fact, store_batch, target, "append", pace)
 
 
 def stored_verdicts(spark: SparkSession, target: str) -> DataFrame:

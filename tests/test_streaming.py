@@ -134,6 +134,17 @@ def test_later_lines_turn_verdicts_both_ways(spark, feed):
     assert verdicts() == bag([(2, "false"), (4, "true")])
 
 
+def test_lines_without_a_price_neither_make_nor_clear_a_total(spark, feed):
+    report = frame(spark, schemas.DRAW_REPORTS, [report_row(2)])
+    start = partial(start_live_audit, report=report, issues=issues(spark), stations=stations(spark))
+    lines = feed(schemas.FACT, start)
+    unpriced = fact_line(cs_ticket_price=None)
+    for line, expected in [(unpriced, (1, None)), (fact_line(), (2, 2)), (unpriced, (3, 2))]:
+        lines.deliver(line)
+        verdicts = stored_verdicts(spark, lines.target)
+        assert bag(verdicts, "fact_tickets", "fact_sales") == bag([expected])
+
+
 def test_a_cancellation_waits_for_its_sale(spark, feed):
     rows = feed(schemas.FUJIAN_TICKETS, start_cancel_match)
     rows.deliver(fujian_ticket(serial="kept"))
