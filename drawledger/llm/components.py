@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawledger.operators.dimensions import join_dimension
 from drawledger.workspace import staged
 
 
@@ -12,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for all linked nodes but the roots.
 
     ``links`` has two columns of node numbers. A step never adds links and never gathers a node's
-    neighbours: it takes minima, which combine before the shuffle, and makes plain joins, which
-    adaptive execution splits. Each pass is written to the shared folder.
+    neighbours: it takes minima, which combine before the shuffle, and makes joins in which a hub
+    is salted. Each pass is written to the shared folder.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     onward = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    joined = edges.withColumnRenamed("root", "via").join(_dealt(onward), "via", "left")
+    onward = staged(onward, "least-neighbours")
+    joined = join_dimension(edges.withColumnRenamed("root", "via"), onward, "via", "left")
     return joined.select("node", F.coalesce("least", "via").alias("root"))
 
 
@@ -35,15 +37,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours over to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_dealt(least), "node")
+    joined = join_dimension(edges, staged(least, "least-neighbours"), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
 
-def _dealt(totals: DataFrame) -> DataFrame:
-    """Adaptive execution splits a join's hot keys only if neither side ends in an aggregation."""
-    return staged(totals, "least-neighbours")
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has at most one root, and no root has a root itself."""
     ends = F.array(

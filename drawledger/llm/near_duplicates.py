@@ -69,11 +69,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     grouped = _classes(documents, similarity).where("class_size > 1").groupBy("row_key", stays)
     decided = staged(grouped.count().where("not stays or count > 1").drop("count"), "duplicates")
     rows = documents.select(F.struct("*").alias("document"), row_key())
-    kept = join_dimension(rows, decided, "row_key", "anti")
+    kept = join_dimension(rows, decided, "row_key", "anti", skewed=False)
     repeated = decided.where("stays")
     if not repeated.isEmpty():
-        once = join_dimension(rows, repeated, "row_key", "semi").dropDuplicates(["row_key"])
-        kept = kept.unionByName(once)
+        copies = join_dimension(rows, repeated, "row_key", "semi", skewed=False)
+        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
     return kept.select("document.*")
 
 
@@ -87,7 +87,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         F.first("buckets").alias("buckets"),
     )
     texts = staged(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
-    rooted = _with_roots(texts, _components(documents, texts, similarity))
+    rooted = _with_roots(texts.drop("buckets"), _components(documents, texts, similarity))
     classes = rooted.groupBy("root").agg(
         F.min("row_key").alias("leader"), F.sum("copies").alias("class_size")
     )
@@ -120,8 +120,8 @@ def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` as they would be if every two texts of every bucket were aligned."""
     members = staged(_beside_pivots(texts), "bucket-members")
-    pairs = members.select("node", "pivot").distinct()
-    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    pairs = staged(members.select("node", "pivot").distinct(), "pivot-pairs")
+    involved = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     sequences = staged(_sequences(documents, texts.join(involved, "node")), "words")
     known = connected_components(_similar_pairs(pairs, sequences, similarity))
     unsettled = staged(_in_mixed_buckets(_with_roots(members.drop("pivot"), known)), "unsettled")
@@ -155,7 +155,7 @@ def _sequences(documents: DataFrame, texts: DataFrame) -> DataFrame:
         return Ragged(words.values.astype(np.uint32), words.offsets).to_bytes()
 
     wanted = staged(texts.select("row_key", "node"), "candidates")
-    found = join_dimension(documents.select(row_key(), "text"), wanted, "row_key")
+    found = join_dimension(documents.select(row_key(), "text"), wanted, "row_key", skewed=False)
     words = over_texts(documents.sparkSession, packed, "binary")
     return found.dropDuplicates(["node"]).select("node", words.alias("words"))
 
@@ -166,13 +166,15 @@ def _shingles(packed_words: pa.Array, width: int) -> Ragged:
 
 
 def _similar_pairs(pairs: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``node`` and ``pivot`` that align. One pivot may stand for a third of them."""
+
     def aligned(left: pa.Array, right: pa.Array) -> pa.Array:
         both = zip(_shingles(left, similarity.width), _shingles(right, similarity.width))
         return pa.array([is_similar(*pair, similarity.threshold) for pair in both], pa.bool_())
 
     similar = F.arrow_udf(aligned, "boolean").asNondeterministic()
     return (
-        pairs.join(sequences.toDF("pivot", "pivot_words"), "pivot")
+        join_dimension(pairs, sequences.toDF("pivot", "pivot_words"), "pivot")
         .join(sequences, "node")
         .where(similar("words", "pivot_words"))
         .select("node", "pivot")

@@ -108,3 +108,20 @@ def test_very_long_look_alikes_are_told_apart_when_nothing_can_be_broadcast(spar
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = drop_near_duplicates(documents(spark, texts).withColumn("salt", F.lit("own")))
         assert bag(kept, "doc_id", "salt") == bag([(0, "own"), (1, "own"), (3, "own")])
+
+
+def test_a_large_group_of_near_copies_is_one_class_through_salted_joins(spark, monkeypatch):
+    original = prose(0, 120)
+    texts = [original, *(edited(original, 1, seed) for seed in range(599))]
+    texts += [prose(seed, 30) for seed in range(1, 1201)]
+    monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bag(near_duplicate_classes(documents(spark, texts)))
+    assert found == bag((n, 0, 600) if n < 600 else (n, n, 1) for n in range(1800))
+
+
+def test_hubs_are_connected_through_salted_joins(spark, monkeypatch):
+    links = [(0, 1), (1, 2), *((2, n) for n in range(3, 300)), *((999, n) for n in range(299, 600))]
+    monkeypatch.setattr("drawledger.operators.dimensions.BROADCAST_LIMIT_BYTES", 0)
+    found = connected_components(frame(spark, "a long, b long", links))
+    assert bag(found) == bag((n, 0) for n in [*range(1, 600), 999])
