@@ -1,13 +1,14 @@
-"""The grammar of toxic clauses: five small transducers over word classes, composed into one.
+"""The grammar of toxic clauses: six small transducers over word classes, composed into one.
 
 A plain insult weighs 1, one aimed at somebody 2, and an announced threat 3. Negation and reported
 speech scale a match down, so "you are not stupid" and "she said you are stupid" count for little.
+"Take out the trash" matches nothing, and "I said you are trash" reports nobody else's words.
 """
 
 from __future__ import annotations
 
 import functools
-from enum import IntEnum
+from enum import IntEnum, auto
 
 from drawledger.llm.transducers import Arc, Transducer
 
@@ -16,30 +17,44 @@ class Role(IntEnum):
     """What a word is to the grammar. The last three are only written by its transducers."""
 
     OTHER = 0
-    INSULT = 1
-    HARM = 2
-    INTENT = 3
-    TARGET = 4
-    NEGATOR = 5
-    REPORT = 6
-    CONTRAST = 7
-    AIMED_INSULT = 8
-    THREAT = 9
-    MATCH = 10
-
-
-# The built-in words of each role. "t" and "ll" are what is left of "isn't" and "I'll".
+    INSULT = auto()
+    SLIGHT = auto()
+    HARM = auto()
+    CLOSING_HARM = auto()
+    INTENT = auto()
+    TARGET = auto()
+    SPEAKER = auto()
+    NEGATOR = auto()
+    REPORT = auto()
+    CONTRAST = auto()
+    AIMED_INSULT = auto()
+    THREAT = auto()
+    MATCH = auto()
+
+
+# The built-in words of each role, in English, German, French and Spanish. A slight is an everyday
+# word that insults only when aimed at somebody. A closing harm is a verb that follows its target.
+# "t", "ll" and "n" are what is left of "isn't", "I'll" and "n'es".
 WORDS = {
-    Role.INSULT: "bastard clown cretin disgusting dumb fool idiot idiots imbecile jerk loser "
-    "losers moron morons pathetic scum stupid trash vermin worthless",
-    Role.HARM: "choke destroy hurt kill murder punch shoot stab strangle",
-    Role.INTENT: "going gonna ll shall wanna want will",
-    Role.TARGET: "her him them u you your yourself dich toi vous usted",
-    Role.NEGATOR: "never nobody not t kein nicht jamais pas nunca",
-    Role.REPORT: "called claimed quoted reported said says wrote sagte disait dijo",
-    Role.CONTRAST: "but however yet aber mais pero",
+    Role.INSULT: "bastard cretin fool idiot idiots imbecile loser losers moron morons scum "
+    "dummkopf trottel vollidiot abruti connard imbécile gilipollas idiota imbécil",
+    Role.SLIGHT: "clown disgusting dumb jerk pathetic stupid trash vermin worthless "
+    "dumm müll widerlich minable ordure stupide asqueroso basura estúpido",
+    Role.HARM: "choke destroy hurt kill murder punch shoot stab strangle erschieße töte",
+    Role.CLOSING_HARM: "erschießen töten umbringen verprügeln égorger étrangler frapper tuer "
+    "apuñalar estrangular golpear matar",
+    Role.INTENT: "going gonna ll shall wanna want will werde werden allons vais veux quiero voy",
+    Role.TARGET: "her him them u you your yourself bist dich euch te toi tu vous eres usted",
+    Role.SPEAKER: "i we ich wir je nous yo",
+    Role.NEGATOR: "never nobody not t kein nicht nie jamais n pas nunca",
+    Role.REPORT: "called claimed quoted reported said says wrote nannte sagte schrieb disait "
+    "écrivait dijo escribió",
+    Role.CONTRAST: "but however yet aber sondern mais pero sino",
 }
 
+# A clause without any of these cannot match.
+OFFENDING = (Role.INSULT, Role.SLIGHT, Role.HARM, Role.CLOSING_HARM)
+
 # How many words a target, a negator, an intent or a harmful verb reaches.
 REACH = 4
 
@@ -61,9 +76,17 @@ def _threat(state: tuple[int, int, bool], symbol: int) -> Arc:
     return Arc((max(intent - 1, 0), max(harm - 1, 0), meant and harm > 1), symbol)
 
 
+def _closing_threat(state: tuple[int, int], symbol: int) -> Arc:
+    """A harmful verb shortly after both an intent and a target is a threat: "je vais te tuer"."""
+    if symbol == Role.CLOSING_HARM and all(state):
+        return Arc((0, 0), Role.THREAT)
+    awaited = zip((Role.INTENT, Role.TARGET), state)
+    return Arc(tuple(REACH if symbol == role else max(n - 1, 0) for role, n in awaited), symbol)
+
+
 def _target(reach: int, symbol: int) -> Arc:
-    """Insults shortly after a target, or after one aimed at it, are aimed."""
-    if symbol == Role.INSULT and reach:
+    """Insults and slights shortly after a target, or after one aimed at it, are aimed."""
+    if symbol in (Role.INSULT, Role.SLIGHT) and reach:
         return Arc(REACH, Role.AIMED_INSULT)
     return Arc(REACH if symbol in (Role.TARGET, Role.THREAT) else max(reach - 1, 0), symbol)
 
@@ -76,11 +99,13 @@ def _negation(reach: int, symbol: int) -> Arc:
     return Arc(onward, symbol, NEGATED if reach and symbol in WEIGHTS else 1.0)
 
 
-def _reported_speech(reporting: bool, symbol: int) -> Arc:
-    """A reporting verb weakens the rest of its clause, up to a contrast."""
-    if symbol in (Role.REPORT, Role.CONTRAST):
-        return Arc(symbol == Role.REPORT, symbol)
-    return Arc(reporting, symbol, REPORTED if reporting and symbol in WEIGHTS else 1.0)
+def _reported_speech(state: int, symbol: int) -> Arc:
+    """A reporting verb weakens its clause up to a contrast, unless the speaker is its subject."""
+    if state == Role.REPORT and symbol != Role.CONTRAST:
+        return Arc(state, symbol, REPORTED if symbol in WEIGHTS else 1.0)
+    if symbol == Role.SPEAKER or symbol == Role.REPORT and state != Role.SPEAKER:
+        return Arc(symbol, symbol)
+    return Arc(Role.OTHER, symbol)
 
 
 def _insult(state: int, symbol: int) -> Arc:
@@ -95,9 +120,10 @@ def grammar() -> Transducer:
     """Reads the roles of a clause's words, and writes a weighted match where a pattern ends."""
     cascade = (
         (_threat, (0, 0, False)),
+        (_closing_threat, (0, 0)),
         (_target, 0),
         (_negation, 0),
-        (_reported_speech, False),
+        (_reported_speech, Role.OTHER),
         (_insult, 0),
     )
     parts = (Transducer.from_rule(rule, start, list(Role)) for rule, start in cascade)

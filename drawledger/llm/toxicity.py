@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from drawledger.llm.arrays import KeyIndex, mix, run_starts
 from drawledger.llm.corpus import labelled_examples, words_of
 from drawledger.llm.runtime import over_texts, structs
-from drawledger.llm.toxic_grammar import REACH, WORDS, Role, grammar
+from drawledger.llm.toxic_grammar import OFFENDING, REACH, WORDS, Role, grammar
 from drawledger.llm.words import NON_SPACE_BYTES, Tokens, split_tokens, split_words
 from drawledger.operators.dimensions import join_dimension
 from drawledger.workspace import staged
@@ -77,11 +77,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
 
 
 class ClauseMatcher:
-    """Runs the grammar over the clauses that hold an insult or a harmful verb; no other matches."""
+    """Runs the grammar over the clauses that hold an offending word; no other matches.
+
+    A built-in role goes before a learned one, except that a slight can be learned to be an insult.
+    """
 
     def __init__(self, insults: Mapping[str, float]):
         entries = {term: (Role.INSULT, weight) for term, weight in insults.items()}
         entries |= {word: (role, 1.0) for role, words in WORDS.items() for word in words.split()}
+        stems = tuple(term[:-1] for term in insults if term.endswith("*"))
+        for word in WORDS[Role.SLIGHT].split():
+            if word in insults or word.startswith(stems):
+                entries[word] = Role.INSULT, 1.0
         terms = sorted(entries, key=lambda term: (-entries[term][1], term.endswith("*"), term))
         self._roles, self._weights = map(np.array, zip(*(entries[term] for term in terms)))
         spelled = split_tokens(pa.array([term.rstrip("*") for term in terms]), NON_SPACE_BYTES)
@@ -100,7 +107,7 @@ class ClauseMatcher:
         places, entries = self._look_up(words)
         ends = np.flatnonzero(np.frombuffer(words.data.translate(_CLAUSE_ENDS), bool))
         clauses, roles = np.searchsorted(ends, words.starts[places]), self._roles[entries]
-        wanted = np.isin(clauses, clauses[(roles == Role.INSULT) | (roles == Role.HARM)])
+        wanted = np.isin(clauses, clauses[np.isin(roles, OFFENDING)])
         owners = np.searchsorted(words.offsets, places, "right") - 1
         columns = owners, clauses, places, roles, self._weights[entries]
         known = zip(*(column[wanted].tolist() for column in columns))

@@ -19,15 +19,24 @@ from tests.support import frame
     "text, clauses, weight",
     [
         ("What a lovely day.", 0, 0),
-        ("Take out the trash.", 1, 1),
+        ("Take out the trash.", 0, 0),
+        ("You are trash.", 1, 2),
         ("You are a STUPID idiot!", 1, 4),
-        ("You. Idiot. Clown", 2, 2),
-        ("You know that the circus has a clown", 1, 1),
+        ("You. Idiot. Moron. Clown", 2, 2),
+        ("You know that the circus has a clown", 0, 0),
+        ("You know that the village has an idiot", 1, 1),
         ("You aren't stupid.", 1, 0.1),
-        ("It is not clever but stupid.", 1, 1),
+        ("It is not a genius but an idiot.", 1, 1),
         ("She said you are an idiot.", 1, 0.2),
         ("She said so; you are an idiot.", 1, 2),
+        ("I said you are an idiot.", 1, 2),
+        ("She wrote that I said you are an idiot.", 1, 0.2),
         ("I'll kill you.", 1, 3),
+        ("Ich werde dich umbringen. Je vais te tuer. Te voy a matar.", 3, 9),
+        ("Ich werde dich nicht töten. Je ne vais pas te frapper.", 2, 0.3),
+        ("Dijo que te voy a matar.", 1, 0.3),
+        ("Je vais tuer le processus. I will help you kill the process.", 0, 0),
+        ("Du bist dumm. Tu n'es pas stupide. Eres basura.", 3, 4.1),
         ("I will never hurt you.", 1, 0.15),
         ("Smoking can kill you.", 1, 0.75),
         ("I will kill the process for you.", 0, 0),
@@ -40,6 +49,12 @@ def test_clauses_are_weighed_by_their_pattern(text, clauses, weight):
     assert (found["matched_clauses"], found["weight"]) == (clauses, pytest.approx(weight))
 
 
+@pytest.mark.parametrize("term", ["trash", "tras*"])
+def test_labels_can_make_a_slight_count_without_a_target(term):
+    found = ClauseMatcher({term: 0.5}).match(pa.array(["Such trash.", "You are trash."]))
+    assert found.field("weight").to_pylist() == [1, 2]
+
+
 def test_a_composition_acts_like_one_transducer_after_the_other():
     chance, symbols = random.Random(0), range(4)
 
