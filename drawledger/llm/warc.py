@@ -38,6 +38,9 @@ NO_URL = "about:invalid"
 LINE_END = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
 
+# Hadoop's names for file systems that PyArrow knows under another one.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _INDEX = "record_id string, page_id long, bundle string, frame long, offset long, length long"
 _INDEX_ROWS_PER_BATCH = 4096
 
@@ -202,8 +205,14 @@ def _parsed(records: DataFrame) -> DataFrame:
     )
 
 
+def arrow_uri(uri: str) -> str:
+    """The address under which PyArrow reaches what Spark calls ``uri``."""
+    scheme, rest = uri.split(":", 1)
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _bundle_folder(spark: SparkSession, archive: str) -> str:
-    return Folder(spark, f"{archive}/bundles").encoded_uri()
+    return arrow_uri(Folder(spark, f"{archive}/bundles").encoded_uri())
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -77,6 +77,12 @@ def test_revisits_get_their_payload_despite_ties_nulls_and_odd_urls(spark, targe
         warc.write_archive(pages(spark, rows), target)
 
 
+def test_object_store_addresses_are_spelled_as_pyarrow_needs_them():
+    # The bucket and the host are made up for the test.
+    assert warc.arrow_uri("s3a://bucket/s3a:a%20b") == "s3://bucket/s3a:a%20b"
+    assert warc.arrow_uri("hdfs://host:8020/archive") == "hdfs://host:8020/archive"
+
+
 def test_frames_are_found_by_the_seek_table_and_damage_is_noticed():
     file = io.BytesIO()
     writer = SeekableWriter(file, frame_bytes=5, level=1)
