@@ -23,7 +23,7 @@ GATES = 2 * CONFIDENCE_LEVELS**2
 MAX_LOGIT = 16
 KNOTS = 2 * MAX_LOGIT + 2
 PARAMETERS = GATES * PREDICTORS + 256 * KNOTS
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.1
 
 
 @dataclass(frozen=True)
