@@ -63,13 +63,15 @@ def load_beijing_fact(
     numeric_issues: bool = False,
     etl_date: str | date | None = None,
     layout: Layout | None = None,
+    partitioned_source: bool = False,
 ) -> Load:
     """Turn the live Beijing tickets of an issue range into fact lines.
 
     The range includes both ends and compares as text unless ``numeric_issues`` is set. All lines
     of a load day and game go to the partition ``issue_label``, by default named after the range.
     ``etl_date`` files the lines under that day instead of their tickets' load day. ``layout``
-    describes a source whose columns differ from the standard ones.
+    describes a source whose columns differ from the standard ones. A ``partitioned_source`` is
+    stored by load day and game like the fact, so its lines are written without a shuffle.
     """
     label = issue_label or f"{first_issue or 'first'}-{last_issue or 'last'}"
     tickets = read_decoded_tickets(spark, source, layout).where(
@@ -82,8 +84,9 @@ def load_beijing_fact(
         tickets = tickets.withColumn("dt", F.lit(run_day(etl_date)))
     lines, rejects, screened = build_fact(spark, tickets, issues, plays, stations)
     lines, rejects = beijing_layout(lines, label), rejects.withColumn("issue", F.lit(label))
+    load_keys = ["etl_date", "game_code", "issue"]
     with screened_once(screened):
-        return store_load(lines, rejects, target, ["etl_date", "game_code", "issue"])
+        return store_load(lines, rejects, target, load_keys, cluster=not partitioned_source)
 
 
 def load_provincial_fact(

@@ -52,15 +52,15 @@ def run_terminal_to_audit(
         with screened_once(screened):
             return store_load(migrated, rejects, target, LOAD_KEYS, cluster=False)
 
+    def load_fact(live: DataFrame, target: str) -> Load:
+        dimensions = issues, plays, stations
+        return load_beijing_fact(spark, live, *dimensions, target, partitioned_source=True)
+
     def warehouse_side() -> DataFrame:
         raw = read_table(spark, source, schemas.TERMINAL_TICKETS)
         in_range = raw.where(DateRange(**dates).holds("tratime"))
         decoded = run.stage("decoded_tickets", in_range, decode_and_migrate)
-        fact = run.stage(
-            "fact",
-            decoded.where(is_live()),
-            lambda live, target: load_beijing_fact(spark, live, issues, plays, stations, target),
-        )
+        fact = run.stage("fact", decoded.where(is_live()), load_fact)
         return run.stage(
             "fact_summary",
             fact,

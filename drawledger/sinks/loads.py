@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from drawledger.session import run_together, session_settings
-from drawledger.sinks.settings import CACHE_SETTINGS
+from drawledger.session import run_together, session_settings, sizes_at_most
+from drawledger.sinks.settings import CACHE_SETTINGS, CACHED_SCAN_BYTES
 from drawledger.sinks.tables import Written, empty_unwritten, replace_partitions, table_exists
 
 
@@ -33,7 +33,8 @@ def screened_once(*frames: DataFrame) -> Iterator[None]:
     """
     try:
         for frame in frames:
-            with session_settings(frame.sparkSession, CACHE_SETTINGS):
+            spark = frame.sparkSession
+            with session_settings(spark, CACHE_SETTINGS | sizes_at_most(spark, CACHED_SCAN_BYTES)):
                 frame.persist().count()
         yield
     finally:

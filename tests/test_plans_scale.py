@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,13 +22,16 @@ from drawledger.plans.fact_loads import load_beijing_fact
 from drawledger.plans.play_codes import play_code_lookup
 from drawledger.plans.provincial_loads import load_fujian_tickets
 from drawledger.plans.terminal_loads import decode_distinct_tickets, load_terminal_tickets
+from drawledger.plans.terminal_to_audit import terminal_to_audit_run
 from drawledger.quality.tickets import sales_outside_window
 from drawledger.reports.bets import digit_game_exposure
 from drawledger.reports.stations import audit_ticket_sample, operator_cancel_rates, top_stations
 from drawledger.session import session_settings
+from drawledger.sinks import tables as table_sinks
+from drawledger.sinks.loads import screened_once
 from drawledger.sinks.tables import replace_partitions
 from drawledger.sources.tables import warehouse_tables
-from tests.support import data_files
+from tests.support import data_files, report_row, ticket, write_warehouse
 
 TINY_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
@@ -44,6 +49,19 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The physical plan of the last write to each table, by the name of its folder."""
+    plans, write = {}, table_sinks._write
+
+    def recorded(rows, target, *arguments):
+        plans[target.rpartition("/")[2]] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, target, *arguments)
+
+    monkeypatch.setattr(table_sinks, "_write", recorded)
+    return plans
+
+
 def test_a_daily_summary_reads_five_columns_and_only_its_draws(spark, warehouse, plan):
     _, fact, issues, stations = audit_inputs(spark, warehouse)
     draws = labelled_draws(issues)
@@ -82,6 +100,27 @@ def test_a_load_passes_over_its_source_once(spark, warehouse, target, load, tabl
     assert table.rows and rejects.rows and rows_read.value == source.count()
 
 
+@pytest.mark.parametrize(("split_size", "most_mb"), [("128m", 16), ("4m", 4)])
+def test_a_task_caches_a_bounded_part_of_a_large_file(spark, target, split_size, most_mb):
+    megabytes = pa.table({"body": [bytes(1024 * 1024)] * 40})
+    pq.write_table(megabytes, target, row_group_size=1, compression="none", write_statistics=False)
+    setting = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {setting: split_size, "spark.sql.files.minPartitionNum": "1"}):
+        rows = spark.read.parquet(target)
+        with screened_once(rows):
+            sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert spark.conf.get(setting) == split_size
+    assert (sum(sizes), max(sizes)) == (40, most_mb)
+
+
+def test_the_audit_chain_writes_its_fact_without_gathering_a_game(spark, tmp_path, write_plans):
+    tickets = [ticket(), ticket(trasn="2")]
+    warehouse = write_warehouse(tmp_path, terminal_tickets=tickets, draw_reports=[report_row(4)])
+    audit = terminal_to_audit_run(spark, warehouse)
+    assert audit.select("tickets", "result").collect() == [(2, "true")]
+    assert "REBALANCE" not in write_plans["fact"]
+
+
 def test_a_large_dimension_is_salted_instead_of_broadcast(spark, plan):
     rows = spark.range(10**9).withColumn("key", F.col("id") % 3)
     small, many_rows, large = (spark.range(size).toDF("key") for size in (100, 1_000_001, 10**8))
