@@ -26,9 +26,13 @@ def position_keys(count: Column) -> Column:
 
 
 def bets_to_maps(bets: ColumnOrName) -> dict[str, Column]:
-    """The five maps of a non-empty list of bets, by column name."""
+    """The five maps of a non-empty list of bets, by column name.
+
+    The keys come from a lambda, which keeps the maps out of whole-stage code. There all five
+    would be built in one very long method, which the JVM runs several times slower.
+    """
     bets = as_column(bets)
-    keys = position_keys(F.size(bets))
+    keys = F.when(F.size(bets) > 0, F.transform(bets, lambda _, place: place.cast("string")))
     return {
         name: F.map_from_arrays(keys, bets[field].cast("array<string>"))
         for field, name in MAP_OF_FIELD.items()

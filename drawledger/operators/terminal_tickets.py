@@ -18,12 +18,18 @@ from drawledger.operators.decoding import (
     as_decoded_tickets,
     decode_boards,
     has_bets,
+    settle_bets,
 )
 from drawledger.operators.draws import counted_issue, one_row_per_draw
 from drawledger.operators.projection import with_computed
 from drawledger.operators.repeats import distinct_rows
 from drawledger.operators.screening import accepted, first_failure
 
+# The raw columns that a decoded ticket is made from, besides its issue and its boards.
+STORED_COLUMNS = (
+    "trasn", "tratime", "traagt", "traprod", "entry", "draws", "traamt", "iscancel", "ismancan",
+)
+
 
 def is_split_by_draw() -> Column:
     """Only three-digit tickets are stored once per draw that they were bought for."""
@@ -50,6 +56,28 @@ def screen_terminal_tickets(
     return decoded.withColumn("reason", first_failure(requirements))
 
 
+def screen_distinct_tickets(
+    tickets: DataFrame, plays: DataFrame, issue_column: str = "indraw"
+) -> DataFrame:
+    """The distinct raw rows, screened and cut down to what is worth caching or shuffling.
+
+    That is the ``id``, the stored columns, the issue, ``game_code``, ``bets`` and ``reason``. Only
+    a rejected row keeps all its values, in ``raw``. They pass the decoding in that one struct,
+    which each step copies at once instead of column by column.
+    """
+    packed = tickets.select(F.struct(*tickets.columns).alias("raw")).distinct()
+    screened = screen_terminal_tickets(packed.select("raw", "raw.*"), plays, issue_column)
+    outcome = "game_code", "bets", "reason"
+    unpacked = settle_bets(screened).select("raw", "raw.*", *outcome)
+    return unpacked.select(
+        ticket_id(tickets.schema).alias("id"),
+        *STORED_COLUMNS,
+        issue_column,
+        *outcome,
+        F.when(F.isnotnull("reason"), F.col("raw")).alias("raw"),
+    )
+
+
 def terminal_values(cost: Column) -> dict[str, Column]:
     """The decoded ticket columns that all terminal layouts fill in the same way."""
     return {
@@ -72,14 +100,24 @@ def decoded_terminal_tickets(
     issue_column: str = "indraw",
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The accepted rows as decoded tickets, followed by the columns in ``keep``.
+    """The accepted rows as decoded tickets, followed by the columns in ``keep``."""
+    identified = accepted(screened).withColumn("id", ticket_id(raw_schema))
+    return tickets_by_draw(identified, load_day, issue_column, keep)
+
+
+def tickets_by_draw(
+    identified: DataFrame,
+    load_day: Column,
+    issue_column: str = "indraw",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Accepted rows that have their ``id`` as decoded tickets, with the columns in ``keep``.
 
     A three-digit ticket gives one row per draw, each with an equal whole-yuan share of the
     amount and with issues that count up as plain numbers.
     """
     draws = F.when(is_split_by_draw(), F.col("draws")).otherwise(1)
     issue = F.col(issue_column)
-    identified = accepted(screened).withColumn("id", ticket_id(raw_schema))
     return as_decoded_tickets(
         one_row_per_draw(identified, draws),
         keep,

@@ -21,9 +21,9 @@ from drawledger.operators.decoding import (
 from drawledger.operators.screening import Outcomes, accepted, first_failure, rejected
 from drawledger.operators.terminal_tickets import (
     board_requirements,
-    decoded_terminal_tickets,
-    screen_terminal_tickets,
+    screen_distinct_tickets,
     terminal_values,
+    tickets_by_draw,
 )
 from drawledger.session import run_together
 from drawledger.sinks.loads import Load, rejects_location, screened_once, store_load
@@ -48,9 +48,18 @@ def decode_distinct_tickets(
     tickets: DataFrame, plays: DataFrame, run_date: str, issue_column: str = "indraw"
 ) -> Outcomes:
     """The decoded tickets and the rejects among the distinct raw rows."""
-    screened = settle_bets(screen_terminal_tickets(tickets.distinct(), plays, issue_column))
-    decoded = decoded_terminal_tickets(screened, tickets.schema, F.lit(run_date), issue_column)
-    rejects = rejected(screened, [*tickets.columns, "game_code"]).withColumn("dt", F.lit(run_date))
+    screened = screen_distinct_tickets(tickets, plays, issue_column)
+    return ticket_outcomes(screened, run_date, issue_column)
+
+
+def ticket_outcomes(
+    screened: DataFrame, run_date: str, issue_column: str = "indraw", keep: tuple[str, ...] = ()
+) -> Outcomes:
+    """Both outcomes of ``screen_distinct_tickets``, each followed by the columns in ``keep``."""
+    day = F.lit(run_date)
+    decoded = tickets_by_draw(accepted(screened), day, issue_column, keep)
+    refused = rejected(screened, ["raw", "game_code", *keep])
+    rejects = refused.select("raw.*", "game_code", "reason", day.alias("dt"), *keep)
     return Outcomes(decoded, rejects, screened)
 
 

@@ -9,18 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from drawledger import schemas
 from drawledger.audit.summaries import (
     audit_inputs,
     labelled_draws,
     lines_near_draws,
     summarise_fact,
 )
+from drawledger.functions.bet_maps import bets_to_maps
 from drawledger.operators.dimensions import fits_broadcast, join_dimension
 from drawledger.operators.screening import rejected
 from drawledger.operators.terminal_tickets import screen_terminal_tickets
 from drawledger.plans.fact_loads import load_beijing_fact
 from drawledger.plans.play_codes import play_code_lookup
 from drawledger.plans.provincial_loads import load_fujian_tickets
+from drawledger.plans.range_reload import reload_sale_dates
 from drawledger.plans.terminal_loads import decode_distinct_tickets, load_terminal_tickets
 from drawledger.plans.terminal_to_audit import terminal_to_audit_run
 from drawledger.quality.tickets import sales_outside_window
@@ -31,7 +34,7 @@ from drawledger.sinks import tables as table_sinks
 from drawledger.sinks.loads import screened_once
 from drawledger.sinks.tables import replace_partitions
 from drawledger.sources.tables import warehouse_tables
-from tests.support import data_files, report_row, ticket, write_warehouse
+from tests.support import PLAYS, bag, data_files, frame, report_row, ticket, write_warehouse
 
 TINY_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
@@ -121,6 +124,30 @@ def test_the_audit_chain_writes_its_fact_without_gathering_a_game(spark, tmp_pat
     assert "REBALANCE" not in write_plans["fact"]
 
 
+def test_a_range_reload_shuffles_tickets_before_they_get_maps_and_draws(spark, target, write_plans):
+    raw = frame(spark, schemas.TERMINAL_TICKETS, [ticket(draws=3)] * 2 + [ticket(traamt=None)])
+    load = reload_sale_dates(spark, raw, frame(spark, schemas.PLAYS, PLAYS), target)
+    assert (load.table.rows, load.rejects.rows) == (3, 1)
+    after_cache, before_cache = write_plans["target"].split("InMemoryRelation", 1)
+    assert "Exchange" not in after_cache and "REBALANCE" in before_cache
+
+
+def test_only_rejected_tickets_are_cached_with_their_raw_values(spark):
+    rows = [ticket(traamt=amount) for amount in (0.0, -0.0, None, None)]
+    raw = frame(spark, schemas.TERMINAL_TICKETS, rows)
+    *_, screened = decode_distinct_tickets(raw, frame(spark, schemas.PLAYS, PLAYS), "2020-01-01")
+    assert not [name for name in screened.columns if name.startswith("brd")]
+    assert bag(screened, "reason", "raw.brd1_4") == bag([(None, None), ("amount", "1 2 3")])
+
+
+def test_bet_maps_are_built_outside_whole_stage_code(spark, plan):
+    bet = "struct(1 play_type, '7' bet_number, id times, 1 total_num, 2 bet_cost)"
+    tickets = spark.range(3, 4).select(F.expr(f"array({bet}, {bet})").alias("bets"))
+    maps = tickets.withColumns(bets_to_maps("bets"))
+    assert maps.first()["times_map"] == {"0": "3", "1": "3"}
+    assert plan(maps, "simple").splitlines()[1].startswith("Project")
+
+
 def test_a_large_dimension_is_salted_instead_of_broadcast(spark, plan):
     rows = spark.range(10**9).withColumn("key", F.col("id") % 3)
     small, many_rows, large = (spark.range(size).toDF("key") for size in (100, 1_000_001, 10**8))
