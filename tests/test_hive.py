@@ -15,7 +15,8 @@ from tests.support import bag, frame, fujian_ticket, issues, plays, stations
 
 
 def test_loads_replace_partitions_of_hive_tables(tmp_path):
-    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(filter(None, paths))}
     command = [sys.executable, __file__]
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
     assert run.returncode == 0, run.stderr.decode()[-3000:]
